@@ -1,0 +1,98 @@
+"""Tables that follow the two play-by-play feeds row by row."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from playframe.functions.numbers import zero_id_to_null
+from playframe.functions.text import blank_to_null, parse_integer
+from playframe.operators.columns import named, rename_project
+from playframe.plans.timeline import SIDES, SLOTS
+from playframe.storage.versions import KeyedTable
+
+# The number of positions in one of Spark's bitmaps.
+_BITMAP_SIZE = 32_768
+
+MAX_FEED_GAP = "INTERVAL 7 DAYS"
+
+
+class Scoreboard:
+    """The latest state of every game, from actions that arrive repeated and out of order.
+
+    Every figure is a maximum or a union of bits, which repeats and order cannot disturb. So the state is
+    one row per game rather than one per action; only a game too long for one bitmap takes several.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = (
+            "game_id string, stretch bigint, actions bigint, last struct<seq: int, period: bigint, clock: string>, "
+            "home struct<seq: int, score: bigint>, away struct<seq: int, score: bigint>"
+        )
+        self.games = KeyedTable(spark, f"{path}/games", schema, ["game_id", "stretch"])
+
+    def follow(self, actions: DataFrame) -> DataStreamWriter:
+        scores = {side: parse_integer(blank_to_null(F.col(f"score_{side}"))) for side in SIDES}
+        last_scores = {
+            side: F.max(F.when(F.col(side).isNotNull(), F.struct("seq", F.col(side).alias("score")))) for side in SIDES
+        }
+        seen = F.bitmap_count(F.bitmap_construct_agg(F.pmod("seq", _BITMAP_SIZE)))
+        games = (
+            actions.withColumns(scores)
+            .groupBy("game_id", F.floor(F.col("seq") / _BITMAP_SIZE).alias("stretch"))
+            .agg(*named(actions=seen, last=F.max(F.struct("seq", "period", "clock")), **last_scores))
+        )
+        return games.writeStream.outputMode("update").foreachBatch(lambda changed, _: self.games.upsert(changed))
+
+    def read(self) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in ("last", *SIDES))
+        games = self.games.read().groupBy("game_id").agg(F.sum("actions").alias("actions"), *latest)
+        scores = {side: f"{side}.score" for side in SIDES}
+        return rename_project(games, "game_id", "actions", last_seq="last.seq", period="last.period", clock="last.clock", **scores)
+
+
+class MatchedFeeds:
+    """Every pair of an action and a participant row with one game and number, fetched within a week.
+
+    Either side may come first, by any margin, so both wait in the state for good. An operator who knows
+    a limit can give it as `max_lateness`, such as "45 days": older state is then freed, and later rows lost.
+    """
+
+    _SCHEMA = (
+        "game_id string, seq int, participant_seq int, action_number bigint, "
+        "player1_id bigint, player2_id bigint, player3_id bigint"
+    )
+
+    def __init__(self, spark: SparkSession, path: str, max_lateness: str | None = None):
+        self._spark = spark
+        self._table = f"{path}/pairs"
+        self._max_lateness = max_lateness
+
+    def follow(self, actions: DataFrame, participants: DataFrame) -> DataStreamWriter:
+        players = {f"{slot}_id": zero_id_to_null(F.col(f"{slot}_id")) for slot in SLOTS}
+        left = self._once(actions, "action_number").select("game_id", "seq", "action_number", "fetched_at")
+        right = rename_project(
+            self._once(participants, "eventnum"),
+            "eventnum",
+            participant_game="game_id",
+            participant_seq="seq",
+            participant_at="fetched_at",
+            **players,
+        )
+        gap, participant_at = F.expr(MAX_FEED_GAP), F.col("participant_at")
+        matches = [
+            F.col("game_id") == F.col("participant_game"),
+            F.col("action_number") == F.col("eventnum"),
+            F.col("fetched_at").between(participant_at - gap, participant_at + gap),
+        ]
+        pairs = left.join(right, matches).select("game_id", "seq", "participant_seq", "action_number", *players)
+        return pairs.writeStream.format("parquet").option("path", self._table)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._SCHEMA).parquet(self._table)
+
+    def _once(self, feed: DataFrame, number: str) -> DataFrame:
+        numbered = feed.where(F.col(number).isNotNull())
+        if self._max_lateness is None:
+            return numbered.dropDuplicates(["game_id", "seq"])
+        timed = numbered.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+        return timed.withWatermark("fetched_at", self._max_lateness).dropDuplicates(["game_id", "seq", "fetched_at"])

@@ -1,0 +1,38 @@
+"""Running a streaming query from its saved progress."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+# State that is never expired must live on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so ours are lent for that moment only."""
+    lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        return writer.start()
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
+def run_stream(spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None = None) -> None:
+    """Process all that has arrived since the progress saved under `path`, then return.
+
+    Given an interval in `every`, such as "1 minute", keep looking for more until stopped.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = _start(spark, writer.option("checkpointLocation", f"{path}/progress").trigger(**trigger))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
