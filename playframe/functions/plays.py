@@ -1,4 +1,4 @@
-"""Formulas over play-by-play actions. Text arguments are expected trimmed, with blanks as null."""
+"""Formulas over play-by-play actions. Scores and clocks may be raw; other text must be trimmed first."""
 
 import math
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playframe.functions.numbers import horizontal_sum, or_zero, zero_id_to_null
+from playframe.functions.text import checked, is_blank
 
 SHOT_LABELS = ("Made Shot", "Missed Shot")
 
@@ -14,7 +15,8 @@ UNITS_PER_FOOT = 10
 
 _ACTION_NUMBER_DIGITS = 4
 # Time left in the period, such as PT11M30.00S. The seconds take at least two characters.
-_CLOCK = r"\APT[0-9]+M(?=[0-9.]{2})([0-9]+(\.[0-9]*)?|\.[0-9]+)S\z"
+_CLOCK = r"(?U)\A\s*PT[0-9]+M(?=[0-9.]{2})([0-9]+(\.[0-9]*)?|\.[0-9]+)S\s*\z"
+_SCORE = r"[+-]?[0-9]+"
 _FREE_THROW_NUMBER = r"[0-9] of [0-9]"
 
 
@@ -41,6 +43,12 @@ def event_type_fallback(event_type: Column, description: Column) -> Column:
     return F.coalesce(event_type, F.when(word == "STEAL", "Steal").when(word == "BLOCK", "Block"))
 
 
+def parse_score(text: Column, *, strict: bool = False) -> Column:
+    """A running score, padded or not. A blank is null; so is other text, unless `strict` fails the job."""
+    score = F.when(text.rlike(rf"(?U)\A\s*{_SCORE}\s*\z"), F.regexp_extract(text, _SCORE, 0).try_cast("long"))
+    return checked(score, F.when(~is_blank(text), text), "a score", strict)
+
+
 def _clock_parts(clock: Column) -> tuple[Column, Column]:
     minutes = F.substring_index(F.substring_index(clock, "M", 1), "T", -1)
     seconds = F.substring_index(F.substring_index(clock, "M", -1), "S", 1)

@@ -5,11 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode White_Space property.
-WHITE_SPACE = "\t\n\v\f\r " + "".join(
-    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
-
+# The look-behind keeps the search linear in texts with long runs of inner white space.
+_PADDING = r"(?U)\A\s+|(?<!\s)\s++\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _WORD_BREAK = r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|-"
@@ -17,10 +14,16 @@ _WORD_BREAK = r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|-"
 
 def blank_to_null(text: Column) -> Column:
     """Trim Unicode white space; null if nothing is left."""
-    # Trimming a set of characters walks the whole string, so values with visible ASCII ends skip it.
+    # The pattern walks the whole text, so values with visible ASCII at both ends skip it.
     last_byte = F.substring(text.cast("binary"), -1, 1)
     unpadded = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(unpadded, text).when(text != "", F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
+    trimmed = F.nullif(F.regexp_replace(text, _PADDING, ""), F.lit(""))
+    return F.when(unpadded, text).when(text != "", trimmed)
+
+
+def is_blank(text: Column) -> Column:
+    """Whether a text is empty or all Unicode white space."""
+    return ~text.rlike(r"(?U)\S")
 
 
 def checked(parsed: Column, raw: Column, expected: str, strict: bool) -> Column:

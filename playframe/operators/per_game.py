@@ -82,8 +82,7 @@ def look_up_in_game(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     if not (games_fit(rows) and games_fit(lookup)):
         return salted_join(rows, lookup, keys, "left", spread_by=["seq"])
     # A join would shuffle both sides again by both keys. A window accepts partitions by game alone.
-    payload = F.struct(*(name for name in lookup.columns if name not in keys))
-    stacked = stack_games(rows, gather_games(lookup).select(*keys, payload.alias("_offered")))
-    found = F.first("_offered", ignorenulls=True).over(Window.partitionBy(*keys))
-    matched = stacked.withColumn("_found", found).where(F.col("_offered").isNull())
-    return matched.select(*rows.columns, "_found.*")
+    stacked = stack_games(rows, gather_games(lookup).withColumn("_offered", F.lit(True)))
+    same_key = Window.partitionBy(*keys)
+    found = {name: F.first(name, ignorenulls=True).over(same_key) for name in lookup.drop(*keys).columns}
+    return stacked.withColumns(found).where(F.col("_offered").isNull()).drop("_offered")

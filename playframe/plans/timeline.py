@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from playframe.functions.numbers import horizontal_sum, or_zero, zero_id_to_null
-from playframe.functions.plays import clock_minutes, event_type_fallback, event_type_recode, participant_array
-from playframe.functions.text import blank_to_null, parse_integer
+from playframe.functions.plays import (
+    clock_minutes,
+    event_type_fallback,
+    event_type_recode,
+    parse_score,
+    participant_array,
+)
+from playframe.functions.text import blank_to_null
 from playframe.operators.columns import map_columns, named, rename_project, select_columns
 from playframe.operators.ordered import earlier
 from playframe.operators.per_game import drop_copies, game_order, gather_games, look_up_in_game
@@ -28,12 +34,13 @@ def clean_actions(actions: DataFrame, *, strict: bool = False) -> DataFrame:
 
     A score that is no integer is missing or, with `strict`, fails the job.
     """
-    texts = [name for name in select_columns(actions, of_type=StringType) if name != "game_id"]
-    cleaned = map_columns(actions, texts, blank_to_null)
+    scores = {name: parse_score(F.col(name), strict=strict) for name in select_columns(actions, "score_.*")}
+    parsed = actions.withColumns({**scores, "mins_remaining": clock_minutes(F.col("clock"))})
+    texts = [name for name in select_columns(parsed, of_type=StringType) if name != "game_id"]
+    cleaned = map_columns(parsed, texts, blank_to_null)
     cleaned = map_columns(cleaned, select_columns(actions, ".*_id", NumericType), zero_id_to_null)
-    scores = {name: parse_integer(F.col(name), strict=strict) for name in select_columns(actions, "score_.*")}
-    event_type = event_type_fallback(event_type_recode(F.col("action_type")), F.col("description"))
-    return cleaned.withColumns({**scores, "type": event_type, "mins_remaining": clock_minutes(F.col("clock"))})
+    labelled = event_type_recode(F.col("action_type"))
+    return cleaned.withColumn("type", event_type_fallback(labelled, F.col("description")))
 
 
 def follow_score(actions: DataFrame) -> DataFrame:

@@ -1,43 +1,40 @@
 """Archived values that would stop a strict load."""
 
+from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playframe.functions.dates import parse_birthday, parse_game_date
 from playframe.functions.games import season_from_id
-from playframe.functions.text import blank_to_null, parse_integer
+from playframe.functions.plays import parse_score
+from playframe.functions.text import is_blank
 from playframe.operators.columns import named
 
-
-def _score_or_blank(text: Column) -> Column:
-    """Not null for a score that a strict load accepts; most rows leave their scores blank."""
-    trimmed = blank_to_null(text)
-    return F.when(trimmed.isNull(), 0).otherwise(parse_integer(trimmed))
-
-
 # By table and column, the parser that a value has to pass.
 STRICT_COLUMNS = {
     "game_log": {"game_date": parse_game_date, "season_id": season_from_id},
-    "play_actions": {"score_home": _score_or_blank, "score_away": _score_or_blank},
+    "play_actions": {"score_home": parse_score, "score_away": parse_score},
     "player_records": {"birthdate": parse_birthday},
 }
+_MAY_BE_BLANK = ("score_home", "score_away")
 
 
 def _failing_rows(table_name: str, rows: DataFrame) -> DataFrame:
-    fails = {
-        name: F.col(name).isNotNull() & parse(F.col(name)).isNull()
-        for name, parse in STRICT_COLUMNS[table_name].items()
-    }
-    faults = (F.when(failed, F.struct(*named(column_name=F.lit(name), raw_value=name))) for name, failed in fails.items())
-    return rows.where(reduce(lambda one, other: one | other, fails.values())).select(
+    failures, faults = [], []
+    for name, parse in STRICT_COLUMNS[table_name].items():
+        given = ~is_blank(F.col(name)) if name in _MAY_BE_BLANK else F.col(name).isNotNull()
+        failures.append(given & parse(F.col(name)).isNull())
+        faults.append(F.when(failures[-1], F.struct(*named(column_name=F.lit(name), raw_value=name))))
+    return rows.where(reduce(or_, failures)).select(
         F.lit(table_name).alias("table_name"),
         F.inline(F.array_compact(F.array(*faults))),
         F.to_json(F.struct(*rows.columns)).alias("record"),
     )
 
 
-def unparsable_rows(tables: dict[str, DataFrame]) -> DataFrame:
+def unparsable_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per failing value: its table and column, the `raw_value`, and the whole `record` as JSON."""
     return reduce(DataFrame.union, (_failing_rows(name, rows) for name, rows in tables.items()))

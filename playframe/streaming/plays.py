@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playframe.functions.numbers import zero_id_to_null
-from playframe.functions.text import blank_to_null, parse_integer
+from playframe.functions.plays import parse_score
 from playframe.operators.columns import named, rename_project
 from playframe.plans.timeline import SIDES, SLOTS
 from playframe.storage.versions import KeyedTable
@@ -31,7 +31,7 @@ class Scoreboard:
         self.games = KeyedTable(spark, f"{path}/games", schema, ["game_id", "stretch"])
 
     def follow(self, actions: DataFrame) -> DataStreamWriter:
-        scores = {side: parse_integer(blank_to_null(F.col(f"score_{side}"))) for side in SIDES}
+        scores = {side: parse_score(F.col(f"score_{side}")) for side in SIDES}
         last_scores = {
             side: F.max(F.when(F.col(side).isNotNull(), F.struct("seq", F.col(side).alias("score")))) for side in SIDES
         }
