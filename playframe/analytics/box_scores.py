@@ -1,10 +1,10 @@
 """Players' box scores, derived from events, and their totals."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playframe.analytics.roles import event_roles
-from playframe.functions.numbers import sum_if
+from playframe.functions.numbers import sum_if, sums
 from playframe.functions.plays import is_shot
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ranking import top_places
@@ -25,10 +25,6 @@ _COUNTED_ROLES = {
 }
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def box_scores(events: DataFrame) -> DataFrame:
     """One row per game and player with any credit. An assist counts only if the shot scored."""
     role, made = F.col("role"), F.col("points") > 0
@@ -54,10 +50,10 @@ def season_totals(boxes: DataFrame, seasons: DataFrame, player_list: DataFrame)
     per_season = (
         boxes.join(seasons, "game_id", "left")
         .groupBy("player_id", "season")
-        .agg(F.count("*").alias("games"), *_sums(*figures))
+        .agg(F.count("*").alias("games"), *sums(*figures))
     )
     spans = F.array(F.coalesce(F.col("season").cast("string"), F.lit("unknown")), F.lit("career"))
-    totals = per_season.withColumn("span", F.explode(spans)).groupBy("player_id", "span").agg(*_sums("games", *figures))
+    totals = per_season.withColumn("span", F.explode(spans)).groupBy("player_id", "span").agg(*sums("games", *figures))
     names = rename_project(player_list, "full_name", player_id="id")
     return rename_project(
         totals.join(names, "player_id", "left"),
@@ -78,7 +74,7 @@ def season_leaders(boxes: DataFrame, seasons: DataFrame, places: int = 10) -> Da
     totals = (
         boxes.join(seasons, "game_id")
         .groupBy("season", "player_id")
-        .agg(*_sums(*LEADER_STATS))
+        .agg(*sums(*LEADER_STATS))
         .unpivot(["season", "player_id"], list(LEADER_STATS), "stat", "total")
         .where(F.col("total") > 0)
     )
@@ -105,5 +101,5 @@ def clutch_scoring(events: DataFrame, last_minutes: int = 5, max_margin: int = 5
         .groupBy("game_id", "player_id")
         .agg(*named(**figures))
         .groupBy("player_id")
-        .agg(F.count("*").alias("games"), *_sums(*figures))
+        .agg(F.count("*").alias("games"), *sums(*figures))
     )

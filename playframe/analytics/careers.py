@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playframe.functions.dates import age_on
+from playframe.functions.numbers import sums
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import Ordering
 from playframe.plans.timeline import appearances, player_teams
@@ -17,7 +18,7 @@ def age_curve(boxes: DataFrame, dates: DataFrame, profiles: DataFrame) -> DataFr
     per_day = (
         boxes.join(dates, "game_id")
         .groupBy("player_id", "date")
-        .agg(F.count("*").alias("games"), *(F.sum(name).alias(name) for name in _PRODUCTION))
+        .agg(F.count("*").alias("games"), *sums(*_PRODUCTION))
     )
     position = F.coalesce(F.get("positions", 0), F.lit("unknown"))
     date, birthday, games = F.col("date"), F.col("birthday"), F.sum("games")

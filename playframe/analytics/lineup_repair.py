@@ -40,19 +40,19 @@ def repaired_lineups(timeline: DataFrame, participants: DataFrame) -> DataFrame:
     plays = plays.withColumns(
         {"period": F.coalesce("known_period", F.lit(1)), "stretch": F.floor(F.col("seq") / _STRETCH)}
     )
-    involvement = named(team_id=F.mode("team_id", deterministic=True), mentions=F.count("*"))
+    involvement = named(team_id=F.min("team_id"), mentions=F.count("*"))
     rosters = materialize(appearances(participants).groupBy("game_id", "player_id").agg(*involvement))
 
-    visit = F.struct("player_id", "seq", "last_seq", "earliest", "latest")
+    visit = F.struct("player_id", "seq", "last_seq", "after", "until")
     visits = look_up_in_game(_visits(attach_participants(plays, participants)), rosters, "player_id")
     evidence = visits.groupBy(*_SPELL, "team_id").agg(F.collect_list(visit).alias("visits"))
     spells = plays.groupBy(*_SPELL).agg(F.collect_list("seq").alias("plays"))
     sides = spells.join(_reserves(rosters), "game_id").join(evidence, [*_SPELL, "team_id"], "left")
-    return _choose_players(sides.withColumn("visits", F.coalesce("visits", F.array())))
+    return _choose_players(_segments(sides.withColumn("visits", F.coalesce("visits", F.array()))))
 
 
 def _visits(events: DataFrame) -> DataFrame:
-    """Visits from `seq` to `last_seq`, which may stretch from `earliest` to `latest`; null is no limit."""
+    """Visits from `seq` to `last_seq`, which may cover the plays past `after` up to `until`; null is no limit."""
     player = [*_SPELL, "player_id"]
     in_turn = Window.partitionBy(*player).orderBy("seq")
     role, enters, leaves = F.col("role"), F.col("enters"), F.col("leaves")
@@ -69,8 +69,8 @@ def _visits(events: DataFrame) -> DataFrame:
     )
     return visits.withColumns(
         {
-            "earliest": F.when(enters, F.col("seq")).otherwise(F.lag("last_seq").over(in_turn)).cast("long") + 1,
-            "latest": F.when(leaves, F.col("last_seq")).otherwise(F.lead("seq").over(in_turn)),
+            "after": F.when(enters, F.col("seq")).otherwise(F.lag("last_seq").over(in_turn)),
+            "until": F.when(leaves, F.col("last_seq")).otherwise(F.lead("seq").over(in_turn)),
         }
     )
 
@@ -83,30 +83,48 @@ def _reserves(rosters: DataFrame) -> DataFrame:
     return top_places(teams, ["game_id"], 2, F.desc("mentions"), "team_id").select("game_id", "team_id", "reserves")
 
 
-def _choose_players(sides: DataFrame) -> DataFrame:
-    seq = F.col("seq")
+def _segments(sides: DataFrame) -> DataFrame:
+    """Cut each team's `plays` wherever a visit may begin or end, keeping the `visits` that may cover a part."""
+    end = F.col("end")
 
     def may_cover(visit: Column) -> Column:
-        return seq.between(F.coalesce(visit["earliest"], seq), F.coalesce(visit["latest"], seq))
+        return F.coalesce(visit["after"] < end, F.lit(True)) & F.coalesce(end <= visit["until"], F.lit(True))
+
+    def lies_within(seq: Column) -> Column:
+        return (seq <= end) & F.coalesce(seq > F.get("ends", F.col("place") - 1), F.lit(True))
+
+    ends = F.concat("visits.after", "visits.until", F.array(F.array_max("plays")))
+    unmentioned_first = F.array_union(F.array_except("reserves", "visits.player_id"), "reserves")
+    return (
+        sides.withColumns({"ends": F.sort_array(F.array_distinct(F.array_compact(ends))), "reserves": unmentioned_first})
+        .select("*", F.posexplode("ends").alias("place", "end"))
+        .withColumns({"visits": F.filter("visits", may_cover), "plays": F.filter("plays", lies_within)})
+    )
+
+
+def _choose_players(segments: DataFrame) -> DataFrame:
+    def first_five(candidates: Column | str) -> Column:
+        return F.sort_array(F.slice(F.array_union(candidates, "reserves"), 1, TEAM_SIZE))
 
     def doubt(visit: Column) -> Column:
-        silence = F.greatest(visit["seq"] - seq, seq - visit["last_seq"], F.lit(0))
+        silence = F.greatest(visit["seq"] - F.col("seq"), F.col("seq") - visit["last_seq"], F.lit(0))
         # Among players mentioned both before and after, the longest visit most likely hides a rest.
-        return F.struct(*named(silence=silence, length=visit["last_seq"] - visit["seq"], player_id=visit["player_id"]))
+        length = visit["last_seq"] - visit["seq"]
+        return F.struct(*named(silence=silence, length=length, player_id=visit["player_id"]))
 
-    unmentioned_first = F.array_union(F.array_except("reserves", "visits.player_id"), "reserves")
-    candidates = F.sort_array(F.transform(F.filter("visits", may_cover), doubt))["player_id"]
-    chosen = F.sort_array(F.slice(F.array_union("candidates", "reserves"), 1, TEAM_SIZE))
+    claimed = F.size(F.array_distinct("visits.player_id"))
     repair = (
-        F.when(F.size("players") < TEAM_SIZE, "incomplete")
-        .when(F.size("candidates") < TEAM_SIZE, "filled")
-        .when(F.size("candidates") > TEAM_SIZE, "trimmed")
-        .otherwise("none")
+        F.when(claimed > TEAM_SIZE, "trimmed")
+        .when(claimed == TEAM_SIZE, "none")
+        .when(F.size("reserves") >= TEAM_SIZE, "filled")
+        .otherwise("incomplete")
     )
-    return (
-        sides.withColumn("reserves", unmentioned_first)
-        .withColumn("seq", F.explode("plays"))
-        .withColumn("candidates", F.array_distinct(candidates))
-        .withColumn("players", chosen)
-        .select("game_id", "seq", "team_id", "period", "players", repair.alias("repair"))
+    # Only where there are too many does the choice vary from play to play.
+    least_doubtful = first_five(F.sort_array(F.transform("visits", doubt))["player_id"])
+    players = F.when(F.col("repair") == "trimmed", least_doubtful).otherwise(F.col("players"))
+    per_play = (
+        segments.withColumns({"players": first_five("visits.player_id"), "repair": repair})
+        .withColumn("seq", F.explode_outer("plays"))
+        .where(F.col("seq").isNotNull())
     )
+    return rename_project(per_play, "game_id", "seq", "team_id", "period", players=players, repair="repair")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playframe.analytics.stints import PLAYS_THEN_CHANGES, court_changes, with_totals_so_far
-from playframe.operators.columns import named, rename_project
+from playframe.functions.numbers import sums
+from playframe.operators.columns import rename_project
 from playframe.operators.ordered import earlier, running_count, running_sum
 from playframe.operators.per_game import game_order, gather_games, stack_games
 from playframe.storage.parquet import materialize
@@ -18,35 +19,45 @@ _TOTALS = ("plays", "points_for", "points_against")
 _UNROLL = 1_000
 
 
-def on_court_at(moments: DataFrame, changes: DataFrame, size: int, within: Sequence[str] = ()) -> DataFrame:
-    """The `moments` (plays, by `game_id` and `seq`) at which exactly `size` players were on court.
+def totals_by_lineup(
+    moments: DataFrame, changes: DataFrame, size: int, totals: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Sum the `totals` of a team's `moments` over each stretch in which the same `size` players played.
 
-    Adds `on_court`, their `player_id` and `team_id` in ascending order. With `within`, only the players
+    A moment has `game_id`, `seq` and `team_id`. The result has the stretch's first moment, the sums, and
+    `on_court`: `player_id` and `team_id` of the players, in ascending order. With `within`, only players
     who agree with the moment in those columns count. Heads are counted before anyone is listed, so the
-    work is `size` rows per moment however many stints a faulty game leaves open.
+    work is `size` rows per stretch however many stints a faulty game leaves open.
     """
-    group, is_change, moment_no = ["game_id", *within], F.col("is_change"), F.col("moment_no")
-    moment = F.struct(*moments.drop(*group).columns)
-    player = F.struct("player_id", "team_id")
+    is_change, moment_no = F.col("is_change"), F.col("moment_no")
     rows = stack_games(
-        rename_project(moments, *group, "seq", is_change=F.lit(False), moment=moment),
-        rename_project(changes.where(F.col("step") != 0), *group, "seq", "is_change", "step", player=player),
+        rename_project(moments, "game_id", "seq", "team_id", *totals, is_change=F.lit(False)),
+        changes.where(F.col("step") != 0).select("game_id", "seq", "team_id", "player_id", "step", "is_change"),
     )
     order = game_order(rows, *within, by=PLAYS_THEN_CHANGES)
-    rows = order.scan(rows, heads=running_sum("step")).where(is_change | (F.col("heads") == size))
+    rows = (
+        order.scan(rows, heads=running_sum("step"), changes=running_count(is_change))
+        .where(is_change | (F.col("heads") == size))
+        .groupBy("game_id", "team_id", "changes", "is_change", "player_id", "step")
+        .agg(F.min("seq").alias("seq"), *sums(*totals))
+    )
     rows = order.scan(rows, moment_no=running_count(~is_change))
-    rows = game_order(rows, *within, "player").scan(rows, came_on_after=earlier(moment_no))
+    rows = game_order(rows, "player_id").scan(rows, came_on_after=earlier(moment_no))
 
     # A player who leaves was there for the moments since they came on; a moment spans only itself.
     first = F.when(~is_change, moment_no).when(F.col("step") < 0, F.col("came_on_after") + 1)
     piece_end = F.least(F.col("piece") + _UNROLL - 1, moment_no)
+    of_moment = (name for name in ("seq", "team_id", *totals) if name not in within)
     return (
         rows.where(first <= moment_no)
         .withColumn("piece", F.explode(F.sequence(first, moment_no, F.lit(_UNROLL))))
         .withColumn("present_at", F.explode(F.sequence("piece", piece_end)))
-        .groupBy(*group, "present_at")
-        .agg(*named(moment=F.first("moment", ignorenulls=True), on_court=F.sort_array(F.collect_list("player"))))
-        .select(*group, "moment.*", "on_court")
+        .groupBy("game_id", *within, "present_at")
+        .agg(
+            *(F.max(F.when(~is_change, F.col(name))).alias(name) for name in of_moment),
+            F.sort_array(F.collect_list(F.when(is_change, F.struct("player_id", "team_id")))).alias("on_court"),
+        )
+        .drop("present_at")
     )
 
 
@@ -56,9 +67,8 @@ def lineup_ratings(stints: DataFrame, timeline: DataFrame) -> DataFrame:
     compared = game_order(changes, "team_id").scan(changes, before=earlier(F.struct(*_TOTALS)))
     since_last_change = {name: F.col(name) - F.col("before")[name] for name in _TOTALS}
     segments = rename_project(compared, "game_id", "team_id", "seq", **since_last_change)
-    units = on_court_at(segments.where(F.col("plays") > 0), changes, TEAM_SIZE, within=["team_id"])
+    units = totals_by_lineup(segments.where(F.col("plays") > 0), changes, TEAM_SIZE, _TOTALS, within=["team_id"])
 
     lineup = F.array_join(F.col("on_court.player_id").cast("array<string>"), "-")
-    sums = [F.sum(name).alias(name) for name in _TOTALS]
-    per_game = units.groupBy("game_id", "team_id", lineup.alias("lineup")).agg(*sums)
-    return per_game.groupBy("team_id", "lineup").agg(F.count("*").alias("games"), *sums)
+    per_game = units.groupBy("game_id", "team_id", lineup.alias("lineup")).agg(*sums(*_TOTALS))
+    return per_game.groupBy("team_id", "lineup").agg(F.count("*").alias("games"), *sums(*_TOTALS))

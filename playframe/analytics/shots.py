@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playframe.functions.numbers import zero_id_to_null
+from playframe.functions.numbers import sums, zero_id_to_null
 from playframe.functions.plays import UNITS_PER_FOOT, is_shot, shot_distance
 from playframe.operators.columns import named, rename_project
 from playframe.operators.per_game import join_games
@@ -87,9 +87,8 @@ def zone_trends(timeline: DataFrame, seasons: DataFrame) -> DataFrame:
         .groupBy("game_id", _zone().alias("zone"))
         .agg(*named(attempts=F.count("*"), makes=F.count_if("made"), points=F.sum("points")))
     )
-    sums = (F.sum(name).alias(name) for name in ("attempts", "makes", "points"))
     return rename_project(
-        per_game.join(seasons, "game_id").groupBy("season", "zone").agg(*sums),
+        per_game.join(seasons, "game_id").groupBy("season", "zone").agg(*sums("attempts", "makes", "points")),
         "season",
         "zone",
         "attempts",

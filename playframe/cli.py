@@ -14,7 +14,6 @@ _OPTION_HELP = {
     "every": "keep running, and look for new files at this interval, such as '1 minute'",
     "first_year": "first season, by the year it starts in",
     "last_year": "last season, by the year it starts in",
-    "max_lateness": "free the state of rows older than this, such as '45 days'; later rows are lost",
     "output": "folder for what the job stores; without it, nothing outlives the run",
     "strict": "fail on malformed data instead of passing over it",
 }

@@ -27,6 +27,16 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + or_zero(value))
 
 
+def vector_length(vector: Column | str) -> Column:
+    """The Euclidean norm of an array."""
+    return F.sqrt(array_sum(F.transform(vector, lambda value: value * value)))
+
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column, under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of `value` over the rows that meet `condition`; 0 without any."""
     return or_zero(F.sum(F.when(condition, or_zero(value))))

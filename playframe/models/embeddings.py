@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playframe.analytics.roles import event_roles
 from playframe.analytics.sequences import play_token
-from playframe.functions.numbers import array_sum
+from playframe.functions.numbers import vector_length
 from playframe.functions.plays import participant_slot
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import earlier
@@ -35,11 +35,12 @@ def player_contexts(events: DataFrame) -> DataFrame:
     plays = events.where(F.col("type").isNotNull()).withColumn("play", play)
     order = game_order(plays)
     plays = order.backwards().scan(order.scan(plays, before=earlier("play")), after=earlier("play"))
+    # The solver takes 32-bit ids, so a context is its hash; a collision merely merges two of them.
+    neighbours = "before", "after"
     contexts = F.array(
-        F.concat_ws(" ", "role", "play.token", "sub_type"),
-        F.concat("role", F.lit(" after "), "before.token"),
-        F.concat("role", F.lit(" before "), "after.token"),
-        *(F.concat(F.lit("with "), F.col(f"{side}.actor").cast("string")) for side in ("before", "after")),
+        F.hash("role", "play.token", "sub_type"),
+        *(F.hash("role", F.lit(side), f"{side}.token") for side in neighbours),
+        *(F.when(F.col(f"{side}.actor").isNotNull(), F.hash(f"{side}.actor")) for side in neighbours),
     )
     return (
         event_roles(plays)
@@ -62,16 +63,15 @@ def player_embeddings(events: DataFrame, dimensions: int = 16, iterations: int =
     pairs = salted_join(pairs, players, ["player_id"], spread_by=["context"], key_counts_from=counts)
     lift = F.col("count") / F.col("player_count") * found["all"] / F.col("context_count")
     # Unlike the logarithm cut off at 0, this keeps every observed pair, and with it every player.
-    # Contexts are hashed to the 32 bits that the solver takes; a collision merely merges two of them.
-    matrix = rename_project(pairs, user="number", item=F.hash("context"), rating=F.log1p(lift))
+    matrix = rename_project(pairs, user="number", item="context", rating=F.log1p(lift))
 
-    blocks = math.ceil(found["pairs"] / max_group_rows(events.sparkSession))
+    spark = events.sparkSession
+    blocks = min(math.ceil(found["pairs"] / max_group_rows(spark)), 4 * spark.sparkContext.defaultParallelism)
     solver = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=10.0, seed=seed)
     factors = solver.setNumBlocks(blocks).fit(matrix).userFactors
     vectors = rename_project(factors, number="id", vector=F.col("features").cast("array<double>"))
-    length = F.sqrt(array_sum(F.transform("vector", lambda value: value * value)))
     unit = F.transform("vector", lambda value: value / F.col("length"))
-    embedded = players.join(vectors.withColumn("length", length), "number")
+    embedded = players.join(vectors.withColumn("length", vector_length("vector")), "number")
     return materialize(rename_project(embedded, "player_id", "mentions", embedding=unit))
 
 

@@ -74,13 +74,13 @@ def _solve_season_by_season(fixtures: DataFrame) -> DataFrame:
 
 
 def _solve_as_tables(fixtures: DataFrame) -> DataFrame:
-    def term(team_id: Column, factor: float) -> Column:
-        return F.struct(*named(unknown=F.struct("season", team_id.alias("team_id")), factor=F.lit(factor)))
-
-    # The home edge is the unknown without a team.
-    terms = F.array(term(F.col("home_id"), 1.0), term(F.col("away_id"), -1.0), term(F.lit(None).cast("long"), 1.0))
-    observed = named(observation=F.struct("season", "home_id", "away_id"), weight="games", target="margin")
-    solved = solve_ridge(materialize(fixtures.select(*observed, F.inline(terms))), PENALTY, _TOLERANCE)
-    solved = rename_project(solved, "unknown.*", rating="coefficient")
-    edges = rename_project(solved.where(F.col("team_id").isNull()), "season", home_edge="rating")
-    return solved.join(edges, "season")
+    def term(team_id: Column | str, factor: float, is_edge: bool = False) -> Column:
+        return F.struct(*named(team_id=team_id, is_edge=F.lit(is_edge), factor=F.lit(factor)))
+
+    parts = F.array(term("home_id", 1.0), term("away_id", -1.0), term(F.lit(0), 1.0, is_edge=True))
+    terms = fixtures.select("*", *named(weight="games", target="margin"), F.inline(parts))
+    fixture, unknown = ["season", "home_id", "away_id"], ["season", "team_id", "is_edge"]
+    solved = solve_ridge(terms, fixture, unknown, PENALTY, _TOLERANCE)
+    edges = rename_project(solved.where("is_edge"), "season", home_edge="coefficient")
+    ratings = rename_project(solved.where(~F.col("is_edge")), "season", "team_id", rating="coefficient")
+    return ratings.join(edges, "season")

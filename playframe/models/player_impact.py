@@ -1,9 +1,9 @@
 """Regularised adjusted plus-minus (Sill, 2010): each player's effect with the other nine held fixed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playframe.analytics.lineups import TEAM_SIZE, on_court_at
+from playframe.analytics.lineups import TEAM_SIZE, totals_by_lineup
 from playframe.analytics.stints import court_changes
 from playframe.functions.numbers import sum_if
 from playframe.operators.columns import named, rename_project
@@ -14,42 +14,31 @@ PENALTY = 2000.0
 _TOLERANCE = 0.005
 
 
-def _matchups(possessions: DataFrame, stints: DataFrame) -> DataFrame:
-    """Possessions of five against five, merged where the same ten players of a game had the same parts."""
-
-    def part(player: Column) -> Column:
-        return F.struct(*named(player_id=player["player_id"], attacking=player["team_id"] == F.col("team_id")))
-
-    starts = rename_project(possessions, "game_id", "team_id", "points", seq="start_seq")
-    return (
-        on_court_at(starts, court_changes(stints), 2 * TEAM_SIZE)
-        .withColumn("parts", F.transform("on_court", part))
-        .where(F.size(F.filter("parts", lambda each: each["attacking"])) == TEAM_SIZE)
-        .groupBy("game_id", "parts")
-        .agg(*named(seq=F.min("seq"), weight=F.count("*"), rating=100 * F.avg("points")))
+def _terms(possessions: DataFrame, stints: DataFrame) -> DataFrame:
+    """One row per player in each run of possessions that the same five played against the same five."""
+    starts = rename_project(possessions, "game_id", "team_id", "points", seq="start_seq", weight=F.lit(1))
+    matchups = totals_by_lineup(starts, court_changes(stints), 2 * TEAM_SIZE, ["points", "weight"])
+    defenders = F.array_size(F.array_remove("on_court.team_id", F.col("team_id")))
+    five_on_five = matchups.where(defenders == TEAM_SIZE).withColumn("player", F.explode("on_court"))
+    return rename_project(
+        five_on_five,
+        "game_id",
+        "seq",
+        "player.player_id",
+        "weight",
+        rating=100 * F.col("points") / F.col("weight"),
+        attacking=F.col("player.team_id") == F.col("team_id"),
     )
 
 
 def adjusted_plus_minus(possessions: DataFrame, stints: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Per player: `possessions` used, and the points per 100 added in `offence` and saved in `defence`."""
-    terms = rename_project(
-        _matchups(possessions, stints).withColumn("unknown", F.explode("parts")),
-        "unknown",
-        "weight",
-        "rating",
-        observation=F.struct("game_id", "seq"),
-        factor=F.when(F.col("unknown.attacking"), 1.0).otherwise(-1.0),
-    )
-    terms, league = materialize_measured(terms, mean=F.try_divide(F.sum(F.col("weight") * F.col("rating")), F.sum("weight")))
-    effects = solve_ridge(terms.withColumn("target", F.col("rating") - league["mean"]), penalty, _TOLERANCE)
-    exposure = terms.groupBy("unknown").agg(F.sum("weight").alias("possessions"))
-    attacking = F.col("unknown.attacking")
-    return (
-        exposure.join(effects, "unknown")
-        .groupBy(F.col("unknown.player_id"))
-        .agg(
-            F.sum("possessions").alias("possessions"),
-            sum_if(attacking, "coefficient").alias("offence"),
-            sum_if(~attacking, "coefficient").alias("defence"),
-        )
+    attacking, weight, rating = F.col("attacking"), F.col("weight"), F.col("rating")
+    terms, league = materialize_measured(_terms(possessions, stints), mean=F.sum(weight * rating) / F.sum(weight))
+    terms = terms.withColumns({"factor": F.when(attacking, 1.0).otherwise(-1.0), "target": rating - league["mean"]})
+    effects = solve_ridge(terms, ["game_id", "seq"], ["player_id", "attacking"], penalty, _TOLERANCE)
+    return effects.groupBy("player_id").agg(
+        F.sum(weight).alias("possessions"),
+        sum_if(attacking, "coefficient").alias("offence"),
+        sum_if(~attacking, "coefficient").alias("defence"),
     )

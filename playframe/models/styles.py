@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playframe.analytics.roles import ROLES
-from playframe.functions.numbers import array_sum
+from playframe.functions.numbers import vector_length
 from playframe.operators.columns import rename_project
 from playframe.operators.neighbours import nearest_by_cosine
 from playframe.storage.parquet import materialize_measured, write_table
@@ -37,10 +37,10 @@ def player_archetypes(role_counts: DataFrame, clusters: int = 5, output: str | N
 
     means = (F.avg(F.col("shares")[place]).alias(role) for place, role in enumerate(ROLES))
     centres = write_table(assigned.groupBy("cluster").agg(F.count("*").alias("players"), *means), output)
-    squared_gaps = F.zip_with("shares", F.array(*ROLES), lambda share, mean: (share - mean) ** 2)
+    gaps = F.zip_with("shares", F.array(*ROLES), lambda share, mean: share - mean)
     # One row per cluster, so the size of the broadcast is fixed.
     with_centre = assigned.join(F.broadcast(centres), "cluster")
-    return rename_project(with_centre, "player_id", "mentions", "cluster", distance=F.sqrt(array_sum(squared_gaps)))
+    return rename_project(with_centre, "player_id", "mentions", "cluster", distance=vector_length(gaps))
 
 
 def _best_clustering(players: DataFrame, clusters: int) -> KMeansModel:

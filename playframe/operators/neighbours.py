@@ -14,13 +14,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playframe.functions.numbers import array_sum
+from playframe.functions.numbers import vector_length
 from playframe.operators.ranking import top_places
 from playframe.storage.parquet import materialize, materialize_measured
 
 # Bounds what is broadcast: about 9 MB of centres for 17 dimensions.
 _MAX_CELLS = 65_536
 _MIN_CELL_SIZE = 128
+_CELLS_PER_TASK = 4
 # Bounds what a task holds: the similarities between two blocks take about 32 MB.
 _BLOCK_SIZE = 2_000
 # Vectors are compared with all centres in slices of this many.
@@ -35,9 +36,9 @@ def nearest_by_cosine(vectors: DataFrame, count: int, reach: float = 0.6) -> Dat
     With `reach` 1 the result is exact. A neighbour rarely lies straight across a border, so the default
     finds nearly all of them in far fewer cells.
     """
-    length = F.sqrt(array_sum(F.transform("vector", lambda value: value * value)))
+    measured = vectors.withColumn("length", vector_length("vector"))
     scaled = F.transform("vector", lambda value: value / F.col("length")).alias("vector")
-    points, found = materialize_measured(vectors.withColumn("length", length).select("id", scaled), n=F.count("*"))
+    points, found = materialize_measured(measured.select("id", scaled), n=F.count("*"))
     context = vectors.sparkSession.sparkContext
 
     cell_count = min(math.ceil(found["n"] / max(_MIN_CELL_SIZE, math.sqrt(found["n"]))), _MAX_CELLS)
@@ -52,6 +53,8 @@ def nearest_by_cosine(vectors: DataFrame, count: int, reach: float = 0.6) -> Dat
     residents = members.groupBy("cell", "block").agg(F.collect_list(F.struct("id", "vector")).alias("all"))
     hosts = residents.select("cell", "block", F.col("all.id").alias("hosts"), F.flatten("all.vector").alias("host_vectors"))
 
+    # Few bytes mean much work here, so the number of tasks is not left to the size of the shuffle.
+    visits = visits.repartition(max(cell_count // _CELLS_PER_TASK, 1), "cell", "block")
     candidates = _best_per_visit(visits.join(hosts, ["cell", "block"]), count)
     nearest = top_places(candidates, ["id"], count, F.desc("similarity"), "neighbour_id")
     return nearest.select("id", "neighbour_id", "place", "similarity")

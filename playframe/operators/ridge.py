@@ -1,63 +1,99 @@
 """Ridge regression with any number of unknowns: the coefficients are a table, never one vector."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playframe.operators.columns import named, rename_project
-from playframe.operators.skew import repeated_join
-from playframe.storage.parquet import materialize, materialize_measured
+from playframe.operators.columns import named
+from playframe.operators.skew import cached_by, repeated_join
+from playframe.storage.parquet import materialize_measured
 
+# A search direction over this many unknowns takes about 100 MB as a broadcast table.
+_MAX_BROADCAST_UNKNOWNS = 2_000_000
 
-def solve_ridge(terms: DataFrame, penalty: float, tolerance: float, max_iterations: int = 5_000) -> DataFrame:
-    """The `coefficient` of every `unknown`, by conjugate gradients with diagonal preconditioning.
 
-    `terms` is a stored table with one row per `observation` and `unknown` in it: the unknown's `factor`,
-    and the observation's `weight` and `target`. An observation has few terms; an unknown may have any
-    number. The coefficients minimise
+def solve_ridge(
+    terms: DataFrame,
+    observation: Sequence[str],
+    unknown: Sequence[str],
+    penalty: float,
+    tolerance: float,
+    max_iterations: int = 5_000,
+) -> DataFrame:
+    """The `coefficient` and summed `weight` of every unknown, by preconditioned conjugate gradients.
+
+    `terms` has a row per observation and unknown in it, each identified by the given columns, with the
+    unknown's `factor` and the observation's `weight` and `target`. An observation has few terms; an
+    unknown may have any number. The coefficients minimise
 
         sum of weight * (target - sum of factor * coefficient)² + penalty * sum of coefficient²
 
     No eigenvalue of the normal equations is below `penalty`, so the length of their residual over
     `penalty` bounds the error. The search ends when that proves every coefficient within `tolerance`.
     """
-    factor, weight = F.col("factor"), F.col("weight")
-    residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
-    sums = named(diagonal=F.sum(weight * factor * factor) + penalty, residual=F.sum(weight * factor * F.col("target")))
-    start = terms.groupBy("unknown").agg(*sums)
-    state = materialize(start.withColumns({"coefficient": F.lit(0.0), "direction": residual / diagonal}))
+    weighted, direction = F.col("weight") * F.col("factor"), F.col("direction")
+    start = named(
+        weight=F.sum("weight"),
+        diagonal=F.sum(weighted * F.col("factor")) + penalty,
+        residual=F.sum(weighted * F.col("target")),
+    )
+    state, found = materialize_measured(terms.groupBy(*unknown).agg(*start), unknowns=F.count("*"))
+    state = state.withColumns({"coefficient": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
 
-    with repeated_join(terms.drop("target"), ["unknown"], spread_by=["observation"]) as join_terms:
+    predicted = F.sum(F.col("factor") * direction).over(Window.partitionBy(*observation))
+    design = terms.select(*dict.fromkeys([*observation, *unknown]), "weight", "factor")
+    with _joining(design, observation, unknown, found["unknowns"]) as join_terms:
         for _ in range(max_iterations):
-            predicted = F.sum(factor * direction).over(Window.partitionBy("observation"))
             images = (
-                join_terms(state.select("unknown", "direction"))
+                join_terms(state.select(*unknown, "direction"))
                 .withColumn("predicted", predicted)
-                .groupBy("unknown")
-                .agg(F.sum(weight * factor * F.col("predicted")).alias("image"))
-            )
-            # One pass gathers all the products that the step and the next direction depend on.
-            products = residual * residual, residual * image, image * image
-            state, dots = materialize_measured(
-                state.join(images, "unknown").withColumn("image", image + penalty * direction),
-                curvature=F.sum(direction * image),
-                plain=F.array(*map(F.sum, products)),
-                scaled=F.array(*(F.sum(product / diagonal) for product in products)),
-            )
-            if not dots["curvature"]:
-                return state.select("unknown", "coefficient")
-            step = dots["scaled"][0] / dots["curvature"]
-            plain, scaled = (rr - 2 * step * ri + step**2 * ii for rr, ri, ii in (dots["plain"], dots["scaled"]))
-            remaining = residual - step * image
-            state = rename_project(
-                state,
-                "unknown",
-                "diagonal",
-                coefficient=F.col("coefficient") + step * direction,
-                residual=remaining,
-                direction=remaining / diagonal + scaled / dots["scaled"][0] * direction,
+                .groupBy(*unknown)
+                .agg(F.sum(weighted * F.col("predicted")).alias("image"))
             )
-            if math.sqrt(abs(plain)) <= tolerance * penalty:
-                return state.select("unknown", "coefficient")
+            multiplied = state.join(images, list(unknown)).withColumn("image", F.col("image") + penalty * direction)
+            state, residual_length = _advance(*materialize_measured(multiplied, **_inner_products()))
+            if residual_length <= tolerance * penalty:
+                return state.select(*unknown, "weight", "coefficient")
     raise RuntimeError(f"The regression did not converge in {max_iterations} iterations")
+
+
+@contextmanager
+def _joining(
+    design: DataFrame, observation: Sequence[str], unknown: Sequence[str], unknowns: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Few unknowns travel to the observations, which then never move. Many are joined by a shuffle."""
+    if unknowns <= _MAX_BROADCAST_UNKNOWNS:
+        with cached_by(design, observation) as cached:
+            yield lambda vector: cached.join(F.broadcast(vector), list(unknown))
+    else:
+        with repeated_join(design, unknown, spread_by=observation) as join:
+            yield join
+
+
+def _inner_products() -> dict[str, Column]:
+    """All that a step and the next direction depend on, so that an iteration takes a single pass."""
+    residual, image = F.col("residual"), F.col("image")
+    products = residual * residual, residual * image, image * image
+    return {
+        "curvature": F.sum(F.col("direction") * image),
+        "plain": F.array(*map(F.sum, products)),
+        "scaled": F.array(*(F.sum(product / F.col("diagonal")) for product in products)),
+    }
+
+
+def _advance(state: DataFrame, products: Mapping) -> tuple[DataFrame, float]:
+    """The state after the best step along its direction, and the length of the residual that is left."""
+    if not products["curvature"]:
+        return state, 0.0
+    step = products["scaled"][0] / products["curvature"]
+    plain, scaled = (rr - 2 * step * ri + step**2 * ii for rr, ri, ii in (products["plain"], products["scaled"]))
+    remaining = F.col("residual") - step * F.col("image")
+    moved = {
+        "coefficient": F.col("coefficient") + step * F.col("direction"),
+        "residual": remaining,
+        "direction": remaining / F.col("diagonal") + scaled / products["scaled"][0] * F.col("direction"),
+    }
+    return state.withColumns(moved).drop("image"), math.sqrt(abs(plain))

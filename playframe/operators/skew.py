@@ -76,6 +76,16 @@ def salted_join(
     return salts.deal(rows, spread_by).join(salts.copy(lookup), [*on, "_salt"], how).drop("_salt")
 
 
+@contextmanager
+def cached_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Hold rows partitioned and sorted by `keys` for the length of a block."""
+    cached = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 @contextmanager
 def repeated_join(
     rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
@@ -90,8 +100,5 @@ def repeated_join(
         salts, keys = _Salts(rows, on), [*on, "_salt"]
         salts.hot_keys = materialize(salts.hot_keys)
         rows = salts.deal(rows, spread_by)
-    cached = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
-    try:
+    with cached_by(rows, keys) as cached:
         yield lambda lookup: cached.join(salts.copy(lookup) if salts else lookup, keys, how).drop("_salt")
-    finally:
-        cached.unpersist()

@@ -12,13 +12,12 @@ from playframe.sources.tables import Records, load_records
 def team_dimension(teams: Records, game_log: DataFrame) -> DataFrame:
     """Each listed team, with its number of logged games and the other codes it appears under."""
     listed = load_records(game_log.sparkSession, teams, "team_list").withColumnRenamed("id", "team_id")
-    usage = game_log.groupBy("team_id").agg(
-        F.count_distinct("game_id").alias("games"),
-        F.collect_set(split_matchup(F.col("matchup")).team).alias("codes"),
-    )
+    games = game_log.groupBy("team_id").agg(F.count_distinct("game_id").alias("games"))
+    coded = rename_project(game_log, "team_id", code=split_matchup(F.col("matchup")).team).distinct()
+    codes = coded.groupBy("team_id").agg(F.collect_list("code").alias("codes"))
     others = F.array_except(F.coalesce("codes", F.array()), F.array("abbreviation", F.lit("")))
     return rename_project(
-        listed.join(usage, "team_id", "left"),
+        listed.join(games, "team_id", "left").join(codes, "team_id", "left"),
         *listed.columns,
         logged_games=or_zero("games"),
         other_codes=F.sort_array(others),

@@ -9,6 +9,7 @@ from playframe.operators.columns import named, rename_project
 from playframe.sources.requests import FETCH, REQUEST
 from playframe.sources.responses import current_answers, distinct_fetches
 from playframe.sources.schemas import TABLES
+from playframe.storage.parquet import empty_table
 from playframe.storage.versions import Versions
 
 
@@ -31,7 +32,7 @@ class ResponseStore:
         """All stored responses."""
         folder = self._current_folder()
         if folder is None:
-            return self._spark.createDataFrame([], TABLES["responses"]).limit(0)
+            return empty_table(self._spark, TABLES["responses"])
         return self._spark.read.schema(TABLES["responses"]).parquet(folder).select(*FETCH, "body")
 
     def append(self, load: DataFrame) -> None:

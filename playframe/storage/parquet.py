@@ -3,11 +3,17 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from playframe.storage.folders import scratch_path
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimiser recognises and removes from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_table(rows: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. Without a `path` it goes to scratch space."""
     spark = rows.sparkSession
@@ -21,6 +27,18 @@ def grouped_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+def matching_rows(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of `wanted` in all of its columns.
+
+    The range of the wanted values is pushed to Parquet, which skips most of a table sorted by them.
+    """
+    limits = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in wanted.columns)).first()
+    in_range = stored
+    for name, (least, greatest) in zip(wanted.columns, limits):
+        in_range = in_range.where(F.col(name).between(least, greatest))
+    return in_range.join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of any executor.
 

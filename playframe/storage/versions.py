@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playframe.storage.folders import create_marker, list_names
+from playframe.storage.parquet import empty_table, matching_rows
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,14 @@ class Versions:
             numbers = [int(number)] if kind == "snapshot" else [*numbers, int(number)]
         return numbers
 
+    def read(self, numbers: Sequence[int], schema: str, part: str = "rows") -> DataFrame:
+        """One part of the given versions, with the column `version`."""
+        schema = f"{schema}, version int"
+        if not numbers:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{part}")
+        return reader.parquet(*(self.folder(number, part) for number in numbers))
+
     @contextmanager
     def writing(self, *, snapshot: bool) -> Iterator[int]:
         """Give an unused number, and mark that version complete if the block ends without an error."""
@@ -50,9 +59,8 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._spark = spark
         self._versions = Versions(spark, path)
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
         self._keys = list(keys)
 
     def exists(self) -> bool:
@@ -62,28 +70,18 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not alter the returned frame."""
         live = self._versions.live()
-        if not live:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        rows = self._read_part("rows", self._schema, live)
+        rows = self._versions.read(live, self._schema)
+        columns = rows.drop("version").columns
         if len(live) > 1:
-            named = self._read_part("keys", StructType([self._schema[key] for key in self._keys]), live[1:])
+            named = self._versions.read(live[1:], self._schema, "keys")
             replaced = named.groupBy(*self._keys).agg(F.max("version").alias("replaced_in"))
             rows = rows.join(replaced, self._keys, "left")
             rows = rows.where(F.col("replaced_in").isNull() | (F.col("version") == F.col("replaced_in")))
-        return rows.select(*self._schema.names)
+        return rows.select(*columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of `wanted` in its columns, which are leading keys.
-
-        Files are sorted by key, so the range of the wanted keys lets Parquet skip most of the table.
-        """
-        if not self.exists():
-            return self.read()
-        limits = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in wanted.columns)).first()
-        rows = self.read()
-        for key, (least, greatest) in zip(wanted.columns, limits):
-            rows = rows.where(F.col(key).between(least, greatest))
-        return rows.join(wanted, wanted.columns, "left_semi").select(*self._schema.names)
+        """The stored rows that agree with a row of `wanted` in its columns, which are leading keys."""
+        return matching_rows(self.read(), wanted) if self.exists() else self.read()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -100,7 +98,7 @@ class KeyedTable:
             return
         with self._versions.writing(snapshot=False) as number:
             self._write_rows(rows, number)
-            named = self._read_part("rows", self._schema, [number]) if keys is None else keys
+            named = self._versions.read([number], self._schema) if keys is None else keys
             named.select(*self._keys).write.parquet(self._versions.folder(number, "keys"))
 
     def upsert_newer(self, rows: DataFrame, time: str) -> None:
@@ -115,9 +113,5 @@ class KeyedTable:
             self.replace(self.read())
 
     def _write_rows(self, rows: DataFrame, number: int) -> None:
-        rows.to(self._schema).sortWithinPartitions(*self._keys).write.parquet(self._versions.folder(number))
-
-    def _read_part(self, part: str, schema: StructType, numbers: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(StructType([*schema]).add("version", "integer"))
-        folders = [self._versions.folder(number, part) for number in numbers]
-        return reader.option("basePath", f"{self._versions.path}/{part}").parquet(*folders)
+        conformed = rows.to(StructType.fromDDL(self._schema))
+        conformed.sortWithinPartitions(*self._keys).write.parquet(self._versions.folder(number))

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from playframe.plans.plays import flatten_plays
 from playframe.sources.tables import stream_table
 from playframe.storage.folders import scratch_path
-from playframe.streaming.plays import MatchedFeeds, Scoreboard
+from playframe.streaming.feed_join import MatchedFeeds
 from playframe.streaming.responses import CurrentAnswers, FetchHealth, LivePlays
 from playframe.streaming.running import run_stream
+from playframe.streaming.scoreboard import Scoreboard
 from playframe.streaming.standings import LiveStandings
 
 
-def _follow(kind: type, streams: list[DataFrame], output: str | None, every: str | None, **options) -> DataFrame:
+def _follow(kind: type, streams: list[DataFrame], output: str | None, every: str | None) -> DataFrame:
     spark = streams[0].sparkSession
     path = output or scratch_path(spark, "stream")
-    table = kind(spark, path, **options)
+    table = kind(spark, path)
     run_stream(spark, table.follow(*streams), path, every)
     return table.read()
 
@@ -58,13 +59,8 @@ def stream_scoreboard(
 
 
 def stream_feed_join(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    every: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Match actions with their participants while the two feeds arrive apart."""
     feeds = [stream_table(spark, data_dir, name) for name in ("play_actions", "play_participants")]
-    return _follow(MatchedFeeds, feeds, output, every, max_lateness=max_lateness)
+    return _follow(MatchedFeeds, feeds, output, every)
