@@ -6,7 +6,7 @@
 Cells are read as text, because the service sends the same column now as a number, now as a string.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,15 +67,13 @@ def may_hold_result_set(body: Column) -> Column:
     return body.contains("resultSets")
 
 
-def action_document(body: Column, fields: Sequence[str] | None) -> Column:
-    """The `gameId` and `actions` of an action document; `actions` is null unless it is a list.
+def text_fields(names: Iterable[str]) -> str:
+    """The type of an action of which only the named fields are read."""
+    return "struct<{}>".format(", ".join(f"{name}: string" for name in names))
 
-    An action is a struct of the given text `fields` or, with None, a map of all it holds.
-    """
-    if fields is None:
-        action = "map<string, variant>"
-    else:
-        action = "struct<{}>".format(", ".join(f"`{field.replace('`', '``')}`: string" for field in fields))
-    shape = f"struct<gameId: string, actions: array<{action}>>"
+
+def action_document(body: Column, action_type: str) -> Column:
+    """The `gameId` and `actions` of an action document; `actions` is null unless it is a list."""
+    shape = f"struct<gameId: string, actions: array<{action_type}>>"
     parsed = F.from_json(body, f"game {shape}", _STANDARD_JSON)["game"]
     return _unless_missing(parsed, "actions", _salvage(body, "$.game", shape))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playframe.functions.documents import action_document, first_headers, is_valid, may_hold_result_set
+from playframe.functions.documents import action_document, first_headers, is_valid, may_hold_result_set, text_fields
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import Ordering, earlier
 from playframe.operators.ranking import first_per_key
@@ -54,7 +54,7 @@ def feed_revisions(responses: DataFrame) -> DataFrame:
     refetched = marked.where(F.col("first") < F.col("last"))
 
     body = F.col("body")
-    listed = F.when(is_valid(body), action_document(body, list(ACTION_FIELDS.values()))["actions"])
+    listed = F.when(is_valid(body), action_document(body, text_fields(ACTION_FIELDS.values()))["actions"])
     versions = explode_entries(refetched, F.array_compact(F.array(listed)), "request_key", "fetched_at")
     paired = by_time.scan(versions, previous_at=earlier("fetched_at"), previous=earlier("entry"))
 

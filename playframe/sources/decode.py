@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playframe.functions.documents import action_document, first_result_set
+from playframe.functions.documents import action_document, first_result_set, text_fields
 from playframe.functions.text import parse_integer, parse_number, snake_case
 from playframe.sources.schemas import ACTION_FIELDS
 
@@ -77,8 +77,9 @@ def actions_decode(
     """
     kept = [name for name in documents.columns if name != "body"]
     fields = {name: (spellings or {}).get(name) or [ACTION_FIELDS[name]] for name in columns}
-    document = action_document(F.col("body"), [field for each in fields.values() for field in each])
-    games = documents.select(*kept, document.alias("_game"))
+    # A struct is faster to read, but cannot hold two spellings that differ only in case.
+    action_type = "map<string, string>" if spellings else text_fields(ACTION_FIELDS[name] for name in columns)
+    games = documents.select(*kept, action_document(F.col("body"), action_type).alias("_game"))
     games = games.select(*kept, F.col("_game.gameId").alias("game_id"), "_game.actions")
     rows = explode_entries(games, _required(F.col("actions"), kept, strict), *kept, "game_id")
     cells = [

@@ -43,7 +43,7 @@ def _result_set_kinds(documents: DataFrame, *groups: str) -> DataFrame:
 
 
 def _action_kinds(documents: DataFrame) -> DataFrame:
-    actions = action_document(F.col("body"), None)["actions"]
+    actions = action_document(F.col("body"), "map<string, variant>")["actions"]
     rows = documents.select(F.posexplode_outer(actions).alias("seq", "action"))
     return _count_kinds(rows.select("seq", F.explode("action").alias("header", "cell")))
 

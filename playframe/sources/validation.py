@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playframe.functions.documents import action_document, first_result_set, json_kind
+from playframe.functions.documents import action_document, first_result_set, json_kind, text_fields
 from playframe.sources.requests import ACTIONS
 from playframe.sources.responses import distinct_fetches
 from playframe.storage.parquet import write_table
@@ -11,7 +11,7 @@ from playframe.storage.parquet import write_table
 
 def listed_rows(endpoint: Column, body: Column, *, need_headers: bool = False) -> Column:
     """The length of the list of rows in the endpoint's envelope; null if the list is missing."""
-    actions = F.array_size(action_document(body, ["actionNumber"])["actions"])
+    actions = F.array_size(action_document(body, text_fields(["actionNumber"]))["actions"])
     sets = F.array(first_result_set(body))
     if need_headers:
         sets = F.filter(sets, lambda each: each["headers"].isNotNull())

@@ -1,17 +1,18 @@
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from playframe.session import build_session
+from tests.made_up import write_tables
+from tests.messy_league import messy_league
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark() -> SparkSession:
     session = build_session("*", {"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +23,13 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_league(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -5,13 +5,16 @@ import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from playframe.definitions import definition
 from playframe.sources.schemas import TABLES
+from playframe.storage import versions
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -61,7 +64,8 @@ def assert_as_defined(actual: DataFrame, data_dir: str, name: str) -> None:
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as tuples sorted by Spark."""
     chosen = rows.select(*columns) if columns else rows
-    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+    names = [f"c{place}" for place in range(len(chosen.columns))]
+    return [tuple(row) for row in chosen.toDF(*names).orderBy(*names).collect()]
 
 
 @contextmanager
@@ -78,3 +82,12 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Make the block fail when it has written its files for the n-th time but not yet marked them complete."""
+    outcomes = [mock.DEFAULT] * (number - 1) + [RuntimeError("stopped on purpose")]
+    with mock.patch.object(versions, "create_marker", wraps=versions.create_marker, side_effect=outcomes):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
