@@ -16,7 +16,7 @@ from playframe.analytics.lineups import TEAM_SIZE
 from playframe.analytics.roles import event_roles
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import latest
-from playframe.operators.per_game import game_order, look_up_in_game, measure_games
+from playframe.operators.per_game import game_order, look_up_in_game, measure_feed
 from playframe.operators.ranking import top_places
 from playframe.plans.timeline import appearances, attach_participants
 from playframe.storage.parquet import materialize
@@ -35,7 +35,7 @@ def repaired_lineups(timeline: DataFrame, participants: DataFrame) -> DataFrame:
     `repair` is none, trimmed, filled, or incomplete if the game names fewer than five of the team. As in
     a stint, a substitution takes effect after its own play.
     """
-    participants = measure_games(participants)
+    participants = measure_feed(participants)
     plays = game_order(timeline).scan(timeline, known_period=latest("period"))
     plays = plays.withColumns(
         {"period": F.coalesce("known_period", F.lit(1)), "stretch": F.floor(F.col("seq") / _STRETCH)}

@@ -9,7 +9,7 @@ from playframe.analytics.stints import PLAYS_THEN_CHANGES, court_changes, with_t
 from playframe.functions.numbers import sums
 from playframe.operators.columns import rename_project
 from playframe.operators.ordered import earlier, running_count, running_sum
-from playframe.operators.per_game import game_order, gather_games, stack_games
+from playframe.operators.per_game import game_order, gather_games, stack_games, store_if_long
 from playframe.storage.parquet import materialize
 
 TEAM_SIZE = 5
@@ -35,7 +35,7 @@ def totals_by_lineup(
         changes.where(F.col("step") != 0).select("game_id", "seq", "team_id", "player_id", "step", "is_change"),
     )
     order = game_order(rows, *within, by=PLAYS_THEN_CHANGES)
-    rows = (
+    rows = store_if_long(
         order.scan(rows, heads=running_sum("step"), changes=running_count(is_change))
         .where(is_change | (F.col("heads") == size))
         .groupBy("game_id", "team_id", "changes", "is_change", "player_id", "step")

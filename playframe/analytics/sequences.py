@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playframe.operators.ordered import earlier
-from playframe.operators.per_game import game_order
+from playframe.operators.per_game import game_order, store_if_long
 from playframe.storage.parquet import materialize_measured
 
 
@@ -18,7 +18,7 @@ def play_token() -> Column:
 
 def recent_tokens(timeline: DataFrame, token: Column, length: int) -> DataFrame:
     """For each play with a token, `tokens`: the game's last `length`, with nulls in front at its start."""
-    plays = timeline.select("game_id", "seq", token.alias("back_0")).dropna()
+    plays = store_if_long(timeline.select("game_id", "seq", token.alias("back_0")).dropna())
     order = game_order(plays)
     for back in range(1, length):
         plays = order.scan(plays, **{f"back_{back}": earlier(f"back_{back - 1}")})

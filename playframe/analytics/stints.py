@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playframe.analytics.roles import event_roles
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import earlier, running_count, running_sum
-from playframe.operators.per_game import game_order, look_up_in_game, measure_games, stack_games
+from playframe.operators.per_game import game_order, look_up_in_game, measure_feed, stack_games, store_if_long
 from playframe.plans.timeline import attach_participants, player_teams
 
 # A change of players takes effect after the play that has its `seq`.
@@ -24,14 +24,14 @@ def player_stints(timeline: DataFrame, participants: DataFrame) -> DataFrame:
     The feed records no changes between periods, so a player who is named in a period before being
     brought in is taken to have started it. A player who is never named in a period gets no stint.
     """
-    participants = measure_games(participants)
+    participants = measure_feed(participants)
     events = attach_participants(timeline.where(F.col("period").isNotNull()), participants)
     moment = F.struct("seq", "mins_remaining")
     events = game_order(events, "period").overall(events, period_start=F.min(moment), period_end=F.max(moment))
 
     # Of a player's mentions in a period, only the substitutions and the earliest other one matter.
     substitution = F.when(F.col("type") == "Substitution", moment).alias("substitution")
-    marks = (
+    marks = store_if_long(
         event_roles(events)
         .groupBy("game_id", "period", "period_start", "period_end", "player_id", substitution)
         .agg(*named(seq=F.min("seq"), enters=F.bool_or(F.col("role") == "substitution_in")))
@@ -67,7 +67,7 @@ def court_changes(stints: DataFrame) -> DataFrame:
         F.struct(*named(seq="end_seq", opened=F.lit(-1), minutes=F.lit(0.0))),
     )
     player = "game_id", "team_id", "player_id"
-    changes = (
+    changes = store_if_long(
         stints.where(F.col("team_id").isNotNull())
         .select(*player, F.inline(ends))
         .groupBy(*player, "seq")

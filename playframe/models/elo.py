@@ -23,8 +23,6 @@ DAILY_STEP = 20
 RATING_SCALE = 400
 
 _COLUMNS = ["season", "team", "date", "games", "rating"]
-# A meeting is a few numbers that numpy handles in bulk, about a tenth of the cost of a play.
-_MEETING_WEIGHT = 0.1
 
 
 def elo_ratings(games: DataFrame) -> DataFrame:
@@ -37,7 +35,7 @@ def elo_ratings(games: DataFrame) -> DataFrame:
         .groupBy("season", "date", "team", "opponent")
         .agg(*named(games=F.count("*"), wins=F.count_if("won")))
     )
-    if groups_fit(meetings, ["season"], _MEETING_WEIGHT):
+    if groups_fit(meetings, ["season"]):
         return _rate_season_by_season(meetings)
     return _rate_day_by_day(meetings)
 

@@ -18,7 +18,7 @@ from playframe.functions.plays import participant_slot
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import earlier
 from playframe.operators.per_game import game_order
-from playframe.operators.skew import max_group_rows, salted_join
+from playframe.operators.skew import salted_join, share_rows
 from playframe.storage.parquet import materialize, materialize_measured
 
 # Players are numbered within this many lots of about equal size, drawn by the hash of their id.
@@ -66,7 +66,7 @@ def player_embeddings(events: DataFrame, dimensions: int = 16, iterations: int =
     matrix = rename_project(pairs, user="number", item="context", rating=F.log1p(lift))
 
     spark = events.sparkSession
-    blocks = min(math.ceil(found["pairs"] / max_group_rows(spark)), 4 * spark.sparkContext.defaultParallelism)
+    blocks = min(math.ceil(found["pairs"] / share_rows(spark)), spark.sparkContext.defaultParallelism)
     solver = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=10.0, seed=seed)
     factors = solver.setNumBlocks(blocks).fit(matrix).userFactors
     vectors = rename_project(factors, number="id", vector=F.col("features").cast("array<double>"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playframe.functions.numbers import horizontal_sum, or_zero
 from playframe.operators.columns import named
 from playframe.operators.ranking import first_per_key
-from playframe.operators.skew import groups_fit, max_group_rows, salted_join
+from playframe.operators.skew import groups_fit, share_rows
 from playframe.storage.parquet import materialize
 
 
@@ -74,13 +74,15 @@ class Ordering:
     """Groups of rows with equal `keys`, each sorted by the non-null columns in `order`.
 
     `block` cuts the groups into parts that fit a task, and must never decrease along `order`. It is
-    None where whole groups are known to fit.
+    None where whole groups are known to fit. A condition on the keys in `only` names the groups to cut,
+    so that the others are neither summarised nor read twice.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Column | None
     descending: bool = False
+    only: Column | None = None
 
     def fitted(self, rows: DataFrame, row_weight: int = 1) -> "Ordering":
         """Measure the groups of `rows`, and do without blocks if all of them fit a task."""
@@ -90,19 +92,24 @@ class Ordering:
         """The same groups from last row to first, so that `earlier` finds what comes next."""
         return replace(self, descending=not self.descending)
 
+    def thin_piles(self, rows: DataFrame) -> DataFrame:
+        """Where groups are large, drop copies already before the shuffle: no block can divide a pile of them."""
+        return rows if self.block is None else first_per_key(rows, [*self.keys, *self.order], *self.order)
+
     def drop_copies(self, rows: DataFrame) -> DataFrame:
-        """Keep one of the rows that share a place in the order."""
-        if self.block is not None:
-            return first_per_key(rows, [*self.keys, *self.order], *self.order)
-        # Copies are neighbours in the sorted group, so this shares its shuffle and sort with later scans.
-        window = self._window(self.keys, self.order)
+        """Keep one of the rows that share a place in the order; a block must fit a task with its copies.
+
+        Copies are neighbours once sorted, so this shares its shuffle and sort with the scans after it.
+        """
+        keys = self.keys if self.block is None else [*self.keys, self._block()]
+        window = self._window(keys, self.order)
         is_copy = reduce(and_, (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order))
         return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
 
     def scan(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add one column per running value."""
         if self.block is not None:
-            return self._scan_in_blocks(rows.withColumn("_block", self.block), values).drop("_block")
+            return self._scan_in_blocks(rows.withColumn("_block", self._block()), values).drop("_block")
         window = self._window(self.keys, self.order)
         return rows.withColumns({name: value.over(window) for name, value in values.items()})
 
@@ -122,27 +129,36 @@ class Ordering:
         if self.block is None:
             return rows.withColumn(name, summed(self.keys))
         # The last rows of a block are also lent to the next one.
-        size = max(max_group_rows(rows.sparkSession), length)
+        size = max(share_rows(rows.sparkSession), length)
         own, lent_to = (F.floor((F.col(row_number) + ahead) / size) for ahead in (0, length))
         overlapping = rows.withColumn("_block", F.explode(F.sequence(own, lent_to)))
         summed_in_blocks = overlapping.withColumn(name, summed([*self.keys, "_block"]))
         return summed_in_blocks.where(F.col("_block") == own).drop("_block")
 
     def overall(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add one column per aggregate over the row's whole group. The keys must not be null."""
-        if self.block is not None:
-            per_group = rows.groupBy(*self.keys).agg(*named(**aggregates))
-            return salted_join(rows, per_group, self.keys, spread_by=self.order)
-        group = Window.partitionBy(*self.keys)
-        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        """Add one column per aggregate over the row's whole group."""
+        if self.block is None:
+            group = Window.partitionBy(*self.keys)
+            return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        # A group that is not cut is a single block, so a window serves it. The others are looked up.
+        per_group = self._rows_to_cut(rows).groupBy(*self.keys).agg(*named(**aggregates))
+        block = Window.partitionBy(*self.keys, self._block())
+        values = {name: F.coalesce(F.col("_found")[name], value.over(block)) for name, value in aggregates.items()}
+        return _with_summaries(rows, per_group, self.keys).withColumns(values).drop("_found")
+
+    def _block(self) -> Column:
+        return self.block if self.only is None else F.when(self.only, self.block)
 
-    def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    def _rows_to_cut(self, rows: DataFrame) -> DataFrame:
+        return rows if self.only is None else rows.where(self.only)
+
+    def _window(self, keys: Sequence[Column | str], order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(*map(F.desc if self.descending else F.asc, order))
 
     def _scan_in_blocks(self, rows: DataFrame, values: dict[str, Running]) -> DataFrame:
         block_keys = [*self.keys, "_block"]
         position = F.struct(*self.order)
-        summaries = rows.groupBy(*block_keys).agg(
+        summaries = self._rows_to_cut(rows).groupBy(*block_keys).agg(
             *(value.summary(position, self.descending).alias(name) for name, value in values.items())
         )
         across_blocks = self._window(self.keys, ["_block"])
@@ -150,12 +166,19 @@ class Ordering:
             replace(value, value=F.col(name), includes_row=False).over(across_blocks).alias(name)
             for name, value in values.items()
         ]
-        carry = materialize(summaries.select(F.struct(*block_keys, *carried).alias("_carry")))
-
-        same_block = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in block_keys]
         within_block = self._window(block_keys, self.order)
         continued = {
-            name: value.continued(value.over(within_block), F.col("_carry")[name])
-            for name, value in values.items()
+            name: value.continued(value.over(within_block), F.col("_found")[name]) for name, value in values.items()
         }
-        return rows.join(carry, same_block, "left").withColumns(continued).drop("_carry")
+        carry = summaries.select(*block_keys, *carried)
+        return _with_summaries(rows, carry, block_keys).withColumns(continued).drop("_found")
+
+
+def _with_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the summary with the row's keys, null keys included, as the struct `_found`.
+
+    Summaries are stored first. Spark then broadcasts them if their file is small, and otherwise has a
+    plain shuffle on that side of the join, which lets it split the partitions of hot keys.
+    """
+    stored = materialize(summaries.select(F.struct("*").alias("_found")))
+    return rows.join(stored, [F.col(key).eqNullSafe(F.col("_found")[key]) for key in keys], "left")

@@ -3,84 +3,112 @@
 A game has a few hundred rows. Once a feed is partitioned by `game_id`, dropping copies, following the
 score, matching the other feed and grouping by player or period all happen where the rows already lie.
 
-That plan would stall on a game, or a pile of copies, with a large share of all rows. So a feed is
-measured once, and the finding travels with it as metadata of `game_id`. If any game is oversized,
-these operators pre-aggregate, work in blocks of plays and salt their joins instead.
+That plan would stall on a game with a large share of all rows, so a feed is measured first. A pile of
+copies is thinned out before the shuffle. The ids of games that are really too long travel with the
+frame, as metadata of `game_id`; these operators then work on them in blocks of plays and salt their joins.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playframe.operators.ordered import Ordering
-from playframe.operators.skew import groups_fit, max_group_rows, salted_join
+from playframe.operators.ranking import first_per_key
+from playframe.operators.skew import max_group_rows, salted_join, share_rows
+from playframe.storage.parquet import materialize
 
-_GAMES_FIT = "games_fit_one_task"
-# Blocks are cut well below the limit so that an oversized game spreads evenly over the tasks.
-_BLOCKS_PER_TASK = 8
+_LONG_GAMES = "long_games"
+# With more oversized games than this, listing them is given up and every game is treated as oversized.
+_MAX_LISTED = 200
 
 
-def games_fit(rows: DataFrame) -> bool:
-    """Whether every game fits one task. Counts the rows unless the frame already carries the answer."""
-    known = rows.schema["game_id"].metadata.get(_GAMES_FIT)
-    return groups_fit(rows, ["game_id"]) if known is None else known
+def _among(game_ids: Sequence[str]) -> Column:
+    return F.lit(True) if len(game_ids) > _MAX_LISTED else F.col("game_id").isin(list(game_ids))
 
 
-def mark_games(rows: DataFrame, fit: bool) -> DataFrame:
-    """Record whether every game fits one task, for all frames derived from this one."""
-    return rows.withMetadata("game_id", {_GAMES_FIT: fit})
+def _first_ids(games: DataFrame) -> list[str]:
+    return [row.game_id for row in games.take(_MAX_LISTED + 1)]
 
 
-def measure_games(rows: DataFrame) -> DataFrame:
-    """The same rows, carrying the answer of `games_fit`."""
-    return mark_games(rows, games_fit(rows))
+def long_games(rows: DataFrame) -> list[str]:
+    """The games that do not fit one task. Counts the rows unless the frame already carries the answer."""
+    known = rows.schema["game_id"].metadata.get(_LONG_GAMES)
+    if known is not None:
+        return known
+    return _first_ids(rows.groupBy("game_id").count().where(F.col("count") > max_group_rows(rows.sparkSession)))
 
 
-def gather_games(rows: DataFrame) -> DataFrame:
-    """Partition by game if that is safe, so that later steps within games need no shuffle."""
-    rows = measure_games(rows)
-    return rows.repartition("game_id") if games_fit(rows) else rows
+def mark_long_games(rows: DataFrame, game_ids: Sequence[str]) -> DataFrame:
+    """Record which games do not fit one task, for all frames derived from this one."""
+    return rows.withMetadata("game_id", {_LONG_GAMES: sorted(set(game_ids))})
+
+
+def measure_feed(feed: DataFrame) -> DataFrame:
+    """A raw feed that knows its long games, and in which no pile of copies can overfill a task."""
+    oversized = long_games(feed)
+    if not oversized or _LONG_GAMES in feed.schema["game_id"].metadata:
+        return mark_long_games(feed, oversized)
+    suspects = feed.where(_among(oversized))
+    sizes = suspects.groupBy("game_id").count().join(count_plays(suspects, "plays"), "game_id")
+    sizes = materialize(sizes.where(F.col("count") > max_group_rows(feed.sparkSession)))
+    is_piled = _among(_first_ids(sizes.where(F.col("count") - F.col("plays") > max_group_rows(feed.sparkSession))))
+    thinned = feed.where(~is_piled).union(first_per_key(feed.where(is_piled), ["game_id", "seq"], "seq"))
+    return mark_long_games(thinned, _first_ids(sizes.where(F.col("plays") > max_group_rows(feed.sparkSession))))
+
+
+def count_plays(feed: DataFrame, name: str) -> DataFrame:
+    """The exact number of distinct `seq` per game. They are shuffled as bits, 64 to a row."""
+    word, bit = F.shiftright("seq", 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("seq", 64))
+    words = feed.groupBy("game_id", word).agg(F.bit_count(F.bit_or(bit)).alias("plays"))
+    return words.groupBy("game_id").agg(F.sum("plays").alias(name))
 
 
 def game_order(rows: DataFrame, *within: str, by: Sequence[str] = ("seq",)) -> Ordering:
     """The order of plays in each game, or in each part of a game that agrees in the `within` columns."""
-    block_length = max(max_group_rows(rows.sparkSession) // _BLOCKS_PER_TASK, 1)
-    block = None if games_fit(rows) else F.floor(F.col(by[0]) / block_length)
-    return Ordering(["game_id", *within], by, block)
+    too_long = long_games(rows)
+    block = F.floor(F.col(by[0]) / share_rows(rows.sparkSession)) if too_long else None
+    return Ordering(["game_id", *within], by, block, only=_among(too_long) if too_long else None)
 
 
 def drop_copies(feed: DataFrame) -> DataFrame:
     """One row per `game_id` and `seq`; rows that agree in both are copies of each other."""
-    feed = measure_games(feed)
+    feed = measure_feed(feed)
     return game_order(feed).drop_copies(feed)
 
 
-def count_plays(feed: DataFrame, name: str) -> DataFrame:
-    """The exact number of distinct `seq` per game. They are shuffled as bits, 64 to a row."""
-    word, bit = F.shiftright("seq", 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("seq", 64))
-    words = feed.groupBy("game_id", word).agg(F.bit_count(F.bit_or(bit)).alias("plays"))
-    return words.groupBy("game_id").agg(F.sum("plays").alias(name))
+def gather_games(rows: DataFrame) -> DataFrame:
+    """Partition by game if that is safe, so that later steps within games need no shuffle."""
+    too_long = long_games(rows)
+    return mark_long_games(rows if too_long else rows.repartition("game_id"), too_long)
+
+
+def store_if_long(rows: DataFrame) -> DataFrame:
+    """Every step over a long game reads its input twice, so a chain of many is cut where the rows are few."""
+    return materialize(rows) if long_games(rows) else rows
 
 
 def stack_games(first: DataFrame, second: DataFrame) -> DataFrame:
     """Union by name of two kinds of rows. If both are partitioned by game, so is the result."""
     stacked = first.unionByName(second, allowMissingColumns=True)
-    return mark_games(stacked, games_fit(first) and games_fit(second))
+    return mark_long_games(stacked, long_games(first) + long_games(second))
+
+
+def _join_long(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    in_long_games = materialize(rows.where(_among(long_games(rows))).select(*keys))
+    return salted_join(rows, lookup, keys, how, spread_by=["seq"], key_counts_from=in_long_games)
 
 
 def join_games(rows: DataFrame, per_game: DataFrame, how: str = "inner") -> DataFrame:
     """Join plays with a table that has one row per game."""
-    if games_fit(rows):
-        return rows.join(per_game, "game_id", how)
-    return salted_join(rows, per_game, ["game_id"], how, spread_by=["seq"])
+    return _join_long(rows, per_game, ["game_id"], how) if long_games(rows) else rows.join(per_game, "game_id", how)
 
 
 def look_up_in_game(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left join of plays with a table that has at most one row per `game_id` and non-null `key`."""
     keys = ["game_id", key]
-    if not (games_fit(rows) and games_fit(lookup)):
-        return salted_join(rows, lookup, keys, "left", spread_by=["seq"])
+    if long_games(rows) or long_games(lookup):
+        return _join_long(rows, lookup, keys, "left")
     # A join would shuffle both sides again by both keys. A window accepts partitions by game alone.
     stacked = stack_games(rows, gather_games(lookup).withColumn("_offered", F.lit(True)))
     same_key = Window.partitionBy(*keys)

@@ -1,5 +1,6 @@
 """Measuring groups, and joining on keys of which one may hold a large share of all rows."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from playframe.storage.parquet import materialize
 
 MAX_GROUP_ROWS = "spark.playframe.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 500_000
+# About as many plays as an ordinary shuffle partition holds.
+_DEFAULT_MAX_GROUP_ROWS = 2_000_000
+_SHARES_PER_TASK = 16
 
 # Only the most frequent keys are salted. Any other key holds less than this part of the rows and is
 # joined whole, and the broadcast list of salted keys stays under a megabyte.
@@ -21,7 +24,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
-def groups_fit(rows: DataFrame, keys: Sequence[str], row_weight: float = 1) -> bool:
+def share_rows(spark: SparkSession) -> int:
+    """The size of the parts into which a large group is split, small enough to spread evenly over tasks."""
+    return math.ceil(max_group_rows(spark) / _SHARES_PER_TASK)
+
+
+def groups_fit(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> bool:
     """Whether every group is small enough for one task. Runs a count that reads only the key columns.
 
     `row_weight` is the cost of a row relative to that of a play, such as 500 for a whole document.
@@ -38,7 +46,7 @@ class _Salts:
         self._shares = F.coalesce("_shares", F.lit(1))
         self.hot_keys = (
             counted.groupBy(self._key_hash.alias("_hot_key"))
-            .agg(F.ceil(F.count("*") / max_group_rows(counted.sparkSession)).alias("_shares"))
+            .agg(F.ceil(F.count("*") / share_rows(counted.sparkSession)).alias("_shares"))
             .where(F.col("_shares") > 1)
             .orderBy(F.desc("_shares"), "_hot_key")
             .limit(_SALTED_KEYS)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playframe.operators.columns import named
-from playframe.operators.per_game import join_games, measure_games
+from playframe.operators.per_game import join_games, measure_feed
 from playframe.plans.games import GAMES_SCHEMA, completed_games
 from playframe.plans.plays import PLAYS_SCHEMA, typed_plays
 from playframe.sources.requests import FIRST_YEAR, LAST_YEAR, season_years
@@ -61,7 +61,7 @@ class SeasonArchive:
             return []
         games = materialize(completed_games(game_log).where(F.col("season").between(*self._years)).distinct())
         filed_under = games.groupBy("game_id").agg(F.max("season").alias("season"))
-        feeds = measure_games(actions), measure_games(participants)
+        feeds = measure_feed(actions), measure_feed(participants)
         for start in range(0, len(pending), seasons_per_step):
             self._publish_step(pending[start : start + seasons_per_step], games, filed_under, feeds)
         self.set_aside.replace(typed_plays(*(feed.join(games, "game_id", "left_anti") for feed in feeds)))

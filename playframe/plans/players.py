@@ -66,7 +66,7 @@ def profile_history(records: DataFrame) -> DataFrame:
     records = records.withColumnRenamed("person_id", "player_id")
     profile = [name for name in records.columns if name not in ("player_id", "fetched_at")]
     by_time = Ordering(["player_id"], ["fetched_at"], block=hour_start(F.col("fetched_at"))).fitted(records)
-    fetches = by_time.drop_copies(records)
+    fetches = by_time.drop_copies(by_time.thin_piles(records))
     versions = (
         by_time.number_runs(fetches, profile, "version")
         .groupBy("player_id", "version", *profile)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playframe.functions.plays import action_key
-from playframe.operators.per_game import mark_games
+from playframe.operators.per_game import mark_long_games
 from playframe.plans.details import detail_columns
 from playframe.plans.timeline import build_events
 from playframe.sources.decode import actions_decode, result_set_decode
@@ -55,7 +55,7 @@ def _own_rows(decoded: DataFrame) -> DataFrame:
     """The decoded rows that belong to the game they were fetched for."""
     own = decoded.where(F.col("game_id") == F.col("fetched_for"))
     # All rows of a game come out of one document, so they fit a task without being counted.
-    return mark_games(own.drop("game_id").withColumnRenamed("fetched_for", "game_id"), fit=True)
+    return mark_long_games(own.drop("game_id").withColumnRenamed("fetched_for", "game_id"), [])
 
 
 def plays_from_documents(actions: DataFrame, participants: DataFrame, *, strict: bool = False) -> DataFrame:

@@ -50,7 +50,8 @@ def feed_revisions(responses: DataFrame) -> DataFrame:
     minute = F.substring(F.col("fetched_at").cast("string"), 1, len("yyyy-MM-dd HH:mm"))
     by_time = Ordering(["request_key"], ["fetched_at"], block=minute).fitted(fetches, _ACTIONS_PER_DOCUMENT)
     # Most games are fetched once, and their documents need not be parsed at all.
-    marked = by_time.overall(by_time.drop_copies(fetches), first=F.min("fetched_at"), last=F.max("fetched_at"))
+    distinct = by_time.drop_copies(by_time.thin_piles(fetches))
+    marked = by_time.overall(distinct, first=F.min("fetched_at"), last=F.max("fetched_at"))
     refetched = marked.where(F.col("first") < F.col("last"))
 
     body = F.col("body")

@@ -15,18 +15,27 @@ from tests.support import assert_as_defined
 SITUATIONS = {
     "sample": ("sample_dir", {}),
     "messy": ("messy_dir", {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": 3}),
-    "split_groups": ("messy_dir", {MAX_GROUP_ROWS: 3, "spark.sql.shuffle.partitions": 2}),
+    "long_games": ("messy_dir", {MAX_GROUP_ROWS: 180, "spark.sql.shuffle.partitions": 2}),
+    "hot_keys": ("messy_dir", {MAX_GROUP_ROWS: 3, "spark.sql.shuffle.partitions": 2}),
     "empty": ("empty_dir", {"spark.sql.shuffle.partitions": 2}),
 }
 
 DEFINED = [name for name in JOBS if has_definition(name)]
-WITH_LARGE_GROUPS = [name for name in DEFINED if "play_actions" in definition(name) and "responses" not in definition(name)]
-WITH_LARGE_GROUPS += ["cache_hit_rates", "feed_revisions", "player_profile_history", "player_team_spells"]
-WITH_LARGE_GROUPS += ["resolve_requests", "team_form", "unknown_players", "win_streaks"]
+OVER_PLAYS = [name for name in DEFINED if "FROM play_" in definition(name) and "responses" not in definition(name)]
+OVER_OTHER_GROUPS = [
+    "cache_hit_rates",
+    "feed_revisions",
+    "player_profile_history",
+    "player_team_spells",
+    "resolve_requests",
+    "team_form",
+    "win_streaks",
+]
 
 CASES = [
     *((situation, name) for situation in ("sample", "messy") for name in DEFINED),
-    *(("split_groups", name) for name in WITH_LARGE_GROUPS),
+    *(("long_games", name) for name in OVER_PLAYS),
+    *(("hot_keys", name) for name in OVER_OTHER_GROUPS),
     *(("empty", name) for name in JOBS),
 ]
 

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from playframe.operators import neighbours, ridge
+from playframe.operators import neighbours, per_game, ridge
 from playframe.operators.columns import map_columns, rename_project, select_columns, snake_case_columns
 from playframe.operators.graphs import distances_through_groups
 from playframe.operators.ordered import Ordering, earlier, latest, running_count, running_sum
-from playframe.operators.per_game import count_plays, drop_copies, games_fit
 from playframe.operators.ranking import top_places
 from playframe.operators.skew import MAX_GROUP_ROWS, salted_join
 from playframe.operators.unions import union_positional, union_relaxed
@@ -71,14 +70,17 @@ def test_running_values_match_a_plain_loop(spark, block_length, descending):
     assert_same_rows(found, spark.createDataFrame(expected, found.schema))
 
 
-def test_a_feed_is_measured_once_and_copies_count_towards_its_size(spark):
-    feed = spark.createDataFrame([("a", -1)] * 9 + [("a", 64), ("b", 0)], "game_id string, seq int")
-    measured = drop_copies(feed)
-    with settings(spark, {MAX_GROUP_ROWS: 5}):
-        assert games_fit(measured.groupBy("game_id").count())
-        assert not games_fit(drop_copies(feed))
-        assert tuples(drop_copies(feed)) == tuples(measured) == [("a", -1), ("a", 64), ("b", 0)]
-    assert tuples(count_plays(feed, "plays")) == [("a", 2), ("b", 1)]
+@pytest.mark.parametrize("listed_games", [200, 0])
+def test_piles_of_copies_are_thinned_and_only_long_games_are_marked(spark, monkeypatch, listed_games):
+    monkeypatch.setattr(per_game, "_MAX_LISTED", listed_games)
+    distinct = [*(("long", seq) for seq in range(-1, 70)), ("piled", 0), ("short", 0)]
+    feed = spark.createDataFrame(distinct + [("piled", 0)] * 99 + [("short", 0)], "game_id string, seq int")
+    with settings(spark, {MAX_GROUP_ROWS: 50}):
+        measured = per_game.measure_feed(feed)
+        assert tuples(per_game.drop_copies(feed)) == distinct
+    assert measured.where("game_id = 'piled'").count() == 1
+    assert per_game.long_games(measured.groupBy("game_id").count()) == ["long"]
+    assert tuples(per_game.count_plays(feed, "plays")) == [("long", 71), ("piled", 1), ("short", 1)]
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
