@@ -13,7 +13,7 @@ from playframe.plans.details import player_in_role
 LEADER_STATS = ("points", "rebounds", "assists", "steals", "blocks")
 
 # The usual estimate of how much of a possession a free throw uses.
-_FREE_THROW_WEIGHT = 0.44
+FREE_THROW_WEIGHT = 0.44
 
 _COUNTED_ROLES = {
     "rebounds": "rebound_by",
@@ -65,7 +65,7 @@ def season_totals(boxes: DataFrame, seasons: DataFrame, player_list: DataFrame)
         "rebounds",
         "assists",
         points_per_game=F.col("points") / F.col("games"),
-        true_shooting=F.try_divide("points", 2 * (F.col("fga") + _FREE_THROW_WEIGHT * F.col("fta"))),
+        true_shooting=F.try_divide("points", 2 * (F.col("fga") + FREE_THROW_WEIGHT * F.col("fta"))),
     )
 
 

@@ -1,4 +1,4 @@
-"""Rebounds, free throws and fouls in the light of the plays before them. Every function takes events."""
+"""Rebounds, free throws and fouls in the light of the plays before them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +12,22 @@ from playframe.plans.details import player_in_role
 FOUL_LIMIT = 6
 
 
-def rebound_kinds(events: DataFrame) -> DataFrame:
-    """Every rebound, classed as offensive or defensive by the action just before it."""
+def with_rebound_kinds(timeline: DataFrame) -> DataFrame:
+    """Add `previous_type` and, for a rebound straight after an attempt or a block, its `kind`."""
     previous_type = F.col("previous.type")
     same_team = F.col("team_id") == F.col("previous.team_id")
-    offensive = F.when(previous_type.isin("Shot", "Free Throw"), same_team).when(previous_type == "Block", ~same_team)
-    compared = game_order(events).scan(events, previous=earlier(F.struct("type", "team_id")))
-    return rename_project(
-        compared.where(F.col("type") == "Rebound"),
-        "game_id",
-        "seq",
-        "team_id",
-        player_id=player_in_role("Rebound", "by"),
-        previous_type=previous_type,
-        kind=F.when(offensive, "offensive").when(~offensive, "defensive"),
-    )
+    after_attempt, after_block = previous_type.isin("Shot", "Free Throw"), previous_type == "Block"
+    offensive = F.when(after_attempt, same_team).when(after_block, ~same_team)
+    kind = F.when(F.col("type") == "Rebound", F.when(offensive, "offensive").when(~offensive, "defensive"))
+    compared = game_order(timeline).scan(timeline, previous=earlier(F.struct("type", "team_id")))
+    return compared.withColumns({"previous_type": previous_type, "kind": kind}).drop("previous")
+
+
+def rebound_kinds(events: DataFrame) -> DataFrame:
+    """Every rebound, classed as offensive or defensive by the action just before it."""
+    rebounds = with_rebound_kinds(events).where(F.col("type") == "Rebound")
+    player = player_in_role("Rebound", "by").alias("player_id")
+    return rebounds.select("game_id", "seq", "team_id", player, "previous_type", "kind")
 
 
 def free_throw_trips(events: DataFrame) -> DataFrame:

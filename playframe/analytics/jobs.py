@@ -2,8 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playframe.analytics import activity, box_scores, careers, incidents, lineups, networks, results, scoring
-from playframe.analytics import shots, stints
+from playframe.analytics import (
+    activity,
+    box_scores,
+    careers,
+    incidents,
+    lineups,
+    networks,
+    results,
+    scoring,
+    shots,
+    stints,
+    team_scores,
+)
 from playframe.analytics.lineup_repair import repaired_lineups
 from playframe.analytics.possessions import cut_possessions, efficiency
 from playframe.analytics.roles import event_roles
@@ -58,6 +69,16 @@ def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return efficiency(cut_possessions(archive.timeline), archive.seasons)
 
 
+def team_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive both teams' box scores in every game, with offensive and defensive rebounds apart."""
+    return team_scores.team_box_scores(Archive(spark, data_dir).timeline)
+
+
+def team_four_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each team's shooting, turnover, rebounding and free throw rates in every season."""
+    return team_scores.four_factors(team_box_scores(spark, data_dir), Archive(spark, data_dir).seasons)
+
+
 def rebound_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each rebound as offensive or defensive."""
     return incidents.rebound_kinds(Archive(spark, data_dir).events)
@@ -138,6 +159,12 @@ def shot_zone_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return shots.zone_trends(archive.timeline, archive.seasons)
 
 
+def shooting_over_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each player's points from the field with what the league makes of the same shots."""
+    archive = Archive(spark, data_dir)
+    return shots.shooting_over_expectation(archive.events, archive.seasons)
+
+
 def approx_shot_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of shot distance for each team's makes and misses."""
     return shots.distance_quantiles(Archive(spark, data_dir).timeline)
@@ -186,6 +213,13 @@ def player_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     return stints.plus_minus(stints.player_stints(archive.timeline, archive.participants), archive.timeline)
 
 
+def player_on_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each team's margin in every season with a player on court and on the bench."""
+    archive = Archive(spark, data_dir)
+    per_game = stints.plus_minus(stints.player_stints(archive.timeline, archive.participants), archive.timeline)
+    return stints.on_off(per_game, archive.timeline, archive.seasons)
+
+
 def lineup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points scored and allowed by every five-player unit."""
     archive = Archive(spark, data_dir)

@@ -93,10 +93,10 @@ def _segments(sides: DataFrame) -> DataFrame:
     def lies_within(seq: Column) -> Column:
         return (seq <= end) & F.coalesce(seq > F.get("ends", F.col("place") - 1), F.lit(True))
 
-    ends = F.concat("visits.after", "visits.until", F.array(F.array_max("plays")))
+    ends = F.array_compact(F.concat("visits.after", "visits.until", F.array(F.array_max("plays"))))
     unmentioned_first = F.array_union(F.array_except("reserves", "visits.player_id"), "reserves")
     return (
-        sides.withColumns({"ends": F.sort_array(F.array_distinct(F.array_compact(ends))), "reserves": unmentioned_first})
+        sides.withColumns({"ends": F.sort_array(F.array_distinct(ends)), "reserves": unmentioned_first})
         .select("*", F.posexplode("ends").alias("place", "end"))
         .withColumns({"visits": F.filter("visits", may_cover), "plays": F.filter("plays", lies_within)})
     )

@@ -10,6 +10,7 @@ from playframe.operators.per_game import join_games
 from playframe.operators.skew import salted_join
 from playframe.plans.details import player_in_role
 from playframe.plans.timeline import attach_participants
+from playframe.storage.parquet import materialize
 
 # Court geometry, in the feed's tenths of a foot.
 _GRID_CELL = 2 * UNITS_PER_FOOT
@@ -103,3 +104,27 @@ def distance_quantiles(timeline: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("distance", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     quantiles = {name: estimates[place] for place, name in enumerate(_QUANTILES)}
     return _located_team_shots(timeline).groupBy("team_id", "made").agg(*named(shots=F.count("*"), **quantiles))
+
+
+def shooting_over_expectation(events: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per season and shooter: points from the field, against what the league made of the same shots.
+
+    Shots are the same if they agree in season, value and two-foot ring around the basket.
+    """
+    ring = F.floor(F.sqrt(F.col("x_legacy") ** 2 + F.col("y_legacy") ** 2) / _GRID_CELL)
+    located = field_goal_attempts(events).dropna(subset=["shot_value", "x_legacy", "y_legacy"])
+    tallies = materialize(
+        join_games(located, seasons)
+        .groupBy("season", "shot_value", *named(ring=ring, player_id=player_in_role("Shot", "by")))
+        .agg(*named(shots=F.count("*"), makes=F.count_if("made")))
+    )
+    alike = ["season", "shot_value", "ring"]
+    league = tallies.groupBy(*alike).agg((F.sum("makes") / F.sum("shots")).alias("league_rate"))
+    shots, points = F.sum("shots"), F.sum(F.col("makes") * F.col("shot_value"))
+    expected = F.sum(F.col("shots") * F.col("league_rate") * F.col("shot_value"))
+    added = 100 * (points - expected) / shots
+    return (
+        salted_join(tallies.dropna(subset=["player_id"]), league, alike, spread_by=["player_id"])
+        .groupBy("season", "player_id")
+        .agg(*named(shots=shots, points=points, expected_points=expected, added_per_100_shots=added))
+    )

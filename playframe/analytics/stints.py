@@ -5,10 +5,11 @@ joined with the plays they cover: their two ends are merged into the order of pl
 totals there give everything that happened in between.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playframe.analytics.roles import event_roles
+from playframe.functions.numbers import or_zero, sums
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import earlier, running_count, running_sum
 from playframe.operators.per_game import game_order, look_up_in_game, measure_feed, stack_games, store_if_long
@@ -103,3 +104,21 @@ def plus_minus(stints: DataFrame, timeline: DataFrame) -> DataFrame:
         .agg(F.sum("minutes").alias("minutes"), *while_on)
         .withColumn("plus_minus", F.col("points_for") - F.col("points_against"))
     )
+
+
+def on_off(per_game: DataFrame, timeline: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per season, player and team: the team's margin with and without the player, in the games they played.
+
+    `per_game` is the result of `plus_minus`.
+    """
+    scores = timeline.dropna(subset=["team_id"]).groupBy("game_id", "team_id").agg(F.sum("points").alias("scored"))
+    rows = stack_games(per_game, scores)
+    game, team = Window.partitionBy("game_id"), Window.partitionBy("game_id", "team_id")
+    own, everyone = (or_zero(F.sum("scored").over(side)) for side in (team, game))
+    return (
+        rows.withColumns({"margin_on": F.col("plus_minus"), "margin_off": 2 * own - everyone - F.col("plus_minus")})
+        .dropna(subset=["player_id"])
+        .join(seasons, "game_id")
+        .groupBy("season", "player_id", "team_id")
+        .agg(F.count("*").alias("games"), *sums("minutes", "margin_on", "margin_off"))
+    )

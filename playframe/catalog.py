@@ -9,12 +9,15 @@ from playframe.analytics import jobs as analytics
 from playframe.models import jobs as models
 from playframe.plans import jobs as plans
 from playframe.quality import jobs as quality
+from playframe.rules import details, games, players, plays, responses
 from playframe.sources import jobs as sources
 from playframe.streaming import jobs as streaming
 
+_MODULES = (sources, plans, quality, analytics, models, streaming, responses, games, players, plays, details)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (sources, plans, quality, analytics, models, streaming)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

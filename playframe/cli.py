@@ -7,12 +7,17 @@ from collections.abc import Callable, Sequence
 
 from playframe.catalog import JOBS
 from playframe.session import build_session
+from playframe.sources.files import import_response_files
 from playframe.storage.parquet import write_table
 
+_COMMANDS = JOBS | {"import_response_files": import_response_files}
+
 _OPTION_HELP = {
     "all_columns": "also decode the payload columns that are not declared",
+    "compact": "afterwards, fold the stored changes into one snapshot",
     "every": "keep running, and look for new files at this interval, such as '1 minute'",
     "first_year": "first season, by the year it starts in",
+    "game_ids": "Parquet table whose column game_id lists the games to build",
     "last_year": "last season, by the year it starts in",
     "output": "folder for what the job stores; without it, nothing outlives the run",
     "strict": "fail on malformed data instead of passing over it",
@@ -37,10 +42,10 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job."""
     parser = argparse.ArgumentParser(prog="playframe", description="Run a job over a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
+        command.add_argument("data_dir", help="folder that holds the input")
         command.add_argument("--cores", help="run on this machine with so many cores, or * for all")
         command.add_argument("--result", help="write the rows that the job returns to this new folder")
         _add_job_options(command, job)
@@ -53,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, data_dir, cores, result_path = (options.pop(name) for name in ("job", "data_dir", "cores", "result"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("playframe").setLevel(logging.INFO)
-    result = JOBS[job](build_session(cores), data_dir, **options)
+    result = _COMMANDS[job](build_session(cores), data_dir, **options)
     if result_path:
         result = write_table(result, result_path)
     result.show()

@@ -55,6 +55,12 @@ def win_probability(spark: SparkSession, data_dir: str, *, output: str | None =
     return rename_project(scored, "game_id", "seq", "held_out", "margin", "home_won", p_home="probability")
 
 
+def game_excitement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much the chance of winning swung in each game, and how low the winner's sank."""
+    archive = Archive(spark, data_dir)
+    return predictions.excitement(predictions.win_probability(archive.timeline, archive.seasons).scored)
+
+
 def game_outcome_model(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Learn to predict a game from the teams' earlier results, save the model, and score every game."""
     scored = _reported(predictions.game_outcome_model(Archive(spark, data_dir).games, output))

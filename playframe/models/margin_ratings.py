@@ -56,7 +56,8 @@ def _solve_season_by_season(fixtures: DataFrame) -> DataFrame:
         unknowns = np.column_stack([sides.reshape(-1, 2), np.full(len(season), edge)])
         factors = np.array([1.0, -1.0, 1.0])
         normal, right_side = np.zeros((edge + 1, edge + 1)), np.zeros(edge + 1)
-        np.add.at(normal, (unknowns[:, :, None], unknowns[:, None, :]), games[:, None, None] * np.outer(factors, factors))
+        products = games[:, None, None] * np.outer(factors, factors)
+        np.add.at(normal, (unknowns[:, :, None], unknowns[:, None, :]), products)
         np.add.at(right_side, unknowns, np.outer(games * season["margin"], factors))
         solution = np.linalg.solve(normal + PENALTY * np.eye(edge + 1), right_side)
         return pd.DataFrame(

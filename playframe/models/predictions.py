@@ -9,6 +9,7 @@ from playframe.functions.numbers import or_zero
 from playframe.functions.plays import clock_seconds
 from playframe.models.logistic import Fit, fit_and_score
 from playframe.operators.columns import named, rename_project
+from playframe.operators.ordered import earlier
 from playframe.operators.per_game import game_order, join_games
 from playframe.storage.parquet import materialize
 
@@ -62,6 +63,15 @@ def win_probability(timeline: DataFrame, seasons: DataFrame, output: str | None
     return fit_and_score(join_games(decided, seasons), "home_won", game_state_features(), output, rising_in=["lead"])
 
 
+def excitement(scored: DataFrame) -> DataFrame:
+    """Per game scored by `win_probability`: how far the chance travelled, and the winner's darkest hour."""
+    chance = F.col("probability")
+    swing = or_zero(F.abs(chance - F.col("previous")))
+    winners_chance = F.when(F.col("home_won"), chance).otherwise(1 - chance)
+    figures = named(total_swing=F.sum(swing), largest_swing=F.max(swing), winners_low=F.min(winners_chance))
+    return game_order(scored).scan(scored, previous=earlier(chance)).groupBy("game_id", "season").agg(*figures)
+
+
 def _daily_form(games: DataFrame) -> DataFrame:
     """Per team and date played, `form`: wins less losses per game, over several spans of earlier days."""
     result = F.when(F.col("home_won"), 1).otherwise(-1)

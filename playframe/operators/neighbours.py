@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playframe.functions.numbers import vector_length
+from playframe.operators.columns import rename_project
 from playframe.operators.ranking import top_places
 from playframe.storage.parquet import materialize, materialize_measured
 
@@ -51,7 +52,7 @@ def nearest_by_cosine(vectors: DataFrame, count: int, reach: float = 0.6) -> Dat
     members = placed.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.hash("id"), "blocks"))
     visits = _plan_visits(members, centres, context.broadcast(dict(blocks.collect())), count, reach)
     residents = members.groupBy("cell", "block").agg(F.collect_list(F.struct("id", "vector")).alias("all"))
-    hosts = residents.select("cell", "block", F.col("all.id").alias("hosts"), F.flatten("all.vector").alias("host_vectors"))
+    hosts = rename_project(residents, "cell", "block", hosts="all.id", host_vectors=F.flatten("all.vector"))
 
     # Few bytes mean much work here, so the number of tasks is not left to the size of the shuffle.
     visits = visits.repartition(max(cell_count // _CELLS_PER_TASK, 1), "cell", "block")

@@ -10,7 +10,7 @@ from playframe.operators.per_game import drop_copies
 from playframe.operators.ranking import newest_per_key
 from playframe.plans import games, timeline
 from playframe.plans.backfill import COUNTS, SeasonArchive
-from playframe.plans.loading import plan_requests, unanswered_requests
+from playframe.plans.loading import hollow_answers, plan_requests, unanswered_requests
 from playframe.plans.players import flatten_players, newest_records, player_profiles, profile_history
 from playframe.plans.plays import flatten_plays, plays_from_responses, typed_plays
 from playframe.plans.refresh import PlaysStore
@@ -44,10 +44,11 @@ def games_build(
 
 
 def plays_build(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, *, output: str | None = None, game_ids: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write the typed plays of every stored game, from its two JSON feeds."""
-    plays = plays_from_responses(read_table(spark, data_dir, "responses"), strict=strict)
+    """Write the typed plays of every stored game, or of those in the table `game_ids`, from its two feeds."""
+    chosen = spark.read.parquet(game_ids) if game_ids else None
+    plays = plays_from_responses(read_table(spark, data_dir, "responses"), chosen, strict=strict)
     return flatten_plays(write_table(plays, output))
 
 
@@ -133,17 +134,26 @@ def pending_requests(
     return write_table(unanswered_requests(planned, read_table(spark, data_dir, "responses")), output)
 
 
-def games_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests that are answered only by an error message or an empty list, and their demand."""
+    return hollow_answers(read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "api_requests"))
+
+
+def games_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None, compact: bool = False) -> DataFrame:
     """Merge all stored season lists into a games table, which starts from the archived game log."""
     table = games_table(spark, output or scratch_path(spark, "games"))
     if not table.exists():
         merge_games(table, read_table(spark, data_dir, "game_log"))
     lists = valid_responses(response_scan(read_table(spark, data_dir, "responses"), SEASON_LISTS))
     merge_games(table, result_set_decode(lists, GAME_LOG_COLUMNS, name_of=F.lower))
+    if compact:
+        table.compact()
     return table.read()
 
 
-def players_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def players_upsert(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, compact: bool = False
+) -> DataFrame:
     """Merge the stored profiles into a players table, which starts from the archived records."""
     table = players_table(spark, output or scratch_path(spark, "players"))
     if not table.exists():
@@ -152,6 +162,8 @@ def players_upsert(spark: SparkSession, data_dir: str, *, output: str | None = N
     fetched = raw_players(read_table(spark, data_dir, "responses")).dropna(subset=["person_id"])
     newest = newest_per_key(fetched, ["person_id"], "request_key", "seq")
     outcomes = merge_players(table, player_profiles(newest, "fetched_at"))
+    if compact:
+        table.compact()
     return flatten_players(table.read().join(outcomes, "player_id", "left").fillna({"outcome": "kept"}))
 
 
@@ -177,8 +189,10 @@ def player_profile_history(spark: SparkSession, data_dir: str, *, output: str |
     return history.select("player_id", "version", *span, "weight", "position", "to_year")
 
 
-def plays_update(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def plays_update(spark: SparkSession, data_dir: str, *, output: str | None = None, compact: bool = False) -> DataFrame:
     """Bring a stored plays table up to date with a load of responses; give its totals per game."""
     store = PlaysStore(spark, output or scratch_path(spark, "plays"))
     store.refresh(read_table(spark, data_dir, "responses"))
+    if compact:
+        store.compact()
     return store.summary()

@@ -7,10 +7,15 @@ from playframe.functions.documents import is_valid
 from playframe.functions.games import has_play_by_play
 from playframe.functions.numbers import or_zero
 from playframe.operators.columns import named, rename_project
+from playframe.operators.skew import salted_join
 from playframe.plans.games import completed_games
 from playframe.sources import requests
+from playframe.sources.calls import keyed_calls
 from playframe.sources.feeds import raw_games
 from playframe.sources.requests import FETCH, FIRST_YEAR, LAST_YEAR, REQUEST
+from playframe.sources.responses import current_answers
+from playframe.sources.validation import classify_responses
+from playframe.storage.parquet import materialize
 
 
 def plan_requests(
@@ -48,3 +53,18 @@ def unanswered_requests(planned: DataFrame, responses: DataFrame) -> DataFrame:
     )
     pending = planned.join(tried, REQUEST, "left").where(~F.col("answered").eqNullSafe(True))
     return rename_project(pending, *REQUEST, failed_fetches=or_zero("tries"), last_failed_at="last")
+
+
+def hollow_answers(responses: DataFrame, calls: DataFrame) -> DataFrame:
+    """The requests whose answer is valid JSON but holds no rows, with the calls it has served.
+
+    An error message or an empty list counts as an answer, so these requests are never pending.
+    """
+    classified = materialize(classify_responses(current_answers(responses)).select(*FETCH, "status"))
+    hollow = classified.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
+    served = (
+        salted_join(keyed_calls(calls), hollow, REQUEST, spread_by=["request_id"])
+        .groupBy(*REQUEST)
+        .agg(F.count_if(F.col("requested_at") >= F.col("fetched_at")).alias("calls_served"))
+    )
+    return hollow.join(served, REQUEST, "left").fillna({"calls_served": 0})

@@ -49,6 +49,11 @@ class PlaysStore:
         totals = named(plays=F.count("*"), points=F.sum("points"), credited_shots=F.count("shot.by"))
         return self.plays.read().groupBy("game_id").agg(*totals).join(self.sources.read(), "game_id", "left")
 
+    def compact(self) -> None:
+        """Fold the changes of all refreshes so far into new snapshots."""
+        for table in (self.documents, self.plays, self.sources):
+            table.compact()
+
     def _keep_newer_documents(self, load: DataFrame) -> None:
         actions, participants = (
             game_answers(load, feed).withColumn("endpoint", F.lit(feed)) for feed in (ACTIONS, PARTICIPANTS)

@@ -23,7 +23,7 @@ from playframe.functions.plays import (
 from playframe.functions.text import blank_to_null
 from playframe.operators.columns import map_columns, named, rename_project, select_columns
 from playframe.operators.ordered import earlier
-from playframe.operators.per_game import drop_copies, game_order, gather_games, look_up_in_game
+from playframe.operators.per_game import drop_copies, game_order, gather_games, look_up_in_game, measure_feed
 
 SIDES = ("home", "away")
 SLOTS = ("player1", "player2", "player3")
@@ -73,7 +73,7 @@ def participant_slots(participants: DataFrame, *, strict: bool = False) -> DataF
     """
     ids = [f"{slot}_id" for slot in SLOTS]
     slots = (
-        gather_games(participants.where(F.col("eventnum").isNotNull()))
+        gather_games(measure_feed(participants).where(F.col("eventnum").isNotNull()))
         .groupBy("game_id", "eventnum")
         .agg(*(F.min_by(name, "seq").alias(name) for name in ids), *named(candidates=F.count_distinct("seq")))
     )

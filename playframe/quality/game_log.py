@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playframe.functions.dates import hour_start
 from playframe.functions.games import game_complete, has_play_by_play, is_away_side, is_home_side
 from playframe.operators.columns import named
+from playframe.operators.ordered import Ordering, earlier
 from playframe.operators.per_game import count_plays
-from playframe.plans.games import completed_games, last_fetch
+from playframe.operators.ranking import newest_per_key
+from playframe.plans.games import TIE_BREAKERS, completed_games, last_fetch
 from playframe.plans.timeline import SIDES, clean_actions, last_score
 
 
@@ -29,6 +32,16 @@ def game_log_audit(game_log: DataFrame) -> DataFrame:
     return last_fetch(game_log).groupBy("game_id").agg(*counts).withColumn("status", status)
 
 
+def result_corrections(game_log: DataFrame) -> DataFrame:
+    """Every fetch that names another winner than the game's previous finished fetch did."""
+    versions = newest_per_key(completed_games(game_log, "fetched_at"), ["game_id", "fetched_at"], *TIE_BREAKERS)
+    by_time = Ordering(["game_id"], ["fetched_at"], block=hour_start(F.col("fetched_at"))).fitted(game_log)
+    compared = by_time.scan(versions, previous=earlier(F.struct("fetched_at", "winner")))
+    overturned = F.col("previous").isNotNull() & ~F.col("winner").eqNullSafe(F.col("previous.winner"))
+    before = named(previous_at="previous.fetched_at", previous_winner="previous.winner")
+    return compared.where(overturned).select("game_id", "fetched_at", *before, "winner")
+
+
 def final_score_check(actions: DataFrame, game_log: DataFrame) -> DataFrame:
     """Each game's last score in the action feed beside the points in its newest finished log rows."""
 

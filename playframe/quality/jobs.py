@@ -32,6 +32,11 @@ def game_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_log.game_log_audit(read_table(spark, data_dir, "game_log"))
 
 
+def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the refetches that overturned a game's result."""
+    return game_log.result_corrections(read_table(spark, data_dir, "game_log"))
+
+
 def final_score_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each game's last play-by-play score against the game log."""
     actions, log = read_table(spark, data_dir, "play_actions"), read_table(spark, data_dir, "game_log")

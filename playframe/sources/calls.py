@@ -12,13 +12,14 @@ from playframe.sources.requests import FETCH, REQUEST, params_key
 from playframe.sources.responses import current_answers, valid_responses
 
 
-def _keyed(calls: DataFrame) -> DataFrame:
+def keyed_calls(calls: DataFrame) -> DataFrame:
+    """Calls with a `request_key` in place of their `params`."""
     return calls.withColumn("request_key", params_key(F.col("params"))).drop("params")
 
 
 def resolve_calls(calls: DataFrame, responses: DataFrame) -> DataFrame:
     """Every call that has an answer, with that answer's `fetched_at` and `body`."""
-    return salted_join(_keyed(calls), current_answers(responses), REQUEST, spread_by=["request_id"])
+    return salted_join(keyed_calls(calls), current_answers(responses), REQUEST, spread_by=["request_id"])
 
 
 def resolve_digests(calls: DataFrame, responses: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def resolve_digests(calls: DataFrame, responses: DataFrame) -> DataFrame:
     answers = digests.groupBy(*REQUEST).agg(
         *named(fetched_at=F.max("fetched_at"), body_sha256=F.max_by("body_sha256", "fetched_at"))
     )
-    return salted_join(_keyed(calls), answers, REQUEST, spread_by=["request_id"])
+    return salted_join(keyed_calls(calls), answers, REQUEST, spread_by=["request_id"])
 
 
 def hit_rates(calls: DataFrame, responses: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def hit_rates(calls: DataFrame, responses: DataFrame) -> DataFrame:
     available = valid_responses(responses).groupBy(*REQUEST).agg(F.min("fetched_at").alias("available_at"))
     hit = F.coalesce(F.col("available_at") <= F.col("requested_at"), F.lit(False))
     return (
-        salted_join(_keyed(calls), available, REQUEST, "left", spread_by=["request_id"])
+        salted_join(keyed_calls(calls), available, REQUEST, "left", spread_by=["request_id"])
         .groupBy(F.col("requested_at").cast("date").alias("day"), "endpoint")
         .agg(
             F.count("*").alias("calls"),

@@ -35,7 +35,7 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def import_response_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def import_response_files(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Pack a folder of files into Parquet, opening each once, and return totals per endpoint.
 
     `<output>/valid=true` is a response table divided by endpoint. The other files are kept beside it.

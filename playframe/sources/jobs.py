@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playframe.operators import unions
-from playframe.operators.columns import rename_project
+from playframe.operators.columns import named, rename_project
 from playframe.sources import calls, dimensions, feeds
 from playframe.sources.decode import result_set_decode
 from playframe.sources.inference import column_types
@@ -61,6 +61,14 @@ def raw_players(
     return feeds.raw_players(responses, all_columns=all_columns, strict=strict).drop("fetched_at")
 
 
+def response_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Append the responses to a store, skipping those it has; give its fetches and time span per endpoint."""
+    store = ResponseStore(spark, output or scratch_path(spark, "responses"))
+    store.append(read_table(spark, data_dir, "responses"))
+    span = named(fetches=F.count("*"), first_fetched_at=F.min("fetched_at"), last_fetched_at=F.max("fetched_at"))
+    return store.read().groupBy("endpoint").agg(*span)
+
+
 def response_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Give every fetch a status, and write the accepted and the quarantined ones apart."""
     sorted_out = quarantine_responses(read_table(spark, data_dir, "responses"), output)

@@ -28,6 +28,10 @@ class ResponseStore:
         with self._versions.writing(snapshot=True) as number:
             responses.write.partitionBy("endpoint").parquet(self._versions.folder(number))
 
+    def exists(self) -> bool:
+        """Whether any load has completed."""
+        return self._current_folder() is not None
+
     def read(self) -> DataFrame:
         """All stored responses."""
         folder = self._current_folder()

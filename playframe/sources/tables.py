@@ -6,14 +6,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playframe.operators.columns import snake_case_columns
 from playframe.sources.schemas import TABLES
+from playframe.sources.store import ResponseStore
 
 Records = DataFrame | Iterable[Mapping[str, Any]]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One input table, with its declared schema. A `ResponseStore` may take the place of `responses`."""
+    path = f"{data_dir}/{name}.parquet"
+    if name == "responses" and (store := ResponseStore(spark, path)).exists():
+        return store.read()
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -37,5 +42,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_records(spark: SparkSession, records: Records, name: str) -> DataFrame:
     """A static list, given as a table or as dictionaries, in the declared schema of table `name`."""
     if isinstance(records, DataFrame):
-        return records.to(StructType.fromDDL(TABLES[name]))
+        return snake_case_columns(records).to(StructType.fromDDL(TABLES[name]))
     return spark.createDataFrame([dict(record) for record in records], TABLES[name])

@@ -12,18 +12,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from playframe.functions.numbers import zero_id_to_null
 from playframe.operators.columns import rename_project
 from playframe.plans.timeline import SLOTS
+from playframe.sources.schemas import ddl
 from playframe.storage.parquet import matching_rows
 from playframe.storage.versions import Versions
+from playframe.streaming.live_table import LiveTable
 
 MAX_FETCH_GAP = "INTERVAL 7 DAYS"
 
-_PLAYERS = [f"{slot}_id" for slot in SLOTS]
+_PLAYERS = {f"{slot}_id": "bigint" for slot in SLOTS}
 _NUMBER = ["game_id", "action_number"]
 _ROW_KEY = ["game_id", "is_action", "seq"]
-_SLOT_COLUMNS = "player1_id bigint, player2_id bigint, player3_id bigint"
 _SCHEMAS = {
-    "rows": f"game_id string, is_action boolean, seq int, action_number bigint, fetched_at timestamp_ntz, {_SLOT_COLUMNS}",
-    "pairs": f"game_id string, seq int, participant_seq int, action_number bigint, {_SLOT_COLUMNS}",
+    "rows": ddl(
+        game_id="string", is_action="boolean", seq="int", action_number="bigint", fetched_at="timestamp_ntz", **_PLAYERS
+    ),
+    "pairs": ddl(game_id="string", seq="int", participant_seq="int", action_number="bigint", **_PLAYERS),
 }
 
 
@@ -39,7 +42,7 @@ def _pairs(with_actions: DataFrame, with_participants: DataFrame) -> DataFrame:
     return matched.select("game_id", "seq", "participant_seq", "action_number", *_PLAYERS)
 
 
-class MatchedFeeds:
+class MatchedFeeds(LiveTable):
     """Every pair of an action and a participant row with one game and number, fetched within a week.
 
     A micro-batch's new rows and the pairs they complete become visible together. If it is delivered
@@ -47,6 +50,7 @@ class MatchedFeeds:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         self._versions = Versions(spark, path)
 
     def follow(self, actions: DataFrame, participants: DataFrame) -> DataStreamWriter:

@@ -9,58 +9,61 @@ from playframe.plans.plays import flatten_plays
 from playframe.sources.tables import stream_table
 from playframe.storage.folders import scratch_path
 from playframe.streaming.feed_join import MatchedFeeds
+from playframe.streaming.live_table import LiveTable
 from playframe.streaming.responses import CurrentAnswers, FetchHealth, LivePlays
-from playframe.streaming.running import run_stream
 from playframe.streaming.scoreboard import Scoreboard
 from playframe.streaming.standings import LiveStandings
 
 
-def _follow(kind: type, streams: list[DataFrame], output: str | None, every: str | None) -> DataFrame:
+def _follow(
+    kind: type[LiveTable], streams: list[DataFrame], output: str | None, every: str | None, compact: bool
+) -> DataFrame:
     spark = streams[0].sparkSession
-    path = output or scratch_path(spark, "stream")
-    table = kind(spark, path)
-    run_stream(spark, table.follow(*streams), path, every)
+    table = kind(spark, output or scratch_path(spark, "stream"))
+    table.run(*streams, every=every)
+    if compact:
+        table.compact()
     return table.read()
 
 
 def stream_response_ingest(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Keep the current answer to every request, and quarantine broken bodies."""
-    return _follow(CurrentAnswers, [stream_table(spark, data_dir, "responses")], output, every)
+    return _follow(CurrentAnswers, [stream_table(spark, data_dir, "responses")], output, every, compact)
 
 
 def stream_plays(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Publish a game's plays once both feeds have arrived, and replace them when either is refetched."""
-    return flatten_plays(_follow(LivePlays, [stream_table(spark, data_dir, "responses")], output, every))
+    return flatten_plays(_follow(LivePlays, [stream_table(spark, data_dir, "responses")], output, every, compact))
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Watch the volume of fetches and the share of broken bodies per endpoint and hour."""
-    return _follow(FetchHealth, [stream_table(spark, data_dir, "responses")], output, every)
+    return _follow(FetchHealth, [stream_table(spark, data_dir, "responses")], output, every, compact)
 
 
 def stream_standings(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Keep season standings current from game log rows that repeat and get corrected."""
-    return _follow(LiveStandings, [stream_table(spark, data_dir, "game_log")], output, every)
+    return _follow(LiveStandings, [stream_table(spark, data_dir, "game_log")], output, every, compact)
 
 
 def stream_scoreboard(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Keep a live scoreboard of every game."""
-    return _follow(Scoreboard, [stream_table(spark, data_dir, "play_actions")], output, every)
+    return _follow(Scoreboard, [stream_table(spark, data_dir, "play_actions")], output, every, compact)
 
 
 def stream_feed_join(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Match actions with their participants while the two feeds arrive apart."""
     feeds = [stream_table(spark, data_dir, name) for name in ("play_actions", "play_participants")]
-    return _follow(MatchedFeeds, feeds, output, every)
+    return _follow(MatchedFeeds, feeds, output, every, compact)

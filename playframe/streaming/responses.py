@@ -14,12 +14,14 @@ from playframe.sources.requests import FETCH, REQUEST
 from playframe.sources.responses import distinct_fetches
 from playframe.sources.schemas import TABLES
 from playframe.storage.versions import KeyedTable
+from playframe.streaming.live_table import LiveTable
 
 
-class CurrentAnswers:
+class CurrentAnswers(LiveTable):
     """The newest valid response to every request, with the keys of all valid fetches and a quarantine."""
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         fetch = "endpoint string, request_key string, fetched_at timestamp_ntz"
         self.answers = KeyedTable(spark, f"{path}/answers", TABLES["responses"], REQUEST)
         self.fetches = KeyedTable(spark, f"{path}/fetches", fetch, FETCH)
@@ -43,11 +45,16 @@ class CurrentAnswers:
         versions = self.fetches.read().groupBy(*REQUEST).agg(F.count("*").alias("versions"))
         return rename_project(self.answers.read(), *FETCH, body_sha256=F.sha2("body", 256)).join(versions, REQUEST)
 
+    def compact(self) -> None:
+        for table in (self.answers, self.fetches, self.quarantine):
+            table.compact()
 
-class LivePlays:
+
+class LivePlays(LiveTable):
     """The typed plays of the games whose two feeds have both arrived; a refetch replaces the game."""
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         self.store = PlaysStore(spark, path, wait_for_both_feeds=True)
 
     def follow(self, responses: DataFrame) -> DataStreamWriter:
@@ -56,11 +63,15 @@ class LivePlays:
     def read(self) -> DataFrame:
         return self.store.plays.read()
 
+    def compact(self) -> None:
+        self.store.compact()
+
 
-class FetchHealth:
+class FetchHealth(LiveTable):
     """Fetches, broken bodies and bytes per endpoint and hour. The state holds keys and sums, no bodies."""
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         schema = (
             "endpoint string, hour_start timestamp_ntz, fetches bigint, broken bigint, broken_share double, "
             "bytes bigint"
@@ -80,3 +91,6 @@ class FetchHealth:
 
     def read(self) -> DataFrame:
         return self.hours.read()
+
+    def compact(self) -> None:
+        self.hours.compact()

@@ -8,12 +8,13 @@ from playframe.functions.plays import parse_score
 from playframe.operators.columns import named, rename_project
 from playframe.plans.timeline import SIDES
 from playframe.storage.versions import KeyedTable
+from playframe.streaming.live_table import LiveTable
 
 # The number of positions in one of Spark's bitmaps.
 _BITMAP_SIZE = 32_768
 
 
-class Scoreboard:
+class Scoreboard(LiveTable):
     """The latest state of every game, from actions that arrive repeated and out of order.
 
     Every figure is a maximum or a union of bits, which repeats and order cannot disturb. So the state is
@@ -21,6 +22,7 @@ class Scoreboard:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         schema = (
             "game_id string, stretch bigint, actions bigint, last struct<seq: int, period: bigint, clock: string>, "
             "home struct<seq: int, score: bigint>, away struct<seq: int, score: bigint>"
@@ -44,4 +46,8 @@ class Scoreboard:
         latest = (F.max(name).alias(name) for name in ("last", *SIDES))
         games = self.games.read().groupBy("game_id").agg(F.sum("actions").alias("actions"), *latest)
         scores = {side: f"{side}.score" for side in SIDES}
-        return rename_project(games, "game_id", "actions", last_seq="last.seq", period="last.period", clock="last.clock", **scores)
+        last_action = {"last_seq": "last.seq", "period": "last.period", "clock": "last.clock"}
+        return rename_project(games, "game_id", "actions", **last_action, **scores)
+
+    def compact(self) -> None:
+        self.games.compact()

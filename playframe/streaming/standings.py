@@ -8,9 +8,10 @@ from playframe.functions.games import game_complete, season_from_id
 from playframe.operators.columns import named
 from playframe.storage.parquet import materialize_measured
 from playframe.storage.versions import KeyedTable
+from playframe.streaming.live_table import LiveTable
 
 
-class LiveStandings:
+class LiveStandings(LiveTable):
     """The state holds the result that counts for each game and team, and the seasons it was ever filed under.
 
     A micro-batch stores the results it changes and recounts those seasons only, so a correction takes
@@ -18,6 +19,7 @@ class LiveStandings:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         result = "game_id string, team_id bigint, season bigint, won boolean"
         record = "season bigint, team_id bigint, wins bigint, losses bigint"
         self.results = KeyedTable(spark, f"{path}/results", result, ["game_id", "team_id"])
@@ -49,3 +51,6 @@ class LiveStandings:
 
     def read(self) -> DataFrame:
         return self.standings.read()
+
+    def compact(self) -> None:
+        self.results.compact()

@@ -5,14 +5,16 @@ and bodies are broken, so that every rule for odd rows is met many times in a fe
 """
 
 import random
+from collections.abc import Iterator
 from typing import Any
 
 from playframe.sources.requests import ACTIONS, PARTICIPANTS, PROFILES, SEASON_LISTS
 from playframe.sources.schemas import GAME_LOG_COLUMNS, PARTICIPANT_COLUMNS, PLAYER_COLUMNS
-from tests.made_up import Row, action_document, at, game_request, response, result_set_of
+from tests.made_up import Row, action_document, at, game_request, response, result_set, result_set_of
 
 TEAMS = {77_000_000_001: "AAA", 77_000_000_002: "BBB", 77_000_000_003: "Ébc", 77_000_000_004: "ddd"}
 GAME_IDS = [f"{number:03d}" for number in range(40)] + [" 001", "x&y"]
+PLAYED = GAME_IDS[:10] + GAME_IDS[-2:]
 
 _BROKEN_BODIES = [None, "", "<html>busy</html>", "null", " null\n", "[]", "7", '{"game":null}', '{"resultSets":[]}']
 _BROKEN_BODIES += ['{"message":"busy"}', '{"resultSets":[{"headers":["A"]}]}', '{"a":1} and more', '{"a":1}{"a":2}']
@@ -28,6 +30,9 @@ class _Dice(random.Random):
     def padded(self, text: str) -> str | None:
         return self.mostly(text, None, f" {text}\t", f"\N{NO-BREAK SPACE}{text}\N{EM SPACE}", f"{text}\n", text.upper())
 
+    def fetch_hours(self) -> list[int]:
+        return self.sample(range(5), self.choice([1, 1, 2, 4]))
+
     def with_copies(self, rows: list[Row]) -> list[Row]:
         repeated = rows + self.choices(rows, k=len(rows) // 8)
         return self.sample(repeated, len(repeated))
@@ -136,51 +141,68 @@ def _result_set(dice: _Dice, rows: list[Row], columns: list[str]) -> str:
     return result_set_of(dice.mostly(rows, []), columns)
 
 
-def messy_league(seed: int) -> dict[str, list[Row]]:
-    """The rows of all input tables."""
-    dice = _Dice(seed)
-    played = GAME_IDS[:10] + GAME_IDS[-2:]
-    feeds = [_game_feeds(dice, game_id) for game_id in played]
+def _season_lists(dice: _Dice) -> Iterator[Row]:
+    keys = ["Season=2024-25", "Season=2024", "Page=2&Season=1999-00", "Season=1982", "Season=2024-26", "OldSeason=2024"]
+    for key in keys:
+        for hour in dice.fetch_hours():
+            listed = [row for game_id in dice.sample(GAME_IDS, 12) for row in _log_rows(dice, game_id, hour)]
+            for row in listed:
+                row.update(game_id=dice.mostly(row["game_id"], None), fg_pct=dice.choice([1, 0.25]))
+            yield response(SEASON_LISTS, key, _result_set(dice, listed, [*GAME_LOG_COLUMNS, "fg_pct"]), hour)
 
-    def hours() -> list[int]:
-        return dice.sample(range(5), dice.choice([1, 1, 2, 4]))
 
-    responses = [response("other/endpoint", "", result_set_of([{"onRoster": True}], ["HTTPCode-x", "a.b"]), 2.5)]
-    for key in ["Season=2024-25", "Season=2024", "Page=2&Season=1999-00", "Season=1982", "Season=2024-26", "OldSeason=2024"]:
-        for hour in hours():
-            listed = [row for game_id in dice.sample(GAME_IDS, 12) for row in _log_rows(dice, game_id, hour)]
-            listed = [{**row, "game_id": dice.mostly(row["game_id"], None), "fg_pct": dice.choice([1, 0.25])} for row in listed]
-            responses.append(response(SEASON_LISTS, key, _result_set(dice, listed, [*GAME_LOG_COLUMNS, "fg_pct"]), hour))
-    for game_id in played:
-        actions, participants = _game_feeds(dice, dice.mostly(game_id, "another"))
-        for hour in hours():
-            edited = actions[: dice.randrange(40)] + actions[: dice.randrange(3)]
-            responses.append(response(ACTIONS, game_request(game_id), action_document(actions[0]["game_id"], edited), hour))
-        for hour in hours()[dice.randrange(2) :]:
-            body = _result_set(dice, participants[: dice.randrange(50)], list(PARTICIPANT_COLUMNS))
-            responses.append(response(PARTICIPANTS, game_request(game_id), body, hour))
-    for player_id in range(20, 45):
-        for hour in hours():
-            records = [_player_record(dice, dice.mostly(player_id, 21), hour) for _ in range(dice.mostly(1, 2))]
-            responses.append(response(PROFILES, f"PlayerID={player_id}", _result_set(dice, records, list(PLAYER_COLUMNS)), hour))
-    for row in responses[1:]:
+def _game_responses(dice: _Dice, game_id: str) -> Iterator[Row]:
+    sent_id = dice.mostly(game_id, "another")
+    actions, participants = _game_feeds(dice, sent_id)
+    for hour in dice.fetch_hours():
+        edited = actions[: dice.randrange(40)] + actions[: dice.randrange(3)]
+        yield response(ACTIONS, game_request(game_id), action_document(sent_id, edited), hour)
+    for hour in dice.fetch_hours()[dice.randrange(2) :]:
+        body = _result_set(dice, participants[: dice.randrange(50)], list(PARTICIPANT_COLUMNS))
+        yield response(PARTICIPANTS, game_request(game_id), body, hour)
+
+
+def _profile_responses(dice: _Dice, player_id: int) -> Iterator[Row]:
+    for hour in dice.fetch_hours():
+        records = [_player_record(dice, dice.mostly(player_id, 21), hour) for _ in range(dice.mostly(1, 2))]
+        yield response(PROFILES, f"PlayerID={player_id}", _result_set(dice, records, list(PLAYER_COLUMNS)), hour)
+
+
+def _responses(dice: _Dice) -> list[Row]:
+    responses = list(_season_lists(dice))
+    responses += [row for game_id in PLAYED for row in _game_responses(dice, game_id)]
+    responses += [row for player_id in range(20, 45) for row in _profile_responses(dice, player_id)]
+    for row in responses:
         row["body"] = dice.mostly(row["body"], row["body"][:-9], *_BROKEN_BODIES, rate=0.25)
+    return [response("other/endpoint", "", result_set(["HTTPCode-x", "a.b"], [True]), 2.5), *responses]
 
-    calls = []
+
+def _calls(dice: _Dice, responses: list[Row]) -> Iterator[Row]:
     for request_id, asked in enumerate(dice.choices(responses, k=60) + responses[1:2] * 40):
         params = [dict(zip(("name", "value"), pair.split("="))) for pair in asked["request_key"].split("&")[::-1]]
-        params = dice.mostly(params, None, [], [*params, {"name": "Page"}, {"value": "2"}, None], rate=0.2)
-        calls.append({"request_id": request_id, "endpoint": asked["endpoint"], "params": params, "requested_at": at(dice.randrange(-1, 5))})
+        yield {
+            "request_id": request_id,
+            "endpoint": asked["endpoint"],
+            "params": dice.mostly(params, None, [], [*params, {"name": "Page"}, {"value": "2"}, None], rate=0.2),
+            "requested_at": at(dice.randrange(-1, 5)),
+        }
+
 
+def messy_league(seed: int) -> dict[str, list[Row]]:
+    """The rows of all input tables."""
+    dice = _Dice(seed)
+    feeds = [_game_feeds(dice, game_id) for game_id in PLAYED]
+    responses = _responses(dice)
+    logged = [game_id for game_id in GAME_IDS[1:] for _ in dice.fetch_hours()]
+    records = [_player_record(dice, number, hour) for number in range(8, 36) for hour in dice.fetch_hours()]
+    teams = [*list(TEAMS.items())[:3], (9, "NEW")]
     return {
         "responses": dice.with_copies(responses),
-        "api_requests": calls,
-        "game_log": dice.with_copies(
-            [row for game_id in GAME_IDS[1:] for _ in hours() for row in _log_rows(dice, game_id, dice.randrange(5))]
-        ),
+        "api_requests": list(_calls(dice, responses)),
+        "game_log": dice.with_copies([row for each in logged for row in _log_rows(dice, each, dice.randrange(5))]),
         "play_actions": dice.with_copies([row for actions, _ in feeds[:-1] for row in actions]),
         "play_participants": dice.with_copies([row for _, participants in feeds[1:] for row in participants]),
-        "player_records": dice.with_copies([_player_record(dice, number, hour) for number in range(8, 36) for hour in hours()]),
-        "team_list": [{"id": team_id, "abbreviation": code, "full_name": code * 2} for team_id, code in [*list(TEAMS.items())[:3], (9, "NEW")]],
-        "player_list": [{"id": number, "full_name": f"Player {number % 9}", "is_active": number > 20} for number in range(7, 50, 2)],
+        "player_records": dice.with_copies(records),
+        "team_list": [{"id": team_id, "abbreviation": code, "full_name": code * 2} for team_id, code in teams],
+        "player_list": [{"id": n, "full_name": f"Player {n % 9}", "is_active": n > 20} for n in range(7, 50, 2)],
     }

@@ -27,18 +27,21 @@ def test_cells_are_named_by_each_responses_own_headers(spark):
         result_set(["weight", "personId"], ["", 3.0]),
         result_set(["PERSON_ID"]),
     )
-    assert tuples(feeds.raw_players(responses), "seq", "person_id", "weight") == [(0, None, ""), (0, 1, "215"), (1, 2, " 215")]
+    records = feeds.raw_players(responses)
+    assert tuples(records, "seq", "person_id", "weight") == [(0, None, ""), (0, 1, "215"), (1, 2, " 215")]
 
 
 def test_a_misshapen_row_or_later_result_set_costs_no_other_row(spark):
     body = json.dumps({"resultSets": [{"headers": ["PERSON_ID"], "rowSet": [[1], "junk", None, [4]]}, 7]})
-    assert tuples(feeds.raw_players(profiles(spark, body)), "seq", "person_id") == [(0, 1), (1, None), (2, None), (3, 4)]
+    records = feeds.raw_players(profiles(spark, body))
+    assert tuples(records, "seq", "person_id") == [(0, 1), (1, None), (2, None), (3, 4)]
 
 
 def test_a_misshapen_action_costs_no_other_action(spark):
     body = json.dumps({"game": {"gameId": 12, "actions": [{"period": "2", "scoreHome": 3}, [], {"period": {}}]}})
     actions = feeds.raw_plays(table(spark, "responses", [response(ACTIONS, "k", body)]))
-    assert tuples(actions, "seq", "game_id", "period", "score_home") == [(0, "12", 2, "3"), (1, "12", None, None), (2, "12", None, None)]
+    assert tuples(actions, "seq", "period", "score_home") == [(0, 2, "3"), (1, None, None), (2, None, None)]
+    assert tuples(actions, "game_id") == [("12",)] * 3
 
 
 def test_all_columns_are_united_by_name_with_widened_types(spark):
@@ -53,7 +56,7 @@ def test_all_columns_are_united_by_name_with_widened_types(spark):
 
 
 def test_all_fields_of_actions_are_united_too(spark):
-    body = json.dumps({"game": {"gameId": "g", "actions": [{"clipReady": 1, "xLegacy": 5}, {"clip_ready": 0.5, "XLegacy": 6}]}})
+    body = json.dumps({"game": {"actions": [{"clipReady": 1, "xLegacy": 5}, {"clip_ready": 0.5, "XLegacy": 6}]}})
     actions = feeds.raw_plays(table(spark, "responses", [response(ACTIONS, "k", body)]), all_columns=True)
     assert tuples(actions, "x_legacy", "clip_ready") == [(5, 1.0), (6, 0.5)]
 
@@ -104,15 +107,17 @@ def test_a_call_gets_the_newest_valid_body_whatever_the_order_of_its_parameters(
 def test_bad_responses_are_quarantined_with_body_and_reason(spark, tmp_path):
     bodies = [result_set(["A"], [1]), result_set(["A"]), '{"resultSets": [{"rowSet": []}]}', "null", "<html>"]
     quarantine_responses(profiles(spark, *bodies), str(tmp_path / "checked"))
-    accepted, quarantined = (spark.read.parquet(f"{tmp_path}/checked/disposition={name}") for name in ("accepted", "quarantined"))
+    accepted = spark.read.parquet(f"{tmp_path}/checked/disposition=accepted")
+    refused = spark.read.parquet(f"{tmp_path}/checked/disposition=quarantined").select("status", "body")
     assert tuples(accepted, "status", "row_count") == [("empty", 0), ("ok", 1)]
-    assert tuples(quarantined, "status", "body") == [("json_null", "null"), ("no_envelope", bodies[2]), ("not_json", "<html>")]
+    assert tuples(refused) == [("json_null", "null"), ("no_envelope", bodies[2]), ("not_json", "<html>")]
 
 
 def test_stacking_by_position_flags_other_headers_and_sets_other_widths_aside(spark):
     bodies = "[]", result_set(["ID", "NAME"], [1, "a"], [2]), result_set(["NAME", "ID"], [True, 3])
     stack = stack_by_position(profiles(spark, *bodies))
-    assert tuples(stack.stacked, stack.cell("ID"), stack.cell("AGE"), "same_header") == [("1", None, True), ("true", None, False)]
+    shown = stack.cell("ID"), stack.cell("AGE"), "same_header"
+    assert tuples(stack.stacked, *shown) == [("1", None, True), ("true", None, False)]
     assert tuples(stack.set_aside, "cells") == [(["2"],)]
 
 
@@ -129,9 +134,10 @@ def test_loose_files_become_a_response_table_and_broken_ones_do_not_stop_the_loa
     for name, content in files.items():
         (folder / name).write_bytes(content)
         os.utime(folder / name, (0, 86_400))
-    totals = import_response_files(spark, str(folder.parent), str(tmp_path / "packed"))
+    totals = import_response_files(spark, str(folder.parent), output=str(tmp_path / "packed"))
     assert tuples(totals) == [(SEASON_LISTS, 4, sum(map(len, files.values())), 2, 2)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/packed/valid=true"), "endpoint", "request_key", "fetched_at", "body") == [
+    packed = spark.read.parquet(f"{tmp_path}/packed/valid=true")
+    assert tuples(packed, "endpoint", "request_key", "fetched_at", "body") == [
         (SEASON_LISTS, "Page=2&Season=2024", at(2.5), spread_out),
         (SEASON_LISTS, "Season=1999", datetime(1970, 1, 2), "{}"),
     ]

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from playframe.catalog import JOBS
 from playframe.definitions import definition, has_definition
 from playframe.operators.skew import MAX_GROUP_ROWS
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, defined_rows
 
 # The data folder and session settings of each situation.
 SITUATIONS = {
@@ -28,6 +28,7 @@ OVER_OTHER_GROUPS = [
     "player_profile_history",
     "player_team_spells",
     "resolve_requests",
+    "result_corrections",
     "team_form",
     "win_streaks",
 ]
@@ -56,7 +57,7 @@ def outcomes(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run side by side: at this size a job spends most of its time being planned."""
     pool, futures = ThreadPoolExecutor(5), {}
     for item in request.session.items:
-        if item.module is request.module:
+        if "outcomes" in item.fixturenames:
             situation, name = item.callspec.params["situation"], item.callspec.params["name"]
             folder, settings = SITUATIONS[situation]
             futures[situation, name] = pool.submit(check, spark, settings, request.getfixturevalue(folder), name)
@@ -67,3 +68,7 @@ def outcomes(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize(("situation", "name"), CASES)
 def test_job_returns_what_its_definition_states(outcomes, situation, name):
     outcomes[situation, name].result()
+
+
+def test_the_messy_league_gives_every_statement_rows_to_compare(messy_dir):
+    assert [name for name in DEFINED if not defined_rows(messy_dir, name)] == []

@@ -7,8 +7,7 @@ import pytest
 
 from playframe.analytics.activity import active_players
 from playframe.analytics.jobs import approx_active_players, approx_shot_distance_quantiles
-from playframe.definitions import definition
-from tests.support import defined_rows, run_sql, tuples
+from tests.support import defined_rows, tuples
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir"])
@@ -17,8 +16,8 @@ def data_dir(request) -> str:
 
 
 def test_distinct_counts_are_close_and_survive_merging_overlapping_sketches(spark, data_dir, tmp_path):
-    exact = run_sql(data_dir, definition("active_players")).to_pylist()
-    expected = [(row["team"], row["season"], pytest.approx(row["players"], rel=0.02), pytest.approx(row["games"], rel=0.02)) for row in exact]
+    exact = (row.values() for row in defined_rows(data_dir, "active_players"))
+    expected = [(team, season, *(pytest.approx(n, rel=0.02) for n in counts)) for team, season, *counts in exact]
     assert tuples(approx_active_players(spark, data_dir, output=f"{tmp_path}/sketches")) == expected
     sketches = spark.read.parquet(f"{tmp_path}/sketches")
     assert tuples(active_players(sketches.union(sketches))) == expected

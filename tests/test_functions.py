@@ -21,6 +21,8 @@ def evaluate(spark, formula, types: str, arguments: list) -> list:
     return [row[0] for row in frame.select(F.array(*result) if isinstance(result, tuple) else result).collect()]
 
 
+LEAP_DAY = date(2000, 2, 29)
+
 EXAMPLES = [
     (text.blank_to_null, "string", {"a b": "a b", "\ta\n": "a", "\N{NO-BREAK SPACE}é ": "é", " ": None, "": None}),
     (text.parse_integer, "string", {"-7": -7, "+07": 7, " 7": None, "7\n": None, "7.0": None, "9" * 19: None}),
@@ -29,7 +31,7 @@ EXAMPLES = [
     (numbers.horizontal_sum, "long long", {(1, 2): 3, (None, 2): 2, (None, None): 0}),
     (dates.parse_game_date, "string", {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-2-9": None}),
     (dates.parse_birthday, "string", {"1990-02-28T23:59:59": date(1990, 2, 28), "1990-02-28T24:00:00": None}),
-    (dates.age_on, "date date", {(date(2021, 2, 28), date(2000, 2, 29)): 20, (date(2021, 3, 1), date(2000, 2, 29)): 21}),
+    (dates.age_on, "date date", {(date(2021, 2, 28), LEAP_DAY): 20, (date(2021, 3, 1), LEAP_DAY): 21}),
     (games.split_matchup, "string", {"A vs. B x": ["A", "vs.", "B"], "A  @": ["A", "", "@"], "A": ["A", None, None]}),
     (games.is_home_side, "string", {"A vs. B": True, "A @ B": False, "A VS. B": False, None: None}),
     (games.game_complete, "string", {"W": True, "L": True, "w": False, None: None}),
@@ -41,7 +43,7 @@ EXAMPLES = [
     (
         plays.event_type_fallback,
         "string string",
-        {(None, "BLOCKED STEAL"): "Block", (None, "a STEAL"): "Steal", (None, "steal"): None, ("Foul", "STEAL"): "Foul"},
+        {(None, "BLOCKED STEAL"): "Block", (None, "a STEAL"): "Steal", (None, "steal"): None, ("X", "STEAL"): "X"},
     ),
     (plays.parse_score, "string", {"12": 12, "\N{EM SPACE}12\n": 12, "12*": None, "1 2": None, "": None}),
     (plays.clock_minutes, "string", {"PT11M30.00S": 11.5, " PT0M06S\n": 0.1, "PT5M3S": 0.0, "PT1M..S": 0.0, None: 0.0}),
@@ -60,9 +62,9 @@ EXAMPLES = [
     (
         documents.json_kind,
         "string",
-        {'{"a":1,"a":2}': "value", '"null"': "value", " null ": "null", "{} x": None, "1,2": None, "NaN": None, "": None},
+        {'{"a":1,"a":2}': "value", '"null"': "value", " null ": "null", **dict.fromkeys(["{} x", "1,2", "NaN", ""])},
     ),
-    (requests.requested_season, "string", {"Page=2&Season=1999-00": 1999, "Season=1999-01": None, "XSeason=1999": None}),
+    (requests.requested_season, "string", {"P=2&Season=1999-00": 1999, "Season=1999-01": None, "XSeason=1999": None}),
     (requests.requested_game, "string", {"EndPeriod=0&GameID=a&b&StartPeriod=0": "a&b", "GameID=1": None}),
 ]
 

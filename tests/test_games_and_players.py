@@ -58,8 +58,9 @@ def test_profiles_are_typed_but_not_trimmed(spark):
         (1, "Ash", "North", "1990-02-28T00:00:00", "6-7", "215", "Guard-Forward", 2012, "2012", "Y"),
         (2, None, "", None, "", "215.5", "", None, "Undrafted", None),
     )
+    born = date(1990, 2, 28)
     assert tuples(player_profiles(table(spark, "player_records", records), strict=True)) == [
-        (1, ["Ash", None], "North", date(1990, 2, 28), None, 79, 215, ["Guard", "Forward"], [2012, None], ("2012", None), True),
+        (1, ["Ash", None], "North", born, None, 79, 215, ["Guard", "Forward"], [2012, None], ("2012", None), True),
         (2, [None, None], "", None, None, None, None, None, None, ("Undrafted", None), None),
     ]
 
@@ -98,4 +99,7 @@ def test_dimensions_accept_plain_records(spark):
     teams = [{"id": 1, "abbreviation": "AAA", "full_name": "As", "city": "unused"}, {"id": 2, "abbreviation": "B"}]
     assert tuples(team_dimension(teams, log)) == [(1, "AAA", "As", 1, ["OLD"]), (2, "B", None, 0, [])]
     records = table(spark, "player_records", [{"person_id": 1}])
-    assert tuples(player_dimension([{"id": 1, "full_name": "Ash", "is_active": True}], records)) == [(1, "Ash", True, at(0))]
+    players = [{"id": 1, "full_name": "Ash", "is_active": True}]
+    exported = spark.createDataFrame([(True, "Ash", 1)], "isActive boolean, FULL_NAME string, id int")
+    for listed in (players, exported):
+        assert tuples(player_dimension(listed, records)) == [(1, "Ash", True, at(0))]

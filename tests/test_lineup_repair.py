@@ -26,14 +26,16 @@ def scripted_feeds(spark):
         for seq, step in enumerate(script):
             place = {"game_id": game_id, "seq": seq}
             label, players = {int: ("Rebound", [step]), tuple: ("Substitution", step), str: ("period", [])}[type(step)]
-            actions.append({**place, "action_number": seq, "period": 1 + script[:seq].count("end"), "action_type": label})
+            period = 1 + script[:seq].count("end")
+            actions.append({**place, "action_number": seq, "period": period, "action_type": label})
             slots = {f"player{slot}_id": player for slot, player in enumerate(players, start=1)}
             participants.append({**place, "eventnum": seq, "player1_team_id": 9, "player2_team_id": 9, **slots})
     return build_timeline(table(spark, "play_actions", actions)), table(spark, "play_participants", participants)
 
 
 def test_each_kind_of_gap_is_repaired(spark):
-    found = {(row.game_id, row.seq): (row.players, row.repair) for row in repaired_lineups(*scripted_feeds(spark)).collect()}
+    repaired = repaired_lineups(*scripted_feeds(spark)).collect()
+    found = {(row.game_id, row.seq): (row.players, row.repair) for row in repaired}
     assert len(found) == sum(map(len, SCRIPTS.values()))
     assert found["recorded", 4] == ([1, 2, 3, 4, 5], "none")
     assert found["recorded", 5] == ([1, 2, 3, 4, 6], "none")

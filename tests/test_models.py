@@ -51,7 +51,8 @@ def test_shot_model_beats_the_make_rate(spark, sample_dir, tmp_path):
 
 def test_win_probability_beats_the_home_share_and_rises_with_the_margin(spark, sample_dir, tmp_path):
     scored = jobs.win_probability(spark, sample_dir, output=str(tmp_path)).toPandas()
-    states = frame(sample_dir, "timeline").merge(frame(sample_dir, "game_calendar")).merge(frame(sample_dir, "game_flow"))
+    games = frame(sample_dir, "game_calendar").merge(frame(sample_dir, "game_flow"))
+    states = frame(sample_dir, "timeline").merge(games)
     states = states.assign(margin=states.home - states.away, home_won=states.final_margin > 0)
     assert_covers(scored, states[states.final_margin != 0].dropna(subset=["margin", "season"]))
     assert held_out_gain(spark, scored, "home_won", squared_error, tmp_path) > 0.15
@@ -61,6 +62,14 @@ def test_win_probability_beats_the_home_share_and_rises_with_the_margin(spark, s
     assert curves.sort_values("margin").groupby("minutes_to_play").p.is_monotonic_increasing.all()
 
 
+def test_excitement_adds_up_the_moves_of_the_win_probability(spark, messy_dir):
+    chances = jobs.win_probability(spark, messy_dir).toPandas().sort_values(["game_id", "seq"])
+    chances["swing"] = chances.groupby("game_id").p_home.diff().abs().fillna(0)
+    chances["winner"] = chances.p_home.where(chances.home_won, 1 - chances.p_home)
+    expected = chances.groupby("game_id").agg({"swing": ["sum", "max"], "winner": "min"})
+    assert np.allclose([row[2:] for row in tuples(jobs.game_excitement(spark, messy_dir))], expected, atol=1e-4)
+
+
 def test_outcome_model_beats_the_home_share_without_seeing_the_day_or_later(spark, sample_dir, tmp_path):
     scored = jobs.game_outcome_model(spark, sample_dir, output=str(tmp_path)).toPandas()
     games = frame(sample_dir, "settled_games").dropna(subset=["date", "season", "away"])
@@ -145,7 +154,7 @@ def test_archetypes_are_close_to_the_best_of_many_restarts(spark, sample_dir, tm
 @pytest.mark.parametrize(("styles", "clusters"), [(2, 2), (5, 5)])
 def test_every_distinct_style_gets_a_cluster_while_there_are_enough(spark, styles, clusters):
     style_of = [0] * 200 + list(range(styles))
-    rows = [(player, 60, [60 * (place == style) for place in range(len(ROLES))]) for player, style in enumerate(style_of)]
+    rows = [(player, 60, [60 * (role == ROLES[style]) for role in ROLES]) for player, style in enumerate(style_of)]
     found = player_archetypes(spark.createDataFrame(rows, "player_id long, mentions long, counts array<long>"))
     assert set(tuples(found, "cluster", "distance")) == {(label, 0.0) for label in range(clusters)}
 
@@ -156,7 +165,8 @@ def test_embeddings_tell_teammates_from_opponents_in_games_they_have_not_seen(sp
     events = Archive(spark, sample_dir).events.where(~F.col("game_id").isin(unseen))
     embedded = player_embeddings(events).toPandas()
     roles = frame(sample_dir, "player_event_roles")
-    assert dict(zip(embedded.player_id, embedded.mentions)) == dict(roles[~roles.game_id.isin(unseen)].player_id.value_counts())
+    mentions = roles[~roles.game_id.isin(unseen)].player_id.value_counts()
+    assert dict(zip(embedded.player_id, embedded.mentions)) == dict(mentions)
     assert np.allclose(np.linalg.norm(np.stack(embedded.embedding), axis=1), 1)
 
     players = appearances[appearances.game_id.isin(unseen)].merge(embedded)

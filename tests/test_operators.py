@@ -42,7 +42,8 @@ def test_relaxed_union_widens_types_and_fills_missing_columns(spark):
 
 
 def test_positional_union_takes_the_first_names_and_refuses_other_widths(spark):
-    first, second = spark.createDataFrame([(1, "a")], "n long, s string"), spark.createDataFrame([("b", 2)], "s string, n long")
+    first = spark.createDataFrame([(1, "a")], "n long, s string")
+    second = spark.createDataFrame([("b", 2)], "s string, n long")
     assert tuples(union_positional([first, second]), "n", "s") == [("1", "a"), ("b", "2")]
     with pytest.raises(ValueError, match="same number of columns"):
         union_positional([first, second.drop("n")])
@@ -52,11 +53,14 @@ def test_positional_union_takes_the_first_names_and_refuses_other_widths(spark):
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_values_match_a_plain_loop(spark, block_length, descending):
     dice = random.Random(3)
-    rows = [(dice.choice(["a", "a", "b", None]), place, dice.choice([None, None, 1, 1, -4])) for place in range(-40, 60)]
+    keys, values = ["a", "a", "b", None], [None, None, 1, 1, -4]
+    rows = [(dice.choice(keys), place, dice.choice(values)) for place in range(-40, 60)]
     block = block_length and F.floor(F.col("place") / block_length)
     order = Ordering(["key"], ["place"], block, descending)
     distinct = order.drop_copies(spark.createDataFrame(rows + rows[::3], "key string, place int, value long"))
-    found = order.scan(distinct, last=latest("value"), before=earlier("value"), total=running_sum("value"), n=running_count())
+    found = order.scan(
+        distinct, last=latest("value"), before=earlier("value"), total=running_sum("value"), n=running_count()
+    )
     found = order.trailing_sum(order.number_runs(found, ["value"], "run"), F.col("value"), 4, "n", "recent")
 
     expected, history, runs = [], defaultdict(list), defaultdict(int)

@@ -125,7 +125,7 @@ def test_plays_come_from_the_newest_valid_documents_of_the_chosen_games(spark):
 
 
 def test_recent_plays_takes_the_newest_rows_without_replacing_games_that_lack_feeds(spark, tmp_path):
-    dates = [("undated", None), ("twice", "2024-12-02"), ("twice", "2024-12-02"), ("bare", "2024-12-01"), ("old", "2024-12-01")]
+    dates = [("undated", None), *[("twice", "2024-12-02")] * 2, ("bare", "2024-12-01"), ("old", "2024-12-01")]
     listed = [made_up.log_row(game_id, "A vs. B", "W", game_date=date) for game_id, date in dates]
     season = response(SEASON_LISTS, "Season=2024-25", made_up.result_set_of(listed, list(GAME_LOG_COLUMNS)))
     feeds = [fetched_shots(game_id, 0) for game_id in ("undated", "twice", "old")]

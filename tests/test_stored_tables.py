@@ -1,5 +1,6 @@
 """Stored tables under repeated, reordered and interrupted writes."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -72,9 +73,17 @@ def test_appending_adds_each_fetch_once_and_leaves_earlier_files_alone(spark, tm
     assert {file.parent.name for file in data_files(tmp_path)} == {"endpoint=a", "endpoint=b%2Fc"}
 
 
+def test_jobs_read_a_store_that_stands_in_for_the_responses_table(spark, tmp_path):
+    store = ResponseStore(spark, f"{tmp_path}/responses.parquet")
+    store.append(table(spark, "responses", [response("a", "k", "1"), response("a", "k", "2", hour=1)]))
+    store.compact()
+    assert tuples(read_table(spark, str(tmp_path), "responses")) == [("a", "k", at(1), "2")]
+
+
 def test_an_interrupted_compaction_leaves_the_store_whole_and_a_second_removes_nothing(spark, tmp_path):
     store = ResponseStore(spark, str(tmp_path))
-    store.append(table(spark, "responses", [response("a", "k", body, hour) for hour, body in enumerate(["1", "22", "{é"])]))
+    fetches = [response("a", "k", body, hour) for hour, body in enumerate(["1", "22", "{é"])]
+    store.append(table(spark, "responses", fetches))
     with stopping_at_commit(1):
         store.compact()
     assert store.read().count() == 3
@@ -85,13 +94,14 @@ def test_an_interrupted_compaction_leaves_the_store_whole_and_a_second_removes_n
 def test_merging_games_depends_neither_on_order_nor_on_repeats(spark, tmp_path):
     loads = [
         [log_row("1", "A vs. B", "W"), log_row("2", "C vs. D", "W", hour=1), log_row("3", "E vs. F", "W")],
-        [log_row("1", "A vs. B", "L", hour=2), log_row("2", "B vs. D", "W", hour=1), log_row("3", "E vs. F", None, hour=3)],
+        [log_row("1", "A vs. B", "L", 2), log_row("2", "B vs. D", "W", hour=1), log_row("3", "E vs. F", None, hour=3)],
     ]
     for name, order in {"forwards": [0, 1, 1], "backwards": [1, 0]}.items():
         games = games_table(spark, str(tmp_path / name))
         for place in order:
             merge_games(games, table(spark, "game_log", loads[place]))
-        assert tuples(games.read(), "game_id", "winner", "fetched_at") == [("1", "B", at(2)), ("2", "B", at(1)), ("3", "E", at(0))]
+        merged = tuples(games.read(), "game_id", "winner", "fetched_at")
+        assert merged == [("1", "B", at(2)), ("2", "B", at(1)), ("3", "E", at(0))]
 
 
 def test_only_a_strictly_newer_profile_replaces_the_stored_one(spark, tmp_path):
@@ -114,12 +124,17 @@ SECOND_LOAD = [
     fetched_shooter("credited", 7, hour=2),
     fetched_shots("untouched", 9, hour=0),
 ]
-REFRESHED = [("credited", 4, 6, 1, at(1), at(2)), ("shortened", 2, 2, 0, at(2), None), ("untouched", 4, 6, 0, at(1), None)]
+REFRESHED = [
+    ("credited", 4, 6, 1, at(1), at(2)),
+    ("shortened", 2, 2, 0, at(2), None),
+    ("untouched", 4, 6, 0, at(1), None),
+]
 
 
 def test_a_refresh_rebuilds_exactly_the_games_with_newer_documents(spark, tmp_path):
     store = PlaysStore(spark, str(tmp_path))
-    assert [store.refresh(table(spark, "responses", load)) for load in (FIRST_LOAD, SECOND_LOAD, FIRST_LOAD)] == [4, 3, 0]
+    rebuilt = [store.refresh(table(spark, "responses", load)) for load in (FIRST_LOAD, SECOND_LOAD, FIRST_LOAD)]
+    assert rebuilt == [4, 3, 0]
     assert tuples(store.summary()) == REFRESHED
 
 
@@ -142,10 +157,15 @@ def test_a_backfill_skips_finished_seasons_and_redoes_half_written_ones(spark, m
 
     assert archive.publish(*archived) == [2024, 2025]
     assert archive.publish(*archived) == []
-    assert [len(list(tmp_path.glob(f"plays/season={year}/attempt=*"))) for year in (2023, 2024)] == [1, 2]
-    assert_as_defined(archive.manifest.read().where("game_rows > 0").select("season", *COUNTS), messy_dir, "season_backfill")
+    for name in ("games", "plays"):
+        attempts = Counter(folder.parent.name for folder in tmp_path.glob(f"{name}/season=*/attempt=*"))
+        assert attempts.pop("season=2024") == 2
+        assert set(attempts.values()) == {1}
+    manifest = archive.manifest.read().where("game_rows > 0")
+    assert_as_defined(manifest.select("season", *COUNTS), messy_dir, "season_backfill")
     published, set_aside = (tuples(plays, "game_id", "seq") for plays in (archive.plays(), archive.set_aside.read()))
     assert set_aside
-    assert sorted(published + set_aside) == sorted((row["game_id"], row["seq"]) for row in defined_rows(messy_dir, "timeline"))
+    all_plays = [(row["game_id"], row["seq"]) for row in defined_rows(messy_dir, "timeline")]
+    assert sorted(published + set_aside) == sorted(all_plays)
     with pytest.raises(ValueError, match="another range"):
         SeasonArchive(spark, str(tmp_path), 2000, 2025).publish(*archived)

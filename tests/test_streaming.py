@@ -5,8 +5,7 @@ import random
 import pytest
 
 from playframe.catalog import JOBS
-from playframe.streaming.feed_join import MatchedFeeds
-from playframe.streaming.jobs import stream_feed_join, stream_plays, stream_standings
+from playframe.streaming.jobs import stream_plays, stream_standings
 from playframe.streaming.responses import CurrentAnswers
 from tests.made_up import fetched_shooter, fetched_shots, log_row, response, table, write_tables
 from tests.messy_league import messy_league
@@ -36,6 +35,7 @@ def test_arrival_order_batches_and_restarts_do_not_change_the_result(spark, tmp_
         JOBS[name](spark, deliver(1), output=output)
     data_dir = deliver(2)
     assert_as_defined(JOBS[name](spark, data_dir, output=output), data_dir, name)
+    assert_as_defined(JOBS[name](spark, data_dir, output=output, compact=True), data_dir, name)
     assert not spark.streams.active
 
 
@@ -50,7 +50,8 @@ def test_a_game_is_held_back_until_its_other_feed_arrives(spark, tmp_path):
 
 def test_a_correction_takes_back_a_result_even_from_another_season(spark, tmp_path):
     def after(*rows):
-        return tuples(stream_standings(spark, write_tables(tmp_path / "in", game_log=rows), output=str(tmp_path / "out")))
+        data_dir = write_tables(tmp_path / "in", game_log=rows)
+        return tuples(stream_standings(spark, data_dir, output=str(tmp_path / "out")))
 
     old_games = [log_row(game_id, "A vs. B", "W", team_id=1, season_id=game_id) for game_id in ("21990", "22023")]
     assert after(*old_games) == [(1990, 1, 1, 0), (2023, 1, 1, 0)]
@@ -64,10 +65,3 @@ def test_invalid_bodies_are_quarantined_once(spark, tmp_path):
         current.apply(table(spark, "responses", [response("e", "k", "{}"), response("e", "k", "null", hour=1)] * 2))
     assert tuples(current.quarantine.read(), "body") == [("null",)]
     assert tuples(current.answers.read(), "body") == [("{}",)]
-
-
-def test_compacting_matched_feeds_keeps_every_pair(spark, messy_dir, tmp_path):
-    stream_feed_join(spark, messy_dir, output=str(tmp_path))
-    matched = MatchedFeeds(spark, str(tmp_path))
-    matched.compact()
-    assert_as_defined(matched.read(), messy_dir, "stream_feed_join")
