@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -49,4 +50,5 @@ def _best_clustering(players: DataFrame, clusters: int) -> KMeansModel:
         return KMeans(predictionCol="cluster", **settings).fit(players)
 
     with ThreadPoolExecutor(_RESTARTS) as pool:
-        return min(pool.map(fit, range(_RESTARTS)), key=lambda model: model.summary.trainingCost)
+        runs = [pool.submit(inheritable_thread_target(players.sparkSession)(fit), seed) for seed in range(_RESTARTS)]
+    return min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)

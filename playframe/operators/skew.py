@@ -86,8 +86,11 @@ def salted_join(
 
 @contextmanager
 def cached_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """Hold rows partitioned and sorted by `keys` for the length of a block."""
-    cached = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+    """Hold a stored table partitioned and sorted by `keys` for the length of a block."""
+    # Spark does not merge small cached partitions, and a loop would start a task for each in every step.
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(rows.count() // share_rows(rows.sparkSession) + 1, most)
+    cached = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         yield cached
     finally:

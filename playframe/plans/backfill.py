@@ -80,7 +80,7 @@ class SeasonArchive:
         attempt, in_step = uuid.uuid4().hex, F.col("season").isin(seasons)
         step_games = materialize(filed_under.where(in_step))
         plays = typed_plays(*(feed.join(step_games, "game_id", "left_semi") for feed in feeds))
-        written_games = self._write("games", grouped_for_writing(games.where(in_step), "season"), attempt)
+        written_games = self._write("games", games.where(in_step), attempt)
         written_plays = self._write("plays", join_games(plays, step_games), attempt)
 
         play_counts = named(games_with_plays=F.count_distinct("game_id"), plays=F.count("*"), points=F.sum("points"))
@@ -96,8 +96,8 @@ class SeasonArchive:
         self.manifest.replace(self.manifest.read().unionByName(entries))
 
     def _write(self, table: str, rows: DataFrame, attempt: str) -> DataFrame:
-        writer = rows.withColumn("attempt", F.lit(attempt)).write.partitionBy("season", "attempt")
-        writer.mode("append").parquet(f"{self._path}/{table}")
+        writer = grouped_for_writing(rows, "season").withColumn("attempt", F.lit(attempt)).write
+        writer.partitionBy("season", "attempt").mode("append").parquet(f"{self._path}/{table}")
         return self._read(table, rows.schema.toDDL()).where(F.col("attempt") == attempt)
 
     def _read(self, table: str, schema: str) -> DataFrame:

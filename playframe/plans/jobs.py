@@ -66,8 +66,8 @@ def recent_plays(
 ) -> DataFrame:
     """Find the newest completed games in the stored responses and write their typed plays."""
     responses = read_table(spark, data_dir, "responses")
-    listed = games.completed_games(raw_games(responses, strict=strict), strict=strict)
-    newest = materialize(games.latest_games(listed, count))
+    completed = materialize(games.completed_games(raw_games(responses, strict=strict), strict=strict))
+    newest = games.latest_games(completed, count)
     return flatten_plays(write_table(plays_from_responses(responses, newest, strict=strict), output))
 
 

@@ -9,7 +9,7 @@ from playframe.operators.columns import named, rename_project
 from playframe.sources.requests import FETCH, REQUEST
 from playframe.sources.responses import current_answers, distinct_fetches
 from playframe.sources.schemas import TABLES
-from playframe.storage.parquet import empty_table
+from playframe.storage.parquet import empty_table, in_range_of
 from playframe.storage.versions import Versions
 
 
@@ -42,8 +42,8 @@ class ResponseStore:
     def append(self, load: DataFrame) -> None:
         """Add the fetches of a load that are not stored yet, broken ones included.
 
-        Only the keys of the store are read, never its bodies. Whatever part of an interrupted load has
-        landed is skipped when the load is delivered again.
+        Only the stored keys from the load's span of time are read, never any body. Whatever part of an
+        interrupted load has landed is skipped when the load is delivered again.
         """
         fetches = distinct_fetches(load.select(*FETCH, "body"))
         folder = self._current_folder()
@@ -51,7 +51,7 @@ class ResponseStore:
             self._start_version(fetches)
             return
         # Spark would run an anti join before the copies are dropped, and so send them all to one task.
-        stored = self.read().select(*FETCH, F.lit(True).alias("stored"))
+        stored = in_range_of(self.read(), load.select("fetched_at")).select(*FETCH, F.lit(True).alias("stored"))
         new = fetches.join(stored, FETCH, "left").where(F.col("stored").isNull()).drop("stored")
         new.write.mode("append").partitionBy("endpoint").parquet(folder)
 

@@ -27,16 +27,20 @@ def grouped_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def matching_rows(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The stored rows that agree with a row of `wanted` in all of its columns.
+def in_range_of(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that lie, in every column of `wanted`, between its least and greatest value.
 
-    The range of the wanted values is pushed to Parquet, which skips most of a table sorted by them.
+    The limits become literals, with which Parquet skips most of a table that is ordered by those columns.
     """
-    limits = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in wanted.columns)).first()
-    in_range = stored
-    for name, (least, greatest) in zip(wanted.columns, limits):
-        in_range = in_range.where(F.col(name).between(least, greatest))
-    return in_range.join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
+    limits = wanted.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in wanted.columns)).first()
+    for field, ends in zip(wanted.schema, limits):
+        stored = stored.where(F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends)))
+    return stored
+
+
+def matching_rows(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of `wanted` in all of its columns."""
+    return in_range_of(stored, wanted).join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
