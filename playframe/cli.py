@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
+
 from playframe.catalog import JOBS
 from playframe.session import build_session
 from playframe.sources.files import import_response_files
@@ -14,12 +16,26 @@ _COMMANDS = JOBS | {"import_response_files": import_response_files}
 
 _OPTION_HELP = {
     "all_columns": "also decode the payload columns that are not declared",
+    "clusters": "number of styles",
     "compact": "afterwards, fold the stored changes into one snapshot",
+    "count": "number of games or neighbours to take",
+    "dimensions": "length of each vector",
+    "endpoint": "endpoint whose responses are listed",
     "every": "keep running, and look for new files at this interval, such as '1 minute'",
     "first_year": "first season, by the year it starts in",
     "game_ids": "Parquet table whose column game_id lists the games to build",
+    "iterations": "number of times that scores are passed on",
     "last_year": "last season, by the year it starts in",
+    "length": "number of plays in a sequence",
+    "matching": "regular expression for whole column names",
+    "min_mentions": "leave out players who are named in fewer plays",
+    "min_points": "fewest points that make a run",
+    "min_share": "smallest share of all sequences that is reported",
     "output": "folder for what the job stores; without it, nothing outlives the run",
+    "penalty": "how strongly effects are pulled towards 0, in possessions",
+    "places": "number of places in each ranking",
+    "seasons_per_step": "seasons written at a time; each step scans the feeds, and a stop loses one step",
+    "span": "number of earlier games that count",
     "strict": "fail on malformed data instead of passing over it",
 }
 
@@ -29,7 +45,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
-        flag, text, default = f"--{name.replace('_', '-')}", _OPTION_HELP.get(name, ""), parameter.default
+        flag, text, default = f"--{name.replace('_', '-')}", _OPTION_HELP[name], parameter.default
         if isinstance(default, bool):
             command.add_argument(flag, action="store_true", help=text)
         elif default is None:
@@ -58,7 +74,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, data_dir, cores, result_path = (options.pop(name) for name in ("job", "data_dir", "cores", "result"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("playframe").setLevel(logging.INFO)
-    result = _COMMANDS[job](build_session(cores), data_dir, **options)
-    if result_path:
-        result = write_table(result, result_path)
-    result.show()
+    try:
+        result = _COMMANDS[job](build_session(cores), data_dir, **options)
+        if result_path:
+            result = write_table(result, result_path)
+        result.show()
+    except (PySparkException, FileExistsError) as error:
+        raise SystemExit(f"{job} failed: {error}") from error

@@ -158,9 +158,8 @@ class Ordering:
     def _scan_in_blocks(self, rows: DataFrame, values: dict[str, Running]) -> DataFrame:
         block_keys = [*self.keys, "_block"]
         position = F.struct(*self.order)
-        summaries = self._rows_to_cut(rows).groupBy(*block_keys).agg(
-            *(value.summary(position, self.descending).alias(name) for name, value in values.items())
-        )
+        added = {name: value.summary(position, self.descending) for name, value in values.items()}
+        summaries = self._rows_to_cut(rows).groupBy(*block_keys).agg(*named(**added))
         across_blocks = self._window(self.keys, ["_block"])
         carried = [
             replace(value, value=F.col(name), includes_row=False).over(across_blocks).alias(name)

@@ -24,19 +24,21 @@ _MAX_LISTED = 200
 
 
 def _among(game_ids: Sequence[str]) -> Column:
-    return F.lit(True) if len(game_ids) > _MAX_LISTED else F.col("game_id").isin(list(game_ids))
+    """True for the listed games, and for rows without a game, which no list can name."""
+    if len(game_ids) > _MAX_LISTED:
+        return F.lit(True)
+    return F.col("game_id").isin(list(game_ids)) | F.col("game_id").isNull()
 
 
-def _first_ids(games: DataFrame) -> list[str]:
-    return [row.game_id for row in games.take(_MAX_LISTED + 1)]
+def _oversized(games: DataFrame, size: Column) -> list[str]:
+    too_large = games.where(size > max_group_rows(games.sparkSession))
+    return [row.game_id or "" for row in too_large.take(_MAX_LISTED + 1)]
 
 
 def long_games(rows: DataFrame) -> list[str]:
     """The games that do not fit one task. Counts the rows unless the frame already carries the answer."""
     known = rows.schema["game_id"].metadata.get(_LONG_GAMES)
-    if known is not None:
-        return known
-    return _first_ids(rows.groupBy("game_id").count().where(F.col("count") > max_group_rows(rows.sparkSession)))
+    return _oversized(rows.groupBy("game_id").count(), F.col("count")) if known is None else known
 
 
 def mark_long_games(rows: DataFrame, game_ids: Sequence[str]) -> DataFrame:
@@ -50,11 +52,10 @@ def measure_feed(feed: DataFrame) -> DataFrame:
     if not oversized or _LONG_GAMES in feed.schema["game_id"].metadata:
         return mark_long_games(feed, oversized)
     suspects = feed.where(_among(oversized))
-    sizes = suspects.groupBy("game_id").count().join(count_plays(suspects, "plays"), "game_id")
-    sizes = materialize(sizes.where(F.col("count") > max_group_rows(feed.sparkSession)))
-    is_piled = _among(_first_ids(sizes.where(F.col("count") - F.col("plays") > max_group_rows(feed.sparkSession))))
+    sizes = materialize(suspects.groupBy("game_id").count().join(count_plays(suspects, "plays"), "game_id"))
+    is_piled = _among(_oversized(sizes, F.col("count") - F.col("plays")))
     thinned = feed.where(~is_piled).union(first_per_key(feed.where(is_piled), ["game_id", "seq"], "seq"))
-    return mark_long_games(thinned, _first_ids(sizes.where(F.col("plays") > max_group_rows(feed.sparkSession))))
+    return mark_long_games(thinned, _oversized(sizes, F.col("plays")))
 
 
 def count_plays(feed: DataFrame, name: str) -> DataFrame:
@@ -67,8 +68,10 @@ def count_plays(feed: DataFrame, name: str) -> DataFrame:
 def game_order(rows: DataFrame, *within: str, by: Sequence[str] = ("seq",)) -> Ordering:
     """The order of plays in each game, or in each part of a game that agrees in the `within` columns."""
     too_long = long_games(rows)
-    block = F.floor(F.col(by[0]) / share_rows(rows.sparkSession)) if too_long else None
-    return Ordering(["game_id", *within], by, block, only=_among(too_long) if too_long else None)
+    if not too_long:
+        return Ordering(["game_id", *within], by, block=None)
+    block = F.floor(F.col(by[0]) / share_rows(rows.sparkSession))
+    return Ordering(["game_id", *within], by, block, only=_among(too_long))
 
 
 def drop_copies(feed: DataFrame) -> DataFrame:

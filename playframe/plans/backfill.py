@@ -20,7 +20,7 @@ from playframe.operators.per_game import join_games, measure_feed
 from playframe.plans.games import GAMES_SCHEMA, completed_games
 from playframe.plans.plays import PLAYS_SCHEMA, typed_plays
 from playframe.sources.requests import FIRST_YEAR, LAST_YEAR, season_years
-from playframe.storage.parquet import grouped_for_writing, materialize
+from playframe.storage.parquet import append_files, grouped_for_writing, materialize
 from playframe.storage.versions import KeyedTable
 
 COUNTS = ("game_rows", "games_with_plays", "plays", "points")
@@ -96,8 +96,8 @@ class SeasonArchive:
         self.manifest.replace(self.manifest.read().unionByName(entries))
 
     def _write(self, table: str, rows: DataFrame, attempt: str) -> DataFrame:
-        writer = grouped_for_writing(rows, "season").withColumn("attempt", F.lit(attempt)).write
-        writer.partitionBy("season", "attempt").mode("append").parquet(f"{self._path}/{table}")
+        labelled = grouped_for_writing(rows, "season").withColumn("attempt", F.lit(attempt))
+        append_files(labelled, f"{self._path}/{table}", partition_by=["season", "attempt"])
         return self._read(table, rows.schema.toDDL()).where(F.col("attempt") == attempt)
 
     def _read(self, table: str, schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from playframe.operators.columns import named, rename_project
 from playframe.sources.requests import FETCH, REQUEST
 from playframe.sources.responses import current_answers, distinct_fetches
 from playframe.sources.schemas import TABLES
-from playframe.storage.parquet import empty_table, in_range_of
+from playframe.storage.parquet import append_files, empty_table, in_range_of
 from playframe.storage.versions import Versions
 
 
@@ -53,7 +53,7 @@ class ResponseStore:
         # Spark would run an anti join before the copies are dropped, and so send them all to one task.
         stored = in_range_of(self.read(), load.select("fetched_at")).select(*FETCH, F.lit(True).alias("stored"))
         new = fetches.join(stored, FETCH, "left").where(F.col("stored").isNull()).drop("stored")
-        new.write.mode("append").partitionBy("endpoint").parquet(folder)
+        append_files(new, folder, partition_by=["endpoint"])
 
     def compact(self, load: DataFrame | None = None) -> DataFrame:
         """Keep only each request's answer among the stored responses and `load`; report what went.

@@ -1,12 +1,13 @@
-"""Tables that are written once."""
+"""Plain Parquet tables: writing them, reading a range of them, and using them as intermediate results."""
 
+import secrets
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playframe.storage.folders import scratch_path
+from playframe.storage.folders import list_names, scratch_path
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -15,13 +16,23 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return it as read back. Without a `path` it goes to scratch space."""
+    """Write a table to a new or empty folder and return it as read back. No `path` means scratch space."""
     spark = rows.sparkSession
+    if path and set(list_names(spark, path)) - {"_temporary"}:
+        raise FileExistsError(f"{path} already exists and is not empty")
     path = path or scratch_path(spark, "table")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    append_files(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path).select(*(f"`{name}`" for name in rows.columns))
 
 
+def append_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add Parquet files to a folder."""
+    # Hadoop commits every finished task that it finds under a job's attempt number. That is 0 for all
+    # Spark jobs, so without a number of its own this write would also publish what a killed one left.
+    own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    rows.write.options(**own_attempt).mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def grouped_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Bring each folder's rows together so that files are full-sized; Spark splits an oversized folder."""
     return rows.hint("rebalance", *partition_by)
@@ -53,7 +64,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and the values of some aggregates over all rows, gathered in the same pass."""
+    """`materialize`, and the values of some aggregates over all rows, gathered in the same pass.
+
+    They are gathered by the tasks that write, whose results Spark counts once however often they are retried.
+    """
     observation = Observation()
     table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return table, observation.get

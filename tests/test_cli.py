@@ -19,5 +19,5 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, small_dir, tmp_pa
 
 
 def test_strict_mode_fails_the_command(spark, messy_dir):
-    with pytest.raises(Exception, match="Expected a yyyy-MM-ddTHH:mm:ss time"):
+    with pytest.raises(SystemExit, match="players_clean failed: .* Expected a yyyy-MM-ddTHH:mm:ss time"):
         main(["players_clean", messy_dir, "--strict"])

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from playframe.operators import neighbours, per_game, ridge
 from playframe.operators.columns import map_columns, rename_project, select_columns, snake_case_columns
-from playframe.operators.graphs import distances_through_groups
+from playframe.operators.graphs import distances_through_groups, pagerank
 from playframe.operators.ordered import Ordering, earlier, latest, running_count, running_sum
 from playframe.operators.ranking import top_places
 from playframe.operators.skew import MAX_GROUP_ROWS, salted_join
@@ -103,6 +103,20 @@ def test_tied_rows_share_a_place_and_all_stay(spark):
     assert tuples(top_places(rows, ["key"], 2, F.desc("n")), "place") == [(1,), (2,), (2,), (2,)]
 
 
+def test_pagerank_with_a_hub_a_dead_end_and_a_node_that_nobody_links_to(spark):
+    edges = [(0, leaf, leaf) for leaf in range(1, 12)] + [(leaf, 0, 1) for leaf in range(2, 13)]
+    moves = np.zeros((13, 13))
+    moves[1] = 1
+    for source, target, weight in edges:
+        moves[source, target] = weight
+    scores = np.full(13, 1 / 13)
+    for _ in range(3):
+        scores = 0.15 / 13 + 0.85 * (scores / moves.sum(axis=1)) @ moves
+    with settings(spark, {MAX_GROUP_ROWS: 4, **NO_SHORTCUTS}):
+        found = pagerank(spark.createDataFrame(edges, "source long, target long, weight long"), iterations=3)
+    assert [score for _, score in tuples(found)] == pytest.approx(scores, abs=1e-12)
+
+
 def test_search_follows_a_long_chain_through_a_hot_group(spark):
     chain = [(member, group) for group in range(6) for member in (group, group + 1)]
     crowd = [(member, 3) for member in range(100, 130)]

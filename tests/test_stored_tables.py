@@ -41,6 +41,12 @@ def test_a_table_is_never_written_over(spark, tmp_path):
     assert (tmp_path / "keep.txt").exists()
 
 
+def test_a_failed_write_can_be_repeated_into_the_same_folder(spark, tmp_path):
+    with pytest.raises(Exception, match="on purpose"):
+        write_table(spark.range(1).selectExpr("string(raise_error('on purpose')) AS id"), f"{tmp_path}/table")
+    assert tuples(write_table(spark.range(1), f"{tmp_path}/table")) == [(0,)]
+
+
 def test_keyed_table_replaces_whole_keys_and_shows_only_complete_writes(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, "key string, n int")
@@ -73,6 +79,15 @@ def test_appending_adds_each_fetch_once_and_leaves_earlier_files_alone(spark, tm
     assert {file.parent.name for file in data_files(tmp_path)} == {"endpoint=a", "endpoint=b%2Fc"}
 
 
+def test_task_files_that_a_killed_load_left_behind_are_not_added_by_the_next(spark, tmp_path):
+    store, load = ResponseStore(spark, str(tmp_path)), table(spark, "responses", [response("a", "new", "{}")])
+    store.append(table(spark, "responses", [response("a", "old", "{}")]))
+    # Where Hadoop keeps the output of a finished task until its job commits.
+    load.write.partitionBy("endpoint").parquet(f"{tmp_path}/rows/version=1/_temporary/0/task_1_0001_m_000000")
+    store.append(load)
+    assert tuples(store.read(), "request_key") == [("new",), ("old",)]
+
+
 def test_jobs_read_a_store_that_stands_in_for_the_responses_table(spark, tmp_path):
     store = ResponseStore(spark, f"{tmp_path}/responses.parquet")
     store.append(table(spark, "responses", [response("a", "k", "1"), response("a", "k", "2", hour=1)]))
