@@ -1,6 +1,6 @@
 """A dense vector per player, learned from the sequences of plays they take part in.
 
-Skip-gram embeddings factorise the positive pointwise mutual information of items and their contexts
+Skip-gram embeddings factorise the pointwise mutual information of items and their contexts
 (Levy and Goldberg, 2014). Here Spark counts that matrix once and alternating least squares factorises
 it, so training passes never return to the plays and no machine has to hold all the vectors.
 """
@@ -23,6 +23,8 @@ from playframe.storage.parquet import materialize, materialize_measured
 
 # Players are numbered within this many lots of about equal size, drawn by the hash of their id.
 _LOTS = 4_096
+# The solver needs a positive entry for every player and context. Each has one of at least 0 before this shift.
+_SHIFT = 1e-6
 
 
 def player_contexts(events: DataFrame) -> DataFrame:
@@ -52,29 +54,35 @@ def player_contexts(events: DataFrame) -> DataFrame:
 
 
 def player_embeddings(events: DataFrame, dimensions: int = 16, iterations: int = 6, seed: int = 0) -> DataFrame:
-    """Per player named in any play: their `mentions` and an `embedding` of unit length."""
+    """Per player named in any play: their `mentions` and an `embedding` of unit length.
+
+    Players lie close together if they play alike or with the same people.
+    """
     counts, found = materialize_measured(player_contexts(events), all=F.sum("count"), pairs=F.count("*"))
     players = _numbered_players(counts)
     if not found["pairs"]:
         return rename_project(players, "player_id", "mentions", embedding=F.array().cast("array<double>"))
 
-    contexts = counts.groupBy("context").agg(F.sum("count").alias("context_count"))
-    pairs = salted_join(counts, contexts, ["context"], spread_by=["player_id"])
-    pairs = salted_join(pairs, players, ["player_id"], spread_by=["context"], key_counts_from=counts)
-    lift = F.col("count") / F.col("player_count") * found["all"] / F.col("context_count")
-    # Unlike the logarithm cut off at 0, this keeps every observed pair, and with it every player.
-    matrix = rename_project(pairs, user="number", item="context", rating=F.log1p(lift))
-
     spark = events.sparkSession
     blocks = min(math.ceil(found["pairs"] / share_rows(spark)), spark.sparkContext.defaultParallelism)
-    solver = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=10.0, seed=seed)
-    factors = solver.setNumBlocks(blocks).fit(matrix).userFactors
+    solver = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
+    factors = solver.fit(_associations(counts, players, found["all"])).userFactors
+
     vectors = rename_project(factors, number="id", vector=F.col("features").cast("array<double>"))
     unit = F.transform("vector", lambda value: value / F.col("length"))
     embedded = players.join(vectors.withColumn("length", vector_length("vector")), "number")
     return materialize(rename_project(embedded, "player_id", "mentions", embedding=unit))
 
 
+def _associations(counts: DataFrame, players: DataFrame, total: int) -> DataFrame:
+    """Mutual information, weighted by its evidence. The solver reads the sign as a liking, the size as confidence."""
+    contexts = counts.groupBy("context").agg(F.sum("count").alias("context_count"))
+    pairs = salted_join(counts, contexts, ["context"], spread_by=["player_id"])
+    pairs = salted_join(pairs, players, ["player_id"], spread_by=["context"], key_counts_from=counts)
+    lift = F.col("count") / F.col("player_count") * total / F.col("context_count")
+    return rename_project(pairs, user="number", item="context", rating=(F.log(lift) + _SHIFT) * F.sqrt("count"))
+
+
 def _numbered_players(counts: DataFrame) -> DataFrame:
     """Players with a unique 32-bit `number`, since their ids may not fit the solver's."""
     lot = F.pmod(F.hash("player_id"), _LOTS)

@@ -55,7 +55,7 @@ def nearest_by_cosine(vectors: DataFrame, count: int, reach: float = 0.6) -> Dat
     hosts = rename_project(residents, "cell", "block", hosts="all.id", host_vectors=F.flatten("all.vector"))
 
     # Few bytes mean much work here, so the number of tasks is not left to the size of the shuffle.
-    visits = visits.repartition(max(cell_count // _CELLS_PER_TASK, 1), "cell", "block")
+    visits = visits.repartition(max(cell_count // _CELLS_PER_TASK, context.defaultParallelism), "cell", "block")
     candidates = _best_per_visit(visits.join(hosts, ["cell", "block"]), count)
     nearest = top_places(candidates, ["id"], count, F.desc("similarity"), "neighbour_id")
     return nearest.select("id", "neighbour_id", "place", "similarity")

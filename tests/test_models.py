@@ -174,3 +174,21 @@ def test_embeddings_tell_teammates_from_opponents_in_games_they_have_not_seen(sp
     similarity = (np.stack(pairs.embedding_x) * np.stack(pairs.embedding_y)).sum(axis=1)
     together = (pairs.team_id_x == pairs.team_id_y).to_numpy()
     assert (similarity[together, None] > similarity[~together]).mean() > 0.8
+
+
+def test_embeddings_predict_the_listed_position_of_held_out_players(spark, sample_dir):
+    profiles = frame(sample_dir, "players_clean").dropna(subset=["positions"])
+    players = jobs.player_embeddings(spark, sample_dir).where("mentions >= 50").toPandas().merge(profiles)
+    features = np.column_stack([np.stack(players.embedding), np.ones(len(players))])
+    positions = pd.get_dummies(players.positions.str[0]).to_numpy(dtype=float)
+    held_out = (players.player_id % 2 == 0).to_numpy()
+    weights = np.linalg.lstsq(features[~held_out], positions[~held_out], rcond=None)[0]
+    right = (features @ weights).argmax(axis=1) == positions.argmax(axis=1)
+    assert right[held_out].mean() > positions.mean(axis=0).max() + 0.1
+
+
+def test_embeddings_cope_with_odd_rows_and_with_a_lone_player(spark, messy_dir):
+    events = Archive(spark, messy_dir).events
+    assert np.allclose(np.linalg.norm(np.stack(player_embeddings(events).toPandas().embedding), axis=1), 1)
+    alone = events.withColumn("players", F.array(F.lit(2**40)))
+    assert player_embeddings(alone, dimensions=2).select("player_id", F.size("embedding")).collect() == [(2**40, 2)]
