@@ -9,6 +9,7 @@ from playframe.functions.plays import is_shot
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ranking import top_places
 from playframe.plans.details import player_in_role
+from playframe.plans.timeline import attach_participants
 
 LEADER_STATS = ("points", "rebounds", "assists", "steals", "blocks")
 
@@ -82,7 +83,9 @@ def season_leaders(boxes: DataFrame, seasons: DataFrame, places: int = 10) -> Da
     return leaders.select("season", "stat", "player_id", "total", "place")
 
 
-def clutch_scoring(events: DataFrame, last_minutes: int = 5, max_margin: int = 5) -> DataFrame:
+def clutch_scoring(
+    timeline: DataFrame, participants: DataFrame, last_minutes: int = 5, max_margin: int = 5
+) -> DataFrame:
     """Each player's shooting late in the fourth period or an overtime, while the game was close."""
     label, made = F.col("action_type"), F.col("points") > 0
     shot, free_throw = is_shot(label), label == "Free Throw"
@@ -96,8 +99,9 @@ def clutch_scoring(events: DataFrame, last_minutes: int = 5, max_margin: int = 5
         "ftm": F.count_if(free_throw & made),
     }
     return (
-        events.withColumn("player_id", player_in_role("Shot", "by"))
-        .where((shot | free_throw) & late & close & F.col("player_id").isNotNull())
+        attach_participants(timeline.where((shot | free_throw) & late & close), participants)
+        .withColumn("player_id", player_in_role("Shot", "by"))
+        .where(F.col("player_id").isNotNull())
         .groupBy("game_id", "player_id")
         .agg(*named(**figures))
         .groupBy("player_id")

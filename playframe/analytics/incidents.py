@@ -1,4 +1,7 @@
-"""Rebounds, free throws and fouls in the light of the plays before them."""
+"""Rebounds, free throws and fouls in the light of the plays before them.
+
+Participants are attached only to the plays that are kept.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +9,9 @@ from pyspark.sql import functions as F
 from playframe.functions.plays import free_throw_sequence
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import earlier, latest, running_count
-from playframe.operators.per_game import game_order
+from playframe.operators.per_game import drop_copies, game_order, measure_feed
 from playframe.plans.details import player_in_role
+from playframe.plans.timeline import attach_participants, clean_actions
 
 FOUL_LIMIT = 6
 
@@ -23,17 +27,17 @@ def with_rebound_kinds(timeline: DataFrame) -> DataFrame:
     return compared.withColumns({"previous_type": previous_type, "kind": kind}).drop("previous")
 
 
-def rebound_kinds(events: DataFrame) -> DataFrame:
+def rebound_kinds(timeline: DataFrame, participants: DataFrame) -> DataFrame:
     """Every rebound, classed as offensive or defensive by the action just before it."""
-    rebounds = with_rebound_kinds(events).where(F.col("type") == "Rebound")
+    rebounds = attach_participants(with_rebound_kinds(timeline).where(F.col("type") == "Rebound"), participants)
     player = player_in_role("Rebound", "by").alias("player_id")
     return rebounds.select("game_id", "seq", "team_id", player, "previous_type", "kind")
 
 
-def free_throw_trips(events: DataFrame) -> DataFrame:
+def free_throw_trips(timeline: DataFrame, participants: DataFrame) -> DataFrame:
     """Free throws grouped into trips to the line: one shooter's throws numbered 1 of M, 2 of M and so on."""
     attempt, awarded = free_throw_sequence(F.col("sub_type"))
-    throws = events.where(F.col("action_type") == "Free Throw").withColumns(
+    throws = attach_participants(timeline.where(F.col("action_type") == "Free Throw"), participants).withColumns(
         {"player_id": player_in_role("Free Throw", "by"), "attempt": attempt, "awarded": awarded}
     )
     continues = (
@@ -49,10 +53,12 @@ def free_throw_trips(events: DataFrame) -> DataFrame:
     )
 
 
-def foul_trouble(events: DataFrame) -> DataFrame:
+def foul_trouble(actions: DataFrame, participants: DataFrame) -> DataFrame:
     """Every foul but technicals, with the offender's count in the game and the team's in the period."""
     counted = (F.col("action_type") == "Foul") & ~F.col("sub_type").eqNullSafe("Technical")
-    fouls = events.where(counted).withColumn("player_id", player_in_role("Foul", "by"))
+    # Fouls need no scores, so all other raw actions are dropped before the shuffle.
+    fouls = drop_copies(clean_actions(measure_feed(actions)).where(counted))
+    fouls = attach_participants(fouls, participants).withColumn("player_id", player_in_role("Foul", "by"))
     fouls = game_order(fouls, "player_id").scan(fouls, by_player=running_count())
     fouls = game_order(fouls, "team_id", "period").scan(fouls, by_team=running_count())
     known_player = F.col("player_id").isNotNull()

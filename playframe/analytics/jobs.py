@@ -81,17 +81,20 @@ def team_four_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebound_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each rebound as offensive or defensive."""
-    return incidents.rebound_kinds(Archive(spark, data_dir).events)
+    archive = Archive(spark, data_dir)
+    return incidents.rebound_kinds(archive.timeline, archive.participants)
 
 
 def free_throw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group free throws into trips to the line."""
-    return incidents.free_throw_trips(Archive(spark, data_dir).events)
+    archive = Archive(spark, data_dir)
+    return incidents.free_throw_trips(archive.timeline, archive.participants)
 
 
 def foul_trouble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the fouls of each player through the game and of each team through the period."""
-    return incidents.foul_trouble(Archive(spark, data_dir).events)
+    archive = Archive(spark, data_dir)
+    return incidents.foul_trouble(archive.table("play_actions"), archive.participants)
 
 
 def player_event_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +123,8 @@ def season_leaders(spark: SparkSession, data_dir: str, *, places: int = 10) -> D
 
 def clutch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each player's scoring in the last five minutes of close games."""
-    return box_scores.clutch_scoring(Archive(spark, data_dir).events)
+    archive = Archive(spark, data_dir)
+    return box_scores.clutch_scoring(archive.timeline, archive.participants)
 
 
 def age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +166,7 @@ def shot_zone_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def shooting_over_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each player's points from the field with what the league makes of the same shots."""
     archive = Archive(spark, data_dir)
-    return shots.shooting_over_expectation(archive.events, archive.seasons)
+    return shots.shooting_over_expectation(archive.timeline, archive.participants, archive.seasons)
 
 
 def approx_shot_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,15 +106,15 @@ def distance_quantiles(timeline: DataFrame) -> DataFrame:
     return _located_team_shots(timeline).groupBy("team_id", "made").agg(*named(shots=F.count("*"), **quantiles))
 
 
-def shooting_over_expectation(events: DataFrame, seasons: DataFrame) -> DataFrame:
+def shooting_over_expectation(timeline: DataFrame, participants: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per season and shooter: points from the field, against what the league made of the same shots.
 
     Shots are the same if they agree in season, value and two-foot ring around the basket.
     """
     ring = F.floor(F.sqrt(F.col("x_legacy") ** 2 + F.col("y_legacy") ** 2) / _GRID_CELL)
-    located = field_goal_attempts(events).dropna(subset=["shot_value", "x_legacy", "y_legacy"])
+    located = field_goal_attempts(timeline).dropna(subset=["shot_value", "x_legacy", "y_legacy"])
     tallies = materialize(
-        join_games(located, seasons)
+        join_games(attach_participants(located, participants), seasons)
         .groupBy("season", "shot_value", *named(ring=ring, player_id=player_in_role("Shot", "by")))
         .agg(*named(shots=F.count("*"), makes=F.count_if("made")))
     )

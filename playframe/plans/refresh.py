@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from playframe.operators.columns import named, rename_project
 from playframe.plans.plays import PLAYS_SCHEMA, plays_from_documents
-from playframe.sources.requests import ACTIONS, PARTICIPANTS
+from playframe.sources.requests import ACTIONS, PARTICIPANTS, requested_game
 from playframe.sources.responses import game_answers
-from playframe.storage.parquet import materialize_measured
+from playframe.storage.folders import create_marker, list_names
+from playframe.storage.parquet import key_filter, materialize_measured
 from playframe.storage.versions import KeyedTable
 
 _FETCH_TIMES = {ACTIONS: "actions_fetched_at", PARTICIPANTS: "participants_fetched_at"}
@@ -21,8 +22,9 @@ class PlaysStore:
         plays       the typed plays
         sources     the fetch times of the documents from which each game's plays were built
 
-    A game is rebuilt whenever its documents differ from its sources. After a stop at any point the next
-    refresh finds the same games again, and replacing a game's plays twice does no harm.
+    A game is rebuilt if its documents differ from its sources. Only games with a document written since
+    the last finished refresh, which a marker in `refreshed` records, need comparing. After a stop at any
+    point the next refresh finds the same games again, and replacing a game's plays twice does no harm.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, wait_for_both_feeds: bool = False):
@@ -31,6 +33,7 @@ class PlaysStore:
         self.documents = KeyedTable(spark, f"{path}/documents", document, _DOCUMENT)
         self.plays = KeyedTable(spark, f"{path}/plays", PLAYS_SCHEMA, ["game_id"])
         self.sources = KeyedTable(spark, f"{path}/sources", source, ["game_id"])
+        self._spark, self._markers = spark, f"{path}/refreshed"
         self._needed_feeds = [ACTIONS, PARTICIPANTS] if wait_for_both_feeds else [ACTIONS]
 
     def refresh(self, load: DataFrame) -> int:
@@ -42,6 +45,7 @@ class PlaysStore:
             feeds = (documents.where(F.col("endpoint") == feed) for feed in (ACTIONS, PARTICIPANTS))
             self.plays.upsert(plays_from_documents(*feeds), keys=stale)
             self.sources.upsert(stale)
+        create_marker(self._spark, f"{self._markers}/{self.documents.version()}")
         return found["games"]
 
     def summary(self) -> DataFrame:
@@ -58,15 +62,18 @@ class PlaysStore:
         actions, participants = (
             game_answers(load, feed).withColumn("endpoint", F.lit(feed)) for feed in (ACTIONS, PARTICIPANTS)
         )
-        self.documents.upsert_newer(actions.unionByName(participants), "fetched_at")
+        named_games = rename_project(load, game_id=requested_game(F.col("request_key")))
+        self.documents.upsert_newer(actions.unionByName(participants), "fetched_at", keys=named_games)
 
     def _stale_games(self) -> DataFrame:
         times = {
             name: F.max(F.when(F.col("endpoint") == feed, F.col("fetched_at")))
             for feed, name in _FETCH_TIMES.items()
         }
-        held = self.documents.read().groupBy("game_id").agg(*named(**times))
+        last_refreshed = max(map(int, list_names(self._spark, self._markers)), default=0)
+        touched = key_filter(self.documents.written_after(last_refreshed).select("game_id"))
+        held = touched(self.documents.read()).groupBy("game_id").agg(*named(**times))
         ready = held.dropna(subset=[_FETCH_TIMES[feed] for feed in self._needed_feeds])
-        built = rename_project(self.sources.read(), "game_id", built_from=F.struct(*times))
+        built = rename_project(touched(self.sources.read()), "game_id", built_from=F.struct(*times))
         up_to_date = F.struct(*times).eqNullSafe(F.col("built_from"))
         return ready.join(built, "game_id", "left").where(~up_to_date).drop("built_from")

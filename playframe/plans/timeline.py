@@ -63,7 +63,7 @@ def last_score(side: str) -> Column:
 
 def build_timeline(actions: DataFrame, *, strict: bool = False) -> DataFrame:
     """The timeline of a raw action feed, which may hold copies of its rows."""
-    return follow_score(drop_copies(clean_actions(actions, strict=strict)))
+    return follow_score(drop_copies(clean_actions(measure_feed(actions), strict=strict)))
 
 
 def participant_slots(participants: DataFrame, *, strict: bool = False) -> DataFrame:

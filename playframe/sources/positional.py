@@ -29,7 +29,7 @@ def stack_by_position(answers: DataFrame, output: str | None = None) -> Position
     headers, rows = F.col("set.headers"), F.col("set.rowSet")
     complete = headers.isNotNull() & rows.isNotNull()
     header = sets.agg(F.min_by(headers, F.when(complete, F.col("request_key")))).first()[0] or []
-    judged = rename_project(
+    labelled = rename_project(
         explode_entries(sets, F.when(complete, rows), "request_key", headers),
         "request_key",
         "seq",
@@ -37,6 +37,6 @@ def stack_by_position(answers: DataFrame, output: str | None = None) -> Position
         same_header=F.col("headers") == F.lit(header).cast("array<string>"),
         outcome=F.when(F.array_size("entry") == len(header), "stacked").otherwise("set_aside"),
     )
-    written = write_table(judged, output, partition_by=["outcome"])
+    written = write_table(labelled, output, partition_by=["outcome"])
     outcome = F.col("outcome")
     return PositionalStack(header, written.where(outcome == "stacked"), written.where(outcome == "set_aside"))

@@ -1,7 +1,7 @@
 """Plain Parquet tables: writing them, reading a range of them, and using them as intermediate results."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,20 +38,31 @@ def grouped_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def in_range_of(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The stored rows that lie, in every column of `wanted`, between its least and greatest value.
+def _limits(wanted: DataFrame) -> dict[str, Column]:
+    """Aggregates: each column's least and greatest value, as text so that no time zone can shift them."""
+    return {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in wanted.columns}
 
-    The limits become literals, with which Parquet skips most of a table that is ordered by those columns.
-    """
-    limits = wanted.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in wanted.columns)).first()
-    for field, ends in zip(wanted.schema, limits):
-        stored = stored.where(F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends)))
+
+def _within(stored: DataFrame, limits: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The limits are literals, with which Parquet skips most of a table that is ordered by those columns."""
+    for name, ends in limits.items():
+        stored = stored.where(F.col(name).between(*(F.lit(end).cast(stored.schema[name].dataType) for end in ends)))
     return stored
 
 
-def matching_rows(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The stored rows that agree with a row of `wanted` in all of its columns."""
-    return in_range_of(stored, wanted).join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
+def in_range_of(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that lie, in every column of `wanted`, between its least and greatest value."""
+    limits = _limits(wanted)
+    return _within(stored, dict(zip(limits, wanted.agg(*limits.values()).first())))
+
+
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps a stored table's rows which agree with a row of `wanted` in all of its columns.
+
+    The keys are stored first, so that Spark sees when they are few and spares the table a shuffle.
+    """
+    keys, limits = materialize_measured(wanted.distinct(), **_limits(wanted))
+    return lambda stored: _within(stored, limits).join(keys, keys.columns, "left_semi").select(*stored.columns)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playframe.storage.folders import create_marker, list_names
-from playframe.storage.parquet import empty_table, matching_rows
+from playframe.storage.parquet import empty_table, key_filter
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,14 @@ class KeyedTable:
         """Whether any write has completed."""
         return bool(self._versions.live())
 
+    def version(self) -> int:
+        """The number of the last complete write; 0 without any."""
+        return max(self._versions.live(), default=0)
+
+    def written_after(self, version: int) -> DataFrame:
+        """The rows of all later writes, whether or not they have been replaced since."""
+        return self._versions.read([number for number in self._versions.live() if number > version], self._schema)
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not alter the returned frame."""
         live = self._versions.live()
@@ -81,7 +89,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of `wanted` in its columns, which are leading keys."""
-        return matching_rows(self.read(), wanted) if self.exists() else self.read()
+        return self.read().transform(key_filter(wanted)) if self.exists() else self.read()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -101,9 +109,12 @@ class KeyedTable:
             named = self._versions.read([number], self._schema) if keys is None else keys
             named.select(*self._keys).write.parquet(self._versions.folder(number, "keys"))
 
-    def upsert_newer(self, rows: DataFrame, time: str) -> None:
-        """Upsert those of `rows`, one per key, that are new or later in `time` than the stored row."""
-        stored = self.read().select(*self._keys, F.col(time).alias("stored_time"))
+    def upsert_newer(self, rows: DataFrame, time: str, keys: DataFrame) -> None:
+        """Upsert those of `rows`, one per key, that are new or later in `time` than the stored row.
+
+        `keys` lists at least the keys of `rows`, as for `lookup`, and should be cheap to compute.
+        """
+        stored = self.lookup(keys).select(*self._keys, F.col(time).alias("stored_time"))
         is_newer = F.col("stored_time").isNull() | (F.col(time) > F.col("stored_time"))
         self.upsert(rows.join(stored, self._keys, "left").where(is_newer))
 

@@ -13,7 +13,7 @@ from playframe.functions.numbers import zero_id_to_null
 from playframe.operators.columns import rename_project
 from playframe.plans.timeline import SLOTS
 from playframe.sources.schemas import ddl
-from playframe.storage.parquet import matching_rows
+from playframe.storage.parquet import key_filter
 from playframe.storage.versions import Versions
 from playframe.streaming.live_table import LiveTable
 
@@ -63,7 +63,7 @@ class MatchedFeeds(LiveTable):
 
     def apply(self, batch: DataFrame) -> None:
         """Take in one micro-batch of rows from either feed."""
-        seen = matching_rows(self._read("rows"), batch.select("game_id"))
+        seen = self._read("rows").transform(key_filter(batch.select("game_id")))
         known = rename_project(seen, *_ROW_KEY, known=F.lit(True))
         unseen = batch.dropDuplicates(_ROW_KEY).join(known, _ROW_KEY, "left").where(F.col("known").isNull())
         with self._versions.writing(snapshot=False) as number:

@@ -32,13 +32,14 @@ class CurrentAnswers(LiveTable):
 
     def apply(self, batch: DataFrame) -> None:
         """Take in one micro-batch."""
-        judged = distinct_fetches(batch).withColumn("valid", is_valid(F.col("body"))).persist()
+        checked = distinct_fetches(batch).withColumn("valid", is_valid(F.col("body"))).persist()
         try:
-            self.quarantine.upsert(judged.where(~F.col("valid")))
-            self.fetches.upsert(judged.where("valid"))
-            self.answers.upsert_newer(newest_per_key(judged.where("valid"), REQUEST), "fetched_at")
+            valid = checked.where("valid")
+            self.quarantine.upsert(checked.where(~F.col("valid")))
+            self.fetches.upsert(valid)
+            self.answers.upsert_newer(newest_per_key(valid, REQUEST), "fetched_at", keys=valid.select(*REQUEST))
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     def read(self) -> DataFrame:
         """Each answer, with the number of valid `versions` that its request has had."""

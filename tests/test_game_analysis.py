@@ -63,7 +63,8 @@ def test_the_visitors_come_back_with_one_run(game):
 
 
 def test_a_trip_to_the_line_outlasts_a_substitution(game):
-    assert tuples(incidents.free_throw_trips(game.events)) == [("g", 5, 24, 2, 2, 2), ("g", 9, 24, None, 1, 1)]
+    trips = incidents.free_throw_trips(game.timeline, game.participants)
+    assert tuples(trips) == [("g", 5, 24, 2, 2, 2), ("g", 9, 24, None, 1, 1)]
 
 
 def test_players_and_teams_are_credited(game):
