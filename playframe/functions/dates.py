@@ -21,10 +21,18 @@ def parse_birthday(text: Column, *, strict: bool = False) -> Column:
     return checked(date, text, "a yyyy-MM-ddTHH:mm:ss time", strict)
 
 
+def _at_minute(time: Column, minute: Column) -> Column:
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), minute, F.lit(0))
+
+
 def hour_start(time: Column) -> Column:
     """The start of the clock hour of a timestamp without a zone."""
-    parts = F.year(time), F.month(time), F.day(time), F.hour(time)
-    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+    return _at_minute(time, F.lit(0))
+
+
+def minute_start(time: Column) -> Column:
+    """The start of the minute of a timestamp without a zone."""
+    return _at_minute(time, F.minute(time))
 
 
 def age_on(date: Column, birthday: Column) -> Column:

@@ -43,8 +43,8 @@ def nearest_by_cosine(vectors: DataFrame, count: int, reach: float = 0.6) -> Dat
     context = vectors.sparkSession.sparkContext
 
     cell_count = min(math.ceil(found["n"] / max(_MIN_CELL_SIZE, math.sqrt(found["n"]))), _MAX_CELLS)
-    sample = points.select("vector").distinct().orderBy(F.xxhash64("vector")).take(cell_count)
-    centres = context.broadcast(np.array([row.vector for row in sample]))
+    sample = materialize(points.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cell_count))
+    centres = context.broadcast(np.array([row.vector for row in sample.collect()]))
     placed = materialize(_with_cells(points, centres))
 
     # One row per cell, so at most _MAX_CELLS.

@@ -68,6 +68,7 @@ class SeasonArchive:
         return pending
 
     def _pending_seasons(self) -> list[int]:
+        # The manifest has at most one row per year of the range.
         finished = self.manifest.read().collect()
         if any((row.first_year, row.last_year) != self._years for row in finished):
             raise ValueError(f"{self._path} was begun for another range of seasons")
@@ -78,6 +79,7 @@ class SeasonArchive:
         self, seasons: list[int], games: DataFrame, filed_under: DataFrame, feeds: Sequence[DataFrame]
     ) -> None:
         attempt, in_step = uuid.uuid4().hex, F.col("season").isin(seasons)
+        # Stored, so that Spark can broadcast the games if they are few, and else split a hot one in the join.
         step_games = materialize(filed_under.where(in_step))
         plays = typed_plays(*(feed.join(step_games, "game_id", "left_semi") for feed in feeds))
         written_games = self._write("games", games.where(in_step), attempt)

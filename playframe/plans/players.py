@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playframe.functions.dates import hour_start, parse_birthday
+from playframe.functions.dates import minute_start, parse_birthday
 from playframe.functions.players import (
     height_inches,
     league_flag,
@@ -65,7 +65,7 @@ def profile_history(records: DataFrame) -> DataFrame:
     """
     records = records.withColumnRenamed("person_id", "player_id")
     profile = [name for name in records.columns if name not in ("player_id", "fetched_at")]
-    by_time = Ordering(["player_id"], ["fetched_at"], block=hour_start(F.col("fetched_at"))).fitted(records)
+    by_time = Ordering(["player_id"], ["fetched_at"], block=minute_start(F.col("fetched_at"))).fitted(records)
     fetches = by_time.drop_copies(by_time.thin_piles(records))
     versions = (
         by_time.number_runs(fetches, profile, "version")

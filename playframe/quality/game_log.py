@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playframe.functions.dates import hour_start
+from playframe.functions.dates import minute_start
 from playframe.functions.games import game_complete, has_play_by_play, is_away_side, is_home_side
 from playframe.operators.columns import named
 from playframe.operators.ordered import Ordering, earlier
@@ -35,7 +35,7 @@ def game_log_audit(game_log: DataFrame) -> DataFrame:
 def result_corrections(game_log: DataFrame) -> DataFrame:
     """Every fetch that names another winner than the game's previous finished fetch did."""
     versions = newest_per_key(completed_games(game_log, "fetched_at"), ["game_id", "fetched_at"], *TIE_BREAKERS)
-    by_time = Ordering(["game_id"], ["fetched_at"], block=hour_start(F.col("fetched_at"))).fitted(game_log)
+    by_time = Ordering(["game_id"], ["fetched_at"], block=minute_start(F.col("fetched_at"))).fitted(game_log)
     compared = by_time.scan(versions, previous=earlier(F.struct("fetched_at", "winner")))
     overturned = F.col("previous").isNotNull() & ~F.col("winner").eqNullSafe(F.col("previous.winner"))
     before = named(previous_at="previous.fetched_at", previous_winner="previous.winner")

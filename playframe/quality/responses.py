@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playframe.functions.dates import minute_start
 from playframe.functions.documents import action_document, first_headers, is_valid, may_hold_result_set, text_fields
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import Ordering, earlier
@@ -41,42 +42,37 @@ def header_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def feed_revisions(responses: DataFrame) -> DataFrame:
-    """For each refetched action document, how many actions it shares with the version before it.
-
-    The two lists are compared as multisets, so an edited action is one removed and one added.
-    """
-    fetches = response_scan(responses, ACTIONS)
-    minute = F.substring(F.col("fetched_at").cast("string"), 1, len("yyyy-MM-dd HH:mm"))
-    by_time = Ordering(["request_key"], ["fetched_at"], block=minute).fitted(fetches, _ACTIONS_PER_DOCUMENT)
-    # Most games are fetched once, and their documents need not be parsed at all.
+def _successive_versions(fetches: DataFrame) -> DataFrame:
+    """Each action list after a request's first, as `newer`, beside the `older` one from `previous_at`."""
+    by_time = Ordering(["request_key"], ["fetched_at"], block=minute_start(F.col("fetched_at")))
+    by_time = by_time.fitted(fetches, _ACTIONS_PER_DOCUMENT)
     distinct = by_time.drop_copies(by_time.thin_piles(fetches))
-    marked = by_time.overall(distinct, first=F.min("fetched_at"), last=F.max("fetched_at"))
-    refetched = marked.where(F.col("first") < F.col("last"))
+    # Most games are fetched once, and their documents need not be parsed at all.
+    spans = by_time.overall(distinct, first=F.min("fetched_at"), last=F.max("fetched_at"))
+    refetched = spans.where(F.col("first") < F.col("last"))
 
     body = F.col("body")
     listed = F.when(is_valid(body), action_document(body, text_fields(ACTION_FIELDS.values()))["actions"])
     versions = explode_entries(refetched, F.array_compact(F.array(listed)), "request_key", "fetched_at")
-    paired = by_time.scan(versions, previous_at=earlier("fetched_at"), previous=earlier("entry"))
+    paired = by_time.scan(versions, previous_at=earlier("fetched_at"), older=earlier("entry"))
+    return paired.where(F.col("previous_at").isNotNull()).withColumnRenamed("entry", "newer")
 
+
+def feed_revisions(responses: DataFrame) -> DataFrame:
+    """For each refetched action document, how many actions it shares with the version before it.
+
+    The two lists are compared as multisets, so an edited action is one removed and one added.
+    """
     revision = "request_key", "fetched_at", "previous_at"
-    newer, older = F.col("in_newer"), F.col("in_older")
+    copies = {side: F.count(F.when(F.col("side") == side, F.col("place"))) for side in ("newer", "older")}
+    shared = F.sum(F.least("newer", "older"))
     return (
-        paired.where(F.col("previous_at").isNotNull())
-        .select(*revision, F.posexplode(F.array("entry", "previous")).alias("age", "actions"))
-        .select(*revision, "age", F.posexplode_outer("actions").alias("place", "action"))
+        _successive_versions(response_scan(responses, ACTIONS))
+        .select(*revision, F.stack(F.lit(2), F.lit("newer"), "newer", F.lit("older"), "older").alias("side", "actions"))
+        # The outer explode keeps a revision in which both lists are empty.
+        .select(*revision, "side", F.posexplode_outer("actions").alias("place", "action"))
         .groupBy(*revision, "action")
-        .agg(
-            F.count(F.when(F.col("age") == 0, F.col("place"))).alias("in_newer"),
-            F.count(F.when(F.col("age") == 1, F.col("place"))).alias("in_older"),
-        )
-        .withColumn("shared", F.least(newer, older))
+        .agg(*named(**copies))
         .groupBy(*revision)
-        .agg(
-            *named(
-                unchanged=F.sum("shared"),
-                added=F.sum(newer - F.col("shared")),
-                removed=F.sum(older - F.col("shared")),
-            )
-        )
+        .agg(*named(unchanged=shared, added=F.sum("newer") - shared, removed=F.sum("older") - shared))
     )

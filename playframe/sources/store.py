@@ -37,7 +37,9 @@ class ResponseStore:
         folder = self._current_folder()
         if folder is None:
             return empty_table(self._spark, TABLES["responses"])
-        return self._spark.read.schema(TABLES["responses"]).parquet(folder).select(*FETCH, "body")
+        stored = self._spark.read.schema(TABLES["responses"]).parquet(folder)
+        # Spark reads the folder of an empty name back as null.
+        return stored.fillna({"endpoint": ""}).select(*FETCH, "body")
 
     def append(self, load: DataFrame) -> None:
         """Add the fetches of a load that are not stored yet, broken ones included.

@@ -68,7 +68,7 @@ def test_keyed_table_replaces_whole_keys_and_shows_only_complete_writes(spark, t
 
 
 def test_appending_adds_each_fetch_once_and_leaves_earlier_files_alone(spark, tmp_path):
-    fetches = [response("a", "k", "{}"), response("a", "k", None, hour=1), response("b/c", "", "")]
+    fetches = [response("", "k", "{}"), response("a", "k", None, hour=1), response("b/c", "", "")]
     store = ResponseStore(spark, str(tmp_path))
     store.append(table(spark, "responses", fetches[:1] * 2))
     before = data_files(tmp_path)
@@ -76,7 +76,7 @@ def test_appending_adds_each_fetch_once_and_leaves_earlier_files_alone(spark, tm
         store.append(table(spark, "responses", fetches * 2))
     assert tuples(store.read()) == [tuple(fetch.values()) for fetch in fetches]
     assert before.items() <= data_files(tmp_path).items()
-    assert {file.parent.name for file in data_files(tmp_path)} == {"endpoint=a", "endpoint=b%2Fc"}
+    assert {file.parent.name for file in data_files(tmp_path).keys() - before.keys()} == {"endpoint=a", "endpoint=b%2Fc"}
 
 
 def test_task_files_that_a_killed_load_left_behind_are_not_added_by_the_next(spark, tmp_path):
