@@ -10,6 +10,7 @@ from playframe.operators.per_game import drop_copies
 from playframe.operators.ranking import newest_per_key
 from playframe.plans import games, timeline
 from playframe.plans.backfill import COUNTS, SeasonArchive
+from playframe.plans.export import export_archive
 from playframe.plans.loading import hollow_answers, plan_requests, unanswered_requests
 from playframe.plans.players import flatten_players, newest_records, player_profiles, profile_history
 from playframe.plans.plays import flatten_plays, plays_from_responses, typed_plays
@@ -52,9 +53,7 @@ def plays_build(
     return flatten_plays(write_table(plays, output))
 
 
-def players_build(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
-) -> DataFrame:
+def players_build(spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
     """Write the typed profiles of all listed players, from stored responses."""
     responses = read_table(spark, data_dir, "responses")
     records = raw_players(responses, _listed_players(spark, data_dir), strict=strict)
@@ -71,24 +70,23 @@ def recent_plays(
     return flatten_plays(write_table(plays_from_responses(responses, newest, strict=strict), output))
 
 
-def games_clean(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
-) -> DataFrame:
+def archive_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Decode the stored responses into the four flat tables that the audits, statistics and models read."""
+    return export_archive(read_table(spark, data_dir, "responses"), output or scratch_path(spark, "archive"))
+
+
+def games_clean(spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
     """Write the completed games of the archived game log, newest first."""
     completed = games.completed_games(read_table(spark, data_dir, "game_log"), strict=strict)
     return write_table(games.games_newest_first(completed), output)
 
 
-def plays_clean(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
-) -> DataFrame:
+def plays_clean(spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
     """Write the typed plays of the two archived feeds."""
     return flatten_plays(write_table(typed_plays(*read_feeds(spark, data_dir), strict=strict), output))
 
 
-def players_clean(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
-) -> DataFrame:
+def players_clean(spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
     """Write one typed profile per archived player, from the newest record."""
     records = newest_records(read_table(spark, data_dir, "player_records"))
     return flatten_players(write_table(player_profiles(records, strict=strict), output))

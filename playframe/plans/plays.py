@@ -58,20 +58,18 @@ def _own_rows(decoded: DataFrame) -> DataFrame:
     return mark_long_games(own.drop("game_id").withColumnRenamed("fetched_for", "game_id"), [])
 
 
-def plays_from_documents(actions: DataFrame, participants: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The plays of two tables of `game_id` and JSON `body`, each with at most one row per game."""
-    labelled = F.col("game_id").alias("fetched_for"), "body"
+def decode_feeds(actions: DataFrame, participants: DataFrame, *, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The two raw feeds from two tables of `game_id`, `fetched_at` and `body`, with at most one row per game."""
+    labelled = F.col("game_id").alias("fetched_for"), "fetched_at", "body"
     action_rows = actions_decode(actions.select(*labelled), ACTION_COLUMNS, strict=strict)
     participant_rows = result_set_decode(participants.select(*labelled), PARTICIPANT_COLUMNS, strict=strict)
-    return typed_plays(_own_rows(action_rows), _own_rows(participant_rows), strict=strict)
+    return _own_rows(action_rows), _own_rows(participant_rows)
 
 
-def plays_from_responses(
-    responses: DataFrame, game_ids: DataFrame | None = None, *, strict: bool = False
-) -> DataFrame:
+def plays_from_responses(responses: DataFrame, game_ids: DataFrame | None = None, *, strict: bool = False) -> DataFrame:
     """The plays of all stored games, or of the column `game_id` given, from their current answers."""
     actions, participants = (game_answers(responses, feed, game_ids) for feed in (ACTIONS, PARTICIPANTS))
-    return plays_from_documents(actions, participants, strict=strict)
+    return typed_plays(*decode_feeds(actions, participants, strict=strict), strict=strict)
 
 
 def flatten_plays(plays: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playframe.operators.columns import named, rename_project
-from playframe.plans.plays import PLAYS_SCHEMA, plays_from_documents
+from playframe.plans.plays import PLAYS_SCHEMA, decode_feeds, typed_plays
 from playframe.sources.requests import ACTIONS, PARTICIPANTS, requested_game
 from playframe.sources.responses import game_answers
 from playframe.storage.folders import create_marker, list_names
@@ -43,7 +43,7 @@ class PlaysStore:
         if found["games"]:
             documents = self.documents.lookup(stale.select("game_id")).repartition("game_id")
             feeds = (documents.where(F.col("endpoint") == feed) for feed in (ACTIONS, PARTICIPANTS))
-            self.plays.upsert(plays_from_documents(*feeds), keys=stale)
+            self.plays.upsert(typed_plays(*decode_feeds(*feeds)), keys=stale)
             self.sources.upsert(stale)
         create_marker(self._spark, f"{self._markers}/{self.documents.version()}")
         return found["games"]

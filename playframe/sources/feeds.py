@@ -34,9 +34,7 @@ def _extended(declared: Mapping[str, str], found: Sequence[PayloadColumn], *take
     return {**declared, **{each.name: each.type for each in found if each.name not in (*_OWN_COLUMNS, *taken)}}
 
 
-def _result_set_feed(
-    answers: DataFrame, declared: Mapping[str, str], all_columns: bool, strict: bool
-) -> DataFrame:
+def _result_set_feed(answers: DataFrame, declared: Mapping[str, str], all_columns: bool, strict: bool) -> DataFrame:
     found = result_set_columns(answers) if all_columns else []
     return result_set_decode(answers, _extended(declared, found), strict=strict)
 

@@ -37,25 +37,19 @@ def raw_games(
     return rows.drop("fetched_at")
 
 
-def raw_plays_v2(
-    spark: SparkSession, data_dir: str, *, all_columns: bool = False, strict: bool = False
-) -> DataFrame:
+def raw_plays_v2(spark: SparkSession, data_dir: str, *, all_columns: bool = False, strict: bool = False) -> DataFrame:
     """Decode every stored participant feed into raw rows."""
     responses = read_table(spark, data_dir, "responses")
     return feeds.raw_plays(responses, version=2, all_columns=all_columns, strict=strict).drop("fetched_at")
 
 
-def raw_plays_v3(
-    spark: SparkSession, data_dir: str, *, all_columns: bool = False, strict: bool = False
-) -> DataFrame:
+def raw_plays_v3(spark: SparkSession, data_dir: str, *, all_columns: bool = False, strict: bool = False) -> DataFrame:
     """Decode every stored action document into raw rows."""
     responses = read_table(spark, data_dir, "responses")
     return feeds.raw_plays(responses, version=3, all_columns=all_columns, strict=strict).drop("fetched_at")
 
 
-def raw_players(
-    spark: SparkSession, data_dir: str, *, all_columns: bool = False, strict: bool = False
-) -> DataFrame:
+def raw_players(spark: SparkSession, data_dir: str, *, all_columns: bool = False, strict: bool = False) -> DataFrame:
     """Decode every stored profile into raw player records."""
     responses = read_table(spark, data_dir, "responses")
     return feeds.raw_players(responses, all_columns=all_columns, strict=strict).drop("fetched_at")
