@@ -23,6 +23,7 @@ from playframe.sources.requests import FIRST_YEAR, LAST_YEAR, season_years
 from playframe.storage.parquet import append_files, grouped_for_writing, materialize
 from playframe.storage.versions import KeyedTable
 
+SEASONS_PER_STEP = 25
 COUNTS = ("game_rows", "games_with_plays", "plays", "points")
 _MANIFEST_SCHEMA = (
     "season bigint, game_rows bigint, games_with_plays bigint, plays bigint, points bigint, "
@@ -49,7 +50,7 @@ class SeasonArchive:
         return self._finished(self._read("plays", f"{PLAYS_SCHEMA}, season bigint"))
 
     def publish(
-        self, game_log: DataFrame, actions: DataFrame, participants: DataFrame, seasons_per_step: int = 25
+        self, game_log: DataFrame, actions: DataFrame, participants: DataFrame, seasons_per_step: int = SEASONS_PER_STEP
     ) -> list[int]:
         """Write the seasons that are not finished yet, and return them.
 

@@ -1,7 +1,5 @@
 """The nine detail records of a play. What a participant slot means depends on the type of the play."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,8 +41,7 @@ def _players(play_type: str, *roles: str) -> dict[str, Column]:
     return {role: player_in_role(play_type, role) for role in roles}
 
 
-@cache
-def detail_columns() -> tuple[Column, ...]:
+def detail_columns() -> list[Column]:
     """One struct column per type of play, over events; each is null on the rows of other types.
 
     A shot or free throw is made if the score rose, whatever the feed's label says.
@@ -73,7 +70,7 @@ def detail_columns() -> tuple[Column, ...]:
         "Substitution": _players("Substitution", "in", "out"),
         "Turnover": {**_players("Turnover", "by", "recovered_by"), "type": sub_type},
     }
-    return tuple(
+    return [
         F.when(F.col("type") == play_type, F.struct(*named(**fields))).alias(detail_name(play_type))
         for play_type, fields in fields_by_type.items()
-    )
+    ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playframe.operators.per_game import drop_copies
 from playframe.operators.ranking import newest_per_key
 from playframe.plans import games, timeline
-from playframe.plans.backfill import COUNTS, SeasonArchive
+from playframe.plans.backfill import COUNTS, SEASONS_PER_STEP, SeasonArchive
 from playframe.plans.export import export_archive
 from playframe.plans.loading import hollow_answers, plan_requests, unanswered_requests
 from playframe.plans.players import flatten_players, newest_records, player_profiles, profile_history
@@ -172,7 +172,7 @@ def season_backfill(
     output: str | None = None,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
-    seasons_per_step: int = 25,
+    seasons_per_step: int = SEASONS_PER_STEP,
 ) -> DataFrame:
     """Publish the archive as games and plays by season, resuming where a run stopped; give the manifest."""
     archive = SeasonArchive(spark, output or scratch_path(spark, "seasons"), first_year, last_year)

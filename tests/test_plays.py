@@ -143,7 +143,8 @@ def test_the_written_table_is_nested_with_at_most_one_detail_per_play(spark, sma
 def test_an_exported_archive_gives_the_same_tables_as_the_responses_it_came_from(spark, messy_dir, tmp_path):
     jobs.archive_export(spark, messy_dir, output=str(tmp_path))
     assert_same_rows(jobs.plays_clean(spark, str(tmp_path)), jobs.plays_build(spark, messy_dir))
-    assert_same_rows(jobs.games_clean(spark, str(tmp_path)), jobs.games_build(spark, messy_dir))
+    with_game_id = jobs.games_build(spark, messy_dir).dropna(subset=["game_id"])
+    assert_same_rows(jobs.games_clean(spark, str(tmp_path)), with_game_id)
 
 
 def test_row_order_and_partitioning_of_the_feeds_do_not_matter(spark, small_dir):

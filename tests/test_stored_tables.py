@@ -76,7 +76,8 @@ def test_appending_adds_each_fetch_once_and_leaves_earlier_files_alone(spark, tm
         store.append(table(spark, "responses", fetches * 2))
     assert tuples(store.read()) == [tuple(fetch.values()) for fetch in fetches]
     assert before.items() <= data_files(tmp_path).items()
-    assert {file.parent.name for file in data_files(tmp_path).keys() - before.keys()} == {"endpoint=a", "endpoint=b%2Fc"}
+    added = data_files(tmp_path).keys() - before.keys()
+    assert {file.parent.name for file in added} == {"endpoint=a", "endpoint=b%2Fc"}
 
 
 def test_task_files_that_a_killed_load_left_behind_are_not_added_by_the_next(spark, tmp_path):
