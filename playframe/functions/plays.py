@@ -15,7 +15,7 @@ UNITS_PER_FOOT = 10
 
 _ACTION_NUMBER_DIGITS = 4
 # Time left in the period, such as PT11M30.00S. The seconds take at least two characters.
-_CLOCK = r"(?U)\A\s*PT[0-9]+M(?=[0-9.]{2})([0-9]+(\.[0-9]*)?|\.[0-9]+)S\s*\z"
+_CLOCK = r"(?U)\A\s*PT[0-9]+M(?=[0-9.]{2})[0-9]*+\.?[0-9]*S\s*\z"
 _SCORE = r"[+-]?[0-9]+"
 _FREE_THROW_NUMBER = r"[0-9] of [0-9]"
 
@@ -45,7 +45,9 @@ def event_type_fallback(event_type: Column, description: Column) -> Column:
 
 def parse_score(text: Column, *, strict: bool = False) -> Column:
     """A running score, padded or not. A blank is null; so is other text, unless `strict` fails the job."""
-    score = F.when(text.rlike(rf"(?U)\A\s*{_SCORE}\s*\z"), F.regexp_extract(text, _SCORE, 0).try_cast("long"))
+    # Most rows leave their scores empty, and skip the pattern.
+    readable = (text != "") & text.rlike(rf"(?U)\A\s*{_SCORE}\s*\z")
+    score = F.when(readable, F.regexp_extract(text, _SCORE, 0).try_cast("long"))
     return checked(score, F.when(~is_blank(text), text), "a score", strict)
 
 

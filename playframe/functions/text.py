@@ -16,9 +16,8 @@ def blank_to_null(text: Column) -> Column:
     """Trim Unicode white space; null if nothing is left."""
     # The pattern walks the whole text, so values with visible ASCII at both ends skip it.
     last_byte = F.substring(text.cast("binary"), -1, 1)
-    unpadded = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    trimmed = F.nullif(F.regexp_replace(text, _PADDING, ""), F.lit(""))
-    return F.when(unpadded, text).when(text != "", trimmed)
+    unpadded = (text == "") | (text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~")))
+    return F.nullif(F.when(unpadded, text).otherwise(F.regexp_replace(text, _PADDING, "")), F.lit(""))
 
 
 def is_blank(text: Column) -> Column:
