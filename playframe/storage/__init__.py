@@ -1,4 +1,4 @@
 """Writing Parquet tables on any Hadoop-compatible file system.
 
-Nothing here overwrites or removes a path that it is given: a write goes to a new folder or fails.
+Nothing here overwrites or removes a path that it is given: a write only ever adds files.
 """

@@ -28,10 +28,15 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
     assert scratch_path(named, "trial").startswith(f"{tmp_path}/playframe-")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_shared_folder_a_local_session_gets_one_and_a_cluster_is_refused():
+    def session(master: str) -> SimpleNamespace:
+        folders = [None]
+        context = SimpleNamespace(master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1])
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert Path(shared_folder(session("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session("yarn"))
 
 
 def test_a_table_is_never_written_over(spark, tmp_path):
