@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playframe.storage.parquet import materialize
+from playframe.storage.parquet import materialize, materialize_measured
 
 MAX_GROUP_ROWS = "spark.playframe.maxGroupRows"
 # About as many plays as an ordinary shuffle partition holds.
@@ -84,6 +84,19 @@ def salted_join(
     return salts.deal(rows, spread_by).join(salts.copy(lookup), [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner or left join with a table of narrow rows, which is stored and counted first.
+
+    It is broadcast if it has no more rows than one share of a task. Otherwise the join is salted.
+    """
+    stored, found = materialize_measured(lookup, rows=F.count("*"))
+    if found["rows"] <= share_rows(rows.sparkSession):
+        return rows.join(F.broadcast(stored), list(on), how)
+    return salted_join(rows, stored, on, how, spread_by=spread_by)
+
+
 @contextmanager
 def cached_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Hold a stored table partitioned and sorted by `keys` for the length of a block."""

@@ -1,7 +1,12 @@
 """A Spark session with the settings that suit these jobs. The library also works in any other session."""
 
+import uuid
 from collections.abc import Mapping
+from functools import cache
+from pathlib import Path
+from zipfile import ZipFile
 
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -25,3 +30,15 @@ def build_session(cores: int | str | None = None, settings: Mapping[str, str] |
             }
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@cache
+def ship_library(context: SparkContext) -> None:
+    """Hand this package to the Python workers, so that they need no installation of it."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-{uuid.uuid4().hex}.zip")
+    archive.parent.mkdir(exist_ok=True)
+    with ZipFile(archive, "w", strict_timestamps=False) as modules:
+        for module in package.rglob("*.py"):
+            modules.write(module, module.relative_to(package.parent))
+    context.addPyFile(archive.as_uri())

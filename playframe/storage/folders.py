@@ -21,6 +21,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark.sparkContext, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It cannot be half written, so it can record that other work is complete."""
     file_system, location = _locate(spark.sparkContext, path)
