@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,14 @@ def groups_fit(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> boo
 class _Salts:
     """For each hot key of `counted`, the number of shares into which its rows are dealt."""
 
-    def __init__(self, counted: DataFrame, on: Sequence[str]):
+    def __init__(self, counted: DataFrame, on: Sequence[str], counts: str | None = None):
+        size = F.sum(counts) if counts else F.count("*")
+        self._on = on
         self._key_hash = F.xxhash64(*on)
         self._shares = F.coalesce("_shares", F.lit(1))
         self.hot_keys = (
             counted.groupBy(self._key_hash.alias("_hot_key"))
-            .agg(F.ceil(F.count("*") / share_rows(counted.sparkSession)).alias("_shares"))
+            .agg(F.ceil(size / share_rows(counted.sparkSession)).alias("_shares"))
             .where(F.col("_shares") > 1)
             .orderBy(F.desc("_shares"), "_hot_key")
             .limit(_SALTED_KEYS)
@@ -58,6 +61,11 @@ class _Salts:
     def copy(self, lookup: DataFrame) -> DataFrame:
         return self._salted(lookup, F.explode(F.sequence(F.lit(0), self._shares - 1)))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+        if how not in ("inner", "left"):
+            raise ValueError(f"A salted join is inner or left, not {how}")
+        return self.deal(rows, spread_by).join(self.copy(lookup), [*self._on, "_salt"], how).drop("_salt")
+
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(self.hot_keys), self._key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_shares")
@@ -78,23 +86,39 @@ def salted_join(
     copied to meet them. Keys are counted in `rows`, or in a cheaper frame with a similar mix of keys.
     The key columns must have the same types in all frames.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is inner or left, not {how}")
-    salts = _Salts(rows if key_counts_from is None else key_counts_from, on)
-    return salts.deal(rows, spread_by).join(salts.copy(lookup), [*on, "_salt"], how).drop("_salt")
+    return _Salts(rows if key_counts_from is None else key_counts_from, on).join(rows, lookup, how, spread_by)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table of narrow rows whose number is known, to be joined with large tables."""
+
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        table, found = materialize_measured(rows, size=F.count("*"))
+        return cls(table, found["size"])
+
+    def join(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str], counts: str = ""
+    ) -> DataFrame:
+        """An inner or left join: by broadcast if the table is within one share of a task, and otherwise salted.
+
+        `counts` may name a column of the table that tells how many of `rows` have each key, which saves a count.
+        """
+        if self.size <= share_rows(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), list(on), how)
+        salts = _Salts(self.table, on, counts) if counts else _Salts(rows, on)
+        return salts.join(rows, self.table, how, spread_by)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """An inner or left join with a table of narrow rows, which is stored and counted first.
-
-    It is broadcast if it has no more rows than one share of a task. Otherwise the join is salted.
-    """
-    stored, found = materialize_measured(lookup, rows=F.count("*"))
-    if found["rows"] <= share_rows(rows.sparkSession):
-        return rows.join(F.broadcast(stored), list(on), how)
-    return salted_join(rows, stored, on, how, spread_by=spread_by)
+    """`Lookup.join` for a table that is needed only once."""
+    return Lookup.of(lookup).join(rows, on, how, spread_by=spread_by)
 
 
 @contextmanager
