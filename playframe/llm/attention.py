@@ -17,7 +17,7 @@ _LOGIT_LIMIT = 30.0
 class Architecture:
     """Windows of `window` tokens start `stride` apart, so each shares `window - stride` with the one before."""
 
-    width: int = 16
+    width: int = 8
     window: int = 16
     stride: int = 12
     classes: int = 32

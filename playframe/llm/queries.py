@@ -1,13 +1,21 @@
 """Each operator applied to a whole table of a data folder, with the settings used in production."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playframe.llm import pii
+from playframe.llm.embedding_dedup import near_duplicate_vectors
 from playframe.llm.language_id import LanguageProfiles
+from playframe.llm.language_model import AttentionModel, Tokenized
 from playframe.llm.licenses import scan_licenses
+from playframe.llm.line_dedup import deduplicate_lines
+from playframe.llm.mixing import mix_sources, weights_in_turn
+from playframe.llm.near_dedup import MinMaxHashing, near_duplicates
 from playframe.llm.packing import pack_sequences
-from playframe.llm.tables import in_fold, read_corpus_table
+from playframe.llm.tables import in_fold, read_corpus_table, text_or_empty
+from playframe.llm.unigrams import UnigramModel
 from playframe.operators.columns import rename_project
 
 
@@ -15,11 +23,48 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings that cosines of at least 0.9 connect, and keep the smallest id of each group."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the long lines that five or more documents share; give each document's losses and new digest."""
+    cleaned = deduplicate_lines(_documents(spark, data_dir).select("doc_id", "text"), min_length=40, min_documents=5)
+    return rename_project(
+        cleaned,
+        *("doc_id", "n_lines"),
+        n_dropped=F.size("removed_lines").cast("long"),
+        kept_sha256=F.sha2(text_or_empty(), 256),
+    )
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by the attention model and by word frequencies, both learned from four fifths of them."""
+    documents = _documents(spark, data_dir)
+    words = UnigramModel.learn(documents.where(~in_fold(5, 1)))
+    corpus, held_out = Tokenized.of(documents), in_fold(5, 1, "document.doc_id")
+    model = AttentionModel.train(replace(corpus, rows=corpus.rows.where(~held_out)))
+    return words.score(documents).join(model.score(corpus).dropDuplicates(["document"]), "document").select(
+        "document.doc_id",
+        held_out.alias("held_out"),
+        *("n_tokens", "n_known"),
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "n_subwords"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens, and tell where each piece lies."""
     return pack_sequences(_documents(spark, data_dir), capacity=4096, end_id=1)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources at weights 5, 2, 1 in turn to 150% of all words, and tell how much each document gives."""
+    mix = mix_sources(_documents(spark, data_dir), weights_in_turn(5, 2, 1), volume=1.5, max_epochs=2)
+    return mix.totals().select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spans of personal data in every document, and count those that the fixed rules find."""
 
@@ -48,6 +93,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "predicted.*")
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that an 80% overlap of word pairs connects, and keep the smallest id of each group."""
+    return near_duplicates(_documents(spark, data_dir), MinMaxHashing(shingle_words=2, percent=80))
+
+
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which known licences every document is or cites, and the strictest category among them."""
     found = scan_licenses(_documents(spark, data_dir))

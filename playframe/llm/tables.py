@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playframe.session import ship_library
 from playframe.storage.folders import stored_bytes
 
+DOCUMENT_KEY_SCHEMA = "document struct<doc_id: long, text_hash: long>"
 _BYTES_PER_CORE = 4 * 1024**2
 
 
@@ -33,6 +34,11 @@ def document_key() -> Column:
     return F.struct(document_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("document")
 
 
-def in_fold(folds: int, fold: int) -> Column:
+def in_fold(folds: int, fold: int, doc_id: str = "doc_id") -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves the remainder `fold`. False without an id."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+    return (F.crc32(F.col(doc_id).cast("string")) % folds).eqNullSafe(fold)
+
+
+def boxed(documents: DataFrame, *columns: Column) -> DataFrame:
+    """Each row as the struct `row` beside some working columns, whose names then cannot clash with the caller's."""
+    return documents.select(F.struct("*").alias("row"), *columns)
