@@ -15,7 +15,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playframe.llm.arrays import chunks, mix, numbered, owners, random_bits, rebatched
@@ -142,7 +143,7 @@ class LanguageProfiles:
         The whole text counts, however long. A tie goes to the first language in the alphabet. A text that is
         null or has no letter, and any text if no language was learned, gets `und` and 0.
         """
-        profiles = SparkSession.active().sparkContext.broadcast(self)
+        profiles = SparkContext.getOrCreate().broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double")
         def nearest_language(texts: pa.Array) -> pa.Array:

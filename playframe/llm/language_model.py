@@ -112,19 +112,23 @@ def _context_counts(corpus: Tokenized) -> tuple[np.ndarray, np.ndarray]:
 def cluster_tokens(counts: np.ndarray, n_classes: int) -> np.ndarray:
     """A class for each row of context counts, by k-means under the Kullback-Leibler divergence.
 
-    Classes are opened one by one, each by the token that the earlier ones explain worst.
+    Classes are opened one by one, each by the token that the earlier ones explain worst, which stays in it.
     """
 
     def log_shares(totals: np.ndarray) -> np.ndarray:
         return np.log((totals + 0.1) / (totals + 0.1).sum(axis=1, keepdims=True))
 
+    if len(counts) <= n_classes:
+        return np.arange(len(counts))
     classes, best_fit = np.zeros(len(counts), np.int64), (counts * log_shares(counts)).sum(axis=1)
-    for iteration in range(1, (n_classes + _CLUSTERING_ITERATIONS) * bool(len(counts))):
-        members = classes == np.arange(min(iteration, n_classes))[:, None]
-        fits = counts @ log_shares(members @ counts).T
-        classes = fits.argmax(axis=1)
-        if iteration < n_classes:
-            classes[np.argmax(best_fit - fits.max(axis=1))] = iteration
+    founders = [counts.sum(axis=1).argmax()]
+    for _ in range(n_classes + _CLUSTERING_ITERATIONS):
+        fits = counts @ log_shares((classes == np.arange(len(founders))[:, None]) @ counts).T
+        classes, misfit = fits.argmax(axis=1), best_fit - fits.max(axis=1)
+        misfit[founders] = -np.inf
+        if len(founders) < n_classes:
+            founders.append(misfit.argmax())
+        classes[founders] = np.arange(len(founders))
     return classes
 
 

@@ -43,7 +43,7 @@ NAMES = {
 # A one-line notice is a subject, a verb and a link, followed by a name with or without the word "License".
 SUBJECTS = ("", "This work is", "This file is", "This project is", "This software is", "Content is", "Text is")
 VERBS = ("licensed under", "released under", "distributed under", "published under", "available under")
-LINKS = ("", "the", "a", "the terms of the")
+LINKS = ("", "the", "the terms of the")
 TAGS = ("License:", "SPDX-License-Identifier:")
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -136,7 +136,9 @@ def _opening(text: str) -> str:
 
 def _wordings(identifier: str, names: tuple[str, ...]) -> Iterator[str]:
     titles = [identifier, *names, *(f"{name} License" for name in (identifier, *names) if "License" not in name)]
-    lead_ins = [*TAGS, *(f"{subject} {verb} {link}" for subject in SUBJECTS for verb in VERBS for link in LINKS)]
+    # Only Creative Commons notices say "a". Elsewhere it would be ambiguous: without spaces, "a GPL" is "AGPL".
+    links = (*LINKS, "a") if identifier.startswith("CC") else LINKS
+    lead_ins = [*TAGS, *(f"{subject} {verb} {link}" for subject in SUBJECTS for verb in VERBS for link in links)]
     yield from (f"{lead_in} {title}" for lead_in in lead_ins for title in titles)
     if text := TEXTS.get(identifier):
         # A licence file may begin with a title, and its copyright line may reserve all rights.

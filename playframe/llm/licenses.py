@@ -37,7 +37,7 @@ _COPYRIGHT = (
     r"[^\n]*?(?=all rights reserved|(?:licen[cs]ed|released|distributed) under|$)"
 )
 _LIST_MARK = rf"{_SIGNS}*+(?:\d{{1,2}}|[a-h])[.)](?= )"
-_VERSION_WORD = r"v(?:ersion|\.)?\s*+(?=\d)"
+_VERSION_WORD = r"v(?:ersion)?(?=[^\p{L}\p{N}]*+\d)"
 
 
 def canonical_lines(text: Column) -> Column:
