@@ -112,7 +112,7 @@ def _context_counts(corpus: Tokenized) -> tuple[np.ndarray, np.ndarray]:
 def cluster_tokens(counts: np.ndarray, n_classes: int) -> np.ndarray:
     """A class for each row of context counts, by k-means under the Kullback-Leibler divergence.
 
-    Classes are opened one by one, each by the token that the earlier ones explain worst, which stays in it.
+    Classes are opened one by one, each by the token that the earlier ones explain worst.
     """
 
     def log_shares(totals: np.ndarray) -> np.ndarray:
@@ -121,14 +121,11 @@ def cluster_tokens(counts: np.ndarray, n_classes: int) -> np.ndarray:
     if len(counts) <= n_classes:
         return np.arange(len(counts))
     classes, best_fit = np.zeros(len(counts), np.int64), (counts * log_shares(counts)).sum(axis=1)
-    founders = [counts.sum(axis=1).argmax()]
-    for _ in range(n_classes + _CLUSTERING_ITERATIONS):
-        fits = counts @ log_shares((classes == np.arange(len(founders))[:, None]) @ counts).T
-        classes, misfit = fits.argmax(axis=1), best_fit - fits.max(axis=1)
-        misfit[founders] = -np.inf
-        if len(founders) < n_classes:
-            founders.append(misfit.argmax())
-        classes[founders] = np.arange(len(founders))
+    for opened in range(1, n_classes + _CLUSTERING_ITERATIONS):
+        fits = counts @ log_shares((classes == np.arange(min(opened, n_classes))[:, None]) @ counts).T
+        classes = fits.argmax(axis=1)
+        if opened < n_classes:
+            classes[np.argmax(best_fit - fits.max(axis=1))] = opened
     return classes
 
 
@@ -150,9 +147,12 @@ class AttentionModel:
         cls, corpus: Tokenized, shape: Architecture = Architecture(), rate: float = 0.03, seed: int = 0
     ) -> "AttentionModel":
         """Learn from all rows, halving the `rate` in each phase. Without rows, all tokens are about equally likely."""
-        model = cls._from_counts(*_context_counts(corpus), corpus.boundary + 1, shape, seed)
-        for phase in range(len(PHASE_ENDS)):
-            model = model._after_phase(corpus.rows.where(F.col("phase") == phase), rate / 2**phase)
+        seen, by_context = _context_counts(corpus)
+        model = cls._from_counts(seen, by_context, corpus.boundary + 1, shape, seed)
+        for phase, share in enumerate(np.diff(PHASE_ENDS, prepend=0)):
+            # Tasks that each overfit a few documents would drift apart, and their mean would be poor.
+            tasks = 1 + int(share * by_context.sum()) // (_LEAST_STEPS * _TOKENS_PER_STEP)
+            model = model._after_phase(corpus.rows.where(F.col("phase") == phase).coalesce(tasks), rate / 2**phase)
         return model
 
     @classmethod
@@ -163,9 +163,9 @@ class AttentionModel:
         row[seen], token_class[seen] = 1 + np.arange(len(seen)), 1 + cluster_tokens(by_context, shape.classes - 1)
         counts[seen] += by_context.sum(axis=1)
         _, token_class = np.unique(token_class, return_inverse=True)
-        totals = np.bincount(token_class, counts)
+        totals, observed = np.bincount(token_class, counts), np.bincount(token_class, counts - 0.5) + 1
         shape = replace(shape, classes=len(totals))
-        weights = Weights.initial(shape, 1 + len(seen), totals / totals.sum(), seed)
+        weights = Weights.initial(shape, 1 + len(seen), observed / observed.sum(), seed)
         return cls(shape, row, token_class, np.log(counts / totals[token_class]), weights)
 
     def _after_phase(self, rows: DataFrame, rate: float) -> "AttentionModel":
