@@ -42,10 +42,10 @@ class Weights(NamedTuple):
         """Weights that predict about the overall share of each class, and look mostly at near tokens."""
         normal, width = np.random.default_rng(seed).normal, shape.width
         arrays = (
-            normal(0.3, 0.3, (tokens, width)),
+            normal(0.5, 1, (tokens, width)),
             normal(0, 0.1 / width, (width, width)),
             -0.2 * np.arange(shape.window),
-            normal(0, 1 / width, (width, width)),
+            normal(0, width**-0.5, (width, width)),
             normal(0, 1 / width, (shape.classes, width)),
             np.log(class_shares),
         )
@@ -81,7 +81,7 @@ class Forward:
 
         self._keys = weights.embedding.take(inputs, axis=0)
         self._own = self._keys[:, window - stride :].reshape(-1, width)
-        self._queries = (self._own @ weights.query_key).reshape(self._by_window)
+        self._queries = (self._own @ (weights.query_key / width)).reshape(self._by_window)
         self._attention = _exponentials(self._queries @ self._keys.transpose(0, 2, 1))
         self._attention *= np.exp(weights.distance_bias[self._distances]) * (self._distances >= 0)
         self._attention *= 1 / _row_sums(self._attention)
@@ -112,7 +112,7 @@ class Forward:
         of_scores = of_context @ self._keys.transpose(0, 2, 1)
         of_scores -= _row_sums(of_scores * self._attention)
         of_scores *= self._attention
-        of_queries = (of_scores @ self._keys).reshape(-1, width)
+        of_queries = (of_scores @ self._keys).reshape(-1, width) / width
         of_keys = self._attention.transpose(0, 2, 1) @ of_context
         of_keys += of_scores.transpose(0, 2, 1) @ self._queries
         of_keys[:, -stride:] += (of_queries @ weights.query_key.T + of_hidden).reshape(self._by_window)

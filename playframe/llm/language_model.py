@@ -144,7 +144,7 @@ class AttentionModel:
 
     @classmethod
     def train(
-        cls, corpus: Tokenized, shape: Architecture = Architecture(), rate: float = 0.03, seed: int = 0
+        cls, corpus: Tokenized, shape: Architecture = Architecture(), rate: float = 0.05, seed: int = 0
     ) -> "AttentionModel":
         """Learn from all rows, halving the `rate` in each phase. Without rows, all tokens are about equally likely."""
         seen, by_context = _context_counts(corpus)
