@@ -42,7 +42,7 @@ def groups_fit(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> boo
 class _Salts:
     """For each hot key of `counted`, the number of shares into which its rows are dealt."""
 
-    def __init__(self, counted: DataFrame, on: Sequence[str], counts: str | None = None):
+    def __init__(self, counted: DataFrame, on: Sequence[str], counts: str = ""):
         size = F.sum(counts) if counts else F.count("*")
         self._on = on
         self._key_hash = F.xxhash64(*on)
@@ -79,14 +79,16 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     key_counts_from: DataFrame | None = None,
+    counts: str = "",
 ) -> DataFrame:
     """An inner or left join that spreads the rows of each hot key over as many tasks as they need.
 
     Rows of a hot key are dealt out by the hash of `spread_by`, and only that key's `lookup` rows are
-    copied to meet them. Keys are counted in `rows`, or in a cheaper frame with a similar mix of keys.
+    copied to meet them. Keys are counted in `rows`, or in a cheaper frame with a similar mix of keys,
+    in which a row stands for as many as its column `counts` says, if one is named.
     The key columns must have the same types in all frames.
     """
-    return _Salts(rows if key_counts_from is None else key_counts_from, on).join(rows, lookup, how, spread_by)
+    return _Salts(rows if key_counts_from is None else key_counts_from, on, counts).join(rows, lookup, how, spread_by)
 
 
 @dataclass(frozen=True)

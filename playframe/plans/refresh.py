@@ -8,7 +8,7 @@ from playframe.plans.plays import PLAYS_SCHEMA, decode_feeds, typed_plays
 from playframe.sources.requests import ACTIONS, PARTICIPANTS, requested_game
 from playframe.sources.responses import game_answers
 from playframe.storage.folders import create_marker, list_names
-from playframe.storage.parquet import key_filter, materialize_measured
+from playframe.storage.parquet import materialize_measured
 from playframe.storage.versions import KeyedTable
 
 _FETCH_TIMES = {ACTIONS: "actions_fetched_at", PARTICIPANTS: "participants_fetched_at"}
@@ -34,6 +34,7 @@ class PlaysStore:
         self.plays = KeyedTable(spark, f"{path}/plays", PLAYS_SCHEMA, ["game_id"])
         self.sources = KeyedTable(spark, f"{path}/sources", source, ["game_id"])
         self._spark, self._markers = spark, f"{path}/refreshed"
+        self._last_refreshed = max(map(int, list_names(spark, self._markers)), default=0)
         self._needed_feeds = [ACTIONS, PARTICIPANTS] if wait_for_both_feeds else [ACTIONS]
 
     def refresh(self, load: DataFrame) -> int:
@@ -45,7 +46,8 @@ class PlaysStore:
             feeds = (documents.where(F.col("endpoint") == feed) for feed in (ACTIONS, PARTICIPANTS))
             self.plays.upsert(typed_plays(*decode_feeds(*feeds)), keys=stale)
             self.sources.upsert(stale)
-        create_marker(self._spark, f"{self._markers}/{self.documents.version()}")
+        self._last_refreshed = self.documents.version()
+        create_marker(self._spark, f"{self._markers}/{self._last_refreshed}")
         return found["games"]
 
     def summary(self) -> DataFrame:
@@ -70,10 +72,9 @@ class PlaysStore:
             name: F.max(F.when(F.col("endpoint") == feed, F.col("fetched_at")))
             for feed, name in _FETCH_TIMES.items()
         }
-        last_refreshed = max(map(int, list_names(self._spark, self._markers)), default=0)
-        touched = key_filter(self.documents.written_after(last_refreshed).select("game_id"))
-        held = touched(self.documents.read()).groupBy("game_id").agg(*named(**times))
+        touched = self.documents.written_after(self._last_refreshed).select("game_id")
+        held = self.documents.lookup(touched).groupBy("game_id").agg(*named(**times))
         ready = held.dropna(subset=[_FETCH_TIMES[feed] for feed in self._needed_feeds])
-        built = rename_project(touched(self.sources.read()), "game_id", built_from=F.struct(*times))
+        built = rename_project(self.sources.lookup(touched), "game_id", built_from=F.struct(*times))
         up_to_date = F.struct(*times).eqNullSafe(F.col("built_from"))
         return ready.join(built, "game_id", "left").where(~up_to_date).drop("built_from")

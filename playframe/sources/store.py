@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playframe.functions.documents import body_bytes
 from playframe.functions.numbers import or_zero
@@ -17,7 +18,7 @@ class ResponseStore:
     """Loads are appended to the current version of the store; compaction starts a new version."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self._spark, self._path = spark, path
         self._versions = Versions(spark, path)
 
     def _current_folder(self) -> str | None:
@@ -25,7 +26,7 @@ class ResponseStore:
         return self._versions.folder(live[-1]) if live else None
 
     def _start_version(self, responses: DataFrame) -> None:
-        with self._versions.writing(snapshot=True) as number:
+        with self._versions.writing("snapshot") as number:
             responses.write.partitionBy("endpoint").parquet(self._versions.folder(number))
 
     def exists(self) -> bool:
@@ -37,9 +38,11 @@ class ResponseStore:
         folder = self._current_folder()
         if folder is None:
             return empty_table(self._spark, TABLES["responses"])
-        stored = self._spark.read.schema(TABLES["responses"]).parquet(folder)
-        # Spark reads the folder of an empty name back as null.
-        return stored.fillna({"endpoint": ""}).select(*FETCH, "body")
+        return _as_responses(self._spark.read.schema(TABLES["responses"]).parquet(folder))
+
+    def stream(self, reader: DataStreamReader) -> DataFrame:
+        """The responses of all versions as their files arrive. A compaction delivers its answers once more."""
+        return _as_responses(reader.schema(f"{TABLES['responses']}, version int").parquet(f"{self._path}/rows"))
 
     def append(self, load: DataFrame) -> None:
         """Add the fetches of a load that are not stored yet, broken ones included.
@@ -67,6 +70,11 @@ class ResponseStore:
         return _compaction_report(before, self.read())
 
 
+def _as_responses(stored: DataFrame) -> DataFrame:
+    # Spark reads the folder of an empty name back as null.
+    return stored.fillna({"endpoint": ""}).select(*FETCH, "body")
+
+
 def _compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
     size = or_zero(body_bytes(F.col("body")))
     totals = before.groupBy(*REQUEST).agg(*named(rows_before=F.count("*"), bytes_before=F.sum(size)))

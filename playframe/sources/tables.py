@@ -10,6 +10,7 @@ from playframe.operators.columns import snake_case_columns
 from playframe.sources.schemas import TABLES
 from playframe.sources.store import ResponseStore
 
+Ids = DataFrame | str | None
 Records = DataFrame | Iterable[Mapping[str, Any]]
 
 
@@ -21,13 +22,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def read_ids(spark: SparkSession, ids: Ids) -> DataFrame | None:
+    """A caller's table of ids, given as such or as the path of its Parquet files."""
+    return spark.read.parquet(ids) if isinstance(ids, str) else ids
+
+
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two archived play-by-play feeds: actions and participants."""
     return read_table(spark, data_dir, "play_actions"), read_table(spark, data_dir, "play_participants")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream of the files that arrive in it.
+    """One input table, or a `ResponseStore` in its place, as a stream of the files that arrive in it.
 
     A micro-batch takes about one file split per core, which bounds its work however long the backlog.
     """
@@ -35,6 +41,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file copied in with an old modification time would otherwise be skipped after a week.
     reader = reader.option("maxFileAge", "36500d")
+    if name == "responses" and (store := ResponseStore(spark, f"{data_dir}/{name}.parquet")).exists():
+        return store.stream(reader)
     # A plain path must be a folder; a glob also matches a table that is a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

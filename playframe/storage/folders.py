@@ -1,18 +1,27 @@
 """Folders and marker files, and the scratch space of a run."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
+
 
 def _locate(context: SparkContext, path: str):
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark.sparkContext, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark.sparkContext, folder)
@@ -34,15 +43,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives them: `spark.checkpoint.dir`."""
+    """The folder that every executor can reach and that outlives them: `spark.checkpoint.dir`.
+
+    A session on one machine may leave it unset. It then gets Spark's own working folder, which goes with it.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playframe-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 @cache
@@ -56,4 +67,21 @@ def _run_folder(context: SparkContext, parent: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this run's own part of the shared folder, which is removed when the run ends."""
-    return f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    if (scoped := _scoped_paths.get()) is not None:
+        scoped.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes within a block as soon as the block ends."""
+    paths: list[str] = []
+    outer = _scoped_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(outer)
+        for path in paths:
+            file_system, location = _locate(spark.sparkContext, path)
+            file_system.delete(location, True)

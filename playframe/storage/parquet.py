@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from playframe.storage.folders import list_names, scratch_path
 
+# Up to this many wanted keys are handed to Parquet one by one, so that a stray old key costs only its own pages.
+_MAX_LISTED_KEYS = 1_000
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimiser recognises and removes from joins and unions."""
@@ -61,8 +64,19 @@ def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     The keys are stored first, so that Spark sees when they are few and spares the table a shuffle.
     """
-    keys, limits = materialize_measured(wanted.distinct(), **_limits(wanted))
-    return lambda stored: _within(stored, limits).join(keys, keys.columns, "left_semi").select(*stored.columns)
+    keys, limits = materialize_measured(wanted.distinct(), _count=F.count("*"), **_limits(wanted))
+    listed = []
+    if limits.pop("_count") <= _MAX_LISTED_KEYS:
+        listed = keys.select(*(F.col(name).cast("string") for name in keys.columns)).collect()
+
+    def narrowed(stored: DataFrame) -> DataFrame:
+        near = _within(stored, limits)
+        for name, values in zip(keys.columns, zip(*listed)):
+            kind = stored.schema[name].dataType
+            near = near.where(F.col(name).isin([F.lit(text).cast(kind) for text in set(values)]))
+        return near.join(keys, keys.columns, "left_semi").select(*stored.columns)
+
+    return narrowed
 
 
 def materialize(rows: DataFrame) -> DataFrame:

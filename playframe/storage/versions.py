@@ -2,53 +2,88 @@
 
 A job that stops midway leaves a folder without a marker. Readers never see it and the next attempt
 takes a new number, so no step relies on an atomic rename. A table has one writer at a time.
+
+Every eight changes are merged into one, every eight of those again, and so on. A table that has had n
+changes thus lies in a number of folders that grows with the logarithm of n, as does the cost of a change.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playframe.storage.folders import create_marker, list_names
+from playframe.storage.folders import create_marker, exists, list_names
 from playframe.storage.parquet import empty_table, key_filter
 
+MERGE_WIDTH = 8
+# Parquet skips whole pages, so with short ones a lookup reads little besides the rows that it wants.
+_PAGE_ROWS = {"parquet.page.row.count.limit": 1_000}
+
+Kind = Literal["snapshot", "change", "merge"]
+
 
-@dataclass(frozen=True)
 class Versions:
-    """The numbered folders under `path`: snapshots, which stand alone, and changes on top of them."""
+    """The numbered folders under `path`: a snapshot, which stands alone, then changes and merges of changes."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        # How many times over each live version has been merged; None for a snapshot.
+        self._depths: dict[int, int | None] = {}
 
     def folder(self, number: int, part: str = "rows") -> str:
-        return f"{self.path}/{part}/version={number}"
+        return f"{self._path}/{part}/version={number}"
 
     def live(self) -> list[int]:
-        """The newest complete snapshot, then the complete changes made since."""
-        numbers: list[int] = []
-        for marker in list_names(self.spark, f"{self.path}/complete"):
-            number, kind = marker.split(".")
-            numbers = [int(number)] if kind == "snapshot" else [*numbers, int(number)]
-        return numbers
+        """The newest complete snapshot, then the complete changes made since that have not been merged."""
+        if not self._is_current():
+            self._depths = {}
+            for marker in list_names(self._spark, f"{self._path}/complete"):
+                number, kind = marker.split(".")
+                self._note(int(number), kind)
+        return list(self._depths)
+
+    def due_for_merging(self) -> list[int]:
+        """The versions that a merge should now replace, if any."""
+        last = self.live()[-MERGE_WIDTH:]
+        return last if len(last) == MERGE_WIDTH and self._depths[last[0]] == self._depths[last[-1]] else []
 
     def read(self, numbers: Sequence[int], schema: str, part: str = "rows") -> DataFrame:
         """One part of the given versions, with the column `version`."""
         schema = f"{schema}, version int"
         if not numbers:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{part}")
+            return empty_table(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/{part}")
         return reader.parquet(*(self.folder(number, part) for number in numbers))
 
+    def write(self, rows: DataFrame, number: int, order: Sequence[str], part: str = "rows") -> None:
+        """Write one part of a version, sorted for lookups."""
+        rows.sortWithinPartitions(*order).write.options(**_PAGE_ROWS).parquet(self.folder(number, part))
+
     @contextmanager
-    def writing(self, *, snapshot: bool) -> Iterator[int]:
+    def writing(self, kind: Kind) -> Iterator[int]:
         """Give an unused number, and mark that version complete if the block ends without an error."""
-        begun = [name for name in list_names(self.spark, f"{self.path}/rows") if name.startswith("version=")]
-        number = max((int(name.removeprefix("version=")) for name in begun), default=0) + 1
+        number = max(self.live(), default=0) + 1
+        while exists(self._spark, self.folder(number)):
+            number += 1
         yield number
-        create_marker(self.spark, f"{self.path}/complete/{number:09d}.{'snapshot' if snapshot else 'change'}")
+        create_marker(self._spark, f"{self._path}/complete/{number:09d}.{kind}")
+        self._note(number, kind)
+
+    def _is_current(self) -> bool:
+        """Whether nothing was begun since the last known version, which spares listing the whole history."""
+        last = max(self._depths, default=0)
+        return exists(self._spark, self.folder(last)) and not exists(self._spark, self.folder(last + 1))
+
+    def _note(self, number: int, kind: str) -> None:
+        if kind == "snapshot":
+            self._depths = {number: None}
+        elif kind == "merge":
+            self._depths[number] = 1 + max(self._depths.pop(merged) for merged in list(self._depths)[-MERGE_WIDTH:])
+        else:
+            self._depths[number] = 0
 
 
 class KeyedTable:
@@ -77,23 +112,15 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not alter the returned frame."""
-        live = self._versions.live()
-        rows = self._versions.read(live, self._schema)
-        columns = rows.drop("version").columns
-        if len(live) > 1:
-            named = self._versions.read(live[1:], self._schema, "keys")
-            replaced = named.groupBy(*self._keys).agg(F.max("version").alias("replaced_in"))
-            rows = rows.join(replaced, self._keys, "left")
-            rows = rows.where(F.col("replaced_in").isNull() | (F.col("version") == F.col("replaced_in")))
-        return rows.select(*columns)
+        return self._rows_of(self._versions.live())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of `wanted` in its columns, which are leading keys."""
-        return self.read().transform(key_filter(wanted)) if self.exists() else self.read()
+        return self._rows_of(self._versions.live(), key_filter(wanted)) if self.exists() else self.read()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        with self._versions.writing(snapshot=True) as number:
+        with self._versions.writing("snapshot") as number:
             self._write_rows(rows, number)
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
@@ -104,10 +131,15 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows)
             return
-        with self._versions.writing(snapshot=False) as number:
+        with self._versions.writing("change") as number:
             self._write_rows(rows, number)
             named = self._versions.read([number], self._schema) if keys is None else keys
-            named.select(*self._keys).write.parquet(self._versions.folder(number, "keys"))
+            self._versions.write(named.select(*self._keys), number, self._keys, "keys")
+        while due := self._versions.due_for_merging():
+            with self._versions.writing("merge") as number:
+                self._write_rows(self._rows_of(due).repartitionByRange(*self._keys), number)
+                named = self._versions.read(due, self._schema, "keys").select(*self._keys)
+                self._versions.write(named.repartitionByRange(*self._keys).distinct(), number, self._keys, "keys")
 
     def upsert_newer(self, rows: DataFrame, time: str, keys: DataFrame) -> None:
         """Upsert those of `rows`, one per key, that are new or later in `time` than the stored row.
@@ -123,6 +155,16 @@ class KeyedTable:
         if len(self._versions.live()) > 1:
             self.replace(self.read())
 
+    def _rows_of(self, numbers: list[int], narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows of some versions that no later one among them replaces."""
+        rows = narrowed(self._versions.read(numbers, self._schema))
+        columns = rows.drop("version").columns
+        if len(numbers) > 1:
+            named = narrowed(self._versions.read(numbers[1:], self._schema, "keys"))
+            replaced = named.groupBy(*self._keys).agg(F.max("version").alias("replaced_in"))
+            rows = rows.join(replaced, self._keys, "left")
+            rows = rows.where(F.col("replaced_in").isNull() | (F.col("version") == F.col("replaced_in")))
+        return rows.select(*columns)
+
     def _write_rows(self, rows: DataFrame, number: int) -> None:
-        conformed = rows.to(StructType.fromDDL(self._schema))
-        conformed.sortWithinPartitions(*self._keys).write.parquet(self._versions.folder(number))
+        self._versions.write(rows.to(StructType.fromDDL(self._schema)), number, self._keys)

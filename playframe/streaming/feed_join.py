@@ -11,11 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playframe.functions.numbers import zero_id_to_null
 from playframe.operators.columns import rename_project
+from playframe.operators.skew import salted_join, share_rows
 from playframe.plans.timeline import SLOTS
 from playframe.sources.schemas import ddl
-from playframe.storage.parquet import key_filter
-from playframe.storage.versions import Versions
-from playframe.streaming.live_table import LiveTable
+from playframe.storage.parquet import key_filter, materialize
+from playframe.storage.versions import Kind, Versions
+from playframe.streaming.live_table import LiveTable, each_batch
 
 MAX_FETCH_GAP = "INTERVAL 7 DAYS"
 
@@ -30,16 +31,22 @@ _SCHEMAS = {
 }
 
 
-def _pairs(with_actions: DataFrame, with_participants: DataFrame) -> DataFrame:
-    """The actions of the first frame, matched with the participant rows of the second."""
-    actions = with_actions.where("is_action").select(*_NUMBER, "seq", "fetched_at")
+def _new_pairs(rows: DataFrame) -> DataFrame:
+    """The pairs in which either row `is_new`. The pairs of a much-repeated number are spread over many tasks."""
+    is_action, is_new = F.col("is_action"), F.col("is_new")
+    actions = rows.where(is_action).select(*_NUMBER, "seq", "fetched_at", "is_new")
+    # A new participant row meets the old actions as well as the new, an old one only the new.
+    meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
     participants = rename_project(
-        with_participants.where(~F.col("is_action")), *_NUMBER, *_PLAYERS, participant_seq="seq", at="fetched_at"
+        rows.where(~is_action), *_NUMBER, *_PLAYERS, participant_seq="seq", at="fetched_at", is_new=meets
     )
+    pairs = F.count_if(is_action) * F.least(F.count_if(~is_action), F.lit(share_rows(rows.sparkSession)))
+    sizes = rows.groupBy(*_NUMBER).agg(pairs.alias("pairs")).withColumn("is_new", F.explode(F.lit([True, False])))
+    keys = [*_NUMBER, "is_new"]
+    matched = salted_join(actions, participants, keys, spread_by=["seq"], key_counts_from=sizes, counts="pairs")
     gap = F.expr(MAX_FETCH_GAP)
     close_in_time = F.col("fetched_at").between(F.col("at") - gap, F.col("at") + gap)
-    matched = actions.join(participants, _NUMBER).where(close_in_time)
-    return matched.select("game_id", "seq", "participant_seq", "action_number", *_PLAYERS)
+    return matched.where(close_in_time).select("game_id", "seq", "participant_seq", "action_number", *_PLAYERS)
 
 
 class MatchedFeeds(LiveTable):
@@ -59,29 +66,35 @@ class MatchedFeeds(LiveTable):
         left = rename_project(actions, *position, "action_number", is_action=F.lit(True))
         right = rename_project(participants, *position, action_number="eventnum", is_action=F.lit(False), **players)
         rows = left.unionByName(right, allowMissingColumns=True).where(F.col("action_number").isNotNull())
-        return rows.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        return each_batch(rows, self.apply)
 
     def apply(self, batch: DataFrame) -> None:
         """Take in one micro-batch of rows from either feed."""
-        seen = self._read("rows").transform(key_filter(batch.select("game_id")))
+        seen = self._read(self._versions.live(), "rows")
+        if self._versions.live():
+            seen = materialize(seen.transform(key_filter(batch.select("game_id"))))
         known = rename_project(seen, *_ROW_KEY, known=F.lit(True))
         unseen = batch.dropDuplicates(_ROW_KEY).join(known, _ROW_KEY, "left").where(F.col("known").isNull())
-        with self._versions.writing(snapshot=False) as number:
-            self._write(unseen.drop("known"), number, "rows")
-            new = self._versions.read([number], _SCHEMAS["rows"]).drop("version")
-            self._write(_pairs(new, new.unionByName(seen)).union(_pairs(seen, new)), number, "pairs")
+        with self._versions.writing("change") as number:
+            self._versions.write(unseen.drop("known"), number, ["game_id"])
+            new = self._read([number], "rows").withColumn("is_new", F.lit(True))
+            pairs = _new_pairs(new.unionByName(seen.withColumn("is_new", F.lit(False))))
+            self._versions.write(pairs, number, ["game_id"], "pairs")
+        while due := self._versions.due_for_merging():
+            self._gather(due, "merge")
 
     def read(self) -> DataFrame:
-        return self._read("pairs")
+        return self._read(self._versions.live(), "pairs")
 
     def compact(self) -> None:
-        """Gather the folders of all micro-batches into one, ordered by game."""
-        with self._versions.writing(snapshot=True) as number:
-            for part in _SCHEMAS:
-                self._write(self._read(part).repartitionByRange("game_id", "seq"), number, part)
+        self._gather(self._versions.live(), "snapshot")
 
-    def _read(self, part: str) -> DataFrame:
-        return self._versions.read(self._versions.live(), _SCHEMAS[part], part).drop("version")
+    def _gather(self, numbers: list[int], kind: Kind) -> None:
+        """Rewrite some versions as one, ordered by game."""
+        with self._versions.writing(kind) as number:
+            for part in _SCHEMAS:
+                by_game = self._read(numbers, part).repartitionByRange("game_id", "seq")
+                self._versions.write(by_game, number, ["game_id"], part)
 
-    def _write(self, rows: DataFrame, number: int, part: str) -> None:
-        rows.sortWithinPartitions("game_id").write.parquet(self._versions.folder(number, part))
+    def _read(self, numbers: list[int], part: str) -> DataFrame:
+        return self._versions.read(numbers, _SCHEMAS[part], part).drop("version")

@@ -1,10 +1,13 @@
 """What all streaming jobs share: a folder that holds their tables and their saved progress."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playframe.storage.folders import scratch_scope
+
 # State that is never expired must live on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,6 +18,16 @@ _STATE_SETTINGS = {
 }
 
 
+def each_batch(rows: DataFrame, apply: Callable[[DataFrame], object], mode: str = "append") -> DataStreamWriter:
+    """A query that hands every micro-batch to `apply`, and then frees the scratch space that it took."""
+
+    def apply_and_tidy(batch: DataFrame, _: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch)
+
+    return rows.writeStream.outputMode(mode).foreachBatch(apply_and_tidy)
+
+
 class LiveTable(ABC):
     """A stored table that a streaming query keeps current."""
 
@@ -32,7 +45,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def compact(self) -> None:
-        """Fold the files of all micro-batches so far into one snapshot. Call it between runs."""
+        """Fold everything into one snapshot, between runs. A running query merges its recent changes by itself."""
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
         """Process all that has arrived since the saved progress, then return.

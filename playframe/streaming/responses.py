@@ -14,7 +14,7 @@ from playframe.sources.requests import FETCH, REQUEST
 from playframe.sources.responses import distinct_fetches
 from playframe.sources.schemas import TABLES
 from playframe.storage.versions import KeyedTable
-from playframe.streaming.live_table import LiveTable
+from playframe.streaming.live_table import LiveTable, each_batch
 
 
 class CurrentAnswers(LiveTable):
@@ -28,7 +28,7 @@ class CurrentAnswers(LiveTable):
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", TABLES["responses"], FETCH)
 
     def follow(self, responses: DataFrame) -> DataStreamWriter:
-        return responses.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        return each_batch(responses, self.apply)
 
     def apply(self, batch: DataFrame) -> None:
         """Take in one micro-batch."""
@@ -59,7 +59,7 @@ class LivePlays(LiveTable):
         self.store = PlaysStore(spark, path, wait_for_both_feeds=True)
 
     def follow(self, responses: DataFrame) -> DataStreamWriter:
-        return responses.writeStream.foreachBatch(lambda batch, _: self.store.refresh(batch))
+        return each_batch(responses, self.store.refresh)
 
     def read(self) -> DataFrame:
         return self.store.plays.read()
@@ -88,7 +88,7 @@ class FetchHealth(LiveTable):
             .agg(*named(fetches=F.count("*"), broken=F.count_if("broken"), bytes=F.sum("bytes")))
             .withColumn("broken_share", F.col("broken") / F.col("fetches"))
         )
-        return hourly.writeStream.outputMode("update").foreachBatch(lambda changed, _: self.hours.upsert(changed))
+        return each_batch(hourly, self.hours.upsert, "update")
 
     def read(self) -> DataFrame:
         return self.hours.read()

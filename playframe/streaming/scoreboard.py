@@ -8,7 +8,7 @@ from playframe.functions.plays import parse_score
 from playframe.operators.columns import named, rename_project
 from playframe.plans.timeline import SIDES
 from playframe.storage.versions import KeyedTable
-from playframe.streaming.live_table import LiveTable
+from playframe.streaming.live_table import LiveTable, each_batch
 
 # The number of positions in one of Spark's bitmaps.
 _BITMAP_SIZE = 32_768
@@ -40,7 +40,7 @@ class Scoreboard(LiveTable):
             .groupBy("game_id", F.floor(F.col("seq") / _BITMAP_SIZE).alias("stretch"))
             .agg(*named(actions=seen, last=F.max(F.struct("seq", "period", "clock")), **last_scores))
         )
-        return games.writeStream.outputMode("update").foreachBatch(lambda changed, _: self.games.upsert(changed))
+        return each_batch(games, self.games.upsert, "update")
 
     def read(self) -> DataFrame:
         latest = (F.max(name).alias(name) for name in ("last", *SIDES))

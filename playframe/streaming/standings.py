@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playframe.functions.games import game_complete, season_from_id
 from playframe.operators.columns import named
-from playframe.storage.parquet import materialize_measured
+from playframe.storage.parquet import materialize
 from playframe.storage.versions import KeyedTable
-from playframe.streaming.live_table import LiveTable
+from playframe.streaming.live_table import LiveTable, each_batch
 
 
 class LiveStandings(LiveTable):
@@ -22,7 +22,7 @@ class LiveStandings(LiveTable):
         super().__init__(spark, path)
         result = "game_id string, team_id bigint, season bigint, won boolean"
         record = "season bigint, team_id bigint, wins bigint, losses bigint"
-        self.results = KeyedTable(spark, f"{path}/results", result, ["game_id", "team_id"])
+        self.results = KeyedTable(spark, f"{path}/results", result, ["season", "game_id", "team_id"])
         self.standings = KeyedTable(spark, f"{path}/standings", record, ["season", "team_id"])
 
     def follow(self, game_log: DataFrame) -> DataStreamWriter:
@@ -33,21 +33,20 @@ class LiveStandings(LiveTable):
         results = (
             rows.dropna(subset=["team_id", "season"])
             .groupBy("game_id", "team_id")
-            .agg(*named(counted=counted, first_season=F.min("season"), last_season=F.max("season")))
+            .agg(*named(counted=counted, seasons=F.collect_set("season")))
             .select("*", "counted.season", "counted.won")
         )
-        return results.writeStream.outputMode("update").foreachBatch(lambda changed, _: self.apply(changed))
+        return each_batch(results, self.apply, "update")
 
     def apply(self, changed: DataFrame) -> None:
         """Take in the results that one micro-batch touched."""
-        changed, seasons = materialize_measured(changed, first=F.min("first_season"), last=F.max("last_season"))
-        if seasons["first"] is None:
-            return
-        self.results.upsert(changed)
-        touched = F.col("season").between(seasons["first"], seasons["last"])
+        changed = materialize(changed)
+        filed = changed.withColumn("season", F.explode("seasons"))
+        self.results.upsert(changed, keys=filed)
         record = named(wins=F.count_if("won"), losses=F.count_if(~F.col("won")))
-        recounted = self.results.read().where(touched).groupBy("season", "team_id").agg(*record)
-        self.standings.replace(self.standings.read().where(~touched).unionByName(recounted))
+        touched = filed.select("season").distinct()
+        recounted = self.results.lookup(touched).groupBy("season", "team_id").agg(*record)
+        self.standings.replace(self.standings.read().join(touched, "season", "left_anti").unionByName(recounted))
 
     def read(self) -> DataFrame:
         return self.standings.read()

@@ -84,6 +84,15 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute the rows, and tell how many the file scans of their plan have read."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        (planned := rows.select("*")).collect()
+    leaves = planned._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextmanager
 def stopping_at_commit(number: int) -> Iterator[None]:
     """Make the block fail when it has written its files for the n-th time but not yet marked them complete."""

@@ -3,13 +3,20 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from playframe.catalog import JOBS
-from playframe.streaming.jobs import stream_plays, stream_standings
+from playframe.operators.skew import MAX_GROUP_ROWS
+from playframe.sources.schemas import TABLES
+from playframe.sources.store import ResponseStore
+from playframe.storage.folders import list_names, scratch_path
+from playframe.storage.versions import Versions
+from playframe.streaming.feed_join import MatchedFeeds
+from playframe.streaming.jobs import stream_feed_join, stream_plays, stream_standings
 from playframe.streaming.responses import CurrentAnswers
 from tests.made_up import fetched_shooter, fetched_shots, log_row, response, table, write_tables
 from tests.messy_league import messy_league
-from tests.support import assert_as_defined, stopping_at_commit, tuples
+from tests.support import assert_as_defined, settings, stopping_at_commit, tuples
 
 # The last of the commits that each job makes for one micro-batch.
 LAST_COMMIT = {
@@ -65,3 +72,53 @@ def test_invalid_bodies_are_quarantined_once(spark, tmp_path):
         current.apply(table(spark, "responses", [response("e", "k", "{}"), response("e", "k", "null", hour=1)] * 2))
     assert tuples(current.quarantine.read(), "body") == [("null",)]
     assert tuples(current.answers.read(), "body") == [("{}",)]
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [
+        ("stream_fetch_health", "fetches", [1, 2]),
+        ("stream_response_ingest", "versions", [1, 2]),
+        ("stream_plays", "seq", [0, 1, 2]),
+    ],
+)
+def test_a_stream_follows_a_response_store_through_loads_and_compaction(spark, tmp_path, name, column, expected):
+    store = ResponseStore(spark, f"{tmp_path}/responses.parquet")
+    store.append(table(spark, "responses", [fetched_shots("g", 1)]))
+    JOBS[name](spark, str(tmp_path), output=f"{tmp_path}/out")
+    store.compact(table(spark, "responses", [fetched_shooter("g", 7)]))
+    store.append(table(spark, "responses", [fetched_shots("g", 2, hour=0.5)]))
+    assert tuples(JOBS[name](spark, str(tmp_path), output=f"{tmp_path}/out"), column) == list(zip(expected))
+
+
+def test_fifty_batches_in_one_run_leave_few_folders_and_no_scratch(spark, tmp_path):
+    scratch, footprints = scratch_path(spark, "probe").rpartition("/")[0], []
+
+    class Watched(MatchedFeeds):
+        def apply(self, batch):
+            footprints.append((len(Versions(spark, f"{tmp_path}/out").live()), len(list_names(spark, scratch))))
+            super().apply(batch)
+
+    # Each batch brings the actions of a new game, and a late participant row of the very first.
+    for game in range(50):
+        actions = [{"game_id": f"{game:02d}", "seq": seq, "action_number": seq} for seq in range(50)]
+        late = [{"game_id": "00", "seq": game, "eventnum": game}]
+        write_tables(tmp_path, play_actions=actions, play_participants=late)
+    reader, matched = spark.readStream.option("maxFilesPerTrigger", 1), Watched(spark, f"{tmp_path}/out")
+    names = "play_actions", "play_participants"
+    feeds = [reader.schema(TABLES[name]).parquet(f"{tmp_path}/{name}.parquet") for name in names]
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        matched.run(*feeds)
+
+    live, scratch_folders = zip(*footprints)
+    assert len(live) == 50 and max(live) <= 12 and len(set(scratch_folders)) == 1
+    assert tuples(matched.read(), "game_id", "seq") == [("00", seq) for seq in range(50)]
+
+
+def test_the_pairs_of_a_much_repeated_number_are_made_by_several_tasks(spark, tmp_path):
+    rows = [{"game_id": "g", "seq": seq, "action_number": 1, "eventnum": 1} for seq in range(200)]
+    large_tables = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, {MAX_GROUP_ROWS: 8_000, **large_tables}):
+        pairs = stream_feed_join(spark, write_tables(tmp_path, play_actions=rows, play_participants=rows))
+    per_file = [count for _, count in pairs.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 200 * 200 > 3 * max(per_file)
