@@ -6,20 +6,33 @@
 Cells are read as text, because the service sends the same column now as a number, now as a string.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Text that no body holds, with which parts of a body can be marked before it is parsed.
+MARK = f"~{secrets.token_hex(6)}"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# Each pattern goes on where its last match ended, so it always knows whether it is within a string.
+_NEXT_LITERAL = rf'\G((?:[^"0-9tf-]++|"{_REST_OF_STRING})*+)([0-9-][0-9.eE+-]*+|true|false)'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}(?=\s*+:))*+")({_REST_OF_STRING})'
 
 
 def json_kind(body: Column) -> Column:
-    """'value' or 'null' for a body that is exactly one JSON value; null for any other body."""
-    # Spark's parsers stop after the first value and ignore what follows. Within a wrapper, the last
-    # field is reached only past a complete body, which is checked without being built in memory.
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"~complete":true}'))
-    complete = F.from_json(wrapped, "`~complete` boolean", _STANDARD_JSON)["~complete"]
+    """'value' or 'null' for a body that is exactly one JSON value; null for any other body.
+
+    Spark's parsers stop after the first value and ignore what follows. So the body becomes the first element of a
+    list whose second is marked, and is skipped over without being built in memory. Only an object can be skipped.
+    Any other body is put into one twice, as a field and in a list: no text can go on legally in both places.
+    """
+    in_object = F.concat(F.lit('{"field":'), body, F.lit(',"list":['), body, F.lit("]}"))
+    first = F.when(body.startswith("{"), body).otherwise(in_object)
+    wrapped = F.concat(F.lit("["), first, F.lit(f',{{"{MARK}":true}}]'))
+    complete = F.get(F.from_json(wrapped, f"array<struct<`{MARK}`: boolean>>", _STANDARD_JSON), 1)[MARK]
     return F.when(complete, F.when(body.rlike(r"\A\s*null"), "null").otherwise("value"))
 
 
@@ -33,28 +46,46 @@ def body_bytes(body: Column) -> Column:
     return F.octet_length(body).cast("long")
 
 
-def _salvage(body: Column, path: str, shape: str) -> Column:
-    """Read `path` so that a misshapen element is null, where `from_json` gives up its whole list.
+def with_literals_quoted(body: Column, prefix: str = "") -> Column:
+    """A valid body with every number and boolean as a string of `prefix` and its own spelling, such as `1.50`."""
+    return F.regexp_replace(body, _NEXT_LITERAL, f'$1"{prefix}$2"')
+
+
+def _list_text(body: Column, path: str) -> Column:
+    """The JSON at `path` with every string marked, so that none can pass for the list or object that it spells."""
+    return F.get_json_object(F.regexp_replace(body, _NEXT_STRING_VALUE, f"$1{MARK}$2"), path)
+
+
+def _parse_marked(text: Column, shape: str) -> Column:
+    unmarked = F.replace(text, F.lit(f'"{MARK}'), F.lit('"'))
+    return F.when(text.startswith("[" if shape.startswith("array") else "{"), F.from_json(unmarked, shape))
+
+
+def _salvage(body: Column, path: str, element_shape: str) -> Column:
+    """Read the list at `path` so that a misshapen element is null, where `from_json` gives up the whole list.
 
-    This takes twice as long, so it is kept for the bodies in which `from_json` finds no list.
+    This takes several times as long, so it is kept for the bodies in which `from_json` finds no list.
     """
-    return F.try_variant_get(F.try_parse_json(body), path, shape)
+    elements = F.from_json(_list_text(body, path), "array<string>")
+    return F.transform(elements, lambda element: _parse_marked(element, element_shape))
 
 
-def _unless_missing(parsed: Column, field: str, fallback: Column) -> Column:
-    """`parsed` if it has `field`, else `fallback`. The array binds `parsed`, so it is evaluated once."""
+def _unless_missing(parsed: Column, field: str, **fallback: Column) -> Column:
+    """`parsed` if it has `field`, else a struct of `fallback`. The array binds `parsed`, so it is evaluated once."""
     usable = F.filter(F.array(parsed), lambda each: each[field].isNotNull())
-    return F.coalesce(F.get(usable, 0), fallback)
+    return F.coalesce(F.get(usable, 0), F.struct(*(value.alias(name) for name, value in fallback.items())))
 
 
-def _first_set(body: Column, shape: str, needed: str) -> Column:
+def _first_set(body: Column, shape: str, needed: str, **fallback: Column) -> Column:
     parsed = F.get(F.from_json(body, f"resultSets array<{shape}>", _STANDARD_JSON)["resultSets"], 0)
-    return _unless_missing(parsed, needed, _salvage(body, "$.resultSets[0]", shape))
+    headers = _parse_marked(_list_text(body, "$.resultSets[0].headers"), "array<string>")
+    return _unless_missing(parsed, needed, headers=headers, **fallback)
 
 
-def first_result_set(body: Column, cell_type: str = "string") -> Column:
+def first_result_set(body: Column) -> Column:
     """The `headers` and `rowSet` of a body's first result set; each is null unless it is a list."""
-    return _first_set(body, f"struct<headers: array<string>, rowSet: array<array<{cell_type}>>>", "rowSet")
+    rows = _salvage(body, "$.resultSets[0].rowSet", "array<string>")
+    return _first_set(body, "struct<headers: array<string>, rowSet: array<array<string>>>", "rowSet", rowSet=rows)
 
 
 def first_headers(body: Column) -> Column:
@@ -74,6 +105,6 @@ def text_fields(names: Iterable[str]) -> str:
 
 def action_document(body: Column, action_type: str) -> Column:
     """The `gameId` and `actions` of an action document; `actions` is null unless it is a list."""
-    shape = f"struct<gameId: string, actions: array<{action_type}>>"
-    parsed = F.from_json(body, f"game {shape}", _STANDARD_JSON)["game"]
-    return _unless_missing(parsed, "actions", _salvage(body, "$.game", shape))
+    parsed = F.from_json(body, f"game struct<gameId: string, actions: array<{action_type}>>", _STANDARD_JSON)["game"]
+    actions = _salvage(body, "$.game.actions", action_type)
+    return _unless_missing(parsed, "actions", gameId=F.get_json_object(body, "$.game.gameId"), actions=actions)

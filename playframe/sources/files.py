@@ -3,9 +3,13 @@
     <folder>/<endpoint>/<fetch time>_<percent-encoded request key>.json
 
 with a fetch time such as 2025-01-31T18-15-00.000000. A file without a real time in its name is dated
-by its modification time.
+by its modification time. A name that is too long for the file system goes on in a subfolder: each part
+but the last ends in a plus sign, and the next begins with one.
 """
 
+from datetime import datetime
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +20,21 @@ from playframe.sources.validation import listed_rows
 from playframe.storage.parquet import grouped_for_writing, write_table
 
 _FILE_NAME = r"(?s)\A(?:([0-9-]{10})T([0-9.-]+)_)?(.*)\.json\z"
+_CONTINUED = "+/+"
+_PART_LENGTH = 200
+
+
+def response_file_path(endpoint: str, request_key: str, fetched_at: datetime) -> str:
+    """Where a fetcher should put a response, relative to the folder."""
+    name = f"{fetched_at:%Y-%m-%dT%H-%M-%S.%f}_{quote(request_key, safe='')}"
+    parts = (name[start : start + _PART_LENGTH] for start in range(0, len(name), _PART_LENGTH))
+    return f"{quote(endpoint, safe='')}/{_CONTINUED.join(parts)}.json"
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """One response per file, with its size in `bytes`. A file that is not UTF-8 has a null body."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    parts = F.split("path", "/")
+    parts = F.split(F.replace("path", F.lit(_CONTINUED), F.lit("")), "/")
     day, time, key = (F.regexp_extract(F.element_at(parts, -1), _FILE_NAME, group) for group in (1, 2, 3))
     modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
     named_at = F.concat_ws(" ", day, F.translate(time, "-", ":")).try_cast("timestamp_ntz")

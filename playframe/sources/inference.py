@@ -5,15 +5,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playframe.functions.documents import action_document, first_result_set, may_hold_result_set
+from playframe.functions.documents import (
+    MARK,
+    action_document,
+    first_result_set,
+    may_hold_result_set,
+    with_literals_quoted,
+)
 from playframe.functions.numbers import sum_if
 from playframe.functions.text import snake_case
 from playframe.operators.ranking import newest_per_key
 from playframe.sources.requests import REQUEST
 from playframe.sources.responses import valid_responses
 
-# More names than this means that the payload uses data as keys, and is no table.
-MAX_PAYLOAD_COLUMNS = 2_000
+# More names than this setting allows most likely mean that the payload uses data as keys, and is no table.
+MAX_PAYLOAD_COLUMNS = "spark.playframe.maxPayloadColumns"
+_DEFAULT_MAX_PAYLOAD_COLUMNS = 2_000
 
 
 class PayloadColumn(NamedTuple):
@@ -22,14 +29,25 @@ class PayloadColumn(NamedTuple):
     spellings: list[str]
 
 
+def _marked_body() -> Column:
+    return with_literals_quoted(F.col("body"), MARK)
+
+
 def _count_kinds(cells: DataFrame, *groups: str) -> DataFrame:
-    """Rows per header and `kind`, the type that Spark gives a JSON value; VOID is null or missing."""
-    kind = F.coalesce(F.schema_of_variant("cell"), F.lit("VOID")).alias("kind")
-    return cells.groupBy(*groups, "header", kind).agg(F.count("seq").alias("cells"))
+    """Rows per header and `kind`, by how a marked `cell` is written; the kind of a null or missing one is null."""
+    cell, literal = F.col("cell"), F.substr("cell", F.lit(len(MARK) + 1))
+    kind = (
+        F.when(~cell.startswith(MARK), "text")
+        .when(literal.isin("true", "false"), "boolean")
+        .when(literal.rlike("[.eE]"), "fraction")
+        .when(literal.try_cast("long").isNotNull(), "integer")
+        .when(cell.isNotNull(), "huge integer")
+    )
+    return cells.groupBy(*groups, "header", kind.alias("kind")).agg(F.count("seq").alias("cells"))
 
 
 def _result_set_kinds(documents: DataFrame, *groups: str) -> DataFrame:
-    sets = documents.select(*groups, first_result_set(F.col("body"), "variant").alias("set"))
+    sets = documents.withColumn("body", _marked_body()).select(*groups, first_result_set(F.col("body")).alias("set"))
     headers = F.col("set.headers")
     first_places = F.transform(
         F.array_distinct(F.array_compact(headers)),
@@ -43,18 +61,18 @@ def _result_set_kinds(documents: DataFrame, *groups: str) -> DataFrame:
 
 
 def _action_kinds(documents: DataFrame) -> DataFrame:
-    actions = action_document(F.col("body"), "map<string, variant>")["actions"]
-    rows = documents.select(F.posexplode_outer(actions).alias("seq", "action"))
+    actions = action_document(F.col("body"), "map<string, string>")["actions"]
+    rows = documents.withColumn("body", _marked_body()).select(F.posexplode_outer(actions).alias("seq", "action"))
     return _count_kinds(rows.select("seq", F.explode("action").alias("header", "cell")))
 
 
-def _widened_type() -> Column:
-    """Aggregate: the narrowest type that holds every `kind` in the group."""
-    kind = F.when(F.col("kind") != "VOID", F.col("kind"))
+def _widened_type(*integer_kinds: str) -> Column:
+    """Aggregate: the narrowest type for every `kind` in the group, given those that count as integers."""
+    kind = F.col("kind")
     return (
-        F.when(F.every(kind == "BIGINT"), "bigint")
-        .when(F.every(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")), "double")
-        .when(F.every(kind == "BOOLEAN"), "boolean")
+        F.when(F.every(kind.isin(*integer_kinds)), "bigint")
+        .when(F.every(kind.isin("integer", "huge integer", "fraction")), "double")
+        .when(F.every(kind == "boolean"), "boolean")
         .otherwise("string")
     )
 
@@ -69,20 +87,20 @@ def column_types(responses: DataFrame) -> DataFrame:
         .groupBy("endpoint", "header")
         .agg(
             snake_case(F.col("header")).alias("column_name"),
-            _widened_type().alias("inferred_type"),
+            _widened_type("integer", "huge integer").alias("inferred_type"),
             F.sum("cells").alias("cells"),
-            sum_if(F.col("kind") == "VOID", "cells").alias("null_cells"),
+            sum_if(F.col("kind").isNull(), "cells").alias("null_cells"),
         )
     )
 
 
 def _payload_columns(kinds: DataFrame) -> list[PayloadColumn]:
-    columns = kinds.groupBy(snake_case(F.col("header"))).agg(
-        _widened_type(), F.sort_array(F.collect_set("header"))
-    )
-    found = columns.take(MAX_PAYLOAD_COLUMNS + 1)
-    if len(found) > MAX_PAYLOAD_COLUMNS:
-        raise ValueError(f"The payloads have more than {MAX_PAYLOAD_COLUMNS} columns")
+    """These types are for loading, so a column with an integer beyond 64 bits is a double, which can hold it."""
+    limit = int(kinds.sparkSession.conf.get(MAX_PAYLOAD_COLUMNS, str(_DEFAULT_MAX_PAYLOAD_COLUMNS)))
+    spellings = F.sort_array(F.collect_set("header"))
+    found = kinds.groupBy(snake_case(F.col("header"))).agg(_widened_type("integer"), spellings).take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"The payloads have more than {limit} columns; raise {MAX_PAYLOAD_COLUMNS} to load them")
     return sorted(PayloadColumn(*row) for row in found)
 
 

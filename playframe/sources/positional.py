@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playframe.functions.documents import first_result_set
+from playframe.functions.documents import first_result_set, with_literals_quoted
 from playframe.operators.columns import rename_project
 from playframe.sources.decode import explode_entries
 from playframe.storage.parquet import write_table
@@ -25,7 +25,8 @@ class PositionalStack(NamedTuple):
 
 def stack_by_position(answers: DataFrame, output: str | None = None) -> PositionalStack:
     """Write all result-set rows under the header of the smallest `request_key`, divided by `outcome`."""
-    sets = answers.select("request_key", first_result_set(F.col("body")).alias("set"))
+    as_written = answers.withColumn("body", with_literals_quoted(F.col("body")))
+    sets = as_written.select("request_key", first_result_set(F.col("body")).alias("set"))
     headers, rows = F.col("set.headers"), F.col("set.rowSet")
     complete = headers.isNotNull() & rows.isNotNull()
     header = sets.agg(F.min_by(headers, F.when(complete, F.col("request_key")))).first()[0] or []

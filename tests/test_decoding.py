@@ -8,12 +8,12 @@ import pytest
 
 from playframe.sources import feeds, inference
 from playframe.sources.calls import resolve_calls
-from playframe.sources.files import import_response_files
+from playframe.sources.files import import_response_files, read_response_files, response_file_path
 from playframe.sources.positional import stack_by_position
 from playframe.sources.requests import ACTIONS, PARTICIPANTS, PROFILES, SEASON_LISTS
 from playframe.sources.validation import quarantine_responses
 from tests.made_up import at, fetched_shooter, fetched_shots, response, result_set, table
-from tests.support import tuples
+from tests.support import settings, tuples
 
 
 def profiles(spark, *bodies: str):
@@ -61,10 +61,42 @@ def test_all_fields_of_actions_are_united_too(spark):
     assert tuples(actions, "x_legacy", "clip_ready") == [(5, 1.0), (6, 0.5)]
 
 
-def test_a_payload_with_endless_columns_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_PAYLOAD_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2 columns"):
-        feeds.raw_players(profiles(spark, result_set(["A", "B", "C"])), all_columns=True)
+def test_a_payload_with_endless_columns_is_refused_unless_the_limit_is_raised(spark):
+    responses = profiles(spark, result_set(["A", "B", "C"]))
+    with settings(spark, {inference.MAX_PAYLOAD_COLUMNS: 2}), pytest.raises(ValueError, match="more than 2 columns"):
+        feeds.raw_players(responses, all_columns=True)
+    with settings(spark, {inference.MAX_PAYLOAD_COLUMNS: 3}):
+        assert feeds.raw_players(responses, all_columns=True).columns[-3:] == ["a", "b", "c"]
+
+
+def written_out(headers: str, *rows: str) -> str:
+    return f'{{"resultSets": [{{"headers": {json.dumps(headers.split())}, "rowSet": [{", ".join(rows)}]}}]}}'
+
+
+def test_types_follow_how_values_are_written(spark):
+    rows = '[99999999999999999999, 1e2, {"a":1,"a":2}, "true", false, "7 \\" 8"]', "[-0, 1, null, true, true]"
+    responses = profiles(spark, written_out("HUGE POWER OBJECT MIXED FLAG QUOTED", *rows))
+    assert tuples(inference.column_types(responses), "header", "inferred_type", "cells", "null_cells") == [
+        ("FLAG", "boolean", 2, 0),
+        ("HUGE", "bigint", 2, 0),
+        ("MIXED", "string", 2, 0),
+        ("OBJECT", "string", 2, 1),
+        ("POWER", "double", 2, 0),
+        ("QUOTED", "string", 2, 1),
+    ]
+    assert tuples(feeds.raw_players(responses, all_columns=True), "huge") == [(0.0,), (1e20,)]
+
+
+def test_a_repeated_key_beside_a_misshapen_row_costs_no_row(spark):
+    responses = profiles(spark, written_out("PERSON_ID SCHOOL", '[1, {"a":1,"a":2}]', '"[2]"', '[3, "[x]"]'))
+    assert tuples(quarantine_responses(responses), "status", "row_count") == [("ok", 3)]
+    found = tuples(feeds.raw_players(responses), "seq", "person_id", "school")
+    assert found == [(0, 1, '{"a":1,"a":2}'), (1, None, None), (2, 3, "[x]")]
+
+
+def test_stacked_numbers_keep_their_spelling(spark):
+    stack = stack_by_position(profiles(spark, written_out("A B C D E", '[12345678.5, 1.50, 1e2, "1.50 \\"t", null]')))
+    assert tuples(stack.stacked, "cells") == [(["12345678.5", "1.50", "1e2", '1.50 "t', None],)]
 
 
 @pytest.mark.parametrize(("endpoint", "version"), [(PARTICIPANTS, 2), (ACTIONS, 3)])
@@ -141,3 +173,13 @@ def test_loose_files_become_a_response_table_and_broken_ones_do_not_stop_the_loa
         (SEASON_LISTS, "Page=2&Season=2024", at(2.5), spread_out),
         (SEASON_LISTS, "Season=1999", datetime(1970, 1, 2), "{}"),
     ]
+
+
+def test_a_request_key_of_any_length_survives_as_a_file_name(spark, tmp_path):
+    keys = ["", "A=1 +/+ é", "Ids=" + "_.é" * 150]
+    for key in keys:
+        file = tmp_path / response_file_path("a/b", key, at(1))
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("{}")
+    found = tuples(read_response_files(spark, str(tmp_path)), "endpoint", "request_key", "fetched_at")
+    assert found == [("a/b", key, at(1)) for key in keys]
