@@ -10,17 +10,17 @@ attempt, and `games` and `plays` read only the attempts that the manifest names.
 """
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playframe.operators.columns import named
-from playframe.operators.per_game import join_games, measure_feed
+from playframe.operators.per_game import join_games
+from playframe.operators.skew import Lookup
 from playframe.plans.games import GAMES_SCHEMA, completed_games
 from playframe.plans.plays import PLAYS_SCHEMA, typed_plays
 from playframe.sources.requests import FIRST_YEAR, LAST_YEAR, season_years
-from playframe.storage.parquet import append_files, grouped_for_writing, materialize
+from playframe.storage.parquet import append_files, grouped_for_writing, materialize, write_table
 from playframe.storage.versions import KeyedTable
 
 SEASONS_PER_STEP = 25
@@ -54,18 +54,31 @@ class SeasonArchive:
     ) -> list[int]:
         """Write the seasons that are not finished yet, and return them.
 
-        Every step scans the feeds once, so smaller steps cost more in all and lose less in a stop. A
-        game listed under several seasons has its plays under the greatest.
+        The feeds are read once, and their rows filed in scratch space under the step that needs them. So
+        smaller steps cost no more reading, and lose less in a stop. A game listed under several seasons has
+        its plays under the greatest.
         """
         pending = self._pending_seasons()
         if not pending and self.set_aside.exists():
             return []
         games = materialize(completed_games(game_log).where(F.col("season").between(*self._years)).distinct())
-        filed_under = games.groupBy("game_id").agg(F.max("season").alias("season"))
-        feeds = measure_feed(actions), measure_feed(participants)
-        for start in range(0, len(pending), seasons_per_step):
-            self._publish_step(pending[start : start + seasons_per_step], games, filed_under, feeds)
-        self.set_aside.replace(typed_plays(*(feed.join(games, "game_id", "left_anti") for feed in feeds)))
+        filed_under = Lookup.of(games.groupBy("game_id").agg(F.max("season").alias("season")))
+        place = F.array_position(F.lit(pending).cast("array<bigint>"), F.col("season")) - 1
+
+        def filed(feed: DataFrame) -> DataFrame:
+            """The rows with their `step`, which is null for those to set aside. Finished seasons are left out."""
+            dated = filed_under.join(feed, ["game_id"], "left", spread_by=["seq"]).where(~place.eqNullSafe(-1))
+            in_steps = dated.withColumn("step", F.floor(place / seasons_per_step)).drop("season")
+            return write_table(in_steps, None, partition_by=["step"])
+
+        feeds = filed(actions), filed(participants)
+
+        def plays_of(step: int | None) -> DataFrame:
+            return typed_plays(*(feed.where(F.col("step").eqNullSafe(step)).drop("step") for feed in feeds))
+
+        for step, start in enumerate(range(0, len(pending), seasons_per_step)):
+            self._publish_step(pending[start : start + seasons_per_step], games, filed_under.table, plays_of(step))
+        self.set_aside.replace(plays_of(None))
         return pending
 
     def _pending_seasons(self) -> list[int]:
@@ -76,15 +89,10 @@ class SeasonArchive:
         first_year, last_year = self._years
         return sorted(set(range(first_year, last_year + 1)) - {row.season for row in finished})
 
-    def _publish_step(
-        self, seasons: list[int], games: DataFrame, filed_under: DataFrame, feeds: Sequence[DataFrame]
-    ) -> None:
+    def _publish_step(self, seasons: list[int], games: DataFrame, filed_under: DataFrame, plays: DataFrame) -> None:
         attempt, in_step = uuid.uuid4().hex, F.col("season").isin(seasons)
-        # Stored, so that Spark can broadcast the games if they are few, and else split a hot one in the join.
-        step_games = materialize(filed_under.where(in_step))
-        plays = typed_plays(*(feed.join(step_games, "game_id", "left_semi") for feed in feeds))
         written_games = self._write("games", games.where(in_step), attempt)
-        written_plays = self._write("plays", join_games(plays, step_games), attempt)
+        written_plays = self._write("plays", join_games(plays, filed_under.where(in_step)), attempt)
 
         play_counts = named(games_with_plays=F.count_distinct("game_id"), plays=F.count("*"), points=F.sum("points"))
         first_year, last_year = self._years

@@ -1,6 +1,8 @@
 """Stored tables under repeated, reordered and interrupted writes."""
 
+import random
 from collections import Counter
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,11 +14,12 @@ from playframe.plans.refresh import PlaysStore
 from playframe.plans.upserts import games_table, merge_games, merge_players, players_table
 from playframe.sources.store import ResponseStore
 from playframe.sources.tables import read_feeds, read_table
-from playframe.storage.folders import scratch_path, shared_folder
-from playframe.storage.parquet import write_table
+from playframe.storage import versions
+from playframe.storage.folders import exists, scratch_path, scratch_scope, shared_folder
+from playframe.storage.parquet import materialize, write_table
 from playframe.storage.versions import KeyedTable
 from tests.made_up import at, fetched_shooter, fetched_shots, log_row, response, table
-from tests.support import assert_as_defined, defined_rows, stopping_at_commit, tuples
+from tests.support import assert_as_defined, defined_rows, rows_scanned, stopping_at_commit, tuples
 
 
 def data_files(folder: Path) -> dict[Path, bytes]:
@@ -28,17 +31,22 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
     assert scratch_path(named, "trial").startswith(f"{tmp_path}/playframe-")
 
 
-def test_without_a_shared_folder_a_local_session_gets_one_and_a_cluster_is_refused():
+def test_without_a_shared_folder_a_local_session_gets_one_and_a_cluster_is_refused(spark):
     def session(master: str) -> SimpleNamespace:
-        folders = [None]
-        context = SimpleNamespace(master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1])
-        return SimpleNamespace(conf={}, sparkContext=context)
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
-    assert Path(shared_folder(session("local[2]"))).is_dir()
+    assert Path(shared_folder(session("local[2]")).removeprefix("file:")).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn"))
 
 
+def test_a_scope_frees_the_scratch_space_taken_within_it_and_nothing_else(spark, tmp_path):
+    earlier = materialize(spark.range(1))
+    with scratch_scope(spark):
+        within, named = materialize(spark.range(1)), write_table(spark.range(1), f"{tmp_path}/table")
+    assert [exists(spark, rows.inputFiles()[0]) for rows in (earlier, within, named)] == [True, False, True]
+
+
 def test_a_table_is_never_written_over(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("kept")
     with pytest.raises(Exception, match="already exists"):
@@ -72,6 +80,28 @@ def test_keyed_table_replaces_whole_keys_and_shows_only_complete_writes(spark, t
     assert first_view.count() == 4
 
 
+def test_changes_are_merged_as_they_pile_up_and_a_stopped_merge_is_harmless(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MERGE_WIDTH", 2)
+    writer, reader = (KeyedTable(spark, str(tmp_path), "key int, n int", ["key"]) for _ in range(2))
+    chance, expected = random.Random(1), {}
+    for step in range(10):
+        changed, removed = chance.sample(range(5), 2)
+        expected = {key: n for key, n in expected.items() if key != removed} | {changed: step}
+        keys = spark.range(5).selectExpr("int(id) AS key").where(f"key IN ({changed}, {removed})")
+        with stopping_at_commit(2) if step == 4 else nullcontext():
+            writer.upsert(keys.where(f"key = {changed}").selectExpr("key", f"{step} AS n"), keys)
+        assert dict(tuples(reader.read())) == expected
+        assert len({Path(file).parent.name for file in reader.read().inputFiles()}) <= 2 + step.bit_length()
+
+
+def test_a_lookup_with_one_old_key_among_new_ones_does_not_read_the_history_between(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "key string", ["key"])
+    for start in (0, 100_000):
+        stored.upsert(spark.range(start, start + 100_000).selectExpr("lpad(id, 6, '0') AS key"))
+    found = stored.lookup(spark.createDataFrame([("000007",), ("199998",), ("199999",)], "key string"))
+    assert rows_scanned(found) < 5_000 and found.count() == 3
+
+
 def test_appending_adds_each_fetch_once_and_leaves_earlier_files_alone(spark, tmp_path):
     fetches = [response("", "k", "{}"), response("a", "k", None, hour=1), response("b/c", "", "")]
     store = ResponseStore(spark, str(tmp_path))
@@ -190,3 +220,18 @@ def test_a_backfill_skips_finished_seasons_and_redoes_half_written_ones(spark, m
     assert sorted(published + set_aside) == sorted(all_plays)
     with pytest.raises(ValueError, match="another range"):
         SeasonArchive(spark, str(tmp_path), 2000, 2025).publish(*archived)
+
+
+def test_a_backfill_reads_each_feed_once_however_many_steps_it_takes(spark, messy_dir, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    feeds = read_feeds(spark, messy_dir)
+    counted = (feed.mapInArrow(counting, feed.schema) for feed in feeds)
+    archive = SeasonArchive(spark, str(tmp_path), 2022, 2024)
+    assert archive.publish(read_table(spark, messy_dir, "game_log"), *counted, seasons_per_step=1) == [2022, 2023, 2024]
+    assert rows_read.value == sum(feed.count() for feed in feeds)
