@@ -9,78 +9,94 @@ play, the visits that may cover it are ranked by doubt: the number of plays to t
                      first those whom the period does not place on the bench
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playframe.analytics.lineups import TEAM_SIZE
 from playframe.analytics.roles import event_roles
 from playframe.operators.columns import named, rename_project
-from playframe.operators.ordered import latest
-from playframe.operators.per_game import game_order, look_up_in_game, measure_feed
+from playframe.operators.ordered import earlier, latest, running_count
+from playframe.operators.per_game import game_order, gather_games, look_up_in_game, measure_feed, store_if_long
 from playframe.operators.ranking import top_places
 from playframe.plans.timeline import appearances, attach_participants
 from playframe.storage.parquet import materialize
 
-# Evidence is weighed within a period and within a stretch of this many plays. A real game lies in one
-# stretch; the cut bounds the lists below whatever the feed holds.
-_STRETCH = 2_000
-_SPELL = ["game_id", "period", "stretch"]
-# More players than a team dresses for a game. At most five of them are ever needed to fill in.
-_RESERVES = 30
+# Plays are listed in pages of this many. A visit is copied to every page that it may cover, so the size of a page
+# bounds the lists below and has no effect on the result.
+_PAGE_PLAYS = 500
+_PERIOD = ["game_id", "period"]
+_SIDE = [*_PERIOD, "team_id"]
 
 
 def repaired_lineups(timeline: DataFrame, participants: DataFrame) -> DataFrame:
-    """Per play and team: the five `players` in ascending order, and the `repair` that it took.
+    """Per play and team of its game: the five `players` in ascending order, and the `repair` that it took.
 
-    `repair` is none, trimmed, filled, or incomplete if the game names fewer than five of the team. As in
-    a stint, a substitution takes effect after its own play.
+    `repair` is none, trimmed, filled, or incomplete if the game names fewer than five of the team. Every
+    team that either feed names in a game gets rows, and a game that names none gets them with a null team.
+    As in a stint, a substitution takes effect after its own play.
     """
     participants = measure_feed(participants)
-    plays = game_order(timeline).scan(timeline, known_period=latest("period"))
-    plays = plays.withColumns(
-        {"period": F.coalesce("known_period", F.lit(1)), "stretch": F.floor(F.col("seq") / _STRETCH)}
-    )
+    plays = game_order(timeline).scan(timeline, known_period=latest("period"), number=running_count())
+    place = {"period": F.coalesce("known_period", F.lit(1)), "page": F.floor(F.col("number") / _PAGE_PLAYS)}
+    events = attach_participants(plays, participants)
+    events = materialize(rename_project(events, "game_id", "seq", "type", "team_id", "players", **place))
     involvement = named(team_id=F.min("team_id"), mentions=F.count("*"))
     rosters = materialize(appearances(participants).groupBy("game_id", "player_id").agg(*involvement))
 
-    visit = F.struct("player_id", "seq", "last_seq", "after", "until")
-    visits = look_up_in_game(_visits(attach_participants(plays, participants)), rosters, "player_id")
-    evidence = visits.groupBy(*_SPELL, "team_id").agg(F.collect_list(visit).alias("visits"))
-    spells = plays.groupBy(*_SPELL).agg(F.collect_list("seq").alias("plays"))
-    sides = spells.join(_reserves(rosters), "game_id").join(evidence, [*_SPELL, "team_id"], "left")
-    return _choose_players(_segments(sides.withColumn("visits", F.coalesce("visits", F.array()))))
+    pages = events.groupBy(*_PERIOD, "page").agg(F.collect_list("seq").alias("plays"))
+    periods = materialize(events.groupBy(*_PERIOD).agg(*named(first_page=F.min("page"), last_page=F.max("page"))))
+    visits = materialize(look_up_in_game(_visits(events), rosters, "player_id"))
+    teams = rosters.select("game_id", "team_id").union(events.select("game_id", "team_id")).dropna().distinct()
+    sides = (
+        pages.join(teams, "game_id", "left")
+        .join(_reserves(rosters, periods, visits), _SIDE, "left")
+        .join(_evidence(visits, periods), [*_SIDE, "page"], "left")
+    )
+    lists = {name: F.coalesce(name, F.array()) for name in ("visits", "reserves")}
+    return _choose_players(_segments(sides.withColumns(lists)))
 
 
 def _visits(events: DataFrame) -> DataFrame:
-    """Visits from `seq` to `last_seq`, which may cover the plays past `after` up to `until`; null is no limit."""
-    player = [*_SPELL, "player_id"]
-    in_turn = Window.partitionBy(*player).orderBy("seq")
-    role, enters, leaves = F.col("role"), F.col("enters"), F.col("leaves")
-    mentions = (
-        event_roles(events)
-        .groupBy(*player, "seq")
+    """Visits from the play `first` to `last`, which may cover those past `after` up to `until`; null is no limit."""
+    player, role, enters, leaves = [*_PERIOD, "player_id"], F.col("role"), F.col("enters"), F.col("leaves")
+    in_turn = game_order(events, "period", "player_id")
+    mentions = store_if_long(
+        event_roles(gather_games(events))
+        .groupBy(*player, "seq", "page")
         .agg(*named(enters=F.every(role == "substitution_in"), leaves=F.every(role == "substitution_out")))
     )
-    visits = (
-        mentions.withColumn("arrives", enters | F.lag(leaves, default=True).over(in_turn))
-        .withColumn("visit_no", F.count_if("arrives").over(in_turn))
-        .groupBy(*player, "visit_no")
-        .agg(*named(seq=F.min("seq"), last_seq=F.max("seq"), enters=F.bool_or(enters), leaves=F.bool_or(leaves)))
+    mentions = in_turn.scan(mentions, had_left=earlier(leaves))
+    mentions = in_turn.scan(mentions, visit_no=running_count(enters | ~F.col("had_left").eqNullSafe(False)))
+    first, last = (F.struct(*named(seq=end("seq"), page=end("page"))) for end in (F.min, F.max))
+    visits = store_if_long(
+        mentions.groupBy(*player, "visit_no").agg(
+            *named(seq=F.min("seq"), first=first, last=last, enters=F.bool_or(enters), leaves=F.bool_or(leaves))
+        )
     )
-    return visits.withColumns(
-        {
-            "after": F.when(enters, F.col("seq")).otherwise(F.lag("last_seq").over(in_turn)),
-            "until": F.when(leaves, F.col("last_seq")).otherwise(F.lead("seq").over(in_turn)),
-        }
+    visits = in_turn.backwards().scan(in_turn.scan(visits, previous=earlier("last")), following=earlier("first"))
+    return rename_project(
+        visits,
+        *(*player, "seq", "first", "last"),
+        after=F.when(enters, F.col("first")).otherwise(F.col("previous")),
+        until=F.when(leaves, F.col("last")).otherwise(F.col("following")),
     )
 
 
-def _reserves(rosters: DataFrame) -> DataFrame:
-    """The two teams of each game, with their players from most to least involved."""
-    ranked = top_places(rosters, ["game_id", "team_id"], _RESERVES, F.desc("mentions"), "player_id")
+def _evidence(visits: DataFrame, periods: DataFrame) -> DataFrame:
+    """For each team and page of a period, the `visits` that may cover any of its plays."""
+    covered = F.sequence(F.coalesce("after.page", "first_page"), F.coalesce("until.page", "last_page"))
+    visit = F.struct("player_id", *named(seq="first.seq", last_seq="last.seq", after="after.seq", until="until.seq"))
+    on_pages = visits.join(periods, _PERIOD).withColumn("page", F.explode(covered))
+    return on_pages.groupBy(*_SIDE, "page").agg(F.collect_list(visit).alias("visits"))
+
+
+def _reserves(rosters: DataFrame, periods: DataFrame, visits: DataFrame) -> DataFrame:
+    """For each team and period, who fills in first. Whoever is on court, the first five are enough."""
+    mentioned = rename_project(visits, *_PERIOD, "player_id", is_mentioned=F.lit(True)).distinct()
+    choices = rosters.join(periods, "game_id").join(mentioned, [*_PERIOD, "player_id"], "left")
+    ranked = top_places(choices, _SIDE, TEAM_SIZE, F.asc_nulls_first("is_mentioned"), F.desc("mentions"), "player_id")
     in_order = F.sort_array(F.collect_list(F.struct("place", "player_id")))["player_id"]
-    teams = ranked.groupBy("game_id", "team_id").agg(*named(reserves=in_order, mentions=F.sum("mentions")))
-    return top_places(teams, ["game_id"], 2, F.desc("mentions"), "team_id").select("game_id", "team_id", "reserves")
+    return ranked.groupBy(*_SIDE).agg(in_order.alias("reserves"))
 
 
 def _segments(sides: DataFrame) -> DataFrame:
@@ -94,9 +110,8 @@ def _segments(sides: DataFrame) -> DataFrame:
         return (seq <= end) & F.coalesce(seq > F.get("ends", F.col("place") - 1), F.lit(True))
 
     ends = F.array_compact(F.concat("visits.after", "visits.until", F.array(F.array_max("plays"))))
-    unmentioned_first = F.array_union(F.array_except("reserves", "visits.player_id"), "reserves")
     return (
-        sides.withColumns({"ends": F.sort_array(F.array_distinct(ends)), "reserves": unmentioned_first})
+        sides.withColumn("ends", F.sort_array(F.array_distinct(ends)))
         .select("*", F.posexplode("ends").alias("place", "end"))
         .withColumns({"visits": F.filter("visits", may_cover), "plays": F.filter("plays", lies_within)})
     )

@@ -1,6 +1,10 @@
 """Repaired lineups on games written out by hand, and on sample games with substitutions hidden."""
 
+import random
+from collections import Counter, defaultdict
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from playframe.analytics.lineup_repair import repaired_lineups
@@ -8,7 +12,7 @@ from playframe.operators.skew import MAX_GROUP_ROWS
 from playframe.plans.archive import Archive
 from playframe.plans.timeline import build_timeline
 from tests.made_up import table
-from tests.support import assert_same_rows, defined_rows, settings
+from tests.support import assert_same_rows, defined_rows, settings, tuples
 
 # Plays of one team. A number is a player's rebound, a pair a substitution (out, in), "end" a new period.
 SCRIPTS = {
@@ -20,11 +24,11 @@ SCRIPTS = {
 }
 
 
-def scripted_feeds(spark):
+def scripted_feeds(spark, scripts=SCRIPTS, first_seq=0):
     actions, participants = [], []
-    for game_id, script in SCRIPTS.items():
+    for game_id, script in scripts.items():
         for seq, step in enumerate(script):
-            place = {"game_id": game_id, "seq": seq}
+            place = {"game_id": game_id, "seq": first_seq + seq}
             label, players = {int: ("Rebound", [step]), tuple: ("Substitution", step), str: ("period", [])}[type(step)]
             period = 1 + script[:seq].count("end")
             actions.append({**place, "action_number": seq, "period": period, "action_type": label})
@@ -47,6 +51,61 @@ def test_each_kind_of_gap_is_repaired(spark):
     assert found["few", 0] == ([1, 2], "incomplete")
 
 
+def brute_force(script: list) -> list[list[int]]:
+    """The five at every play of a script of one period, found play by play."""
+    visits, mentions = defaultdict(list), Counter()
+    for seq, step in enumerate(script):
+        for player, kind in zip(step, ("out", "in")) if isinstance(step, tuple) else [(step, "plays")]:
+            mentions[player] += 1
+            if kind == "in" or not visits[player] or visits[player][-1][-1][1] == "out":
+                visits[player].append([])
+            visits[player][-1].append((seq, kind))
+    spans = []
+    for player, own in visits.items():
+        for before, visit, after in zip([[(-1, "")], *own], own, [*own[1:], [(len(script), "")]]):
+            (first, opening), (last, closing) = visit[0], visit[-1]
+            limits = first if opening == "in" else before[-1][0], last if closing == "out" else after[0][0]
+            spans.append((*limits, first, last, player))
+    reserves = sorted(mentions, key=lambda player: (-mentions[player], player))
+    lineups = []
+    for seq in range(len(script)):
+        covering = [visit for after, until, *visit in spans if after < seq <= until]
+        doubts = [(max(first - seq, seq - last, 0), last - first, player) for first, last, player in covering]
+        lineups.append(sorted(list(dict.fromkeys([*(player for *_, player in sorted(doubts)), *reserves]))[:5]))
+    return lineups
+
+
+@pytest.mark.parametrize("first_seq", [0, 1_880])
+def test_a_period_of_5000_plays_with_40_players_matches_brute_force_wherever_seq_starts(spark, first_seq):
+    chance, on_court, script = random.Random(1), [1, 2, 3, 4, 5], [1]
+    # Player 1 is named once and stays throughout. A fifth of the changes go unrecorded.
+    while len(script) < 5_000:
+        place, newcomer = chance.randrange(1, 5), chance.randrange(2, 41)
+        if chance.random() < 0.1 and newcomer not in on_court:
+            script += [(on_court[place], newcomer)] * (chance.random() < 0.8)
+            on_court[place] = newcomer
+        script.append(chance.choice(on_court[1:]))
+    repaired = repaired_lineups(*scripted_feeds(spark, {"long": script}, first_seq)).orderBy("seq")
+    assert [row.players for row in repaired.collect()] == brute_force(script)
+
+
+def test_the_least_involved_of_40_players_fills_in_if_the_period_benches_all_others(spark):
+    passed_on = [(player, player + 1) for player in range(5, 39)]
+    script = [*range(1, 41), "end", 1, 2, 3, 4, *passed_on, (39, 4), 1]
+    last = repaired_lineups(*scripted_feeds(spark, {"deep bench": script})).orderBy(F.desc("seq")).first()
+    assert (last.players, last.repair) == ([1, 2, 3, 4, 40], "filled")
+
+
+def test_every_play_appears_also_without_a_roster_or_with_a_third_team(spark):
+    teams = {"no roster": [7, 8], "no team": [None], "three": [7, 8, 9]}
+    actions = [{"game_id": game, "seq": seq, "team_id": team} for game in teams for seq, team in enumerate(teams[game])]
+    named = [{"game_id": "three", "seq": team, "player1_id": team, "player1_team_id": team} for team in teams["three"]]
+    timeline = build_timeline(table(spark, "play_actions", actions))
+    repaired = repaired_lineups(timeline, table(spark, "play_participants", named))
+    expected = {(row["game_id"], row["seq"], team, "incomplete") for row in actions for team in teams[row["game_id"]]}
+    assert set(tuples(repaired, "game_id", "seq", "team_id", "repair")) == expected
+
+
 def test_recorded_lineups_are_recovered_when_a_fifth_of_the_substitutions_is_hidden(spark, sample_dir):
     on_court = pd.DataFrame(defined_rows(sample_dir, "players_on_court"))
     units = on_court.groupby(["game_id", "seq", "team_id"]).player_id.agg(sorted).rename("truth").reset_index()
@@ -56,7 +115,9 @@ def test_recorded_lineups_are_recovered_when_a_fifth_of_the_substitutions_is_hid
 
     repaired = repaired_lineups(damaged, archive.participants).toPandas()
     assert (repaired.groupby(["game_id", "seq"]).size() == 2).all()
-    assert (repaired.players.map(set).map(len) == 5).all()
+    assert len(repaired) == 2 * archive.timeline.count()
+    has_roster = repaired.game_id.isin(archive.participants.select("game_id").distinct().toPandas().game_id)
+    assert (repaired.players.map(set).map(len) == 5 * has_roster).all()
     compared = repaired.merge(units[units.truth.map(len) == 5])
     right = compared.players.map(list) == compared.truth
     assert (compared.repair != "none").mean() > 0.2
