@@ -16,6 +16,7 @@ _COMMANDS = JOBS | {"import_response_files": import_response_files}
 
 _OPTION_HELP = {
     "all_columns": "also decode the payload columns that are not declared",
+    "blocks": "number of parts into which the solver divides players and contexts",
     "clusters": "number of styles",
     "compact": "afterwards, fold the stored changes into one snapshot",
     "count": "number of games or neighbours to take",
@@ -23,7 +24,7 @@ _OPTION_HELP = {
     "endpoint": "endpoint whose responses are listed",
     "every": "keep running, and look for new files at this interval, such as '1 minute'",
     "first_year": "first season, by the year it starts in",
-    "game_ids": "Parquet table whose column game_id lists the games to build",
+    "game_ids": "Parquet table whose column game_id lists the games to take",
     "iterations": "number of times that scores are passed on",
     "last_year": "last season, by the year it starts in",
     "length": "number of plays in a sequence",
@@ -34,7 +35,10 @@ _OPTION_HELP = {
     "output": "folder for what the job stores; without it, nothing outlives the run",
     "penalty": "how strongly effects are pulled towards 0, in possessions",
     "places": "number of places in each ranking",
-    "seasons_per_step": "seasons written at a time; each step scans the feeds, and a stop loses one step",
+    "player_ids": "Parquet table whose column player_id lists the players to take",
+    "probes": "most cells of the index that are searched for a player; more find more of the true nearest",
+    "reach": "part of the possible distance within which cells are searched; 1 and enough probes are exact",
+    "seasons_per_step": "seasons written at a time; a stop loses at most one step",
     "span": "number of earlier games that count",
     "strict": "fail on malformed data instead of passing over it",
 }

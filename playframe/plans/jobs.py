@@ -6,14 +6,17 @@ Tables are written with their nested records, and returned in the flat layout.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playframe.functions.games import has_play_by_play
 from playframe.operators.per_game import drop_copies
 from playframe.operators.ranking import newest_per_key
 from playframe.plans import games, timeline
 from playframe.plans.backfill import COUNTS, SEASONS_PER_STEP, SeasonArchive
 from playframe.plans.export import export_archive
+from playframe.plans.extract import Extract
 from playframe.plans.loading import hollow_answers, plan_requests, unanswered_requests
 from playframe.plans.players import flatten_players, newest_records, player_profiles, profile_history
 from playframe.plans.plays import flatten_plays, plays_from_responses, typed_plays
+from playframe.plans.recovery import known_last_names, recover_participants
 from playframe.plans.refresh import PlaysStore
 from playframe.plans.upserts import games_table, merge_games, merge_players, players_table
 from playframe.sources.decode import result_set_decode
@@ -21,7 +24,7 @@ from playframe.sources.feeds import raw_games, raw_players
 from playframe.sources.requests import FIRST_YEAR, LAST_YEAR, SEASON_LISTS
 from playframe.sources.responses import response_scan, valid_responses
 from playframe.sources.schemas import GAME_LOG_COLUMNS
-from playframe.sources.tables import read_feeds, read_table
+from playframe.sources.tables import Ids, read_feeds, read_ids, read_table
 from playframe.storage.folders import scratch_path
 from playframe.storage.parquet import materialize, write_table
 
@@ -41,22 +44,24 @@ def games_build(
 ) -> DataFrame:
     """Write the completed games of the stored season lists, newest first."""
     log = raw_games(read_table(spark, data_dir, "responses"), first_year, last_year, strict=strict)
-    return write_table(games.games_newest_first(games.completed_games(log, strict=strict)), output)
+    # A sort samples its input first, which would decode every body twice.
+    return write_table(games.games_newest_first(materialize(games.completed_games(log, strict=strict))), output)
 
 
 def plays_build(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, game_ids: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, *, output: str | None = None, game_ids: Ids = None, strict: bool = False
 ) -> DataFrame:
     """Write the typed plays of every stored game, or of those in the table `game_ids`, from its two feeds."""
-    chosen = spark.read.parquet(game_ids) if game_ids else None
-    plays = plays_from_responses(read_table(spark, data_dir, "responses"), chosen, strict=strict)
+    plays = plays_from_responses(read_table(spark, data_dir, "responses"), read_ids(spark, game_ids), strict=strict)
     return flatten_plays(write_table(plays, output))
 
 
-def players_build(spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Write the typed profiles of all listed players, from stored responses."""
-    responses = read_table(spark, data_dir, "responses")
-    records = raw_players(responses, _listed_players(spark, data_dir), strict=strict)
+def players_build(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, player_ids: Ids = None, strict: bool = False
+) -> DataFrame:
+    """Write the typed profiles of all listed players, or of those in the table `player_ids`, from responses."""
+    chosen = _listed_players(spark, data_dir) if player_ids is None else read_ids(spark, player_ids)
+    records = raw_players(read_table(spark, data_dir, "responses"), chosen, strict=strict)
     return flatten_players(write_table(player_profiles(records, strict=strict), output))
 
 
@@ -75,6 +80,17 @@ def archive_export(spark: SparkSession, data_dir: str, *, output: str | None = N
     return export_archive(read_table(spark, data_dir, "responses"), output or scratch_path(spark, "archive"))
 
 
+def game_extract(spark: SparkSession, data_dir: str, *, output: str | None = None, game_ids: Ids = None) -> DataFrame:
+    """Export both raw feeds of some games and the profiles of all who take part in them; give the manifest.
+
+    Without the table `game_ids`, the games are all completed ones of the seasons in which plays were recorded.
+    """
+    responses, chosen = read_table(spark, data_dir, "responses"), read_ids(spark, game_ids)
+    if chosen is None:
+        chosen = games.completed_games(raw_games(responses)).where(has_play_by_play(F.col("season")))
+    return Extract(responses, output or scratch_path(spark, "extract")).games(chosen)
+
+
 def games_clean(spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
     """Write the completed games of the archived game log, newest first."""
     completed = games.completed_games(read_table(spark, data_dir, "game_log"), strict=strict)
@@ -111,6 +127,12 @@ def attach_participants(spark: SparkSession, data_dir: str, *, strict: bool = Fa
     return matched.select("game_id", "seq", "action_number", "players", "candidates")
 
 
+def participant_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the three participant slots of every action from its description, without the other feed."""
+    names = known_last_names(read_table(spark, data_dir, "player_list"), read_table(spark, data_dir, "player_records"))
+    return recover_participants(read_table(spark, data_dir, "play_actions"), names)
+
+
 def request_plan(
     spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:

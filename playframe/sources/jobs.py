@@ -13,7 +13,7 @@ from playframe.sources.requests import FETCH, FIRST_YEAR, LAST_YEAR, PROFILES, S
 from playframe.sources.responses import endpoint_answers
 from playframe.sources.schemas import GAME_LOG_COLUMNS
 from playframe.sources.store import ResponseStore
-from playframe.sources.tables import read_table
+from playframe.sources.tables import Ids, read_ids, read_table
 from playframe.sources.validation import quarantine_responses
 from playframe.storage.folders import scratch_path
 from playframe.storage.parquet import write_table
@@ -37,22 +37,28 @@ def raw_games(
     return rows.drop("fetched_at")
 
 
-def raw_plays_v2(spark: SparkSession, data_dir: str, *, all_columns: bool = False, strict: bool = False) -> DataFrame:
-    """Decode every stored participant feed into raw rows."""
-    responses = read_table(spark, data_dir, "responses")
-    return feeds.raw_plays(responses, version=2, all_columns=all_columns, strict=strict).drop("fetched_at")
+def raw_plays_v2(
+    spark: SparkSession, data_dir: str, *, game_ids: Ids = None, all_columns: bool = False, strict: bool = False
+) -> DataFrame:
+    """Decode every stored participant feed, or those of the table `game_ids`, into raw rows."""
+    responses, chosen = read_table(spark, data_dir, "responses"), read_ids(spark, game_ids)
+    return feeds.raw_plays(responses, chosen, version=2, all_columns=all_columns, strict=strict).drop("fetched_at")
 
 
-def raw_plays_v3(spark: SparkSession, data_dir: str, *, all_columns: bool = False, strict: bool = False) -> DataFrame:
-    """Decode every stored action document into raw rows."""
-    responses = read_table(spark, data_dir, "responses")
-    return feeds.raw_plays(responses, version=3, all_columns=all_columns, strict=strict).drop("fetched_at")
+def raw_plays_v3(
+    spark: SparkSession, data_dir: str, *, game_ids: Ids = None, all_columns: bool = False, strict: bool = False
+) -> DataFrame:
+    """Decode every stored action document, or those of the table `game_ids`, into raw rows."""
+    responses, chosen = read_table(spark, data_dir, "responses"), read_ids(spark, game_ids)
+    return feeds.raw_plays(responses, chosen, version=3, all_columns=all_columns, strict=strict).drop("fetched_at")
 
 
-def raw_players(spark: SparkSession, data_dir: str, *, all_columns: bool = False, strict: bool = False) -> DataFrame:
-    """Decode every stored profile into raw player records."""
-    responses = read_table(spark, data_dir, "responses")
-    return feeds.raw_players(responses, all_columns=all_columns, strict=strict).drop("fetched_at")
+def raw_players(
+    spark: SparkSession, data_dir: str, *, player_ids: Ids = None, all_columns: bool = False, strict: bool = False
+) -> DataFrame:
+    """Decode every stored profile, or those of the table `player_ids`, into raw player records."""
+    responses, chosen = read_table(spark, data_dir, "responses"), read_ids(spark, player_ids)
+    return feeds.raw_players(responses, chosen, all_columns=all_columns, strict=strict).drop("fetched_at")
 
 
 def response_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

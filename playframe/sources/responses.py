@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playframe.functions.documents import is_valid
 from playframe.operators.ranking import first_per_key, newest_per_key
+from playframe.operators.skew import Lookup
 from playframe.sources.requests import FETCH, REQUEST, game_key, requested_game
 
 # Up to this many wanted keys become a filter that Parquet applies before it reads any body.
@@ -40,10 +41,14 @@ def current_answers(responses: DataFrame, keys: Sequence[str] = tuple(REQUEST))
 def _answers_by(fetches: DataFrame, key: str, wanted: DataFrame | None) -> DataFrame:
     if wanted is None:
         return current_answers(fetches, [key])
-    few = [row.request_key for row in wanted.select("request_key").take(_MAX_PUSHED_KEYS + 1)]
-    if len(few) <= _MAX_PUSHED_KEYS:
+    asked = Lookup.of(wanted.dropna().distinct().withColumn("is_wanted", F.lit(True)))
+    if asked.size <= _MAX_PUSHED_KEYS:
+        few = [row.request_key for row in asked.table.collect()]
         return current_answers(fetches.where(F.col("request_key").isin(few)), [key])
-    return current_answers(fetches, [key]).join(wanted.select(key).distinct(), key)
+    chosen = asked.join(fetches, wanted.columns, spread_by=["fetched_at"])
+    # A body that depends on the other side of the join cannot be checked before it, as Spark would otherwise do.
+    body = F.when(F.col("is_wanted"), F.col("body"))
+    return current_answers(chosen.withColumn("body", body).drop("is_wanted"), [key])
 
 
 def endpoint_answers(responses: DataFrame, endpoint: str, wanted: DataFrame | None = None) -> DataFrame:
