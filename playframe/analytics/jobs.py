@@ -214,20 +214,19 @@ def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each player's minutes in every game, and the score margin while on court."""
     archive = Archive(spark, data_dir)
-    return stints.plus_minus(stints.player_stints(archive.timeline, archive.participants), archive.timeline)
+    return stints.plus_minus(archive.timeline, archive.participants)
 
 
 def player_on_off(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each team's margin in every season with a player on court and on the bench."""
     archive = Archive(spark, data_dir)
-    per_game = stints.plus_minus(stints.player_stints(archive.timeline, archive.participants), archive.timeline)
-    return stints.on_off(per_game, archive.timeline, archive.seasons)
+    return stints.on_off(archive.timeline, archive.participants, archive.seasons)
 
 
 def lineup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points scored and allowed by every five-player unit."""
     archive = Archive(spark, data_dir)
-    return lineups.lineup_ratings(stints.player_stints(archive.timeline, archive.participants), archive.timeline)
+    return lineups.lineup_ratings(archive.timeline, archive.participants)
 
 
 def lineup_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playframe.analytics.stints import PLAYS_THEN_CHANGES, court_changes, with_totals_so_far
+from playframe.analytics.stints import PLAYS_THEN_CHANGES, changes_with_totals
 from playframe.functions.numbers import sums
 from playframe.operators.columns import rename_project
 from playframe.operators.ordered import earlier, running_count, running_sum
@@ -61,9 +61,9 @@ def totals_by_lineup(
     )
 
 
-def lineup_ratings(stints: DataFrame, timeline: DataFrame) -> DataFrame:
+def lineup_ratings(timeline: DataFrame, participants: DataFrame) -> DataFrame:
     """Games, plays, and points scored and allowed, of every unit of exactly five players."""
-    changes = gather_games(materialize(with_totals_so_far(court_changes(stints), timeline)))
+    changes = gather_games(materialize(changes_with_totals(timeline, participants, F.lit(True))))
     compared = game_order(changes, "team_id").scan(changes, before=earlier(F.struct(*_TOTALS)))
     since_last_change = {name: F.col(name) - F.col("before")[name] for name in _TOTALS}
     segments = rename_project(compared, "game_id", "team_id", "seq", **since_last_change)

@@ -1,9 +1,10 @@
 """Who did what: events as one long table with a row per player and part taken."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playframe.plans.details import SLOT_ROLES, detail_name
+from playframe.plans.timeline import SLOTS
 
 _ROLES_BY_TYPE = {
     play_type: [part and f"{detail_name(play_type)}_{part}" for part in parts]
@@ -15,12 +16,18 @@ ROLES = [role for roles in _ROLES_BY_TYPE.values() for role in roles if role]
 MIN_MENTIONS = 50
 
 
-def event_roles(events: DataFrame) -> DataFrame:
-    """Each event once per player in it, with `player_id` and a `role` such as `shot_assisted_by`."""
+def event_roles(events: DataFrame, and_alone: Column | None = None) -> DataFrame:
+    """Each event once per player in it, with `player_id` and a `role` such as `shot_assisted_by`.
+
+    An event that meets `and_alone` appears once more, with neither.
+    """
     roles_of = F.create_map(*(F.lit(item) for entry in _ROLES_BY_TYPE.items() for item in entry))
-    slots = events.select("*", F.posexplode("players").alias("slot", "player_id"))
-    roles = slots.withColumn("role", F.get(roles_of[F.col("type")], "slot"))
-    return roles.where(F.col("player_id").isNotNull() & F.col("role").isNotNull()).drop("slot")
+    players, is_kept = F.col("players"), F.col("player_id").isNotNull() & F.col("role").isNotNull()
+    if and_alone is not None:
+        players = F.array(*(F.get(players, slot) for slot in range(len(SLOTS))), F.lit(None))
+        is_kept |= (F.col("slot") == len(SLOTS)) & and_alone
+    slots = events.select("*", F.posexplode(players).alias("slot", "player_id"))
+    return slots.withColumn("role", F.get(roles_of[F.col("type")], "slot")).where(is_kept).drop("slot")
 
 
 def role_counts(events: DataFrame, min_mentions: int = MIN_MENTIONS) -> DataFrame:

@@ -5,14 +5,14 @@ joined with the plays they cover: their two ends are merged into the order of pl
 totals there give everything that happened in between.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playframe.analytics.roles import event_roles
-from playframe.functions.numbers import or_zero, sums
+from playframe.functions.numbers import sums
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import earlier, running_count, running_sum
-from playframe.operators.per_game import game_order, look_up_in_game, measure_feed, stack_games, store_if_long
+from playframe.operators.per_game import game_order, gather_games, look_up_in_game, measure_feed, store_if_long
 from playframe.plans.timeline import attach_participants, player_teams
 
 # A change of players takes effect after the play that has its `seq`.
@@ -25,35 +25,46 @@ def player_stints(timeline: DataFrame, participants: DataFrame) -> DataFrame:
     The feed records no changes between periods, so a player who is named in a period before being
     brought in is taken to have started it. A player who is never named in a period gets no stint.
     """
+    return stints_and_plays(timeline, participants, F.lit(False)).drop("points")
+
+
+def stints_and_plays(timeline: DataFrame, participants: DataFrame, is_carried: Column) -> DataFrame:
+    """`player_stints`, and the chosen plays as stints of no player and no length, with their `points`.
+
+    The plays ride along, so that what happened during a stint is known without reading the timeline again.
+    """
     participants = measure_feed(participants)
-    events = attach_participants(timeline.where(F.col("period").isNotNull()), participants)
-    moment = F.struct("seq", "mins_remaining")
+    moment, is_play = F.struct("seq", "mins_remaining"), F.col("player_id").isNull()
+    events = attach_participants(timeline, participants)
     events = game_order(events, "period").overall(events, period_start=F.min(moment), period_end=F.max(moment))
+    mentions = event_roles(events, and_alone=is_carried).where(is_play | F.col("period").isNotNull())
 
     # Of a player's mentions in a period, only the substitutions and the earliest other one matter.
-    substitution = F.when(F.col("type") == "Substitution", moment).alias("substitution")
+    own_moment = F.when(is_play | (F.col("type") == "Substitution"), moment).alias("moment")
+    of_play = named(play_team_id=F.min("team_id"), points=F.sum(F.when(is_play, F.col("points"))))
     marks = store_if_long(
-        event_roles(events)
-        .groupBy("game_id", "period", "period_start", "period_end", "player_id", substitution)
-        .agg(*named(seq=F.min("seq"), enters=F.bool_or(F.col("role") == "substitution_in")))
+        mentions.groupBy("game_id", "period", "period_start", "period_end", "player_id", own_moment).agg(
+            *named(seq=F.min("seq"), enters=F.bool_or(F.col("role").eqNullSafe("substitution_in"))), *of_play
+        )
     )
     order = game_order(marks, "period", "player_id")
     marks = order.scan(marks, named_before=earlier("seq"))
-    marks = order.backwards().scan(marks, next_substitution=earlier("substitution"))
+    marks = order.backwards().scan(marks, next_substitution=earlier("moment"))
 
     enters = F.col("enters")
-    start = F.when(enters, F.col("substitution")).otherwise(F.col("period_start"))
-    end = F.coalesce(F.when(~enters, F.col("substitution")), "next_substitution", "period_end")
-    openings = marks.where(enters | F.col("named_before").isNull())
+    start = F.when(enters | is_play, F.col("moment")).otherwise(F.col("period_start"))
+    end = F.coalesce(F.when(~enters, F.col("moment")), "next_substitution", "period_end")
+    openings = marks.where(enters | is_play | F.col("named_before").isNull())
     return rename_project(
-        look_up_in_game(openings, player_teams(participants), "player_id"),
+        look_up_in_game(openings, player_teams(gather_games(participants)), "player_id"),
         "game_id",
         "player_id",
         start_seq=start["seq"],
         end_seq=end["seq"],
         period="period",
-        team_id="team_id",
+        team_id=F.when(is_play, F.col("play_team_id")).otherwise(F.col("team_id")),
         minutes=F.greatest(start["mins_remaining"] - end["mins_remaining"], F.lit(0.0)),
+        points="points",
     )
 
 
@@ -61,63 +72,67 @@ def court_changes(stints: DataFrame) -> DataFrame:
     """The ends of the stints that have a team. `step` is 1 where a player comes on, -1 where they leave.
 
     Stints that touch or overlap are fused, so that no play counts twice; their inner ends have step 0.
-    A stint's `minutes` stay with its start.
+    A stint's `minutes` stay with its start. A play that rides along stays one row, with `is_change` false.
     """
+    points, is_change = "points" if "points" in stints.columns else F.lit(None), F.col("player_id").isNotNull()
     ends = F.array(
-        F.struct(*named(seq="start_seq", opened=F.lit(1), minutes="minutes")),
-        F.struct(*named(seq="end_seq", opened=F.lit(-1), minutes=F.lit(0.0))),
+        F.struct(*named(seq="start_seq", opened=F.lit(1), minutes="minutes", points=points)),
+        F.struct(*named(seq="end_seq", opened=F.lit(-1), minutes=F.lit(0.0), points=F.lit(0))),
     )
     player = "game_id", "team_id", "player_id"
     changes = store_if_long(
-        stints.where(F.col("team_id").isNotNull())
+        stints.where(F.col("team_id").isNotNull() | ~is_change)
         .select(*player, F.inline(ends))
         .groupBy(*player, "seq")
-        .agg(*named(opened=F.sum("opened"), minutes=F.sum("minutes")))
+        .agg(*sums("opened", "minutes", "points"))
     )
     changes = game_order(changes, "player_id").scan(changes, open_stints=running_sum("opened"))
     is_on, was_on = F.col("open_stints") > 0, F.col("open_stints") > F.col("opened")
     step = is_on.cast("int") - was_on.cast("int")
-    return rename_project(changes, *player, "seq", "minutes", step=step, is_change=F.lit(True))
+    return rename_project(changes, *player, "seq", "minutes", "points", step=step, is_change=is_change)
+
 
+def changes_with_totals(timeline: DataFrame, participants: DataFrame, is_counted: Column) -> DataFrame:
+    """The court changes, each with the counted `plays` so far and the team's `points_for` and `points_against`.
 
-def with_totals_so_far(changes: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Add the game's `plays` up to each change, and the team's `points_for` and `points_against`."""
+    `final_margin` is the team's lead after all of those plays.
+    """
     is_change = F.col("is_change")
+    rows = store_if_long(court_changes(stints_and_plays(timeline, participants, is_counted)))
     team_points = F.when(F.col("team_id").isNotNull(), F.col("points"))
-    plays = rename_project(timeline, "game_id", "seq", "team_id", points=team_points, is_change=F.lit(False))
-    rows = stack_games(plays, changes)
-    rows = game_order(rows, by=PLAYS_THEN_CHANGES).scan(
-        rows, plays=running_count(~is_change), all_points=running_sum("points")
+    in_game = game_order(rows, by=PLAYS_THEN_CHANGES)
+    rows = in_game.scan(rows, plays=running_count(~is_change), all_points=running_sum(team_points))
+    rows = store_if_long(in_game.overall(rows, game_total=F.sum(team_points)).where(is_change | (team_points != 0)))
+    in_team = game_order(rows, "team_id", by=PLAYS_THEN_CHANGES)
+    rows = in_team.overall(in_team.scan(rows, points_for=running_sum("points")), team_total=F.sum("points"))
+    return rename_project(
+        rows.where(is_change),
+        *("game_id", "team_id", "player_id", "seq", "minutes", "step", "is_change", "plays", "points_for"),
+        points_against=F.col("all_points") - F.col("points_for"),
+        final_margin=2 * F.col("team_total") - F.col("game_total"),
     )
-    rows = rows.where(is_change | (F.col("points") != 0))
-    rows = game_order(rows, "team_id", by=PLAYS_THEN_CHANGES).scan(rows, points_for=running_sum("points"))
-    against = F.col("all_points") - F.col("points_for")
-    return rename_project(rows.where(is_change), *changes.columns, "plays", "points_for", points_against=against)
 
 
-def plus_minus(stints: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Per game and player: minutes, and the points of both sides while the player was on court."""
+def _per_game(timeline: DataFrame, participants: DataFrame) -> DataFrame:
     while_on = (F.sum(-F.col("step") * F.col(name)).alias(name) for name in ("points_for", "points_against"))
     return (
-        with_totals_so_far(court_changes(stints), timeline)
+        changes_with_totals(timeline, participants, F.col("points") != 0)
         .groupBy("game_id", "player_id", "team_id")
-        .agg(F.sum("minutes").alias("minutes"), *while_on)
+        .agg(*sums("minutes"), *while_on, F.max("final_margin").alias("final_margin"))
         .withColumn("plus_minus", F.col("points_for") - F.col("points_against"))
     )
 
 
-def on_off(per_game: DataFrame, timeline: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Per season, player and team: the team's margin with and without the player, in the games they played.
+def plus_minus(timeline: DataFrame, participants: DataFrame) -> DataFrame:
+    """Per game and player: minutes, and the points of both sides while the player was on court."""
+    return _per_game(timeline, participants).drop("final_margin")
 
-    `per_game` is the result of `plus_minus`.
-    """
-    scores = timeline.dropna(subset=["team_id"]).groupBy("game_id", "team_id").agg(F.sum("points").alias("scored"))
-    rows = stack_games(per_game, scores)
-    game, team = Window.partitionBy("game_id"), Window.partitionBy("game_id", "team_id")
-    own, everyone = (or_zero(F.sum("scored").over(side)) for side in (team, game))
+
+def on_off(timeline: DataFrame, participants: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per season, player and team: the team's margin with and without the player, in the games they played."""
     return (
-        rows.withColumns({"margin_on": F.col("plus_minus"), "margin_off": 2 * own - everyone - F.col("plus_minus")})
-        .dropna(subset=["player_id"])
+        _per_game(timeline, participants)
+        .withColumns({"margin_on": F.col("plus_minus"), "margin_off": F.col("final_margin") - F.col("plus_minus")})
         .join(seasons, "game_id")
         .groupBy("season", "player_id", "team_id")
         .agg(F.count("*").alias("games"), *sums("minutes", "margin_on", "margin_off"))

@@ -6,7 +6,7 @@ from playframe.analytics import incidents, scoring
 from playframe.analytics.box_scores import box_scores
 from playframe.analytics.lineups import lineup_ratings
 from playframe.analytics.possessions import cut_possessions
-from playframe.analytics.stints import player_stints, plus_minus
+from playframe.analytics.stints import plus_minus
 from playframe.analytics.team_scores import team_box_scores
 from playframe.plans.archive import Archive
 from tests.made_up import write_tables
@@ -80,15 +80,15 @@ def test_players_and_teams_are_credited(game):
 
 
 def test_a_substitution_divides_minutes_and_points_between_two_lineups(game):
-    stints = player_stints(game.timeline, game.participants)
-    per_player = plus_minus(stints, game.timeline).where("player_id IN (11, 15, 16, 25)")
+    per_player = plus_minus(game.timeline, game.participants).where("player_id IN (11, 15, 16, 25)")
     assert tuples(per_player, "player_id", "minutes", "points_for", "points_against") == [
         (11, 6.0, 2, 5),
         (15, 3.0, 2, 1),
         (16, 3.0, 0, 4),
         (25, 6.0, 5, 2),
     ]
-    assert tuples(lineup_ratings(stints, game.timeline), "lineup", "plays", "points_for", "points_against") == [
+    units = lineup_ratings(game.timeline, game.participants)
+    assert tuples(units, "lineup", "plays", "points_for", "points_against") == [
         ("11-12-13-14-15", 6, 2, 1),
         ("11-12-13-14-16", 5, 0, 4),
         ("21-22-23-24-25", 11, 5, 2),

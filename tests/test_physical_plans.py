@@ -54,7 +54,8 @@ def test_work_within_games_adds_no_shuffle(spark, small_dir, explain, name, expe
 def test_a_body_is_checked_once_parsed_once_and_thinned_out_before_the_shuffle(spark, small_dir, explain, name):
     plan = explain(JOBS[name](spark, small_dir))
     after_shuffle, before_shuffle = plan.split("FileScan")[0].split("- Exchange ")
-    assert (before_shuffle.count("from_json("), after_shuffle.count("from_json(")) == (1, 1)
+    envelope_parses = re.findall(r"from_json\(StructField\((?:resultSets|game),", after_shuffle)
+    assert (before_shuffle.count("from_json("), len(envelope_parses)) == (1, 1)
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
     assert re.search(r"PushedFilters: \[.*EqualTo\(endpoint", plan)
 
@@ -71,6 +72,24 @@ def test_the_newest_games_need_no_full_sort_and_their_keys_reach_the_scan(spark,
     assert plan.count("In(request_key") == 2
 
 
+@pytest.mark.parametrize("name", ["plays_build", "raw_plays_v2", "raw_plays_v3", "raw_players"])
+def test_thousands_of_ids_choose_bodies_before_any_is_checked_or_shuffled(spark, small_dir, explain, name):
+    ids = spark.range(5_000).selectExpr("string(id) AS game_id", "id AS player_id")
+    if name == "plays_build":
+        plan = explain(plays_from_responses(read_table(spark, small_dir, "responses"), ids))
+    else:
+        plan = explain(JOBS[name](spark, small_dir, **{"player_ids" if name == "raw_players" else "game_ids": ids}))
+    below_joins = re.findall(r"(?s)BroadcastHashJoin[^\n]*(.*?responses\.parquet)", plan)
+    assert len(below_joins) == plan.count("responses.parquet") > 0
+    assert not re.search("from_json|Exchange", "".join(below_joins))
+
+
+@pytest.mark.parametrize(("name", "expected"), [("player_plus_minus", 3), ("player_on_off", 5)])
+def test_time_on_court_and_the_score_come_from_one_pass_over_the_actions(spark, small_dir, explain, name, expected):
+    plan = explain(JOBS[name](spark, small_dir))
+    assert (shuffles(plan), plan.count("play_actions.parquet")) == (expected, 1)
+
+
 def test_a_game_with_most_of_the_rows_is_spread_over_all_tasks(spark, explain):
     actions = spark.range(30_000).selectExpr(
         "if(id < 20000, 'long', string(id % 100)) AS game_id",
