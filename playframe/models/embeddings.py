@@ -5,10 +5,8 @@ Skip-gram embeddings factorise the pointwise mutual information of items and the
 it, so training passes never return to the plays and no machine has to hold all the vectors.
 """
 
-import math
-
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playframe.analytics.roles import event_roles
@@ -18,13 +16,14 @@ from playframe.functions.plays import participant_slot
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import earlier
 from playframe.operators.per_game import game_order
-from playframe.operators.skew import salted_join, share_rows
+from playframe.operators.skew import salted_join
 from playframe.storage.parquet import materialize, materialize_measured
 
-# Players are numbered within this many lots of about equal size, drawn by the hash of their id.
+# Players and contexts are numbered within this many lots of about equal size, drawn by their hash.
 _LOTS = 4_096
 # The solver needs a positive entry for every player and context. Each has one of at least 0 before this shift.
 _SHIFT = 1e-6
+BLOCKS = 4
 
 
 def player_contexts(events: DataFrame) -> DataFrame:
@@ -37,12 +36,15 @@ def player_contexts(events: DataFrame) -> DataFrame:
     plays = events.where(F.col("type").isNotNull()).withColumn("play", play)
     order = game_order(plays)
     plays = order.backwards().scan(order.scan(plays, before=earlier("play")), after=earlier("play"))
-    # The solver takes 32-bit ids, so a context is its hash; a collision merely merges two of them.
     neighbours = "before", "after"
+
+    def spelled(*parts: Column | str) -> Column:
+        return F.to_json(F.array(*parts))
+
     contexts = F.array(
-        F.hash("role", "play.token", "sub_type"),
-        *(F.hash("role", F.lit(side), f"{side}.token") for side in neighbours),
-        *(F.when(F.col(f"{side}.actor").isNotNull(), F.hash(f"{side}.actor")) for side in neighbours),
+        spelled("role", F.lit("own"), "play.token", "sub_type"),
+        *(spelled("role", F.lit(side), f"{side}.token") for side in neighbours),
+        *(F.col(f"{side}.actor").cast("string") for side in neighbours),
     )
     return (
         event_roles(plays)
@@ -53,18 +55,20 @@ def player_contexts(events: DataFrame) -> DataFrame:
     )
 
 
-def player_embeddings(events: DataFrame, dimensions: int = 16, iterations: int = 6, seed: int = 0) -> DataFrame:
+def player_embeddings(
+    events: DataFrame, dimensions: int = 16, iterations: int = 6, seed: int = 0, blocks: int = BLOCKS
+) -> DataFrame:
     """Per player named in any play: their `mentions` and an `embedding` of unit length.
 
-    Players lie close together if they play alike or with the same people.
+    Players lie close together if they play alike or with the same people. The solver works on `blocks` parts
+    side by side. Like the seed, their number decides its random start, so it is never changed silently.
     """
     counts, found = materialize_measured(player_contexts(events), all=F.sum("count"), pairs=F.count("*"))
-    players = _numbered_players(counts)
+    mentions = F.sum(F.when(F.col("own"), F.col("count")))
+    players = _numbered(counts, "player_id", "number", player_count=F.sum("count"), mentions=mentions)
     if not found["pairs"]:
         return rename_project(players, "player_id", "mentions", embedding=F.array().cast("array<double>"))
 
-    spark = events.sparkSession
-    blocks = min(math.ceil(found["pairs"] / share_rows(spark)), spark.sparkContext.defaultParallelism)
     solver = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
     factors = solver.fit(_associations(counts, players, found["all"])).userFactors
 
@@ -76,16 +80,15 @@ def player_embeddings(events: DataFrame, dimensions: int = 16, iterations: int =
 
 def _associations(counts: DataFrame, players: DataFrame, total: int) -> DataFrame:
     """Mutual information, weighted by its evidence. The solver reads the sign as a liking, the size as confidence."""
-    contexts = counts.groupBy("context").agg(F.sum("count").alias("context_count"))
+    contexts = _numbered(counts, "context", "item", context_count=F.sum("count"))
     pairs = salted_join(counts, contexts, ["context"], spread_by=["player_id"])
     pairs = salted_join(pairs, players, ["player_id"], spread_by=["context"], key_counts_from=counts)
     lift = F.col("count") / F.col("player_count") * total / F.col("context_count")
-    return rename_project(pairs, user="number", item="context", rating=(F.log(lift) + _SHIFT) * F.sqrt("count"))
+    return rename_project(pairs, "item", user="number", rating=(F.log(lift) + _SHIFT) * F.sqrt("count"))
 
 
-def _numbered_players(counts: DataFrame) -> DataFrame:
-    """Players with a unique 32-bit `number`, since their ids may not fit the solver's."""
-    lot = F.pmod(F.hash("player_id"), _LOTS)
-    number = F.row_number().over(Window.partitionBy(lot).orderBy("player_id")) * _LOTS + lot
-    totals = named(player_count=F.sum("count"), mentions=F.sum(F.when(F.col("own"), F.col("count"))))
-    return materialize(counts.groupBy("player_id").agg(*totals).withColumn("number", number))
+def _numbered(counts: DataFrame, key: str, name: str, **totals: Column) -> DataFrame:
+    """The totals of each `key`, and under `name` a 32-bit number of its own, which is what the solver takes."""
+    lot = F.pmod(F.hash(key), _LOTS)
+    number = F.row_number().over(Window.partitionBy(lot).orderBy(key)) * _LOTS + lot
+    return materialize(counts.groupBy(key).agg(*named(**totals)).withColumn(name, number))

@@ -4,14 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playframe.analytics.box_scores import box_scores
 from playframe.analytics.possessions import cut_possessions
 from playframe.analytics.roles import MIN_MENTIONS, role_counts
 from playframe.analytics.stints import player_stints
-from playframe.models import embeddings, next_play, player_impact, predictions, styles
+from playframe.models import embeddings, forecasts, next_play, player_impact, predictions, styles
 from playframe.models.elo import elo_ratings
 from playframe.models.logistic import Fit
 from playframe.models.margin_ratings import margin_ratings
 from playframe.operators.columns import rename_project
+from playframe.operators.neighbours import PROBES, REACH
 from playframe.plans.archive import Archive
 from playframe.storage.parquet import write_table
 
@@ -20,7 +22,8 @@ _log = logging.getLogger(__name__)
 
 def _reported(fit: Fit) -> DataFrame:
     if _log.isEnabledFor(logging.INFO):
-        _log.info("Errors on the held-out season: %s", fit.report.first().asDict())
+        for errors in fit.report.collect():
+            _log.info("Errors on the held-out season: %s", errors.asDict())
     return fit.scored
 
 
@@ -67,16 +70,29 @@ def game_outcome_model(spark: SparkSession, data_dir: str, *, output: str | None
     return rename_project(scored, "game_id", "held_out", "home_won", p_home="probability")
 
 
+def player_game_forecast(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Learn to forecast a player's points, rebounds and assists, save the model, and score every game played."""
+    archive = Archive(spark, data_dir)
+    scored = _reported(forecasts.player_game_forecast(box_scores(archive.events), archive.calendar, output))
+    return scored.select("game_id", "player_id", "stat", "held_out", "actual", "forecast")
+
+
 def next_play_model(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write a table of how likely each kind of play is, given the two before it."""
     return write_table(next_play.next_play_model(Archive(spark, data_dir).timeline), output)
 
 
 def similar_players(
-    spark: SparkSession, data_dir: str, *, count: int = 5, min_mentions: int = MIN_MENTIONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 5,
+    min_mentions: int = MIN_MENTIONS,
+    reach: float = REACH,
+    probes: int = PROBES,
 ) -> DataFrame:
     """Find each player's nearest peers by style of play."""
-    return styles.similar_players(role_counts(Archive(spark, data_dir).events, min_mentions), count)
+    return styles.similar_players(role_counts(Archive(spark, data_dir).events, min_mentions), count, reach, probes)
 
 
 def player_archetypes(
@@ -91,6 +107,8 @@ def player_archetypes(
     return styles.player_archetypes(role_counts(Archive(spark, data_dir).events, min_mentions), clusters, output)
 
 
-def player_embeddings(spark: SparkSession, data_dir: str, *, dimensions: int = 16) -> DataFrame:
+def player_embeddings(
+    spark: SparkSession, data_dir: str, *, dimensions: int = 16, blocks: int = embeddings.BLOCKS
+) -> DataFrame:
     """Learn a vector for every player from the sequences of plays they take part in."""
-    return embeddings.player_embeddings(Archive(spark, data_dir).events, dimensions)
+    return embeddings.player_embeddings(Archive(spark, data_dir).events, dimensions, blocks=blocks)

@@ -21,7 +21,7 @@ _UNBOUNDED = -1e9
 
 
 class Fit(NamedTuple):
-    """All examples with `held_out` and their `probability`, and one row of held-out errors."""
+    """All examples with `held_out` and what the model makes of them, and a row of held-out errors per outcome."""
 
     scored: DataFrame
     report: DataFrame

@@ -1,16 +1,11 @@
 """Team strength in points: a ridge regression of each game's margin on its two teams and the home edge."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playframe.functions.games import game_complete, is_away_side, is_home_side, season_from_id
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ridge import solve_ridge
-from playframe.operators.skew import max_group_rows
 from playframe.plans.games import last_fetch
 from playframe.storage.parquet import materialize
 
@@ -23,11 +18,7 @@ def margin_ratings(game_log: DataFrame) -> DataFrame:
     fixtures = materialize(_fixtures(game_log))
     sides = fixtures.select("season", "games", F.explode(F.array("home_id", "away_id")).alias("team_id"))
     teams = sides.groupBy("season", "team_id").agg(F.sum("games").alias("games"))
-    # Solving a season in one task takes a matrix of teams by teams.
-    max_teams = math.isqrt(max_group_rows(game_log.sparkSession))
-    if teams.groupBy("season").count().where(F.col("count") > max_teams).isEmpty():
-        return _solve_season_by_season(fixtures)
-    return teams.join(_solve_as_tables(fixtures), ["season", "team_id"])
+    return teams.join(_solve(fixtures), ["season", "team_id"])
 
 
 def _fixtures(game_log: DataFrame) -> DataFrame:
@@ -49,32 +40,7 @@ def _fixtures(game_log: DataFrame) -> DataFrame:
     )
 
 
-def _solve_season_by_season(fixtures: DataFrame) -> DataFrame:
-    def solve(season: pd.DataFrame) -> pd.DataFrame:
-        team_ids, sides = np.unique(season[["home_id", "away_id"]].to_numpy(), return_inverse=True)
-        games, edge = season["games"].to_numpy(), len(team_ids)
-        unknowns = np.column_stack([sides.reshape(-1, 2), np.full(len(season), edge)])
-        factors = np.array([1.0, -1.0, 1.0])
-        normal, right_side = np.zeros((edge + 1, edge + 1)), np.zeros(edge + 1)
-        products = games[:, None, None] * np.outer(factors, factors)
-        np.add.at(normal, (unknowns[:, :, None], unknowns[:, None, :]), products)
-        np.add.at(right_side, unknowns, np.outer(games * season["margin"], factors))
-        solution = np.linalg.solve(normal + PENALTY * np.eye(edge + 1), right_side)
-        return pd.DataFrame(
-            {
-                "season": season["season"].iloc[0],
-                "team_id": team_ids,
-                "games": normal.diagonal()[:edge].astype("int64"),
-                "rating": solution[:edge],
-                "home_edge": solution[edge],
-            }
-        )
-
-    schema = "season bigint, team_id bigint, games bigint, rating double, home_edge double"
-    return fixtures.groupBy("season").applyInPandas(solve, schema)
-
-
-def _solve_as_tables(fixtures: DataFrame) -> DataFrame:
+def _solve(fixtures: DataFrame) -> DataFrame:
     def term(team_id: Column | str, factor: float, is_edge: bool = False) -> Column:
         return F.struct(*named(team_id=team_id, is_edge=F.lit(is_edge), factor=F.lit(factor)))
 

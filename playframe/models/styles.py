@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from playframe.analytics.roles import ROLES
 from playframe.functions.numbers import vector_length
 from playframe.operators.columns import rename_project
-from playframe.operators.neighbours import nearest_by_cosine
+from playframe.operators.neighbours import PROBES, REACH, nearest_by_cosine
 from playframe.storage.parquet import materialize_measured, write_table
 
 # One run of k-means can settle far from the best split, so the best of several is kept.
 _RESTARTS = 6
 
 
-def similar_players(role_counts: DataFrame, count: int = 5) -> DataFrame:
-    """Each player's nearest peers by the cosine of their role counts."""
+def similar_players(role_counts: DataFrame, count: int = 5, reach: float = REACH, probes: int = PROBES) -> DataFrame:
+    """Each player's nearest peers by the cosine of their role counts; see `nearest_by_cosine` for the accuracy."""
     vectors = rename_project(role_counts, id="player_id", vector=F.col("counts").cast("array<double>"))
-    return nearest_by_cosine(vectors, count).withColumnRenamed("id", "player_id")
+    return nearest_by_cosine(vectors, count, reach, probes).withColumnRenamed("id", "player_id")
 
 
 def player_archetypes(role_counts: DataFrame, clusters: int = 5, output: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, without comparing all pairs.
 
 Unit vectors are divided into cells around sampled centres, and crowded cells into blocks. A search
-within its own block tells each vector how far its neighbours can be at most. It then visits only the
-cells whose border lies within a part of that distance.
+within its own block tells each vector how far its neighbours can be at most. It then visits the nearest
+of the cells whose border lies within a part of that distance. Cells have a fixed size and the number of
+visits a fixed limit, so the comparisons per vector do not grow with the number of vectors.
 """
 
 import math
@@ -19,10 +20,15 @@ from playframe.operators.columns import rename_project
 from playframe.operators.ranking import top_places
 from playframe.storage.parquet import materialize, materialize_measured
 
+PROBES = 32
+REACH = 0.6
+
 # Bounds what is broadcast: about 9 MB of centres for 17 dimensions.
 _MAX_CELLS = 65_536
-_MIN_CELL_SIZE = 128
-_CELLS_PER_TASK = 4
+_CELL_SIZE = 64
+_CELLS_PER_TASK = 16
+# A block chooses among the cells nearest to its own: this many for each probe.
+_CHOICES_PER_PROBE = 8
 # Bounds what a task holds: the similarities between two blocks take about 32 MB.
 _BLOCK_SIZE = 2_000
 # Vectors are compared with all centres in slices of this many.
@@ -31,18 +37,18 @@ _SLICE = 128
 _SAME = 1e-7
 
 
-def nearest_by_cosine(vectors: DataFrame, count: int, reach: float = 0.6) -> DataFrame:
+def nearest_by_cosine(vectors: DataFrame, count: int, reach: float = REACH, probes: int = PROBES) -> DataFrame:
     """For each `id` with a non-zero `vector`: `neighbour_id`, `place` and exact `similarity` of its nearest.
 
-    With `reach` 1 the result is exact. A neighbour rarely lies straight across a border, so the default
-    finds nearly all of them in far fewer cells.
+    A vector visits at most `probes` cells besides its own. With `reach` 1 and enough probes the result is
+    exact. A neighbour rarely lies straight across a border, so the defaults find nearly all of them.
     """
     measured = vectors.withColumn("length", vector_length("vector"))
     scaled = F.transform("vector", lambda value: value / F.col("length")).alias("vector")
     points, found = materialize_measured(measured.select("id", scaled), n=F.count("*"))
     context = vectors.sparkSession.sparkContext
 
-    cell_count = min(math.ceil(found["n"] / max(_MIN_CELL_SIZE, math.sqrt(found["n"]))), _MAX_CELLS)
+    cell_count = min(math.ceil(found["n"] / _CELL_SIZE), _MAX_CELLS)
     sample = materialize(points.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cell_count))
     centres = context.broadcast(np.array([row.vector for row in sample.collect()]))
     placed = materialize(_with_cells(points, centres))
@@ -50,13 +56,16 @@ def nearest_by_cosine(vectors: DataFrame, count: int, reach: float = 0.6) -> Dat
     # One row per cell, so at most _MAX_CELLS.
     blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_SIZE).cast("int").alias("blocks"))
     members = placed.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.hash("id"), "blocks"))
-    visits = _plan_visits(members, centres, context.broadcast(dict(blocks.collect())), count, reach)
+    visits = _plan_visits(members, centres, context.broadcast(dict(blocks.collect())), count, reach, max(probes, count))
     residents = members.groupBy("cell", "block").agg(F.collect_list(F.struct("id", "vector")).alias("all"))
     hosts = rename_project(residents, "cell", "block", hosts="all.id", host_vectors=F.flatten("all.vector"))
 
     # Few bytes mean much work here, so the number of tasks is not left to the size of the shuffle.
     visits = visits.repartition(max(cell_count // _CELLS_PER_TASK, context.defaultParallelism), "cell", "block")
-    candidates = _best_per_visit(visits.join(hosts, ["cell", "block"]), count)
+    arrivals = visits.groupBy("cell", "block").agg(F.collect_list(F.struct("visitors", "visitor_vectors")).alias("all"))
+    guests = {name: F.flatten(f"all.{name}") for name in ("visitors", "visitor_vectors")}
+    meetings = rename_project(arrivals, "cell", "block", **guests).join(hosts, ["cell", "block"])
+    candidates = _best_per_visit(meetings, count)
     nearest = top_places(candidates, ["id"], count, F.desc("similarity"), "neighbour_id")
     return nearest.select("id", "neighbour_id", "place", "similarity")
 
@@ -71,7 +80,9 @@ def _with_cells(points: DataFrame, centres: Broadcast) -> DataFrame:
     return points.withColumn("cell", nearest_centre("vector"))
 
 
-def _plan_visits(members: DataFrame, centres: Broadcast, blocks: Broadcast, count: int, reach: float) -> DataFrame:
+def _plan_visits(
+    members: DataFrame, centres: Broadcast, blocks: Broadcast, count: int, reach: float, probes: int
+) -> DataFrame:
     """One row per pair of blocks that have to meet, with the ids and vectors of the visitors."""
 
     def search_radii(matrix: np.ndarray) -> np.ndarray:
@@ -83,14 +94,15 @@ def _plan_visits(members: DataFrame, centres: Broadcast, blocks: Broadcast, coun
 
     def plan(key: tuple[int, int], block: pd.DataFrame) -> pd.DataFrame:
         ids, matrix = block["id"].to_numpy(), np.stack(block["vector"])
-        radii = search_radii(matrix)
+        radii, own = search_radii(matrix)[:, None], centres.value[key[0]]
+        cells = np.argsort(-(centres.value @ matrix.mean(axis=0)))[: _CHOICES_PER_PROBE * probes]
+        behind_own = matrix @ (own - centres.value[cells]).T
+        to_border = behind_own / np.maximum(np.linalg.norm(own - centres.value[cells], axis=1), _SAME)
+        is_near = behind_own.argsort(axis=1).argsort(axis=1) <= probes
         visits = [(*key, ids, matrix.ravel())]
-        for cell, block_count in blocks.value.items():
-            normal = centres.value[key[0]] - centres.value[cell]
-            to_border = matrix @ normal / max(np.linalg.norm(normal), _SAME)
-            going = (to_border < radii) & (radii > _SAME)
+        for cell, going in zip(cells, (is_near & (to_border < radii) & (radii > _SAME)).T):
             if going.any():
-                others = (number for number in range(block_count) if (cell, number) != tuple(key))
+                others = (number for number in range(blocks.value.get(cell, 0)) if (cell, number) != tuple(key))
                 visits += [(cell, number, ids[going], matrix[going].ravel()) for number in others]
         return pd.DataFrame(visits, columns=["cell", "block", "visitors", "visitor_vectors"])
 

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -162,7 +163,26 @@ def test_neighbour_search_is_exact_at_full_reach_with_a_crowd_of_equal_vectors(s
     monkeypatch.setattr(neighbours, "_BLOCK_SIZE", 60)
     vectors = np.random.default_rng(2).random((900, 4))
     vectors[:300] = vectors[0]
-    assert search(spark, vectors, reach=1.0) == 1
+    assert search(spark, vectors, reach=1.0, probes=len(vectors)) == 1
+
+
+def test_ten_times_the_players_take_less_than_twice_the_comparisons_each(spark, monkeypatch):
+    best_per_visit, comparisons = neighbours._best_per_visit, []
+
+    def counting(meetings, count):
+        comparisons.append(meetings.selectExpr("sum(size(visitors) * size(hosts))").first()[0])
+        return best_per_visit(meetings, count)
+
+    monkeypatch.setattr(neighbours, "_best_per_visit", counting)
+    chance = np.random.default_rng(3)
+    styles = chance.dirichlet(40 * chance.dirichlet(np.ones(17)), 100_000)
+    counts = chance.multinomial(chance.integers(50, 2_000, len(styles)), styles)
+    for units in (counts[:size] / np.linalg.norm(counts[:size], axis=1, keepdims=True) for size in (10_000, 100_000)):
+        players = spark.createDataFrame(pa.table({"id": np.arange(len(units)), "vector": list(units)}))
+        found = neighbours.nearest_by_cosine(players, 5).where("id < 300").toPandas()
+        fifth_nearest = np.sort(units[:300] @ units.T)[:, -6]
+        assert (found["similarity"] >= fifth_nearest[found["id"]] - 1e-9).mean() > 0.9
+    assert comparisons[1] / 100_000 < 2 * comparisons[0] / 10_000
 
 
 def test_neighbour_search_returns_all_others_if_there_are_few(spark):
