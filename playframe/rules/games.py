@@ -56,5 +56,5 @@ def games_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_games(spark: SparkSession, data_dir: str, *, count: int = 30) -> DataFrame:
-    """List the newest completed games."""
-    return games.latest_games(games.settled_games(_log(spark, data_dir)), count)
+    """List the newest completed games. One without a readable date cannot be called new, and is left out."""
+    return games.latest_games(games.settled_games(_log(spark, data_dir)).dropna(subset=["date"]), count)

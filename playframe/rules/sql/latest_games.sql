@@ -1,2 +1,2 @@
 -- uses: settled_games
-SELECT * FROM settled_games ORDER BY date DESC NULLS FIRST, game_id LIMIT 30
+SELECT * FROM settled_games WHERE date IS NOT NULL ORDER BY date DESC, game_id LIMIT 30
