@@ -1,9 +1,10 @@
 """Plain SQL statements (DuckDB dialect) that say what the jobs return.
 
 Each package keeps its statements in a `sql` folder. They are written for reading rather than for
-speed, and the tests hold the Spark jobs to them. A statement reads the input tables by name, and lists
-the statements that it builds on in a line that starts with `-- uses:`. An entry `a as b` there puts
-statement `a` in the place of input table `b` for the entries after it.
+speed, and the tests hold the Spark jobs to them; no job runs them, and a built package leaves them out.
+A statement reads the input tables by name, and lists the statements that it builds on in a line that
+starts with `-- uses:`. An entry `a as b` there puts statement `a` in the place of input table `b` for
+the entries after it.
 """
 
 import re
