@@ -71,7 +71,10 @@ def bundle(keys: np.ndarray, counts: np.ndarray | None, profile: np.ndarray, siz
     """`size` profiles from trigrams, how often each is meant (once if None), and the profile it belongs to."""
     distinct, places = numbered(keys)
     cells = places.astype(np.int64) * size + profile
-    cells, counts = np.unique(cells, return_counts=True) if counts is None else (np.sort(cells), counts[cells.argsort()])
+    if counts is None:
+        cells, counts = np.unique(cells, return_counts=True)
+    else:
+        cells, counts = np.sort(cells), counts[cells.argsort()]
     profiles, step = np.zeros((size, dimensions), np.float32), _TRIGRAMS_PER_PRODUCT
     for first in range(0, len(distinct), step):
         bits = np.unpackbits(bind(distinct[first : first + step], dimensions), axis=1)

@@ -86,7 +86,8 @@ def cut_windows(texts: pa.Array, boundary: int, shape: Architecture) -> tuple[Wi
     for start, own in zip(starts + lead, np.split(ids, bounds_of(counts)[1:-1])):
         stream[start : start + len(own)] = own
     done = ranges(0, n_windows) * shape.stride
-    framed = np.lib.stride_tricks.sliding_window_view(stream, shape.window + 1)[np.repeat(starts[:-1], n_windows) + done]
+    frames = np.lib.stride_tricks.sliding_window_view(stream, shape.window + 1)
+    framed = frames[np.repeat(starts[:-1], n_windows) + done]
     counted = np.arange(shape.stride) < (np.repeat(counts, n_windows) - done)[:, None]
     return Windows(framed[:, :-1], framed[:, lead:], counted), n_windows
 

@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from playframe.functions.numbers import sums
 from playframe.llm import cuckoo
 from playframe.llm.arrays import rebatched
 from playframe.llm.cuckoo import CuckooFilter
 from playframe.llm.tables import DOCUMENT_KEY_SCHEMA, boxed, document_id, document_key
 from playframe.operators.columns import named, rename_project
-from playframe.operators.skew import Lookup, lookup_join, share_rows
+from playframe.operators.skew import Lookup, share_rows
 from playframe.storage.parquet import materialize, materialize_measured, write_table
 
 # Filters start half full, which leaves room for later insertions.
@@ -40,7 +41,7 @@ _SETTINGS = ("shards", "min_length", "min_documents", "max_broadcast_bytes")
 
 
 def line_references(documents: DataFrame, min_length: int) -> DataFrame:
-    """Per `document` and 128-bit digest of a `key` of `min_length` code points or more: the `positions` of its lines."""
+    """Per `document` and 128-bit digest of a `key` of at least `min_length` code points: its lines' `positions`."""
 
     def digest_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, "text", _CHUNK_BYTES):
@@ -130,7 +131,7 @@ class LineIndex:
         changes = materialize(changes)
         earlier = starting_from.join(changes, "key", "left_semi").withColumn("before", F.col("holders"))
         both = earlier.unionByName(changes.withColumn("before", F.lit(0))).groupBy("key")
-        changed = materialize(both.agg(*named(holders=F.sum("holders"), keeper=F.max("keeper"), before=F.sum("before"))))
+        changed = materialize(both.agg(*sums("holders", "before"), F.max("keeper").alias("keeper")))
         held = changed.where(F.col("holders") > 0).drop("before")
         counts = self.counts.join(changed, "key", "left_anti").unionByName(held)
         return replace(self, references=references, counts=counts)._with_filters(changed)
@@ -167,7 +168,8 @@ class LineIndex:
         dealt = loads.join(placed, ["shard"], spread_by=["document"], counts="count")
         dealt = dealt.withColumn("share", F.pmod(F.xxhash64("document", "key"), F.col("shares")))
         every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-        copies = materialize(self.filters.join(loads.table, "shard").select("shard", every_share.alias("share"), "slots"))
+        needed = self.filters.join(loads.table, "shard")
+        copies = materialize(needed.select("shard", every_share.alias("share"), "slots"))
         together = copies.groupBy("shard", "share").cogroup(dealt.groupBy("shard", "share"))
         return together.applyInArrow(_probe_shard, lines.schema)
 

@@ -92,7 +92,8 @@ def schedule(sources: DataFrame, total_blocks: int) -> DataFrame:
 def _cut_into_blocks(documents: DataFrame, count: int, block_size: int, seed: int) -> DataFrame:
     """The part of each document, in each epoch, that falls into each `block` of its source's stream."""
     used = documents.where((F.col("size") > 0) & (F.col("quota") > 0))
-    epochs = used.withColumn("epoch", F.explode(F.sequence(F.lit(0), _quotient(F.col("quota") - 1, F.col("source_size")))))
+    last_epoch = _quotient(F.col("quota") - 1, F.col("source_size"))
+    epochs = used.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
     drawn = epochs.withColumn("lot", F.xxhash64("doc_id", "epoch", F.lit(seed)))
     shuffled = Ordering(["number", "epoch"], ["lot", "doc_id"], F.shiftright("lot", 63 - count.bit_length() // 2))
     end = F.col("epoch") * F.col("source_size") + F.col("up_to")

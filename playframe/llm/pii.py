@@ -208,6 +208,7 @@ def redacted(text: Column, spans: Column) -> Column:
         addition = F.when(span["start"] >= done["end"], F.format_string("%s<%s>", untouched, span["kind"]))
         return F.struct(*named(text=F.concat_ws("", done["text"], addition), end=F.greatest(done["end"], span["end"])))
 
-    in_order = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in ("start", "end", "kind")))))
+    by_place = ("start", "end", "kind")
+    in_order = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in by_place))))
     start = F.struct(*named(text=F.lit(""), end=F.lit(0).cast("long")))
     return F.aggregate(in_order, start, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))

@@ -52,14 +52,17 @@ def cut_into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     in_core_block = F.col("in_core") & (F.col("core") > 0)
     block = F.when(in_core_block, F.col("loose") + _dealt("core")).otherwise(_dealt("loose"))
     partners = F.col("loose") + F.when(in_core_block, 0).otherwise(F.col("core"))
-    return _in_tiles(sized.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))), block, F.col("partner"))
+    copies = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return _in_tiles(copies, block, F.col("partner"))
 
 
 def tiles_around_pivots(followers: DataFrame, block_weight: int) -> DataFrame:
     """Tiles in which each follower meets the node that its `group` names: one block each, and that pivot."""
     sizes = Lookup.of(followers.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks")))
-    dealt = sizes.join(followers, ["group"], spread_by=["node"]).select("group", "node", _dealt("blocks").alias("block"))
-    pivots = sizes.table.select("group", F.col("group").alias("node"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sized = sizes.join(followers, ["group"], spread_by=["node"])
+    dealt = sized.select("group", "node", _dealt("blocks").alias("block"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pivots = sizes.table.select("group", *named(node="group", block=every_block))
     return _in_tiles(dealt.union(pivots), F.col("block"), F.col("block"))
 
 

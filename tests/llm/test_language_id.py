@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from playframe.llm.language_id import LanguageProfiles, bind, bundle, keep_recognised, trigrams
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import tuples
 
 ALPHABETS = {"aa": "abcdefg", "bb": "bcdefgh", "el": "αβγδε", "zh": "漢字語文言"}
 
@@ -66,5 +65,6 @@ def test_ties_go_to_the_first_language_and_no_labels_to_none(spark):
 
 
 def test_texts_in_no_learned_language_are_rejected(spark, profiles):
-    given = with_clashing_columns(documents(spark, enumerate([prose(1, 9, "abcdefg"), prose(1, 99, "жзиклм"), "42", None])))
+    texts = [prose(1, 9, "abcdefg"), prose(1, 99, "жзиклм"), "42", None]
+    given = with_clashing_columns(documents(spark, enumerate(texts)))
     assert keep_recognised(given, profiles).collect() == given.take(1)

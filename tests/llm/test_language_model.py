@@ -30,7 +30,8 @@ def as_texts(*sequences: list[int]):
 
 def next_class_probabilities(weights: Weights, context: list[int]) -> np.ndarray:
     vectors = weights.embedding[context]
-    scores = [vectors[-1] @ weights.query_key @ key + weights.distance_bias[far] for far, key in enumerate(vectors[::-1])]
+    query = vectors[-1] @ weights.query_key / SHAPE.width
+    scores = [query @ key + weights.distance_bias[distance] for distance, key in enumerate(vectors[::-1])]
     attended = np.exp(scores) / np.exp(scores).sum() @ vectors[::-1]
     odds = np.exp(weights.output @ np.maximum(vectors[-1] + attended @ weights.value, 0) + weights.class_bias)
     return odds / odds.sum()

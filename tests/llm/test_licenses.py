@@ -25,7 +25,8 @@ CASES = {
         (["Apache-2.0"], "permissive", "text"),
     ),
     "reserved but granted": (
-        "© 1999-2004 Example Ltd. All rights reserved.\n" + TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)"),
+        "© 1999-2004 Example Ltd. All rights reserved.\n"
+        + TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)"),
         (["BSD-3-Clause"], "permissive", "text"),
     ),
     "altered": (TEXTS["MIT"].replace("free of charge", "for a fee"), NOTHING),
@@ -38,7 +39,7 @@ CASES = {
         "# SPDX-License-Identifier: MIT\ncode\nLicensed under CC BY-NC 4.0.\nLicense: MIT",
         (["CC-BY-NC-4.0", "MIT"], "restricted", "passage"),
     ),
-    "after a copyright": ("Hello\nCopyright 2020 Bo. Released under the ISC license", (["ISC"], "permissive", "passage")),
+    "after a copyright": ("Hi\nCopyright 2020 Bo. Released under the ISC license", (["ISC"], "permissive", "passage")),
     "reserved": ("Hello\nCopyright © 2020 Bo. All Rights Reserved", ([RESERVED], "restricted", "passage")),
     "denied": ("This work is not licensed under the MIT License.\nMIT\nI studied the MIT License.", NOTHING),
     **{f"odd {number}": (text, NOTHING) for number, text in enumerate(ODD_TEXTS)},
@@ -48,7 +49,8 @@ CASES = {
 @pytest.fixture(scope="module")
 def findings(spark) -> dict[str, tuple]:
     given = with_clashing_columns(documents(spark, enumerate(text for text, _ in CASES.values())))
-    return dict(zip(CASES, (row[1:] for row in tuples(scan_licenses(given), "doc_id", "licenses", "category", "scope"))))
+    found = tuples(scan_licenses(given), "doc_id", "licenses", "category", "scope")
+    return dict(zip(CASES, (row[1:] for row in found)))
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -58,7 +60,8 @@ def test_a_text_is_recognised_exactly_if_its_words_are_those_of_a_licence(findin
 
 def test_every_standard_text_is_found_however_it_is_wrapped(spark):
     wrapped = [(name, as_comment(text, width)) for name, text in TEXTS.items() for width in range(20, 100)]
-    found = tuples(scan_licenses(documents(spark, enumerate(text for _, text in wrapped))), "doc_id", "licenses", "scope")
+    given = documents(spark, enumerate(text for _, text in wrapped))
+    found = tuples(scan_licenses(given), "doc_id", "licenses", "scope")
     assert found == [(number, [name], "text") for number, (name, _) in enumerate(wrapped)]
 
 
@@ -68,7 +71,7 @@ def test_no_two_known_licences_share_a_canonical_form(spark):
 
 
 def test_an_own_catalog_and_repeated_or_missing_ids(spark):
-    known = [("House", "restricted", "For our eyes only."), ("Later", "permissive", "for our EYES only"), ("X", None, "!")]
+    known = [("House", "restricted", "For our eyes only."), ("Later", None, "for our EYES only"), ("Blank", None, "!")]
     catalog = spark.createDataFrame(known, "license string, category string, text string")
     rows = [(1, "FOR OUR EYES ONLY"), (1, "FOR OUR EYES ONLY"), (1, ""), (None, "for our\neyes only")]
     found = scan_licenses(documents(spark, rows), catalog)

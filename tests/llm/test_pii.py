@@ -24,7 +24,7 @@ PLAIN_RULES = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and passes_luhn(match)),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
 }
-FRAGMENTS = [*"ab_%@@..--++  ()\n😀é٣", "0", "7", "255", "256", "0" * 22, "1.2.", "x@y.z", "4111 1111 1111 1111", "55501"]
+FRAGMENTS = [*"ab_%@@..--++  ()\n😀é٣07", "255", "256", "0" * 22, "1.2.", "x@y.z", "4111 1111 1111 1111", "55501"]
 
 
 def plain_spans(text: str | None) -> list[tuple]:

@@ -38,7 +38,8 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
         "embeddings": [{"vec_id": -1 - n, "embedding": vector} for n, vector in enumerate(vectors)],
     }
     for name, table in tables.items():
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(added[name], table.schema)]), folder / f"{name}.parquet")
+        odd_rows = pa.Table.from_pylist(added[name], table.schema)
+        pq.write_table(pa.concat_tables([table, odd_rows]), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -97,12 +98,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rows = [(n, f"{prose(n, 40)}\n{footer}", "aa", "abccc"[n % 5]) for n in range(50)]
     rows += [(60, original, "aa", "a"), (61, edited(original, 2, 1), None, "a"), (62, original, "aa", None)]
     rows += [(70, None, "aa", "a"), (71, "", None, None), (72, "12 34", "aa", "a"), (None, prose(1002, 40)), rows[0]]
-    given = with_clashing_columns(documents(spark, rows).selectExpr("*", "long(length(text)) AS n_chars", "7 AS n_lines"))
+    counted = documents(spark, rows).selectExpr("*", "long(length(text)) AS n_chars", "7 AS n_lines")
+    given = with_clashing_columns(counted)
     given.write.parquet(f"{tmp_path}/documents.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), output=f"{tmp_path}/out")
     kept = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
-    recognised, without_lines, without_copies, mixed = (Counter(row.doc_id for row in stage.collect()) for stage in kept)
+    ids = (Counter(row.doc_id for row in stage.collect()) for stage in kept)
+    recognised, without_lines, without_copies, mixed = ids
     assert all(stage.dtypes == given.dtypes for stage in kept)
     assert Counter(row[0] for row in rows) - recognised == {70: 1, 71: 1, 72: 1} and without_lines == recognised
     assert tuples(kept[1].where(kept[1].text.contains(footer)), "doc_id", "n_lines") == [(49, 7)]
