@@ -7,22 +7,35 @@ and the estimate varies a little less. Documents that agree in a band of the sig
 1. Documents with equal shingle sets are linked, and one stands for them from then on.
 2. Each document is compared with one pivot: the smallest id of most of its buckets. That connects a group of near
    copies with work in proportion to its size.
-3. In every bucket that still holds several components, all pairs across components are compared, tile by tile.
+3. In every bucket that still holds several components, all pairs across components are compared, tile by tile:
+   by their signatures first, so that texts are only moved for pairs that can be similar.
 
 So the components are those of all similar pairs that share any bucket, and every link is confirmed on whole sets.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playframe.llm.arrays import bounds_of, chunks, numbered, random_bits, ranges, rebatched, row_lists, run_sums
+from playframe.llm.arrays import (
+    bounds_of,
+    chunks,
+    numbered,
+    packed,
+    random_bits,
+    ranges,
+    rebatched,
+    row_lists,
+    run_sums,
+    unpacked,
+)
 from playframe.llm.components import LINK_SCHEMA, Components, links_to_roots
 from playframe.llm.tables import boxed, document_id, text_or_empty
 from playframe.llm.tiles import per_tile, sides, tiles_around_pivots, unsettled_tiles
@@ -32,17 +45,21 @@ from playframe.operators.ranking import first_per_key
 from playframe.operators.skew import Lookup, lookup_join
 from playframe.storage.parquet import materialize
 
-_SIGNATURE_SCHEMA = "node long, n_shingles long, weight long, digest binary, buckets array<long>"
+_SIGNATURE_SCHEMA = "node long, n_shingles long, weight long, digest binary, sketch binary, buckets array<long>"
 # A block holds about this many bytes of text. Short texts count as longer, which bounds its rows as well.
 _BLOCK_BYTES = 4 * 1024**2
 _LEAST_WEIGHT = 8 * 1024
+# A bucket is crowded, and spread over tasks, if this many of every so many documents fall into it.
+_CROWD, _ONE_IN = 8, 64
+# Signatures rule a pair out only if they agree this many standard deviations less than the threshold requires.
+_DEVIATIONS = 5
 
 
 @dataclass(frozen=True)
 class MinMaxHashing:
     """Documents are similar if their sets of `shingle_words`-word shingles overlap by at least `percent`.
 
-    With the default banding, a pair at exactly 80% shares no bucket with a chance of 5 in a million. Shingles are
+    With the default banding, a pair at exactly 80% is missed with a chance of 7 in a million. Shingles are
     compared as 64-bit hashes.
     """
 
@@ -76,25 +93,42 @@ class MinMaxHashing:
         extremes, permuted = np.zeros((2, len(factors), len(sets)), np.uint32), np.empty_like(values)
         for number, factor in enumerate(factors):
             np.multiply(values, factor, out=permuted)
-            extremes[:, number, sizes > 0] = np.minimum.reduceat(permuted, starts), np.maximum.reduceat(permuted, starts)
+            extremes[0, number, sizes > 0] = np.minimum.reduceat(permuted, starts)
+            extremes[1, number, sizes > 0] = np.maximum.reduceat(permuted, starts)
         return extremes.reshape(-1, len(sets)).T
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text: the size and digest of its set, and the bucket of each band."""
+        """Per text: the size and digest of its set, the low bytes of its signature, and the bucket of each band."""
         factors = random_bits(self.bands * self.rows_per_band, seed=5) | 1
         for batch in rebatched(batches, "text", CHUNK_BYTES):
             sets = self.shingle_sets(batch["text"])
-            buckets = (self.signatures(sets) * factors).reshape(len(sets), self.bands, -1).sum(axis=2)
+            signatures = self.signatures(sets)
+            buckets = (signatures * factors).reshape(len(sets), self.bands, -1).sum(axis=2)
             yield pa.record_batch(
                 {
                     "node": batch["node"],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "weight": np.maximum(pc.binary_length(batch["text"]), np.int64(_LEAST_WEIGHT)),
                     "digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
+                    "sketch": packed(signatures.astype(np.uint8).ravel(), np.full(len(sets), len(factors))),
                     "buckets": row_lists(buckets.astype(np.int64)),
                 }
             )
 
+    def shortlist(self, tile: pa.Table) -> pa.Table:
+        """The members of a tile whose signature is near enough to that of a member of another component."""
+        sketches = unpacked(tile["sketch"].combine_chunks())[0].reshape(len(tile), -1)
+        expected = sketches.shape[1] * self.percent / 100
+        least = expected - _DEVIATIONS * math.sqrt(expected * (1 - self.percent / 100))
+        (left, right), component, is_listed = sides(tile), tile["component"].to_numpy(), np.zeros(len(tile), bool)
+        for row in np.flatnonzero(left):
+            right[row] = False
+            others = np.flatnonzero(right & (component != component[row]))
+            near = others[(sketches[others] == sketches[row]).sum(axis=1) >= least]
+            is_listed[near] = True
+            is_listed[row] |= len(near) > 0
+        return tile.drop_columns("sketch").filter(is_listed)
+
     def link(self, tile: pa.Table) -> pa.Table:
         """Links that connect all similar pairs of a tile. Pairs that are already connected are not compared."""
         sets = self.shingle_sets(tile["text"].combine_chunks())
@@ -123,11 +157,21 @@ class MinMaxHashing:
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The members of every bucket, `group`, that has more than one, and its smallest id, `pivot`."""
-    entries = originals.select("node", "weight", F.explode("buckets").alias("group"))
-    buckets = entries.groupBy("group").agg(*named(pivot=F.min("node"), size=F.count("*")))
-    shared = Lookup.of(buckets.where(F.col("size") > 1))
-    return materialize(shared.join(entries, ["group"], spread_by=["node"], counts="size").drop("size"))
+    """The members of every bucket, `group`, that has more than one, and one of them with a small id, `pivot`.
+
+    All entries are shuffled once. A count over a few documents reveals the crowded buckets beforehand. Those are
+    known to be shared, so their members need not meet.
+    """
+    entry = "node", "weight", F.explode("buckets").alias("group")
+    drawn = originals.where(F.pmod(F.hash("node"), _ONE_IN) == 0).select(*entry).groupBy("group")
+    estimated = drawn.agg(*named(pivot=F.min("node"), size=_ONE_IN * F.count("*")))
+    crowded = estimated.where(F.col("size") >= _CROWD * _ONE_IN)
+    entries = Lookup.of(crowded).join(originals.select(*entry), ["group"], "left", spread_by=["node"], counts="size")
+    bucket = Window.partitionBy("group", "apart")
+    found = {"pivot": F.min("node"), "size": F.count("*")}
+    sized = entries.withColumn("apart", F.when(F.col("size").isNotNull(), F.col("node")))
+    sized = sized.withColumns({name: F.coalesce(name, value.over(bucket)) for name, value in found.items()})
+    return materialize(sized.where(F.col("size") > 1).select("group", "node", "weight", "pivot"))
 
 
 def near_duplicates(documents: DataFrame, method: MinMaxHashing = MinMaxHashing()) -> DataFrame:
@@ -144,20 +188,28 @@ def near_duplicates(documents: DataFrame, method: MinMaxHashing = MinMaxHashing(
     piles = worded.groupBy("digest").agg(*named(peer=F.min("node"), size=F.count("*"))).where(F.col("size") > 1)
     marked = Lookup.of(piles).join(worded, ["digest"], "left", spread_by=["node"], counts="size")
     tops = first_per_key(marked.where(F.col("peer") == F.col("node")), ["digest"], "weight")
-    members = _shared_buckets(marked.where(F.col("peer").isNull()).unionByName(tops))
+    originals = marked.where(F.col("peer").isNull()).unionByName(tops)
+    members = _shared_buckets(originals)
 
     usual_pivot = F.mode(F.nullif("pivot", "node"), deterministic=True)
     suspects = Lookup.of(members.groupBy("node").agg(*named(group=usual_pivot, weight=F.max("weight"))))
     suspect_texts = materialize(suspects.join(texts, ["node"], spread_by=["node"]).select("node", "text"))
 
+    def placed(rows: DataFrame, tiles: DataFrame) -> DataFrame:
+        return lookup_join(rows, tiles.select("tile", "node", "side", "component"), ["node"], spread_by=["node"])
+
     def links_in(tiles: DataFrame) -> DataFrame:
-        placed = lookup_join(suspect_texts, tiles.select("node", "component", "tile", "side"), ["node"], spread_by=["node"])
-        return per_tile(placed, lambda tile: method.link(tile), LINK_SCHEMA, "component", "text")
+        return per_tile(placed(suspect_texts, tiles), lambda tile: method.link(tile), LINK_SCHEMA, "component", "text")
 
-    around_pivots = tiles_around_pivots(suspects.table.dropna(), _BLOCK_BYTES).withColumn("component", F.col("node"))
+    around_pivots = tiles_around_pivots(suspects.table.dropna(), _BLOCK_BYTES // 4)
+    around_pivots = around_pivots.withColumn("component", F.col("node"))
     copies = marked.where(F.col("peer") != F.col("node")).select("node", "peer")
     components = Components.of(links_in(around_pivots).union(copies))
-    components = components.joined_by(links_in(unsettled_tiles(members.drop("pivot"), components, _BLOCK_BYTES)))
+
+    unsettled = placed(originals, unsettled_tiles(members.drop("pivot"), components, _BLOCK_BYTES))
+    schema = unsettled.select("tile", "node", "side", "component").schema.toDDL()
+    shortlisted = per_tile(unsettled, lambda tile: method.shortlist(tile), schema, "component", "sketch")
+    components = components.joined_by(links_in(shortlisted))
 
     sizes = signed.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
     return rename_project(
