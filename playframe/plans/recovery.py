@@ -19,10 +19,11 @@ from playframe.operators.skew import lookup_join
 from playframe.plans.timeline import SLOTS, clean_actions
 from playframe.storage.parquet import materialize
 
+# The words of which kinds of shots are made.
+_SHOT_WORDS = "Alley Oop|Bank|Driving|Dunk|Fadeaway|Floating|Hook|Jump|Layup|Pullup|Reverse|Shot|Step Back|Tip"
 # How descriptions are worded. Each pattern has three groups, for the names in the three slots.
-_SHOT_WORDS = "Driving|Running|Cutting|Pullup|Step Back|Turnaround|Fadeaway|Floating|Reverse|Alley Oop|Tip|Jump|Hook"
 _WORDINGS = (
-    rf"(?:MISS )?(.+?) (?:(?:{_SHOT_WORDS}) )*(?:Shot|Layup|Dunk) from -?\d+ ft(?:, fed by (.+))?()",
+    rf"(?:MISS )?(.+?)(?: (?:{_SHOT_WORDS}))* from -?\d+ ft(?:, fed by (.+))?()",
     r"(?:MISS )?(.+?) (?:takes the rebound|at the line.*|gives it away.*|STEAL|BLOCK)()()",
     r"(?=.* replaces (.+))(.+?) replaces .+()",
     r"(.+?) jumps against (.+?)(?:, ball to (.+))?",

@@ -45,4 +45,4 @@ def test_recovered_slots_agree_with_the_participant_feed(spark, sample_dir):
     for slot in (1, 2, 3):
         judged = compared[(compared.candidates > 0) & ((compared.type != "Foul") | (slot != 2))]
         found, wanted = judged[f"player{slot}_id"], judged[f"true{slot}"]
-        assert (found == wanted).sum() > max(0.98 * found.count(), 0.94 * wanted.count())
+        assert (found == wanted).sum() > max(0.98 * found.count(), 0.98 * wanted.count())
