@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import PySparkException
 
@@ -58,11 +58,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=type(default), default=default, help=f"{text} (default {default})")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = _COMMANDS) -> argparse.ArgumentParser:
     """One command per job."""
     parser = argparse.ArgumentParser(prog="playframe", description="Run a job over a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in _COMMANDS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("data_dir", help="folder that holds the input")
@@ -72,14 +72,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = _COMMANDS) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, data_dir, cores, result_path = (options.pop(name) for name in ("job", "data_dir", "cores", "result"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("playframe").setLevel(logging.INFO)
     try:
-        result = _COMMANDS[job](build_session(cores), data_dir, **options)
+        result = jobs[job](build_session(cores), data_dir, **options)
         if result_path:
             result = write_table(result, result_path)
         result.show()
