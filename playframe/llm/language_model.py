@@ -5,8 +5,9 @@ share of its class comes from counts. Tokens are clustered by what precedes them
 that context can tell, and the probabilities of the whole vocabulary still add up to 1.
 
 Training is local SGD with iterative parameter mixing (McDonald, Hall and Mann, 2010). The documents are dealt into
-phases of growing size. In each, every task starts from the current weights and learns from its own documents, and
-Spark averages the results. Every training token is learned from, and only the mean weights are gathered.
+phases of growing size, and each phase at random into shards. Every shard is learned from the current weights, and
+Spark averages the results. All training tokens are learned from, and only the mean weights are gathered. The model
+depends on the training documents alone, not on their order or partitions.
 
 A text is read through overlapping windows. Each token is predicted in exactly one of them, with at least the
 overlap as its context, and the windows of many texts go through the masked attention together.
@@ -14,7 +15,7 @@ overlap as its context, and the windows of many texts go through the masked atte
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, cycle, islice
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,12 +28,14 @@ from playframe.llm import subwords
 from playframe.llm.arrays import bounds_of, packed, ranges, rebatched, run_sums, unpacked
 from playframe.llm.attention import Adam, Architecture, Forward, Weights
 from playframe.llm.tables import DOCUMENT_KEY_SCHEMA, document_key, text_or_empty
+from playframe.operators.columns import rename_project
 from playframe.storage.parquet import write_table
 
 # The share of the documents that has been learned from by the end of each phase.
 PHASE_ENDS = (1 / 32, 1 / 8, 1 / 2, 1)
-# A task with few documents goes over them again until it has made this many steps.
-_LEAST_STEPS = 100
+# A shard usually lasts for so many steps. A small phase is cut into a few shorter ones, which are gone over
+# again if they would not last for the least number.
+_USUAL_STEPS, _LEAST_STEPS, _FEW_SHARDS = 500, 100, 4
 _TOKENS_PER_STEP = 6_144
 _CHUNK_BYTES = 2 * 1024**2
 # For clustering, the preceding token is hashed to one of this many contexts, which bounds the gathered counts.
@@ -73,8 +76,8 @@ class Windows(NamedTuple):
     targets: np.ndarray
     counted: np.ndarray
 
-    def take(self, chosen: np.ndarray | slice) -> "Windows":
-        return Windows(*(array[chosen] for array in self))
+    def take(self, chosen: np.ndarray) -> "Windows":
+        return Windows(*(array.take(chosen, axis=0) for array in self))
 
 
 def cut_windows(texts: pa.Array, boundary: int, shape: Architecture) -> tuple[Windows, np.ndarray]:
@@ -134,7 +137,8 @@ def cluster_tokens(counts: np.ndarray, n_classes: int) -> np.ndarray:
 class AttentionModel:
     """For every id: its `row` of the embedding, its class, and the logarithm of its share of that class.
 
-    Ids that never occurred in training share row 0 and class 0.
+    Ids that occurred in training once or never share row 0 and class 0, so the former teach what to expect
+    of the latter.
     """
 
     shape: Architecture
@@ -151,9 +155,10 @@ class AttentionModel:
         seen, by_context = _context_counts(corpus)
         model = cls._from_counts(seen, by_context, corpus.boundary + 1, shape, seed)
         for phase, share in enumerate(np.diff(PHASE_ENDS, prepend=0)):
-            # Tasks that each overfit a few documents would drift apart, and their mean would be poor.
-            tasks = 1 + int(share * by_context.sum()) // (_LEAST_STEPS * _TOKENS_PER_STEP)
-            model = model._after_phase(corpus.rows.where(F.col("phase") == phase).coalesce(tasks), rate / 2**phase)
+            steps = int(share * by_context.sum()) // _TOKENS_PER_STEP
+            # Shards that each overfit a few documents would drift apart, and their mean would be poor.
+            shards = 1 + max(min(steps // _LEAST_STEPS, _FEW_SHARDS - 1), steps // _USUAL_STEPS)
+            model = model._after_phase(corpus.rows.where(F.col("phase") == phase), shards, rate / 2**phase)
         return model
 
     @classmethod
@@ -161,44 +166,42 @@ class AttentionModel:
         cls, seen: np.ndarray, by_context: np.ndarray, size: int, shape: Architecture, seed: int
     ) -> "AttentionModel":
         row, token_class, counts = np.zeros(size, np.intp), np.zeros(size, np.intp), np.full(size, 0.5)
-        row[seen], token_class[seen] = 1 + np.arange(len(seen)), 1 + cluster_tokens(by_context, shape.classes - 1)
         counts[seen] += by_context.sum(axis=1)
+        recurs = by_context.sum(axis=1) > 1
+        row[seen[recurs]] = 1 + np.arange(recurs.sum())
+        token_class[seen[recurs]] = 1 + cluster_tokens(by_context[recurs], shape.classes - 1)
         _, token_class = np.unique(token_class, return_inverse=True)
         totals, observed = np.bincount(token_class, counts), np.bincount(token_class, counts - 0.5) + 1
         shape = replace(shape, classes=len(totals))
         weights = Weights.initial(shape, 1 + len(seen), observed / observed.sum(), seed)
         return cls(shape, row, token_class, np.log(counts / totals[token_class]), weights)
 
-    def _after_phase(self, rows: DataFrame, rate: float) -> "AttentionModel":
-        """The mean of what all tasks learn from their part of `rows`, weighted by their tokens."""
+    def _after_phase(self, rows: DataFrame, shards: int, rate: float) -> "AttentionModel":
+        """The mean of what is learned from each shard of `rows`, weighted by its tokens."""
         shared = rows.sparkSession.sparkContext.broadcast(self)
-        learned = rows.select("ids").mapInArrow(
-            lambda batches: shared.value.learn(batches, rate), "place long, value float, tokens long"
-        )
+        lot = F.xxhash64("document", "phase")
+        dealt = rename_project(rows, "ids", lot=lot, shard=F.pmod(lot, shards)).repartition(4 * shards, "shard")
+        schema = "place long, value float, tokens long"
+        learned = dealt.groupBy("shard").applyInArrow(lambda shard: shared.value.learn(shard, rate), schema)
         mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
         found = learned.groupBy("place").agg(mean).toArrow()
         values = self.weights.flat()
         values[found[0].to_numpy()] = found[1].to_numpy()
         return replace(self, weights=self.weights.viewing(values))
 
-    def learn(self, batches: Iterator[pa.RecordBatch], rate: float) -> Iterator[pa.RecordBatch]:
-        """One task's work in a phase: all weights after descending on its shuffled windows."""
-        values, tokens = self.weights.flat(), 0
+    def learn(self, shard: pa.Table, rate: float) -> pa.Table:
+        """One task's work in a phase: all weights after descending on the shuffled windows of a shard."""
+        values = self.weights.flat()
         model, optimizer = replace(self, weights=self.weights.viewing(values)), Adam(values, rate)
-        steps = self._shuffled_steps(batches)
-        first = list(islice(steps, _LEAST_STEPS))
-        for number, windows in enumerate(chain(islice(cycle(first), _LEAST_STEPS), steps)):
-            optimizer.step(model._forward(windows).gradient(windows.counted).flat())
-            tokens += 0 if len(first) <= number < _LEAST_STEPS else int(windows.counted.sum())
-        if tokens:
-            places = np.arange(len(values))
-            yield pa.record_batch({"place": places, "value": values, "tokens": np.full_like(places, tokens)})
-
-    def _shuffled_steps(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
-        for batch in rebatched(batches, "ids", _CHUNK_BYTES):
-            windows, _ = cut_windows(batch["ids"], len(self.row) - 1, self.shape)
-            order = np.random.default_rng(0).permutation(len(windows.inputs))
-            yield from map(windows.take, np.array_split(order, -(-windows.targets.size // _TOKENS_PER_STEP)))
+        windows, _ = cut_windows(shard.sort_by("lot")["ids"].combine_chunks(), len(self.row) - 1, self.shape)
+        steps = self._in_steps(np.random.default_rng(0).permutation(len(windows.inputs)))
+        for some in map(windows.take, islice(cycle(steps), max(len(steps), _LEAST_STEPS))):
+            optimizer.step(model._forward(some).gradient(some.counted).flat())
+        places = np.arange(len(values))
+        return pa.table({"place": places, "value": values, "tokens": np.full_like(places, windows.counted.sum())})
+
+    def _in_steps(self, windows: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(windows, -(-len(windows) * self.shape.stride // _TOKENS_PER_STEP))
 
     def _forward(self, windows: Windows) -> Forward:
         return Forward(self.weights, self.row.take(windows.inputs), self.token_class.take(windows.targets))
@@ -206,9 +209,8 @@ class AttentionModel:
     def log_probabilities(self, texts: pa.Array) -> np.ndarray:
         """The natural logarithm of the probability of each of a few tokenized texts."""
         windows, n_windows = cut_windows(texts, len(self.row) - 1, self.shape)
-        step, sums = _TOKENS_PER_STEP // self.shape.stride, []
-        for start in range(0, len(windows.inputs), step):
-            some = windows.take(slice(start, start + step))
+        sums = []
+        for some in map(windows.take, self._in_steps(np.arange(len(windows.inputs)))):
             of_tokens = self._forward(some).log_probabilities() + self.log_share.take(some.targets)
             sums.append((of_tokens * some.counted) @ np.ones(self.shape.stride))
         return run_sums(np.concatenate(sums), n_windows, np.float64)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playframe.llm import pii
 from playframe.llm.embedding_dedup import near_duplicate_vectors
+from playframe.llm.fingerprints import OnePermutationMinHash
 from playframe.llm.language_id import LanguageProfiles
 from playframe.llm.language_model import AttentionModel, Tokenized
 from playframe.llm.licenses import scan_licenses
@@ -39,6 +40,12 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a 128-byte fingerprint, from which its likeness to any other can be estimated."""
+    fingerprint = OnePermutationMinHash().fingerprint(F.col("text"))
+    return rename_project(_documents(spark, data_dir), "doc_id", fingerprint=fingerprint)
+
+
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by the attention model and by word frequencies, both learned from four fifths of them."""
     documents = _documents(spark, data_dir)

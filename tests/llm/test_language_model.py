@@ -97,6 +97,9 @@ def test_attention_learns_a_rule_that_reaches_past_the_previous_token(spark):
     assert scores[300] == pytest.approx(scores[301]) and scores[None] == pytest.approx(scores[400])
     assert np.bincount(model.token_class, np.exp(model.log_share)) == pytest.approx(1)
 
+    from_training_rows_alone = AttentionModel.train(Tokenized.of(documents(spark, rows[149::-1]).repartition(2)))
+    assert from_training_rows_alone.weights.flat() == pytest.approx(model.weights.flat())
+
 
 @pytest.mark.parametrize("broadcast_words", [0, 30, 10_000])
 def test_word_scores_are_exact_however_many_words_are_broadcast(spark, broadcast_words):

@@ -1,6 +1,5 @@
 """The queries and the pipeline on sample tables, on odd rows and on no rows."""
 
-import inspect
 import re
 import zlib
 from collections import Counter
@@ -11,17 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from playframe.catalog import jobs_of
 from playframe.llm import queries
 from playframe.storage import parquet
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stated, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 from tests.test_lost_executors import lose_executor_data
 
-QUERIES = [
-    query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-]
+QUERIES = list(jobs_of(queries).values())
 
 
 def tables_in(data_dir: str) -> dict[str, pa.Table]:
@@ -98,7 +94,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rows = [(n, f"{prose(n, 40)}\n{footer}", "aa", "abccc"[n % 5]) for n in range(50)]
     rows += [(60, original, "aa", "a"), (61, edited(original, 2, 1), None, "a"), (62, original, "aa", None)]
     rows += [(70, None, "aa", "a"), (71, "", None, None), (72, "12 34", "aa", "a"), (None, prose(1002, 40)), rows[0]]
-    counted = documents(spark, rows).selectExpr("*", "long(length(text)) AS n_chars", "7 AS n_lines")
+    counted = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars", "7 AS n_lines")
     given = with_clashing_columns(counted)
     given.write.parquet(f"{tmp_path}/documents.parquet")
 
