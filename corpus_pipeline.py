@@ -2,11 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return rows with the columns of their input; the last tells where each piece of a document lies in which sequence.
+
+Every stage reads whole texts, passes other columns on whatever their names, and turns no rows into no rows. What it
+does with nulls and repeated rows is said below. To run it: `python corpus_pipeline.py run <data folder>`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playframe import cli
 from playframe.llm.language_id import LanguageProfiles, keep_recognised
 from playframe.llm.line_dedup import deduplicate_lines
 from playframe.llm.mixing import mix_sources, weights_in_turn
@@ -18,13 +22,19 @@ from playframe.storage.parquet import write_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that resemble a language learned from the labelled rows. Null and letterless texts go."""
+    """Keep the rows, repeated or not, whose text resembles a language learned from those that have a `lang`.
+
+    Null and letterless texts go. If no row has a language, none is learned and all go.
+    """
     ship_library(spark.sparkContext)
     return keep_recognised(docs, LanguageProfiles.learn(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines of 40 characters or more that five documents share out of all but one. Every row stays."""
+    """Take lines of 40 characters or more that five documents share out of all but the largest id, and renew `n_chars`.
+
+    Every row stays. Repeated rows count as one document, and a row with a null text or id keeps its text.
+    """
     ship_library(spark.sparkContext)
     cleaned = deduplicate_lines(boxed(docs, F.col("doc_id"), F.col("text")), min_length=40, min_documents=5)
     row = F.col("row").withField("text", F.col("text"))
@@ -34,19 +44,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles.
+
+    Null and blank texts are linked with nothing and stay. Of repeated rows one stays, and rows without an id go.
+    """
     ship_library(spark.sparkContext)
     return drop_near_duplicates(docs, MinMaxHashing(shingle_words=5, percent=80))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 5, 2, 1 in turn over 150% of the words. A document stays once or twice, or goes."""
+    """Weigh the sources 5, 2, 1 in turn over 150% of the words. A document stays once or twice, or goes.
+
+    A null source is a source of its own. Repeated rows count once, and rows without words or without an id go.
+    """
     ship_library(spark.sparkContext)
     return mix_sources(docs, weights_in_turn(5, 2, 1), volume=1.5, max_epochs=2).resample(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into sequences of at most 4096 tokens."""
+    """Pack every row, repeats included, into sequences of at most 4096 tokens. A null text is one end token."""
     ship_library(spark.sparkContext)
     return pack_sequences(docs, capacity=4096)
 
@@ -69,3 +85,7 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output and f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
