@@ -73,12 +73,14 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
 
 def test_held_out_texts_score_about_as_well_as_training_texts(spark, odd_dir):
     scores = queries.text_scores(spark, odd_dir).toPandas()
-    totals = scores[scores.doc_id >= 0].groupby("held_out").sum()
+    # The two folds differ in their mix of languages, so they are compared within one.
+    english = tables_in(odd_dir)["documents"].to_pandas().query("lang == 'en'").doc_id
+    totals = scores[scores.doc_id.isin(english)].groupby("held_out").sum()
     per_subword = totals.score / totals.n_subwords
     assert len(scores) == len(tables_in(odd_dir)["documents"]) and scores.notna().all(axis=None)
     assert (scores.train_tokens == scores.n_tokens[~scores.held_out].sum()).all()
     # Subword frequencies alone give about -2.5.
-    assert per_subword[True] > -2.2 and per_subword[True] == pytest.approx(per_subword[False], abs=0.15)
+    assert per_subword[True] > -2.2 and per_subword[True] == pytest.approx(per_subword[False], abs=0.1)
 
 
 def test_no_rows_give_no_rows(spark, small_dir, tmp_path):
@@ -91,7 +93,7 @@ def test_no_rows_give_no_rows(spark, small_dir, tmp_path):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     footer, original = prose(1000, 12), prose(1001, 300)
-    rows = [(n, f"{prose(n, 40)}\n{footer}", "aa", "abccc"[n % 5]) for n in range(50)]
+    rows = [(n, f"{prose(n, 40)}\n{footer}", "aa", "aabcc"[n % 5]) for n in range(50)]
     rows += [(60, original, "aa", "a"), (61, edited(original, 2, 1), None, "a"), (62, original, "aa", None)]
     rows += [(70, None, "aa", "a"), (71, "", None, None), (72, "12 34", "aa", "a"), (None, prose(1002, 40)), rows[0]]
     counted = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars", "7 AS n_lines")
