@@ -103,7 +103,8 @@ class ProjectionPasses:
 
     def link_neighbours(self, segment: pa.Table) -> pa.Table:
         """Sort a segment by key, and connect the similar pairs that lie within a window."""
-        comparison, places = _Comparison(segment.sort_by([("key", "ascending"), ("node", "ascending")]), self.threshold), np.arange(len(segment))
+        in_order = segment.sort_by([("key", "ascending"), ("node", "ascending")])
+        comparison, places = _Comparison(in_order, self.threshold), np.arange(len(segment))
         step, reach = _ROWS_PER_PRODUCT, _ROWS_PER_PRODUCT + self.window
         pairs = (comparison.similar_pairs(places[at : at + step], places[at : at + reach]) for at in places[::step])
         return comparison.links(pairs)
@@ -136,8 +137,9 @@ def _components(keyed: DataFrame, plan: ProjectionPasses) -> Components:
     components = Components.of(found)
     if not crowded.size:
         return components
-    members = rename_project(entries.where(F.col("count").isNotNull()), "group", "node", "vector", weight=F.lit(1))
-    tiles = unsettled_tiles(members, components, _WINDOWS_PER_SHARD * plan.window)
+    members = rename_project(entries.where(F.col("count").isNotNull()), "group", "node", weight=F.lit(1))
+    places = unsettled_tiles(members, components, _WINDOWS_PER_SHARD * plan.window).select("tile", "node", "side")
+    tiles = lookup_join(keyed, places, ["node"], spread_by=["node"])
     return components.joined_by(per_tile(tiles, lambda tile: plan.link_tile(tile), LINK_SCHEMA, "vector"))
 
 
@@ -155,7 +157,8 @@ def _count_links(members: DataFrame, plan: ProjectionPasses) -> DataFrame:
     scaled = members.withColumn("scaled", F.zip_with("vector", F.array_repeat(largest, "length"), lambda x, by: x / by))
     coordinates = scaled.select("group", F.posexplode("scaled").alias("axis", "value"))
     sums = coordinates.groupBy("group", "axis").agg(F.sum("value").alias("value"))
-    centres = sums.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
+    centres = sums.groupBy("group").agg(centre.alias("centre"))
     centred = salted_join(scaled, centres, ["group"], spread_by=["node"])
     cosine = F.try_divide(_dot("scaled", "centre"), F.sqrt(_dot("scaled", "scaled") * _dot("centre", "centre")))
     in_core = or_zero(cosine) > math.sqrt((1 + plan.threshold) / 2) + 1e-9
