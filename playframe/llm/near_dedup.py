@@ -8,7 +8,8 @@ and the estimate varies a little less. Documents that agree in a band of the sig
 2. Each document is compared with one pivot: the smallest id of most of its buckets. That connects a group of near
    copies with work in proportion to its size.
 3. In every bucket that still holds several components, all pairs across components are compared, tile by tile:
-   by their signatures first, so that texts are only moved for pairs that can be similar.
+   by their signatures first, so that texts are only moved for pairs that can be similar. A crowd of texts that
+   only share a passage is thinned out before, since a text with too many shingles of its own is similar to none.
 
 So the components are those of all similar pairs that share any bucket, and every link is confirmed on whole sets.
 """
@@ -51,6 +52,8 @@ _BLOCK_BYTES = 4 * 1024**2
 _LEAST_WEIGHT = 8 * 1024
 # A bucket is crowded, and spread over tasks, if this many of every so many documents fall into it.
 _CROWD, _ONE_IN = 8, 64
+# With more components than this in a bucket, counting its shingles is cheaper than comparing its pairs.
+_SCATTERED = 1_000
 # Signatures rule a pair out only if they agree this many standard deviations less than the threshold requires.
 _DEVIATIONS = 5
 
@@ -115,6 +118,12 @@ class MinMaxHashing:
                 }
             )
 
+    def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches, "text", CHUNK_BYTES):
+            sets = self.shingle_sets(batch["text"])
+            nodes = np.repeat(batch["node"].to_numpy(), [len(shingles) for shingles in sets])
+            yield pa.record_batch({"node": nodes, "shingle": np.concatenate(sets).view(np.int64)})
+
     def shortlist(self, tile: pa.Table) -> pa.Table:
         """The members of a tile whose signature is near enough to that of a member of another component."""
         sketches = unpacked(tile["sketch"].combine_chunks())[0].reshape(len(tile), -1)
@@ -171,7 +180,30 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     found = {"pivot": F.min("node"), "size": F.count("*")}
     sized = entries.withColumn("apart", F.when(F.col("size").isNotNull(), F.col("node")))
     sized = sized.withColumns({name: F.coalesce(name, value.over(bucket)) for name, value in found.items()})
-    return materialize(sized.where(F.col("size") > 1).select("group", "node", "weight", "pivot"))
+    return materialize(sized.where(F.col("size") > 1).select("group", "node", "weight", "pivot", "size"))
+
+
+def _without_loners(
+    members: DataFrame, components: Components, signed: DataFrame, texts: DataFrame, method: MinMaxHashing
+) -> DataFrame:
+    """In buckets of very many components, leave out the texts that share too few shingles with all the others."""
+    in_crowds = components.label(members.where(F.col("size") > _SCATTERED), spread_by="group")
+    parts = in_crowds.groupBy("group").agg(F.count_distinct("component").alias("parts"))
+    scattered = Lookup.of(parts.where(F.col("parts") > _SCATTERED))
+    if not scattered.size:
+        return members
+    marked = scattered.join(members, ["group"], "left", spread_by=["node"])
+    crowd = marked.where(F.col("parts").isNotNull()).select("node").distinct()
+    crowd_texts = lookup_join(texts, crowd, ["node"], spread_by=["node"])
+    shingles = crowd_texts.mapInArrow(method.list_shingles, "node long, shingle long")
+    holders = shingles.groupBy("shingle").agg(*named(holders=F.count("*"), node=F.min("node")))
+    own = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
+    # An id may have several texts. It is a loner only if the bound holds for each of them.
+    sizes = signed.groupBy("node").agg(*named(all=F.sum("n_shingles"), least=F.min("n_shingles")))
+    is_loner = 100 * (F.col("all") - F.col("own")) < method.percent * F.col("least")
+    loners = own.join(sizes, "node").where(is_loner).select("node", "own")
+    judged = lookup_join(marked, loners, ["node"], "left", spread_by=["group"])
+    return materialize(judged.where(F.col("parts").isNull() | F.col("own").isNull()))
 
 
 def near_duplicates(documents: DataFrame, method: MinMaxHashing = MinMaxHashing()) -> DataFrame:
@@ -206,7 +238,8 @@ def near_duplicates(documents: DataFrame, method: MinMaxHashing = MinMaxHashing(
     copies = marked.where(F.col("peer") != F.col("node")).select("node", "peer")
     components = Components.of(links_in(around_pivots).union(copies))
 
-    unsettled = placed(originals, unsettled_tiles(members.drop("pivot"), components, _BLOCK_BYTES))
+    hopeful = _without_loners(members, components, worded, suspect_texts, method).select("group", "node", "weight")
+    unsettled = placed(originals, unsettled_tiles(hopeful, components, _BLOCK_BYTES))
     schema = unsettled.select("tile", "node", "side", "component").schema.toDDL()
     shortlisted = per_tile(unsettled, lambda tile: method.shortlist(tile), schema, "component", "sketch")
     components = components.joined_by(links_in(shortlisted))

@@ -39,11 +39,28 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, width, is_split):
     texts = hard_corpus()
     if is_split:
         monkeypatch.setattr(near_dedup, "_BLOCK_BYTES", 100_000)
+        monkeypatch.setattr(near_dedup, "_ONE_IN", 2)
+        monkeypatch.setattr(near_dedup, "_SCATTERED", 5)
     with settings(spark, {MAX_GROUP_ROWS: 200} if is_split else {}):
         found = near_duplicates(documents(spark, enumerate(texts)), MinMaxHashing(shingle_words=width))
         assert tuples(found) == brute_force(texts, width)
 
 
+def test_texts_that_only_share_a_long_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    texts = [f"{prose(1, 150)} {prose(100 + seed, 45)}" for seed in range(600)]
+    texts += [edited(text, 2, seed=1) for text in texts[:5]]
+    unsettled_tiles, compared = near_dedup.unsettled_tiles, set()
+
+    def noting(members, *others):
+        compared.update(row.node for row in members.collect())
+        return unsettled_tiles(members, *others)
+
+    monkeypatch.setattr(near_dedup, "unsettled_tiles", noting)
+    monkeypatch.setattr(near_dedup, "_SCATTERED", 5)
+    assert tuples(near_duplicates(documents(spark, enumerate(texts)))) == brute_force(texts, 5)
+    assert len(compared) < 30
+
+
 def test_both_extremes_estimate_the_similarity_without_bias():
     method = MinMaxHashing(shingle_words=1)
     texts = [" ".join(f"{pair}w{n}" for n in range(start, start + 3)) for pair in range(3_000) for start in (0, 1)]
