@@ -38,7 +38,7 @@ from playframe.llm.arrays import (
     unpacked,
 )
 from playframe.llm.components import LINK_SCHEMA, Components, links_to_roots
-from playframe.llm.tables import boxed, document_id, text_or_empty
+from playframe.llm.tables import boxed, document_id, text_or_empty, without_repeats
 from playframe.llm.tiles import per_tile, sides, tiles_around_pivots, unsettled_tiles
 from playframe.llm.words import CHUNK_BYTES, shingle_hashes
 from playframe.operators.columns import named, rename_project
@@ -226,6 +226,7 @@ def near_duplicates(documents: DataFrame, method: MinMaxHashing = MinMaxHashing(
     usual_pivot = F.mode(F.nullif("pivot", "node"), deterministic=True)
     suspects = Lookup.of(members.groupBy("node").agg(*named(group=usual_pivot, weight=F.max("weight"))))
     suspect_texts = materialize(suspects.join(texts, ["node"], spread_by=["node"]).select("node", "text"))
+    suspect_texts = without_repeats(suspect_texts, "node")
 
     def placed(rows: DataFrame, tiles: DataFrame) -> DataFrame:
         return lookup_join(rows, tiles.select("tile", "node", "side", "component"), ["node"], spread_by=["node"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playframe.session import ship_library
 from playframe.storage.folders import stored_bytes
+from playframe.storage.parquet import materialize
 
 DOCUMENT_KEY_SCHEMA = "document struct<doc_id: long, text_hash: long>"
 _BYTES_PER_CORE = 4 * 1024**2
@@ -42,3 +43,9 @@ def in_fold(folds: int, fold: int, doc_id: str = "doc_id") -> Column:
 def boxed(documents: DataFrame, *columns: Column) -> DataFrame:
     """Each row as the struct `row` beside some working columns, whose names then cannot clash with the caller's."""
     return documents.select(F.struct("*").alias("row"), *columns)
+
+
+def without_repeats(stored: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of a stored table. Only `key` is shuffled, unless some value of it really occurs twice."""
+    has_repeats = not stored.groupBy(key).count().where(F.col("count") > 1).isEmpty()
+    return materialize(stored.distinct()) if has_repeats else stored
