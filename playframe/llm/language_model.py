@@ -92,7 +92,8 @@ def cut_windows(texts: pa.Array, boundary: int, shape: Architecture) -> tuple[Wi
     frames = np.lib.stride_tricks.sliding_window_view(stream, shape.window + 1)
     framed = frames[np.repeat(starts[:-1], n_windows) + done]
     counted = np.arange(shape.stride) < (np.repeat(counts, n_windows) - done)[:, None]
-    return Windows(framed[:, :-1], framed[:, lead:], counted), n_windows
+    # Taking rows from a view would copy all of it every time.
+    return Windows(framed[:, :-1].copy(), framed[:, lead:].copy(), counted), n_windows
 
 
 def _context_counts(corpus: Tokenized) -> tuple[np.ndarray, np.ndarray]:
