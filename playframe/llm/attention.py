@@ -4,6 +4,7 @@ A window's first positions only give context. Each of the others attends to itse
 it, and predicts the class of the next token.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,6 +12,9 @@ import numpy as np
 
 # Logits are held within this range, which makes their exponentials safe without a pass to find each maximum.
 _LOGIT_LIMIT = 30.0
+# In single precision, adding this to a number's bits multiplies it by about e, and these are the bits of 1.
+_EXPONENT_SCALE = 2**23 / math.log(2)
+_BITS_OF_ONE = 127.0 * 2**23
 
 
 @dataclass(frozen=True)
@@ -60,8 +64,19 @@ class Weights(NamedTuple):
         return Weights(*(part.reshape(array.shape) for part, array in zip(parts, self)))
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _exponentials(scaled_logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The exponentials of logits, given times `_EXPONENT_SCALE`, plus a bias. The logits are overwritten.
+
+    A single-precision number's bits, read as an integer, are nearly proportional to its logarithm, so a cast gives
+    the exponential within 6% at a fifth of the cost (Schraudolph, 1999). Both softmaxes are normalised by these
+    same values, so their results remain exact probabilities. Doubles take the exact function.
+    """
+    scaled_logits += (bias * _EXPONENT_SCALE + _BITS_OF_ONE).astype(scaled_logits.dtype)
+    reach = _LOGIT_LIMIT * _EXPONENT_SCALE
+    bits = np.clip(scaled_logits, _BITS_OF_ONE - reach, _BITS_OF_ONE + reach, out=scaled_logits)
+    if bits.dtype == np.float32:
+        return bits.astype(np.int32).view(np.float32)
+    return np.exp((bits - _BITS_OF_ONE) / _EXPONENT_SCALE)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -81,18 +96,17 @@ class Forward:
 
         self._keys = weights.embedding.take(inputs, axis=0)
         self._own = self._keys[:, window - stride :].reshape(-1, width)
-        self._queries = (self._own @ (weights.query_key / width)).reshape(self._by_window)
-        self._attention = _exponentials(self._queries @ self._keys.transpose(0, 2, 1))
-        self._attention *= np.exp(weights.distance_bias[self._distances]) * (self._distances >= 0)
+        self._scaled_queries = (self._own @ (weights.query_key * _EXPONENT_SCALE / width)).reshape(self._by_window)
+        scores = self._scaled_queries @ self._keys.transpose(0, 2, 1)
+        self._attention = _exponentials(scores, weights.distance_bias[self._distances])
+        self._attention *= (self._distances >= 0).astype(scores.dtype)
         self._attention *= 1 / _row_sums(self._attention)
         self._context = (self._attention @ self._keys).reshape(-1, width)
 
         self._hidden = self._context @ weights.value
         self._hidden += self._own
         np.maximum(self._hidden, 0, out=self._hidden)
-        logits = weights.output @ self._hidden.T
-        logits += weights.class_bias[:, None]
-        self._odds = _exponentials(logits)
+        self._odds = _exponentials(weights.output * _EXPONENT_SCALE @ self._hidden.T, weights.class_bias[:, None])
         self._total_odds = self._odds.sum(axis=0)
 
     def log_probabilities(self) -> np.ndarray:
@@ -101,7 +115,7 @@ class Forward:
 
     def gradient(self, counted: np.ndarray) -> Weights:
         """The gradient of the mean negative log probability of the targets that are marked in `counted`."""
-        weights, (_, stride, width) = self._weights, self._by_window
+        weights, (count, stride, width) = self._weights, self._by_window
         shares = (counted.ravel() / counted.sum()).astype(self._odds.dtype)
         of_logits = self._odds * (shares / self._total_odds)
         of_logits.ravel()[self._hits] -= shares
@@ -110,14 +124,15 @@ class Forward:
 
         of_context = (of_hidden @ weights.value.T).reshape(self._by_window)
         of_scores = of_context @ self._keys.transpose(0, 2, 1)
-        of_scores -= _row_sums(of_scores * self._attention)
+        of_scores -= _row_sums(of_context * self._context.reshape(self._by_window))
         of_scores *= self._attention
         of_queries = (of_scores @ self._keys).reshape(-1, width) / width
         of_keys = self._attention.transpose(0, 2, 1) @ of_context
-        of_keys += of_scores.transpose(0, 2, 1) @ self._queries
-        of_keys[:, -stride:] += (of_queries @ weights.query_key.T + of_hidden).reshape(self._by_window)
+        of_keys += of_scores.transpose(0, 2, 1) @ (self._scaled_queries / _EXPONENT_SCALE)
+        of_own = of_queries @ weights.query_key.T + of_hidden
+        of_keys.reshape(count, -1)[:, -stride * width :] += of_own.reshape(count, -1)
 
-        tokens, visible = self._inputs.ravel().astype(np.intp), self._distances >= 0
+        tokens, visible = self._inputs.ravel(), self._distances >= 0
         by_token = [np.bincount(tokens, column, len(weights.embedding)) for column in of_keys.reshape(-1, width).T]
         return Weights(
             embedding=np.stack(by_token, axis=1, dtype=shares.dtype),

@@ -49,6 +49,16 @@ def test_the_gradient_matches_finite_differences():
     assert Forward(weights, inputs, targets).gradient(counted).flat() == pytest.approx(slopes, abs=1e-6)
 
 
+def test_single_precision_gives_true_probabilities_close_to_the_exact_ones():
+    exact, inputs = random_weights(), np.random.default_rng(3).integers(0, 7, (50, 5))
+    chances = [
+        np.exp([Forward(weights, inputs, np.full((50, 3), target)).log_probabilities() for target in range(3)])
+        for weights in (exact.viewing(exact.flat().astype(np.float32)), exact)
+    ]
+    assert chances[0].sum(axis=0) == pytest.approx(1, abs=1e-5)
+    assert chances[0] == pytest.approx(chances[1], abs=0.03)
+
+
 def test_overlapping_windows_predict_every_token_once():
     sequences = [[*(n % 6 for n in range(length)), BOUNDARY] for length in range(12)]
     windows, n_windows = cut_windows(as_texts(*sequences), BOUNDARY, SHAPE)
