@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from playframe.llm import subwords
 from playframe.llm.arrays import bounds_of, packed, ranges, rebatched, run_sums, unpacked
 from playframe.llm.attention import Adam, Architecture, Forward, Weights
-from playframe.llm.tables import DOCUMENT_KEY_SCHEMA, document_key, text_or_empty
+from playframe.llm.tables import DOCUMENT_KEY_SCHEMA, without_repeats
+from playframe.llm.words import WordReader, read_words
 from playframe.operators.columns import rename_project
 from playframe.storage.parquet import write_table
 
@@ -51,22 +52,24 @@ class Tokenized:
     boundary: int
 
     @classmethod
-    def of(cls, documents: DataFrame, tokenizer: str | None = None) -> "Tokenized":
-        """Tokenize every whole text with A-Z in lower case. A null text is an empty one, which has only its end."""
+    def of(cls, documents: DataFrame, *also: WordReader, tokenizer: str | None = None) -> "Tokenized":
+        """Tokenize every whole text with A-Z in lower case, by a tokenizer that drops white space.
+
+        A null text is an empty one, which has only its end. Rows with the same `doc_id`, which may be null, and
+        the same text give one row. Other columns are ignored; those of the readers in `also`
+        are added in the same pass.
+        """
         vocabulary = documents.sparkSession.sparkContext.broadcast(subwords.read_vocabulary(tokenizer))
         boundary = subwords.encoder_for(vocabulary.value).size
 
-        def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in rebatched(batches, "text", subwords.CHUNK_BYTES):
-                ids, counts = subwords.encoder_for(vocabulary.value).encode(pc.ascii_lower(batch["text"]), boundary)
-                ids = packed(ids.astype(np.min_scalar_type(boundary)), counts)
-                yield pa.record_batch({"document": batch["document"], "ids": ids})
+        def tokenize(words: pa.DictionaryArray, n_words: np.ndarray) -> dict:
+            ids, counts = subwords.encoder_for(vocabulary.value).encode_words(words, n_words, boundary)
+            return {"ids": packed(ids.astype(np.min_scalar_type(boundary)), counts)}
 
-        texts = documents.select(document_key(), text_or_empty())
         lot = F.pmod(F.xxhash64("document"), 2**20) / 2**20
         phase = sum((lot >= end).cast("int") for end in PHASE_ENDS)
-        rows = texts.mapInArrow(tokenize, f"{DOCUMENT_KEY_SCHEMA}, ids binary").withColumn("phase", phase)
-        return cls(write_table(rows, None, partition_by=["phase"]), boundary)
+        rows = read_words(documents, WordReader("ids binary", tokenize), *also).withColumn("phase", phase)
+        return cls(without_repeats(write_table(rows, None, partition_by=["phase"]), "document"), boundary)
 
 
 class Windows(NamedTuple):
@@ -217,10 +220,9 @@ class AttentionModel:
         return run_sums(np.concatenate(sums), n_windows, np.float64)
 
     def score(self, corpus: Tokenized) -> DataFrame:
-        """Per row: its `document`, `n_subwords` with the end, and `score`, the log10 probability of its whole text.
+        """Per `document`: `n_subwords` with the end, and `score`, the log10 probability of its whole text.
 
-        A null or empty text scores as its end alone. Rows are scored one by one, so repeats score alike and a
-        null `doc_id` does no harm. No rows give no rows.
+        A null or empty text scores as its end alone, equal texts score alike, and no rows give no rows.
         """
         shared = corpus.rows.sparkSession.sparkContext.broadcast(self)
         id_bytes = np.min_scalar_type(corpus.boundary).itemsize

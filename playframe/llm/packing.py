@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playframe.llm import subwords
 from playframe.llm.arrays import bounds_of, owners, ranges, rebatched
 from playframe.llm.tables import document_id
+from playframe.llm.words import LOOKUP_CHUNK_BYTES
 from playframe.storage.parquet import materialize_measured
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -38,7 +39,7 @@ def cut_into_pieces(
     vocabulary = documents.sparkSession.sparkContext.broadcast(subwords.read_vocabulary(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatched(batches, "text", subwords.CHUNK_BYTES):
+        for batch in rebatched(batches, "text", LOOKUP_CHUNK_BYTES):
             ids, counts = subwords.encoder_for(vocabulary.value).encode(batch["text"], end_id)
             n_pieces = -(-counts // capacity)
             document, piece = owners(n_pieces), ranges(0, n_pieces)
@@ -98,7 +99,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, *, pieces_per_shard: in
     piles = pieces.groupBy(*pieces.columns).agg(F.count("*").alias("copies"))
     piles, found = materialize_measured(piles, pieces=F.sum("copies"))
     shards = max(1, math.ceil((found["pieces"] or 0) / pieces_per_shard))
-    # A pile goes round the shards, starting at one that depends on the piece.
+    # A pile is dealt to the shards in turn, starting at one that depends on the piece.
     turn = F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(shards)) - 1))
     dealt = piles.withColumn("turn", turn).select(
         *pieces.columns,

@@ -50,9 +50,10 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by the attention model and by word frequencies, both learned from four fifths of them."""
     documents = _documents(spark, data_dir)
     words = UnigramModel.learn(documents.where(~in_fold(5, 1)))
-    corpus, held_out = Tokenized.of(documents), in_fold(5, 1, "document.doc_id")
+    corpus, held_out = Tokenized.of(documents, words.reader()), in_fold(5, 1, "document.doc_id")
     model = AttentionModel.train(replace(corpus, rows=corpus.rows.where(~held_out)))
-    return words.score(documents).join(model.score(corpus).dropDuplicates(["document"]), "document").select(
+    scores = words.totals(corpus.rows).join(model.score(corpus), "document")
+    return scores.select(
         "document.doc_id",
         held_out.alias("held_out"),
         *("n_tokens", "n_known"),

@@ -15,8 +15,6 @@ from playframe.llm.arrays import bounds_of, run_sums
 from playframe.llm.words import places_among, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# Large chunks repeat more of their words, and the remembered words are searched once per chunk.
-CHUNK_BYTES = 8 * 1024**2
 
 _REMEMBERED_BYTES = 32 * 1024**2
 _WORDS_PER_CALL = 256

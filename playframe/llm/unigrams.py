@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playframe.llm.arrays import bounds_of, rebatched, run_sums
-from playframe.llm.tables import DOCUMENT_KEY_SCHEMA, document_key, text_or_empty
-from playframe.llm.words import places_among, split_words
+from playframe.llm.tables import text_or_empty
+from playframe.llm.words import LOOKUP_CHUNK_BYTES, WordReader, places_among, read_words, split_words
 from playframe.operators.columns import named, rename_project
 from playframe.operators.skew import salted_join
 from playframe.storage.parquet import materialize, materialize_measured
@@ -25,13 +25,12 @@ from playframe.storage.parquet import materialize, materialize_measured
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 SMOOTHING = 0.5
-
-_CHUNK_BYTES = 8 * 1024**2
+BROADCAST_WORDS = 400_000
 _LONGEST_BROADCAST_WORD = 32
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rebatched(batches, "text", 2 * _CHUNK_BYTES):
+    for batch in rebatched(batches, "text", 2 * LOOKUP_CHUNK_BYTES):
         words, counts = pc.value_counts(split_words(pc.ascii_lower(batch["text"]))[0]).flatten()
         yield pa.record_batch({"word": words, "count": counts})
         yield pa.record_batch({"word": pa.array([END], words.type), "count": [len(batch)]})
@@ -58,35 +57,39 @@ class UnigramModel:
         )
         return cls(counts, **{name: total or 0 for name, total in found.items()})
 
-    def score(self, documents: DataFrame, broadcast_words: int = 400_000) -> DataFrame:
-        """Per distinct `document`: `n_tokens`, the `n_known` that were counted, and the log10 probability `base_score`.
+    def score(self, documents: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+        """Per `document`: `n_tokens`, the `n_known` that were counted, and the log10 probability `base_score`.
+
+        A null or empty text is its end alone. Rows with the same `doc_id`, which may be null, and the same text
+        give one row. Other columns are ignored, and no rows give no rows.
+        """
+        return self.totals(materialize(read_words(documents, self.reader(broadcast_words))))
+
+    def reader(self, broadcast_words: int = BROADCAST_WORDS) -> WordReader:
+        """The first half of `score`, which can share a pass over the texts: frequent words are settled, others listed.
 
-        Every token scores as an unknown one would, plus a gain that depends on its count.
+        Every token scores as an unknown one would, plus a `gain` that depends on its count.
         """
         short = self.counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
         head = short.where(F.col("count") >= self._least_count(short, broadcast_words)).toArrow()
-        head = documents.sparkSession.sparkContext.broadcast((head["word"].combine_chunks(), head["count"].to_numpy()))
-
-        def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            frequent, counts = head.value
-            gains = np.append(np.log10(1 + counts / SMOOTHING), 0)
-            for batch in rebatched(batches, "text", _CHUNK_BYTES):
-                words, n_words = split_words(pc.ascii_lower(batch["text"]))
-                encoded = words.dictionary_encode()
-                places = places_among(encoded.dictionary, frequent)[encoded.indices.to_numpy()]
-                n_rare = run_sums(places < 0, n_words)
-                yield pa.record_batch(
-                    {
-                        "document": batch["document"],
-                        "n_tokens": n_words + 1,
-                        "n_known": n_words - n_rare,
-                        "gain": run_sums(gains[places], n_words, np.float64),
-                        "rare": pa.ListArray.from_arrays(bounds_of(n_rare).astype(np.int32), words.filter(places < 0)),
-                    }
-                )
-
-        schema = f"{DOCUMENT_KEY_SCHEMA}, n_tokens long, n_known long, gain double, rare array<string>"
-        settled = materialize(documents.select(document_key(), text_or_empty()).mapInArrow(score_frequent, schema))
+        gains = np.append(np.log10(1 + head["count"].to_numpy() / SMOOTHING), 0)
+        shared = self.counts.sparkSession.sparkContext.broadcast((head["word"].combine_chunks(), gains))
+
+        def settle_frequent(words: pa.DictionaryArray, n_words: np.ndarray) -> dict:
+            frequent, gain_at = shared.value
+            places = places_among(words.dictionary, frequent)[words.indices.to_numpy()]
+            n_rare, rare = run_sums(places < 0, n_words), words.filter(places < 0).dictionary_decode()
+            return {
+                "n_tokens": n_words + 1,
+                "n_known": n_words - n_rare,
+                "gain": run_sums(gain_at[places], n_words, np.float64),
+                "rare": pa.ListArray.from_arrays(bounds_of(n_rare).astype(np.int32), rare),
+            }
+
+        return WordReader("n_tokens long, n_known long, gain double, rare array<string>", settle_frequent)
+
+    def totals(self, settled: DataFrame) -> DataFrame:
+        """The second half of `score`, from a stored table with the columns of `reader`."""
         rare = settled.select("document", F.posexplode("rare").alias("place", "word"))
         found = rename_project(
             salted_join(rare, self.counts, ["word"], spread_by=["document", "place"]),
@@ -94,7 +97,7 @@ class UnigramModel:
             n_known=F.lit(1),
             gain=F.log10(1 + F.col("count") / SMOOTHING),
         )
-        parts = settled.drop("rare").unionByName(found, allowMissingColumns=True)
+        parts = settled.select("document", "n_tokens", "n_known", "gain").unionByName(found, allowMissingColumns=True)
         # Each copy of a repeated row has added the same parts.
         copies, n_tokens = F.count("n_tokens"), F.max("n_tokens")
         unknown = math.log10(SMOOTHING / (self.tokens + SMOOTHING * (self.distinct + 1)))

@@ -1,16 +1,22 @@
 """Words and word shingles of many texts at once. A word is a run of anything but ASCII white space."""
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from playframe.llm.arrays import bounds_of, chunks, mix, random_bits, ranges, run_sums, unpacked
+from playframe.llm.arrays import bounds_of, chunks, mix, random_bits, ranges, rebatched, run_sums, unpacked
+from playframe.llm.tables import DOCUMENT_KEY_SCHEMA, document_key, text_or_empty
 
 # Chunks of this much text keep the temporary arrays of the functions below near the processor's cache.
 CHUNK_BYTES = 512 * 1024
+# Where each distinct word of a chunk is looked up, large chunks pay, because they repeat more of their words.
+LOOKUP_CHUNK_BYTES = 8 * 1024**2
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -20,10 +26,32 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
 
 
+class WordReader(NamedTuple):
+    """Columns that `read` derives from the dictionary-encoded words of some texts and their number in each."""
+
+    schema: str
+    read: Callable[[pa.DictionaryArray, np.ndarray], dict[str, pa.Array | np.ndarray]]
+
+
+def read_words(documents: DataFrame, *readers: WordReader) -> DataFrame:
+    """Per row, its `document` and the columns of all readers. Texts are lower-cased and split only once."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches, "text", LOOKUP_CHUNK_BYTES):
+            words, n_words = split_words(pc.ascii_lower(batch["text"]))
+            words, columns = words.dictionary_encode(), {"document": batch["document"]}
+            for reader in readers:
+                columns |= reader.read(words, n_words)
+            yield pa.record_batch(columns)
+
+    schema = ", ".join([DOCUMENT_KEY_SCHEMA, *(reader.schema for reader in readers)])
+    return documents.select(document_key(), text_or_empty()).mapInArrow(read, schema)
+
+
 def places_among(distinct: pa.Array, known: pa.Array) -> np.ndarray:
     """The place of each of some distinct words in a longer list of distinct words, or -1.
 
-    The hash table is built over the short list, which is the cheaper way round.
+    The hash table is built over the short list, which is cheaper.
     """
     asked_as = pc.index_in(known, distinct).fill_null(-1).to_numpy()
     found = np.flatnonzero(asked_as >= 0)

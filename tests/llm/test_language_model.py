@@ -100,7 +100,7 @@ def test_attention_learns_a_rule_that_reaches_past_the_previous_token(spark):
     scored = tuples(model.score(corpus), "document.doc_id", "score")
     scores = dict(scored)
 
-    assert len(scored) == len(rows) and all(-math.inf < score < 0 for score in scores.values())
+    assert len(scored) == len(set(rows)) and all(-math.inf < score < 0 for score in scores.values())
     # Without the rule, both colours of a phrase would cost log10(4).
     assert np.mean([scores[n] for n in range(150, 200)]) > -30 * 1.4 * math.log10(4)
     assert min(scores[n] for n in range(150, 200)) > max(scores[n] for n in range(200, 250))
