@@ -29,6 +29,8 @@ class Architecture:
     def __post_init__(self):
         if not 0 < self.stride <= self.window:
             raise ValueError("The stride must be positive and no longer than the window")
+        if self.width % 2:
+            raise ValueError("The width must be even")
 
 
 class Weights(NamedTuple):
@@ -80,7 +82,7 @@ def _exponentials(scaled_logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, which a matrix product finds several times faster than `sum`."""
+    """Sums over the last axis, which a matrix product finds several times faster than `sum`."""
     length = values.shape[-1]
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
 
@@ -126,21 +128,24 @@ class Forward:
         of_scores = of_context @ self._keys.transpose(0, 2, 1)
         of_scores -= _row_sums(of_context * self._context.reshape(self._by_window))
         of_scores *= self._attention
-        of_queries = (of_scores @ self._keys).reshape(-1, width) / width
+        of_queries = (of_scores @ self._keys).reshape(-1, width)
         of_keys = self._attention.transpose(0, 2, 1) @ of_context
-        of_keys += of_scores.transpose(0, 2, 1) @ (self._scaled_queries / _EXPONENT_SCALE)
-        of_own = of_queries @ weights.query_key.T + of_hidden
+        of_keys += of_scores.transpose(0, 2, 1) @ (self._scaled_queries * (1 / _EXPONENT_SCALE))
+        of_own = of_queries @ (weights.query_key.T / width) + of_hidden
         of_keys.reshape(count, -1)[:, -stride * width :] += of_own.reshape(count, -1)
 
-        tokens, visible = self._inputs.ravel(), self._distances >= 0
-        by_token = [np.bincount(tokens, column, len(weights.embedding)) for column in of_keys.reshape(-1, width).T]
+        # As complex numbers, two columns are added up at a time.
+        of_embedding, pair = np.zeros_like(weights.embedding), np.result_type(of_keys.dtype, np.complex64)
+        for totals, parts in zip(of_embedding.view(pair).T, of_keys.reshape(-1, width).view(pair).T):
+            np.add.at(totals, self._inputs.ravel(), parts)
+        visible = self._distances >= 0
         return Weights(
-            embedding=np.stack(by_token, axis=1, dtype=shares.dtype),
-            query_key=self._own.T @ of_queries,
+            embedding=of_embedding,
+            query_key=self._own.T @ of_queries / width,
             distance_bias=np.bincount(self._distances[visible], of_scores.sum(axis=0)[visible]).astype(shares.dtype),
             value=self._context.T @ of_hidden,
             output=of_logits @ self._hidden,
-            class_bias=of_logits.sum(axis=1),
+            class_bias=_row_sums(of_logits).ravel(),
         )
 
 

@@ -1,14 +1,14 @@
 """Subword ids from a `tokenizers` vocabulary file, tokenizing each distinct word only once per worker."""
 
 import os
-import string
-from collections.abc import Callable
+import re
+import unicodedata
+from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from playframe.llm.arrays import bounds_of, run_sums
@@ -17,8 +17,11 @@ from playframe.llm.words import places_among, split_words
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _REMEMBERED_BYTES = 32 * 1024**2
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 4_096
 _SPACING_PROBE = "One  two,\tthree\nfour's 56 \r\n é"
+# A plain word is made of lower-case letters of the European alphabets, and may end in punctuation.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x530)) if unicodedata.category(letter) == "Ll")
+_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([.,;:!?]*)")
 _ID_LISTS = pa.list_(pa.int32())
 
 
@@ -43,11 +46,10 @@ class Encoder:
         self.size = self._tokenizer.get_vocab_size()
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], _ID_LISTS)
-        in_turn = [token for word in _SPACING_PROBE.split() for token in self._of_text(word)]
-        self._by_word = (
-            self._of_text(_SPACING_PROBE) == in_turn
-            and self._of_plain_words([string.ascii_lowercase]).to_pylist() == [self._of_text(string.ascii_lowercase)]
-        )
+        self._of_ending = lru_cache(maxsize=256)(self._of_text)
+        self._spellings = {ord(letter): self._as_the_model_sees(letter) for letter in _PLAIN_LETTERS}
+        probe = f"{_SPACING_PROBE} {_PLAIN_LETTERS}?!"
+        self._by_word = self._of_text(probe) == self._of_words(probe.split()).flatten().to_pylist()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each followed by `end_id`, and how many each text has."""
@@ -67,34 +69,34 @@ class Encoder:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         places = places_among(distinct, self._words)
-        is_plain = pc.and_(pc.ascii_is_alpha(distinct), pc.ascii_is_lower(distinct)).to_numpy(zero_copy_only=False)
-        plain, other = np.flatnonzero((places < 0) & is_plain), np.flatnonzero((places < 0) & ~is_plain)
-        new = np.concatenate([plain, other])
-        places[new] = len(self._words) + np.arange(len(new))
-        plain_ids = _in_calls(self._of_plain_words, distinct.take(plain))
-        word_ids = pa.concat_arrays([self._word_ids, *plain_ids, *_in_calls(self._of_words, distinct.take(other))])
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        parts = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = (self._of_words(part.to_numpy(zero_copy_only=False)) for part in parts)
+        word_ids = pa.concat_arrays([self._word_ids, *new_ids])
         if self._words.nbytes + distinct.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, distinct.take(new)]), word_ids
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         return word_ids.take(places)
 
     def _of_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _of_plain_words(self, words: list[str]) -> pa.Array:
-        """Words of a-z alone need no normalising or splitting, which is most of the tokenizer's work."""
-        tokenize = self._tokenizer.model.tokenize
-        return pa.array([[token.id for token in tokenize(word)] for word in words], _ID_LISTS)
-
-    def _of_words(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        word_starts = bounds_of(np.fromiter(map(len, words), np.int64) + 1)
-        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.array(encoding.ids, np.int32))
-
-
-def _in_calls(tokenize: Callable[[list[str]], pa.Array], words: pa.Array) -> list[pa.Array]:
-    parts = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-    return [tokenize(part.to_numpy(zero_copy_only=False).tolist()) for part in parts]
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+
+    def _of_words(self, words: Iterable[str]) -> pa.Array:
+        """Plain words go straight to the model. Normalising and splitting would be most of the tokenizer's work."""
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                ids += [token.id for token in tokenize(plain[1].translate(self._spellings))]
+                ids += self._of_ending(plain[2])
+            else:
+                ids += self._of_text(word)
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, np.int32))
 
 
 @lru_cache(maxsize=1)
