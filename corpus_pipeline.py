@@ -16,7 +16,7 @@ from playframe.llm.line_dedup import deduplicate_lines
 from playframe.llm.mixing import mix_sources, weights_in_turn
 from playframe.llm.near_dedup import MinMaxHashing, drop_near_duplicates
 from playframe.llm.packing import pack_sequences
-from playframe.llm.tables import boxed, read_corpus_table
+from playframe.llm.tables import read_corpus_table
 from playframe.session import ship_library
 from playframe.storage.parquet import write_table
 
@@ -36,11 +36,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Every row stays. Repeated rows count as one document, and a row with a null text or id keeps its text.
     """
     ship_library(spark.sparkContext)
-    cleaned = deduplicate_lines(boxed(docs, F.col("doc_id"), F.col("text")), min_length=40, min_documents=5)
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(row.alias("row")).select("row.*")
+    # Set apart, a column of the caller's keeps its value even if the operator adds one of the same name.
+    others = F.struct("*").dropFields("text").alias("others")
+    cleaned = deduplicate_lines(docs.select("doc_id", "text", others), min_length=40, min_documents=5)
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    values = (changed.get(field.name, F.col("others")[field.name]).cast(field.dataType) for field in docs.schema)
+    return cleaned.select(*values).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
