@@ -88,3 +88,6 @@ def rebatched(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) ->
     """The same rows in batches that hold a bounded amount of `column`, which bounds a task's working memory."""
     for batch in batches:
         yield from (batch[part] for part in chunks(batch[column], max_bytes))
+    # A worker outlives its task, and would keep what it has freed while other workers need the room.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

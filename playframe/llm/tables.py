@@ -9,11 +9,22 @@ from playframe.storage.parquet import materialize
 
 DOCUMENT_KEY_SCHEMA = "document struct<doc_id: long, text_hash: long>"
 _BYTES_PER_CORE = 4 * 1024**2
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Hand the library to the Python workers and, unless the session says otherwise, feed them smaller batches.
+
+    A batch of texts is held several times outside the heap, in buffers that grow by doubling.
+    """
+    ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "14m")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet`. One that is too small to give every core a file split is dealt out to them."""
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
     rows = spark.read.parquet(path)
     is_small = len(rows.inputFiles()) < cores and stored_bytes(spark, path) < cores * _BYTES_PER_CORE
