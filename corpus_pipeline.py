@@ -16,8 +16,7 @@ from playframe.llm.line_dedup import deduplicate_lines
 from playframe.llm.mixing import mix_sources, weights_in_turn
 from playframe.llm.near_dedup import MinMaxHashing, drop_near_duplicates
 from playframe.llm.packing import pack_sequences
-from playframe.llm.tables import read_corpus_table
-from playframe.session import ship_library
+from playframe.llm.tables import prepare_workers, read_corpus_table
 from playframe.storage.parquet import write_table
 
 
@@ -26,7 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and letterless texts go. If no row has a language, none is learned and all go.
     """
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     return keep_recognised(docs, LanguageProfiles.learn(docs))
 
 
@@ -35,7 +34,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row stays. Repeated rows count as one document, and a row with a null text or id keeps its text.
     """
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     # Set apart, a column of the caller's keeps its value even if the operator adds one of the same name.
     others = F.struct("*").dropFields("text").alias("others")
     cleaned = deduplicate_lines(docs.select("doc_id", "text", others), min_length=40, min_documents=5)
@@ -49,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and blank texts are linked with nothing and stay. Of repeated rows one stays, and rows without an id go.
     """
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     return drop_near_duplicates(docs, MinMaxHashing(shingle_words=5, percent=80))
 
 
@@ -58,13 +57,13 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null source is a source of its own. Repeated rows count once, and rows without words or without an id go.
     """
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     return mix_sources(docs, weights_in_turn(5, 2, 1), volume=1.5, max_epochs=2).resample(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, into sequences of at most 4096 tokens. A null text is one end token."""
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     return pack_sequences(docs, capacity=4096)
 
 
