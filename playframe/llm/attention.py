@@ -77,7 +77,8 @@ def _exponentials(scaled_logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
     reach = _LOGIT_LIMIT * _EXPONENT_SCALE
     bits = np.clip(scaled_logits, _BITS_OF_ONE - reach, _BITS_OF_ONE + reach, out=scaled_logits)
     if bits.dtype == np.float32:
-        return bits.astype(np.int32).view(np.float32)
+        np.copyto(bits.ravel().view(np.int32), bits.ravel(), casting="unsafe")
+        return bits
     return np.exp((bits - _BITS_OF_ONE) / _EXPONENT_SCALE)
 
 
@@ -94,7 +95,7 @@ class Forward:
         (count, window), stride, width = inputs.shape, targets.shape[1], weights.embedding.shape[1]
         self._weights, self._inputs, self._by_window = weights, inputs, (count, stride, width)
         self._distances = np.arange(window - stride, window)[:, None] - np.arange(window)
-        self._hits = targets.ravel() * np.int64(targets.size) + np.arange(targets.size)
+        self._hits = targets.ravel() * targets.size + np.arange(targets.size)
 
         self._keys = weights.embedding.take(inputs, axis=0)
         self._own = self._keys[:, window - stride :].reshape(-1, width)
@@ -109,17 +110,20 @@ class Forward:
         self._hidden += self._own
         np.maximum(self._hidden, 0, out=self._hidden)
         self._odds = _exponentials(weights.output * _EXPONENT_SCALE @ self._hidden.T, weights.class_bias[:, None])
-        self._total_odds = self._odds.sum(axis=0)
+        self._total_odds = _row_sums(self._odds.T).ravel()
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability."""
         return np.log(self._odds.take(self._hits) / self._total_odds).reshape(self._by_window[:2])
 
     def gradient(self, counted: np.ndarray) -> Weights:
-        """The gradient of the mean negative log probability of the targets that are marked in `counted`."""
+        """The gradient of the mean negative log probability of the targets that are marked in `counted`.
+
+        To stay within the processor's cache, this overwrites the results of the pass, so it is its last use.
+        """
         weights, (count, stride, width) = self._weights, self._by_window
-        shares = (counted.ravel() / counted.sum()).astype(self._odds.dtype)
-        of_logits = self._odds * (shares / self._total_odds)
+        shares = counted.ravel().astype(self._odds.dtype) / int(np.count_nonzero(counted))
+        of_logits = np.multiply(self._odds, shares / self._total_odds, out=self._odds)
         of_logits.ravel()[self._hits] -= shares
         of_hidden = of_logits.T @ weights.output
         of_hidden *= self._hidden > 0

@@ -109,7 +109,8 @@ def _context_counts(corpus: Tokenized) -> tuple[np.ndarray, np.ndarray]:
             cells, counts = np.unique(ids * _CONTEXTS + np.roll(ids, 1) % _CONTEXTS, return_counts=True)
             yield pa.record_batch({"cell": cells, "count": counts})
 
-    found = corpus.rows.select("ids").mapInArrow(count, "cell int, count long").groupBy("cell").sum("count").toArrow()
+    partial = corpus.rows.select("ids").mapInArrow(count, "cell int, count long")
+    found = partial.repartition("cell").groupBy("cell").sum("count").toArrow()
     ids, contexts = np.divmod(found[0].to_numpy(), _CONTEXTS)
     seen, rows = np.unique(ids, return_inverse=True)
     counts = np.zeros((len(seen), _CONTEXTS))
@@ -177,8 +178,8 @@ class AttentionModel:
         _, token_class = np.unique(token_class, return_inverse=True)
         totals, observed = np.bincount(token_class, counts), np.bincount(token_class, counts - 0.5) + 1
         shape = replace(shape, classes=len(totals))
-        weights = Weights.initial(shape, 1 + len(seen), observed / observed.sum(), seed)
-        return cls(shape, row, token_class, np.log(counts / totals[token_class]), weights)
+        weights = Weights.initial(shape, 1 + recurs.sum(), observed / observed.sum(), seed)
+        return cls(shape, row, token_class, np.log(counts / totals[token_class], dtype=np.float32), weights)
 
     def _after_phase(self, rows: DataFrame, shards: int, rate: float) -> "AttentionModel":
         """The mean of what is learned from each shard of `rows`, weighted by its tokens."""
@@ -216,7 +217,7 @@ class AttentionModel:
         sums = []
         for some in map(windows.take, self._in_steps(np.arange(len(windows.inputs)))):
             of_tokens = self._forward(some).log_probabilities() + self.log_share.take(some.targets)
-            sums.append((of_tokens * some.counted) @ np.ones(self.shape.stride))
+            sums.append((of_tokens * some.counted) @ np.ones(self.shape.stride, of_tokens.dtype))
         return run_sums(np.concatenate(sums), n_windows, np.float64)
 
     def score(self, corpus: Tokenized) -> DataFrame:

@@ -22,12 +22,12 @@ _CONTEXT_LENGTH = 48
 
 
 class _Rule(NamedTuple):
-    """`verdict` is true for a match that passes, false for a look-alike that is known to be none, else null."""
+    """`ruling` is true for a match that passes, false for a look-alike that is known to be none, else null."""
 
     kind: str
     pattern: str
     needs: str
-    verdict: Callable[[Column], Column]
+    ruling: Callable[[Column], Column]
 
 
 def _digits(match: Column) -> Column:
@@ -99,8 +99,8 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     )
     once = matches.distinct().repartition("document")
     end = F.sum("advance").over(Window.partitionBy("document", "kind").orderBy("number"))
-    verdict = F.coalesce(*(F.when(F.col("kind") == rule.kind, rule.verdict(F.col("match"))) for rule in _RULES))
-    placed = once.withColumns({"start": end - F.length("match"), "end": end, "is_seed": verdict})
+    ruling = F.coalesce(*(F.when(F.col("kind") == rule.kind, rule.ruling(F.col("match"))) for rule in _RULES))
+    placed = once.withColumns({"start": end - F.length("match"), "end": end, "is_seed": ruling})
 
     is_judged = F.col("is_seed").isNotNull()
     in_order = Window.partitionBy("document").orderBy("start", is_judged.desc())

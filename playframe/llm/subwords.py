@@ -12,7 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from playframe.llm.arrays import bounds_of, run_sums
-from playframe.llm.words import places_among, split_words
+from playframe.llm.words import WordList, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -44,7 +44,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size()
-        self._words = pa.array([], pa.string())
+        self._known = WordList(pa.array([], pa.string()))
         self._word_ids = pa.array([], _ID_LISTS)
         self._of_ending = lru_cache(maxsize=256)(self._of_text)
         self._spellings = {ord(letter): self._as_the_model_sees(letter) for letter in _PLAIN_LETTERS}
@@ -68,14 +68,15 @@ class Encoder:
         return np.insert(lists.flatten().to_numpy(), bounds_of(counts)[1:], end_id), counts + 1
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        places = places_among(distinct, self._words)
+        places = self._known.find(distinct)
         new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places[places < 0] = len(self._word_ids) + np.arange(len(new))
         parts = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
         new_ids = (self._of_words(part.to_numpy(zero_copy_only=False)) for part in parts)
         word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        if self._words.nbytes + distinct.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        if self._known.words.nbytes + new.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
+            self._known.extend(new)
+            self._word_ids = word_ids
         return word_ids.take(places)
 
     def _of_text(self, text: str) -> list[int]:

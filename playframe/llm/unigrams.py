@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playframe.llm.arrays import bounds_of, rebatched, run_sums
 from playframe.llm.tables import text_or_empty
-from playframe.llm.words import LOOKUP_CHUNK_BYTES, WordReader, places_among, read_words, split_words
+from playframe.llm.words import LOOKUP_CHUNK_BYTES, WordList, WordReader, read_words, split_words
 from playframe.operators.columns import named, rename_project
 from playframe.operators.skew import salted_join
 from playframe.storage.parquet import materialize, materialize_measured
@@ -27,6 +27,7 @@ END = ""
 SMOOTHING = 0.5
 BROADCAST_WORDS = 400_000
 _LONGEST_BROADCAST_WORD = 32
+_ONE_IN = 64
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +51,8 @@ class UnigramModel:
         """Count all tokens of all rows, within tasks first. A null text is an empty one, which has only its end."""
         partial = documents.select(text_or_empty()).mapInArrow(_count_tokens, "word string, count long")
         counts, found = materialize_measured(
-            partial.groupBy("word").agg(F.sum("count").alias("count")),
+            # The tasks have summed their counts already, so doing it again before the shuffle would gain nothing.
+            partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")),
             tokens=F.sum("count"),
             distinct=F.count("*"),
             ends=F.sum(F.when(F.col("word") == END, F.col("count"))),
@@ -73,11 +75,11 @@ class UnigramModel:
         short = self.counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
         head = short.where(F.col("count") >= self._least_count(short, broadcast_words)).toArrow()
         gains = np.append(np.log10(1 + head["count"].to_numpy() / SMOOTHING), 0)
-        shared = self.counts.sparkSession.sparkContext.broadcast((head["word"].combine_chunks(), gains))
+        shared = self.counts.sparkSession.sparkContext.broadcast((WordList(head["word"].combine_chunks()), gains))
 
         def settle_frequent(words: pa.DictionaryArray, n_words: np.ndarray) -> dict:
             frequent, gain_at = shared.value
-            places = places_among(words.dictionary, frequent)[words.indices.to_numpy()]
+            places = frequent.find(words.dictionary)[words.indices.to_numpy()]
             n_rare, rare = run_sums(places < 0, n_words), words.filter(places < 0).dictionary_decode()
             return {
                 "n_tokens": n_words + 1,
@@ -90,24 +92,26 @@ class UnigramModel:
 
     def totals(self, settled: DataFrame) -> DataFrame:
         """The second half of `score`, from a stored table with the columns of `reader`."""
-        rare = settled.select("document", F.posexplode("rare").alias("place", "word"))
-        found = rename_project(
-            salted_join(rare, self.counts, ["word"], spread_by=["document", "place"]),
-            "document",
-            n_known=F.lit(1),
-            gain=F.log10(1 + F.col("count") / SMOOTHING),
-        )
-        parts = settled.select("document", "n_tokens", "n_known", "gain").unionByName(found, allowMissingColumns=True)
+        key = ["doc_id", "text_hash"]
+        settled = settled.select("document.*", "n_tokens", "n_known", "gain", "rare")
+        rare = settled.select(*key, F.explode("rare").alias("word"))
+        # A word that is rare in training can still be hot here. A few of the documents are enough to tell.
+        drawn = rare.where(F.pmod(F.hash(*key), _ONE_IN) == 0).withColumn("weight", F.lit(_ONE_IN))
+        counts = self.counts.hint("shuffle_hash")
+        counted = salted_join(rare, counts, ["word"], spread_by=key, key_counts_from=drawn, counts="weight")
+        found = rename_project(counted, *key, n_known=F.lit(1), gain=F.log10(1 + F.col("count") / SMOOTHING))
+        parts = settled.drop("rare").unionByName(found, allowMissingColumns=True)
         # Each copy of a repeated row has added the same parts.
         copies, n_tokens = F.count("n_tokens"), F.max("n_tokens")
         unknown = math.log10(SMOOTHING / (self.tokens + SMOOTHING * (self.distinct + 1)))
-        return parts.groupBy("document").agg(
+        return parts.groupBy(*key).agg(
             *named(
+                document=F.struct(*key),
                 n_tokens=n_tokens,
                 n_known=(F.sum("n_known") / copies).cast("long") + int(self.ends > 0),
                 base_score=n_tokens * unknown + F.sum("gain") / copies + math.log10(1 + self.ends / SMOOTHING),
             )
-        )
+        ).drop(*key)
 
     def _least_count(self, words: DataFrame, limit: int) -> int:
         """The lowest of a ladder of counts, four to each doubling, that no more than `limit` words reach."""

@@ -48,16 +48,29 @@ def read_words(documents: DataFrame, *readers: WordReader) -> DataFrame:
     return documents.select(document_key(), text_or_empty()).mapInArrow(read, schema)
 
 
-def places_among(distinct: pa.Array, known: pa.Array) -> np.ndarray:
-    """The place of each of some distinct words in a longer list of distinct words, or -1.
-
-    The hash table is built over the short list, which is cheaper.
-    """
-    asked_as = pc.index_in(known, distinct).fill_null(-1).to_numpy()
-    found = np.flatnonzero(asked_as >= 0)
-    places = np.full(len(distinct), -1)
-    places[asked_as[found]] = found
-    return places
+class WordList:
+    """Distinct words, in which others are found by their sorted hashes and then confirmed by their spelling."""
+
+    def __init__(self, words: pa.Array):
+        self.words, self._hashes, self._places = words[:0], np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.extend(words)
+
+    def extend(self, new: pa.Array) -> None:
+        hashes = _word_hashes(new)
+        order = hashes.argsort()
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._places = np.insert(self._places, slots, len(self.words) + order)
+        self.words = pa.concat_arrays([self.words, new])
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the list, or -1. Of two listed words with one hash, only one is ever found."""
+        if not len(self.words):
+            return np.full(len(words), -1)
+        hashes = _word_hashes(words)
+        order, places = hashes.argsort(), np.empty(len(words), np.int64)
+        places[order] = self._places.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
+        return np.where(pc.equal(self.words.take(places), words), places, -1)
 
 
 def word_count(text: Column) -> Column:
