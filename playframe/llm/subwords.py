@@ -1,17 +1,17 @@
 """Subword ids from a `tokenizers` vocabulary file, tokenizing each distinct word only once per worker."""
 
 import os
-import re
+import string
 import unicodedata
-from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from playframe.llm.arrays import bounds_of, run_sums
+from playframe.llm.arrays import bounds_of, packed, run_sums, unpacked
 from playframe.llm.words import WordList, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -19,9 +19,8 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _REMEMBERED_BYTES = 32 * 1024**2
 _WORDS_PER_CALL = 4_096
 _SPACING_PROBE = "One  two,\tthree\nfour's 56 \r\n é"
-# A plain word is made of lower-case letters of the European alphabets, and may end in punctuation.
-_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x530)) if unicodedata.category(letter) == "Ll")
-_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([.,;:!?]*)")
+# The letters of the European alphabets.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if unicodedata.category(letter) in ("Ll", "Lu")]
 _ID_LISTS = pa.list_(pa.int32())
 
 
@@ -32,11 +31,16 @@ def read_vocabulary(path: str | None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
 
 
+def _is_made_of(words: pa.Array, letters: str) -> np.ndarray:
+    return pc.binary_length(pc.utf8_ltrim(words, letters)).to_numpy() == 0
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Words are then
-    remembered up to a fixed size; the earliest stay, since frequent words are met first.
+    If the tokenizer drops white space and sets punctuation apart, a text's ids are those of its words in turn. Words
+    are then remembered without their punctuation, up to a fixed size; the earliest stay, since frequent words are
+    met first.
     """
 
     def __init__(self, vocabulary: str):
@@ -46,10 +50,14 @@ class Encoder:
         self.size = self._tokenizer.get_vocab_size()
         self._known = WordList(pa.array([], pa.string()))
         self._word_ids = pa.array([], _ID_LISTS)
-        self._of_ending = lru_cache(maxsize=256)(self._of_text)
-        self._spellings = {ord(letter): self._as_the_model_sees(letter) for letter in _PLAIN_LETTERS}
-        probe = f"{_SPACING_PROBE} {_PLAIN_LETTERS}?!"
-        self._by_word = self._of_text(probe) == self._of_words(probe.split()).flatten().to_pylist()
+        # The tokenizer splits no run of plain letters. Punctuation that occurs in a special token is never cut off.
+        self._plain = "".join(one for one in _LETTERS if len(self._as_the_model_sees(f"a{one}{one}a")) == 1)
+        self._spellings = {ord(one): "".join(self._as_the_model_sees(one)) for one in self._plain}
+        self._unchanged = "".join(one for one in self._plain if self._spellings[ord(one)] == one)
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._punctuation = "".join(sign for sign in string.punctuation if sign not in special)
+        probe = f"{_SPACING_PROBE} {self._plain}{self._punctuation}"
+        self._by_word = self._of_text(probe) == self._of_words(pa.array(probe.split())).flatten().to_pylist()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each followed by `end_id`, and how many each text has."""
@@ -63,16 +71,24 @@ class Encoder:
         """As `encode`, for texts that are already split into dictionary-encoded words."""
         if not self._by_word:
             raise ValueError("This tokenizer keeps white space, so it cannot take words one by one")
-        lists = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
+        lists = self._of_words(words.dictionary.cast(pa.string())).take(words.indices)
         counts = run_sums(lists.value_lengths().to_numpy(), n_words)
         return np.insert(lists.flatten().to_numpy(), bounds_of(counts)[1:], end_id), counts + 1
 
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. One of plain letters and then punctuation is looked up as these two parts."""
+        (letters, lengths), stems = unpacked(words), pc.ascii_rtrim(words, self._punctuation)
+        cuts = np.where(_is_made_of(stems, self._plain), pc.binary_length(stems), lengths)
+        sizes = np.column_stack([cuts, lengths - cuts])
+        parts = packed(letters, sizes[sizes > 0]).view(pa.string()).dictionary_encode()
+        lists = self._look_up(parts.dictionary).take(parts.indices)
+        return pa.ListArray.from_arrays(lists.offsets.take(bounds_of((sizes > 0).sum(axis=1))), lists.values)
+
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         places = self._known.find(distinct)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._word_ids) + np.arange(len(new))
-        parts = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        new_ids = (self._of_words(part.to_numpy(zero_copy_only=False)) for part in parts)
+        new_ids = (self._tokenize(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
         word_ids = pa.concat_arrays([self._word_ids, *new_ids])
         if self._known.words.nbytes + new.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
             self._known.extend(new)
@@ -82,18 +98,18 @@ class Encoder:
     def _of_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _as_the_model_sees(self, letter: str) -> str:
+    def _as_the_model_sees(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        normal = normalizer.normalize_str(letter) if normalizer else letter
-        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
 
-    def _of_words(self, words: Iterable[str]) -> pa.Array:
-        """Plain words go straight to the model. Normalising and splitting would be most of the tokenizer's work."""
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Words of plain letters go straight to the model. Normalising and splitting would be most of the work."""
         tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
-        for word in words:
-            if plain := _PLAIN_WORD.fullmatch(word):
-                ids += [token.id for token in tokenize(plain[1].translate(self._spellings))]
-                ids += self._of_ending(plain[2])
+        kinds = (_is_made_of(words, letters).tolist() for letters in (self._plain, self._unchanged))
+        for word, is_plain, is_unchanged in zip(words.to_numpy(zero_copy_only=False), *kinds):
+            if is_plain:
+                ids += [token.id for token in tokenize(word if is_unchanged else word.translate(self._spellings))]
             else:
                 ids += self._of_text(word)
             bounds.append(len(ids))

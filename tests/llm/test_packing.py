@@ -20,7 +20,7 @@ from playframe.llm.packing import sum_of_squares_placement as place
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 TRICKY = ["it's", "'ll", "<|endoftext|>", "J̌", " ́", " ", "\x85", "ΑΣ", " ", "\n", "a", "Zz", "7.", "ﬁ"]
-TRICKY += ["é", "ß", "ŉ", "ς", "я", "µ", ".", "?!"]
+TRICKY += ["é", "ß", "ŉ", "ς", "я", "µ", ".", "?!", "É", "İ", "Я", "$#", "_", "'", "<|", "endoftext", "|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
