@@ -25,11 +25,15 @@ NAMES = {
         "CC-BY-SA-3.0": ("Creative Commons Attribution-ShareAlike 3.0 Unported",),
         "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International",),
         "EPL-2.0": ("Eclipse Public License, Version 2.0",),
+        "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
         "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+        "GPL-1.0": ("GNU General Public License, version 1",),
         "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2", "GPL v2"),
         "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3", "GPL v3"),
+        "LGPL-2.0": ("GNU Library General Public License, version 2",),
         "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
         "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL v3"),
+        "MPL-1.1": ("Mozilla Public License, Version 1.1",),
         "MPL-2.0": ("Mozilla Public License, Version 2.0",),
     },
     "restricted": {
@@ -129,6 +133,31 @@ TEXTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The long licences are known by the `digest` that a scan of their published text gives.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "45932509c4efb0a0d123e788b6190fb88cd4f828cd0f04d11e70243e8ada3166",
+    "CC0-1.0": "4e7330a3352cd0ed77637b32e568d81fd8871dc76cd17988bcca5907c09f8308",
+    "GFDL-1.2": "903a90917d731d00cf668de4f80c0d44c3bcf878b20c0449f155c5603b87b692",
+    "GFDL-1.3": "891e84692597354d331bbbd2544fd8d20fceab85f815f2ba1f1cf7e7cdced024",
+    "GPL-1.0": "8c54d12cbf27236309a88593357023b0b251798569f57d763a51349d7b3c3f6e",
+    "GPL-2.0": "0afa81124092908564ed189638116d64f259f000d3623b0b480bfc89ba86b528",
+    "GPL-3.0": "855be35f6fc69200c88726c912f617822f07597086bf8d5d478b13bfcdfcf54a",
+    "LGPL-2.0": "42ae11ad86646e76f294e876ee1ffe06d316315706d154b1e08f8c66efcf3c52",
+    "LGPL-2.1": "41f4d7e27dd539fb6da42aff257851bdcd1bc0949a542df96892e4f240cc79e0",
+    "LGPL-3.0": "c5827aee274a62149a79a22556f6bc4ef548bb510b8012aa1af0367cf43ab513",
+    "MPL-1.1": "2504e4865555e4f188d6723cafbcd5ec84b931ad7ad2e2f3bb5e14f72cf1b9d3",
+    "MPL-2.0": "b126c78b3ded0d01c2c360070e52c8a2da0267e4b1f67493bba8ca5c5ee1a4c7",
+}
+# The same for copies that stop after "END OF TERMS AND CONDITIONS", without the advice on applying the licence.
+TERMS_DIGESTS = {
+    "Apache-2.0": "65cdf8cb425cd3033bc094dadcd7de0eebdbc1228b49289580c6bfc0411e0f75",
+    "GPL-1.0": "983e552ac10ae967208c640a58d4a9bb1b771498ceb3b90e2c47b89a8ba75669",
+    "GPL-2.0": "02ba2c2f254aaf713c1199285f3b7992314905e7d9e51c0cebe2d60fabf60926",
+    "GPL-3.0": "8bbb184fe38cae9e226ec7c24b841f152ef471e21384cac495137940ab141723",
+    "LGPL-2.0": "3a01433785db2b54def189b2ff31d0814cd0e468732f54a8452e0524a4c93f0f",
+    "LGPL-2.1": "a864aa225282ed7206f31f61cb6e89df47d564b4253fc697589711e63c1d2e65",
+}
+
 
 def _opening(text: str) -> str:
     return text.partition("\n\n")[0]
@@ -148,6 +177,12 @@ def _wordings(identifier: str, names: tuple[str, ...]) -> Iterator[str]:
             yield _opening(text)
 
 
+def known_digests() -> list[tuple[str, str, str]]:
+    """The digest, licence and category of every long text that is recognised by default."""
+    categories = {identifier: category for category, licences in NAMES.items() for identifier in licences}
+    return [(digest, name, categories[name]) for name, digest in [*FULL_TEXT_DIGESTS.items(), *TERMS_DIGESTS.items()]]
+
+
 def known_wordings() -> list[tuple[str, str, str]]:
     """The licence, category and text of every wording that is recognised by default."""
     known = [(RESERVED, "restricted", "All rights reserved.")]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playframe.llm.license_texts import known_wordings
+from playframe.llm.license_texts import known_digests, known_wordings
 from playframe.llm.tables import document_key, text_or_empty
 from playframe.operators.columns import rename_project
 from playframe.operators.skew import lookup_join
@@ -57,6 +57,17 @@ def default_catalog(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*known_wordings())), names=["license", "category", "text"]))
 
 
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalog from the files `<category>/<license>.txt` in a folder, such as the texts of the SPDX licence list."""
+    path = F.col("_metadata.file_path")
+    return rename_project(
+        spark.read.text(f"{folder}/*/*.txt", wholetext=True),
+        license=F.regexp_extract(path, r"([^/]+)\.txt$", 1),
+        category=F.split_part(path, F.lit("/"), F.lit(-2)),
+        text="value",
+    )
+
+
 def catalog_digests(catalog: DataFrame) -> DataFrame:
     """One `license` and `category` per `digest`; the first in the alphabet where wordings coincide."""
     canonical = rename_project(catalog, "license", "category", digest=_digest(canonical_lines(text_or_empty())))
@@ -64,6 +75,12 @@ def catalog_digests(catalog: DataFrame) -> DataFrame:
     return first.where(F.col("digest") != _digest(F.lit(""))).select("digest", "known.*")
 
 
+def default_digests(spark: SparkSession) -> DataFrame:
+    """The digests of the default catalog, and those of the full texts of the long licences."""
+    full_texts = pa.table(list(zip(*known_digests())), names=["digest", "license", "category"])
+    return catalog_digests(default_catalog(spark)).unionByName(spark.createDataFrame(full_texts))
+
+
 def _passages(documents: DataFrame) -> DataFrame:
     """The digests of each entire text, and of its paragraphs and lines, which reveal a notice within a text."""
     canonical = documents.select(document_key(), canonical_lines(text_or_empty()).alias("lines"))
@@ -81,9 +98,9 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     findings. Without any, as for a null or empty text, the list is empty and `category` and `scope` are null.
 
     Rows with the same `doc_id`, which may be null, and the same text give one row. Other columns are ignored, and
-    no rows give no rows. `catalog` replaces the known wordings and has the columns of `default_catalog`.
+    no rows give no rows. `catalog` replaces all known licences and has the columns of `default_catalog`.
     """
-    known = catalog_digests(default_catalog(documents.sparkSession) if catalog is None else catalog)
+    known = default_digests(documents.sparkSession) if catalog is None else catalog_digests(catalog)
     looked_up = lookup_join(_passages(documents), known, ["digest"], "left", spread_by=["document"])
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
     finding = F.when(F.col("license").isNotNull(), F.struct(strictness, "category", "license"))

@@ -1,16 +1,18 @@
 """Licence texts in the many ways they are written. The copyright holders here are made up."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from playframe.llm.license_texts import RESERVED, TEXTS
-from playframe.llm.licenses import canonical_lines, default_catalog, scan_licenses
+from playframe.llm.license_texts import FULL_TEXT_DIGESTS, RESERVED, TEXTS
+from playframe.llm.licenses import canonical_lines, default_catalog, read_catalog, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import tuples
 
 NOTHING = ([], None, None)
+PUBLISHED_TEXTS = Path("/usr/share/common-licenses")
 
 
 def as_comment(text: str, width: int) -> str:
@@ -65,6 +67,29 @@ def test_every_standard_text_is_found_however_it_is_wrapped(spark):
     assert found == [(number, [name], "text") for number, (name, _) in enumerate(wrapped)]
 
 
+@pytest.mark.skipif(not PUBLISHED_TEXTS.is_dir(), reason="The system keeps no copies of the common licences")
+def test_the_long_licences_are_found_as_entire_texts_unless_they_are_altered(spark):
+    copies, altered = [], []
+    for name in FULL_TEXT_DIGESTS:
+        text = (PUBLISHED_TEXTS / (name.removesuffix(".0") if "GPL" in name else name)).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        respelled = f"Copyright (C) 2020 Ann Example\n{text}".replace("icense", "icence").replace("\n", "\r\n# ")
+        copies += [(name, copy) for copy in (text, terms, respelled.upper())]
+        altered.append((name, text.replace(" not ", " also ")))
+    given = documents(spark, enumerate(text for _, text in copies + altered))
+    found = tuples(scan_licenses(given).where("scope = 'text'"), "doc_id", "licenses")
+    assert found == [(number, [name]) for number, (name, _) in enumerate(copies)]
+
+
+def test_a_catalog_is_read_from_a_folder_of_texts(spark, tmp_path):
+    for category, name, text in [("restricted", "House-1.0", "For our\neyes only."), ("permissive", "Gift", "Take it")]:
+        (tmp_path / category).mkdir()
+        (tmp_path / category / f"{name}.txt").write_text(text)
+    given = documents(spark, enumerate(["For our eyes only", "A poem\nTake it!", TEXTS["MIT"]]))
+    found = tuples(scan_licenses(given, read_catalog(spark, str(tmp_path))), "doc_id", "licenses", "category")
+    assert found == [(0, ["House-1.0"], "restricted"), (1, ["Gift"], "permissive"), (2, [], None)]
+
+
 def test_no_two_known_licences_share_a_canonical_form(spark):
     forms = default_catalog(spark).groupBy(canonical_lines(F.col("text"))).agg(F.count_distinct("license").alias("n"))
     assert forms.where("n > 1").isEmpty()
