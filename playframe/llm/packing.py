@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from playframe.llm import subwords
 from playframe.llm.arrays import bounds_of, owners, ranges, rebatched
 from playframe.llm.tables import document_id
-from playframe.llm.words import LOOKUP_CHUNK_BYTES
 from playframe.storage.parquet import materialize_measured
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -25,6 +24,8 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # A gap of up to this part of a sequence counts as closed. Hardly any piece is short enough to fill it, and the
 # plain rule would steer away from such nearly perfect fits in order to keep their count low.
 _CLOSED_GAP_SHARE = 1 / 1024
+# Tokenizing takes about ten times the size of its texts in working memory.
+_CHUNK_BYTES = 2 * 1024**2
 
 
 def cut_into_pieces(
@@ -39,7 +40,7 @@ def cut_into_pieces(
     vocabulary = documents.sparkSession.sparkContext.broadcast(subwords.read_vocabulary(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatched(batches, "text", LOOKUP_CHUNK_BYTES):
+        for batch in rebatched(batches, "text", _CHUNK_BYTES):
             ids, counts = subwords.encoder_for(vocabulary.value).encode(batch["text"], end_id)
             n_pieces = -(-counts // capacity)
             document, piece = owners(n_pieces), ranges(0, n_pieces)
