@@ -36,8 +36,8 @@ _OPTION_HELP = {
     "penalty": "how strongly effects are pulled towards 0, in possessions",
     "places": "number of places in each ranking",
     "player_ids": "Parquet table whose column player_id lists the players to take",
-    "probes": "most cells of the index that are searched for a player; more find more of the true nearest",
-    "reach": "part of the possible distance within which cells are searched; 1 and enough probes are exact",
+    "probes": "cells of the index that are searched first for a player, to narrow the search of the rest",
+    "reach": "part of the possible distance within which cells are searched; 1 is exact",
     "seasons_per_step": "seasons written at a time; a stop loses at most one step",
     "span": "number of earlier games that count",
     "strict": "fail on malformed data instead of passing over it",

@@ -166,11 +166,18 @@ def test_neighbour_search_is_exact_at_full_reach_with_a_crowd_of_equal_vectors(s
     assert search(spark, vectors, reach=1.0, probes=len(vectors)) == 1
 
 
+def test_neighbour_search_visits_every_cell_in_reach_however_few_the_probes(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_CELL_SIZE", 8)
+    vectors = np.random.default_rng(4).normal(size=(2400, 17))
+    assert search(spark, vectors) > 0.97
+    assert search(spark, vectors, reach=1.0, probes=1) == 1
+
+
 def test_ten_times_the_players_take_less_than_twice_the_comparisons_each(spark, monkeypatch):
     best_per_visit, comparisons = neighbours._best_per_visit, []
 
     def counting(meetings, count):
-        comparisons.append(meetings.selectExpr("sum(size(visitors) * size(hosts))").first()[0])
+        comparisons[-1] += meetings.selectExpr("sum(size(visitors) * size(hosts))").first()[0] or 0
         return best_per_visit(meetings, count)
 
     monkeypatch.setattr(neighbours, "_best_per_visit", counting)
@@ -179,6 +186,7 @@ def test_ten_times_the_players_take_less_than_twice_the_comparisons_each(spark,
     counts = chance.multinomial(chance.integers(50, 2_000, len(styles)), styles)
     for units in (counts[:size] / np.linalg.norm(counts[:size], axis=1, keepdims=True) for size in (10_000, 100_000)):
         players = spark.createDataFrame(pa.table({"id": np.arange(len(units)), "vector": list(units)}))
+        comparisons.append(0)
         found = neighbours.nearest_by_cosine(players, 5).where("id < 300").toPandas()
         fifth_nearest = np.sort(units[:300] @ units.T)[:, -6]
         assert (found["similarity"] >= fifth_nearest[found["id"]] - 1e-9).mean() > 0.9
