@@ -23,7 +23,8 @@ from playframe.storage.parquet import write_table
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows, repeated or not, whose text resembles a language learned from those that have a `lang`.
 
-    Null and letterless texts go. If no row has a language, none is learned and all go.
+    Null and letterless texts go, and those that score far below what is usual for their length in every language.
+    If no row has a language, none is learned and all go.
     """
     prepare_workers(spark)
     return keep_recognised(docs, LanguageProfiles.learn(docs))

@@ -30,6 +30,10 @@ _BLANK = ord(" ")
 _CODE_POINT_BITS = 21
 _TEXTS_PER_PRODUCT = 256
 _TRIGRAMS_PER_PRODUCT = 1_024
+# Trigrams are classed by the power of two nearest to their count.
+_COUNT_CLASSES = 64
+# Chance hardly ever moves a cosine by more than this many times its spread.
+_CHANCE_SPREADS = 4
 
 
 @cache
@@ -93,10 +97,14 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One prototype of unit length for each language, in alphabetical order."""
+    """One prototype of unit length for each language, in alphabetical order.
+
+    `occurrences` tells how varied each language is: the total count of its trigrams seen about 1, 2, 4, ... times.
+    """
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    occurrences: np.ndarray
 
     @classmethod
     def learn(cls, documents: DataFrame, dimensions: int = 2_048) -> "LanguageProfiles":
@@ -113,6 +121,9 @@ class LanguageProfiles:
                 languages = batch["lang"].dictionary_encode()
                 keys, counts, language = (c.to_numpy() for c in (batch["trigram"], batch["count"], languages.indices))
                 parts = bundle(keys, counts, language, len(languages.dictionary), dimensions)
+                occurrences = np.zeros((len(parts), _COUNT_CLASSES))
+                np.add.at(occurrences, (language, np.rint(np.log2(counts)).astype(int)), counts)
+                parts = np.hstack([parts, occurrences], dtype=np.float32)
                 yield pa.record_batch({"lang": languages.dictionary, "part": list(parts)})
 
         labelled = documents.select("lang", "text").dropna()
@@ -125,16 +136,41 @@ class LanguageProfiles:
         found = summed.groupBy("lang").agg(vector).limit(MAX_LANGUAGES + 1).toArrow().sort_by("lang")
         if len(found) > MAX_LANGUAGES:
             raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages")
-        vectors = pc.list_flatten(found["vector"]).to_numpy().reshape(len(found), dimensions)
-        return cls(tuple(found["lang"].to_pylist()), _unit_rows(vectors).astype(np.float32))
+        vectors = pc.list_flatten(found["vector"]).to_numpy().reshape(len(found), dimensions + _COUNT_CLASSES)
+        bundles, occurrences = np.hsplit(vectors, [dimensions])
+        return cls(tuple(found["lang"].to_pylist()), _unit_rows(bundles).astype(np.float32), occurrences)
+
+    def _cosines(self, keys: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
+        profiles = bundle(keys, None, text, size, self.prototypes.shape[1])
+        return np.round(_unit_rows(profiles) @ self.prototypes.T, 9)
+
+    def usual_scores(self, length: int) -> np.ndarray:
+        """For each language, about the cosine that a text of `length` trigrams drawn from it has to its prototype.
+
+        The cosine sums, over all trigrams, the root of their share in the text times their share in the language.
+        The root of a count that is expected to be m is on average close to m / sqrt(1 + m).
+        """
+        totals = self.occurrences.sum(axis=1, keepdims=True)
+        expected = length * np.exp2(np.arange(_COUNT_CLASSES)) / totals
+        return (self.occurrences / totals * np.sqrt(expected / (1 + expected))).sum(axis=1)
+
+    def recognises(self, texts: pa.Array, sure_score: float) -> np.ndarray:
+        """Which of a few texts `keep_recognised` keeps."""
+        keys, text = trigrams(texts)
+        cosines, chance = self._cosines(keys, text, len(texts)), _CHANCE_SPREADS / np.sqrt(self.prototypes.shape[1])
+        is_kept = (cosines > sure_score).any(axis=1)
+        has_letter = np.bincount(text, minlength=len(texts)) > 0
+        for place in np.flatnonzero(has_letter & ~is_kept):
+            usual = self.usual_scores(len(np.unique(keys[text == place])))
+            is_kept[place] = (cosines[place] >= usual / 2 - chance).any()
+        return is_kept & has_letter
 
     def nearest(self, texts: pa.Array) -> pa.StructArray:
         """What `predict` gives, for a few texts."""
         choices, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         keys, text = trigrams(texts)
         if self.languages:
-            profiles = bundle(keys, None, text, len(texts), self.prototypes.shape[1])
-            cosines = np.round(_unit_rows(profiles) @ self.prototypes.T, 9)
+            cosines = self._cosines(keys, text, len(texts))
             has_letter = np.bincount(text, minlength=len(texts)) > 0
             choices, scores = has_letter * (1 + cosines.argmax(axis=1)), cosines.max(axis=1).clip(0, 1)
         labels = pa.array([UNDETERMINED, *self.languages]).take(choices)
@@ -164,10 +200,20 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"lang": pa.repeat(language, len(distinct)), "trigram": distinct, "count": counts})
 
 
-def keep_recognised(documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.1) -> DataFrame:
-    """The rows, unchanged, whose text resembles one of the learned languages.
+def keep_recognised(documents: DataFrame, profiles: LanguageProfiles, sure_score: float = 0.1) -> DataFrame:
+    """The rows, unchanged, whose text may be in one of the learned languages.
 
     Unrelated profiles have cosines around 0 with a spread of one over the root of the dimensions, 0.022 by
-    default. Null texts, texts without letters and texts in an unknown script therefore go.
+    default, so a cosine above `sure_score` settles it. But short texts and varied languages score lower by nature.
+    Any other text therefore goes only if, in every language, it is more than four spreads below half the cosine
+    that is usual for its number of distinct trigrams. Null texts, texts without letters and long texts in an
+    unknown script go; a text that is too short to tell stays.
     """
-    return documents.where(profiles.predict(F.col("text"))["score"] > min_score)
+    shared = documents.sparkSession.sparkContext.broadcast(profiles)
+
+    @F.arrow_udf("boolean")
+    def is_recognised(texts: pa.Array) -> pa.Array:
+        parts = chunks(texts, 2 * CHUNK_BYTES, _TEXTS_PER_PRODUCT)
+        return pa.array(np.concatenate([shared.value.recognises(texts[part], sure_score) for part in parts]))
+
+    return documents.where(is_recognised(F.col("text")))

@@ -68,3 +68,14 @@ def test_texts_in_no_learned_language_are_rejected(spark, profiles):
     texts = [prose(1, 9, "abcdefg"), prose(1, 99, "жзиклм"), "42", None]
     given = with_clashing_columns(documents(spark, enumerate(texts)))
     assert keep_recognised(given, profiles).collect() == given.take(1)
+
+
+def test_short_texts_and_varied_languages_are_kept_although_they_score_low(spark):
+    scripts = {"aa": "abcdefghijklmnopqrstuvwxyz", "zh": "".join(map(chr, range(0x4E00, 0x4E00 + 300)))}
+    lengths = [1, 2, 5, 20] * 5 + [3_000]
+    rows = [(n, prose(n, words, letters), lang) for lang, letters in scripts.items() for n, words in enumerate(lengths)]
+    unknown = prose(1, 2_000, "абвгдежзиклмнопрстуф")
+    given = documents(spark, [*rows, (98, unknown, None), (99, "42", None)])
+    learned = LanguageProfiles.learn(given)
+    assert given.where(learned.predict(F.col("text"))["score"] < 0.1).count() > 20
+    assert [row[:3] for row in keep_recognised(given, learned).collect()] == rows
