@@ -137,19 +137,24 @@ def pattern_graph(mentions: DataFrame) -> DataFrame:
     return edges.groupBy("pattern", "instance").agg(F.max("is_seed").alias("is_seed"))
 
 
-def trusted_patterns(graph: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
+def trusted_patterns(graph: DataFrame, min_support: int, min_confidence: float, unjudged_weight: float) -> DataFrame:
     """The `confidence` of the patterns worth following, from the `belief` in the instance of every edge.
 
     It is their mean belief, as if one more instance had been wrong. `min_support` of them must be believed.
+    A look-alike counts fully against a pattern. An instance that nothing has judged yet may be just what is
+    sought, and so counts only with `unjudged_weight`, which still rules out wording that stands before anything.
     """
+    weight = F.count("belief") + unjudged_weight * F.count_if(F.col("belief").isNull())
     scored = graph.groupBy("pattern").agg(
-        *named(support=F.count_if(F.col("belief") > 0), confidence=F.sum("belief") / (F.count("*") + 1))
+        *named(support=F.count_if(F.col("belief") > 0), confidence=F.sum("belief") / (weight + 1))
     )
     is_trusted = (F.col("support") >= min_support) & (F.round("confidence", 9) >= min_confidence)
     return scored.where(is_trusted).select("pattern", "confidence")
 
 
-def bootstrap(graph: DataFrame, iterations: int, min_support: int, min_confidence: float) -> DataFrame:
+def bootstrap(
+    graph: DataFrame, iterations: int, min_support: int, min_confidence: float, unjudged_weight: float
+) -> DataFrame:
     """The `belief` in each `instance` that is no seed but fills the slot of a trusted pattern.
 
     Seeds are believed fully and look-alikes never. Any other instance is believed as much as the best pattern
@@ -161,7 +166,7 @@ def bootstrap(graph: DataFrame, iterations: int, min_support: int, min_confidenc
     believed, n_found = graph.withColumn("belief", F.col("is_seed").cast("double")), 0
     found = candidates.select("instance", F.lit(0.0).alias("belief")).limit(0)
     for _ in range(iterations):
-        patterns = trusted_patterns(believed, min_support, min_confidence)
+        patterns = trusted_patterns(believed, min_support, min_confidence, unjudged_weight)
         vouched = lookup_join(candidates, patterns, ["pattern"], spread_by=["instance"])
         found, measured = materialize_measured(
             vouched.groupBy("instance").agg(F.max("confidence").alias("belief")), count=F.count("*")
@@ -175,7 +180,12 @@ def bootstrap(graph: DataFrame, iterations: int, min_support: int, min_confidenc
 
 
 def find_personal_data(
-    documents: DataFrame, *, iterations: int = 3, min_support: int = 3, min_confidence: float = 0.7
+    documents: DataFrame,
+    *,
+    iterations: int = 3,
+    min_support: int = 3,
+    min_confidence: float = 0.7,
+    unjudged_weight: float = 0.05,
 ) -> DataFrame:
     """Per row, `doc_id`, `text` and its `spans`: `kind`, `start`, exclusive `end` (code points) and `confidence`.
 
@@ -187,7 +197,7 @@ def find_personal_data(
     is repeated or its `doc_id` is null or shared. Other columns are ignored, and no rows give no rows.
     """
     mentions = materialize(find_mentions(documents))
-    found = bootstrap(pattern_graph(mentions), iterations, min_support, min_confidence)
+    found = bootstrap(pattern_graph(mentions), iterations, min_support, min_confidence, unjudged_weight)
     candidates = mentions.where(F.col("is_seed").isNull()).select("*", _instance())
     discovered = lookup_join(candidates, found, ["instance"], spread_by=["document"])
     spans = mentions.where("is_seed").withColumn("belief", F.lit(1.0)).unionByName(discovered.drop("instance"))

@@ -72,6 +72,19 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_further_patterns(spar
     assert discovered(spark, texts, min_confidence=0.6) == local_numbers | {"PG-77812"}
 
 
+def test_unseen_identifiers_count_less_against_a_pattern_than_look_alikes(spark):
+    # The addresses, handles and codes are made up for this test.
+    handles, pagers = {f"@handle{n}" for n in range(50)}, {f"PG-100{n}" for n in range(100)}
+    slots = {
+        "contact me at": [*(f"user{n}@example.com" for n in range(50)), *handles],
+        "pager": [*(f"+1 555 010 01{n:02d}" for n in range(20)), *pagers],
+        "version": [*(f"{first}.0.0.{n}" for first in (10, 999) for n in range(20)), "BUILD-77812"],
+        "the": [*(f"desk{n}@example.com" for n in range(5)), *(f"PART-{n:04d}" for n in range(200))],
+    }
+    texts = [f"{wording} {instance}" for wording, instances in slots.items() for instance in instances]
+    assert discovered(spark, texts) == handles | pagers
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(spark):
     assert discovered(spark, ["write to ann@example.com"] * 50 + ["write to ROOM-1234"]) == set()
 
