@@ -3,14 +3,18 @@
 A game has a few hundred rows. Once a feed is partitioned by `game_id`, dropping copies, following the
 score, matching the other feed and grouping by player or period all happen where the rows already lie.
 
+A task then holds its rows once for every sort and aggregate in that chain. Spark would size the tasks by
+their compressed bytes, which are few, so the number of partitions follows from the feed's rows instead.
+
 That plan would stall on a game with a large share of all rows, so a feed is measured first. A pile of
 copies is thinned out before the shuffle. The ids of games that are really too long travel with the
 frame, as metadata of `game_id`; these operators then work on them in blocks of plays and salt their joins.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playframe.operators.ordered import Ordering
@@ -18,6 +22,10 @@ from playframe.operators.ranking import first_per_key
 from playframe.operators.skew import max_group_rows, salted_join, share_rows
 from playframe.storage.parquet import materialize
 
+PLAYS_PER_TASK = "spark.playframe.playsPerTask"
+_DEFAULT_PLAYS_PER_TASK = 300_000
+
+_PARTITIONS = "partitions"
 _LONG_GAMES = "long_games"
 # With more oversized games than this, listing them is given up and every game is treated as oversized.
 _MAX_LISTED = 200
@@ -41,17 +49,50 @@ def long_games(rows: DataFrame) -> list[str]:
     return _oversized(rows.groupBy("game_id").count(), F.col("count")) if known is None else known
 
 
+def _mark(rows: DataFrame, name: str, value: object) -> DataFrame:
+    return rows.withMetadata("game_id", {**rows.schema["game_id"].metadata, name: value})
+
+
 def mark_long_games(rows: DataFrame, game_ids: Sequence[str]) -> DataFrame:
     """Record which games do not fit one task, for all frames derived from this one."""
-    return rows.withMetadata("game_id", {_LONG_GAMES: sorted(set(game_ids))})
+    return _mark(rows, _LONG_GAMES, sorted(set(game_ids)))
+
+
+def _partitions(rows: DataFrame) -> int:
+    """The partitions of the feed from which the rows stem; 0 where their number is left to Spark."""
+    return rows.schema["game_id"].metadata.get(_PARTITIONS, 0)
+
+
+def _partitions_for(spark: SparkSession, plays: int) -> int:
+    """Enough partitions for so many plays, and as many for each core; 0 if even one task could take them all."""
+    needed = math.ceil(plays / int(spark.conf.get(PLAYS_PER_TASK, str(_DEFAULT_PLAYS_PER_TASK))))
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores if needed > 1 else 0
 
 
-def measure_feed(feed: DataFrame) -> DataFrame:
-    """A raw feed that knows its long games, and in which no pile of copies can overfill a task."""
-    oversized = long_games(feed)
-    if not oversized or _LONG_GAMES in feed.schema["game_id"].metadata:
-        return mark_long_games(feed, oversized)
-    suspects = feed.where(_among(oversized))
+def _in_partitions(rows: DataFrame, partitions: int) -> DataFrame:
+    """Spark omits the shuffle if the rows already lie in so many partitions by game."""
+    return _mark(rows.repartition(partitions, "game_id"), _PARTITIONS, partitions) if partitions else rows
+
+
+def measure_feed(feed: DataFrame, beside: DataFrame | None = None) -> DataFrame:
+    """A raw feed that knows its long games and its partitions, and in which no pile of copies can overfill a task.
+
+    To meet the rows `beside` it without another shuffle, it takes their partitions, unless it needs over twice as many.
+    """
+    if _LONG_GAMES not in feed.schema["game_id"].metadata:
+        plays, longest = feed.groupBy("game_id").count().agg(F.sum("count"), F.max("count")).first()
+        games_fit = (longest or 0) <= max_group_rows(feed.sparkSession)
+        feed = mark_long_games(feed, []) if games_fit else _thin_piles(feed)
+        feed = _mark(feed, _PARTITIONS, _partitions_for(feed.sparkSession, plays or 0))
+    if beside is not None and _partitions(feed) <= 2 * _partitions(beside):
+        return _mark(feed, _PARTITIONS, _partitions(beside))
+    return feed
+
+
+def _thin_piles(feed: DataFrame) -> DataFrame:
+    """The feed without its piles of copies, marked with the games that are too long even so."""
+    suspects = feed.where(_among(long_games(feed)))
     sizes = materialize(suspects.groupBy("game_id").count().join(count_plays(suspects, "plays"), "game_id"))
     is_piled = _among(_oversized(sizes, F.col("count") - F.col("plays")))
     thinned = feed.where(~is_piled).union(first_per_key(feed.where(is_piled), ["game_id", "seq"], "seq"))
@@ -76,14 +117,16 @@ def game_order(rows: DataFrame, *within: str, by: Sequence[str] = ("seq",)) -> O
 
 def drop_copies(feed: DataFrame) -> DataFrame:
     """One row per `game_id` and `seq`; rows that agree in both are copies of each other."""
-    feed = measure_feed(feed)
+    feed = gather_games(measure_feed(feed))
     return game_order(feed).drop_copies(feed)
 
 
 def gather_games(rows: DataFrame) -> DataFrame:
     """Partition by game if that is safe, so that later steps within games need no shuffle."""
-    too_long = long_games(rows)
-    return mark_long_games(rows if too_long else rows.repartition("game_id"), too_long)
+    too_long, partitions = long_games(rows), _partitions(rows)
+    if not too_long:
+        rows = _in_partitions(rows, partitions) if partitions else rows.repartition("game_id")
+    return mark_long_games(rows, too_long)
 
 
 def store_if_long(rows: DataFrame) -> DataFrame:
@@ -93,8 +136,10 @@ def store_if_long(rows: DataFrame) -> DataFrame:
 
 def stack_games(first: DataFrame, second: DataFrame) -> DataFrame:
     """Union by name of two kinds of rows. If both are partitioned by game, so is the result."""
-    stacked = first.unionByName(second, allowMissingColumns=True)
-    return mark_long_games(stacked, long_games(first) + long_games(second))
+    too_long, partitions = long_games(first) + long_games(second), max(_partitions(first), _partitions(second))
+    if not too_long:
+        first, second = _in_partitions(first, partitions), _in_partitions(second, partitions)
+    return mark_long_games(first.unionByName(second, allowMissingColumns=True), too_long)
 
 
 def _join_long(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -7,12 +7,14 @@ from playframe.functions.numbers import sum_if
 from playframe.functions.plays import clock_seconds
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import earlier
-from playframe.operators.per_game import drop_copies, game_order, stack_games
+from playframe.operators.per_game import drop_copies, game_order, measure_feed, stack_games
 from playframe.plans.timeline import SLOTS, clean_actions
 
 
 def feed_reconciliation(actions: DataFrame, participants: DataFrame) -> DataFrame:
     """Per game, the rows of each feed that the other lacks, and the event numbers that repeat."""
+    actions = measure_feed(actions)
+    participants = measure_feed(participants, beside=actions)
     stacked = stack_games(
         rename_project(drop_copies(actions), "game_id", number="action_number", is_action=F.lit(True)),
         rename_project(drop_copies(participants), "game_id", number="eventnum", is_action=F.lit(False)),
