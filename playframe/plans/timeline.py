@@ -90,7 +90,8 @@ def attach_participants(actions: DataFrame, participants: DataFrame, *, strict:
     A steal or block carries the number of the turnover or shot before it, and so shares its players.
     Participant rows never add or multiply actions.
     """
-    matched = look_up_in_game(actions, participant_slots(participants, strict=strict), "action_number")
+    slots = participant_slots(measure_feed(participants, beside=actions), strict=strict)
+    matched = look_up_in_game(actions, slots, "action_number")
     return matched.withColumn("candidates", or_zero("candidates"))
 
 

@@ -65,3 +65,12 @@ def test_a_large_feed_does_not_squeeze_into_the_partitions_of_a_small_one(spark,
 
 def test_reconciled_feeds_meet_in_the_same_partitions(shuffles_of):
     assert shuffles_of("feed_reconciliation") == ["plays"] * 2
+
+
+def test_participant_lists_are_built_in_bounded_tasks(spark, small_tasks, tmp_path):
+    made_up_feed(spark, 40_000).write.parquet(f"{tmp_path}/play_participants.parquet")
+    assert fullest_task(JOBS["participant_array"](spark, str(tmp_path))) < 1500
+
+
+def test_participant_lists_are_built_where_their_actions_lie(shuffles_of):
+    assert shuffles_of("attach_participants") == ["plays"] * 2
