@@ -103,14 +103,19 @@ class Lookup:
         table, found = materialize_measured(rows, size=F.count("*"))
         return cls(table, found["size"])
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within one share of a task."""
+        return self.size <= share_rows(self.table.sparkSession)
+
     def join(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str], counts: str = ""
     ) -> DataFrame:
-        """An inner or left join: by broadcast if the table is within one share of a task, and otherwise salted.
+        """An inner or left join: by broadcast if the table is small, and otherwise salted.
 
         `counts` may name a column of the table that tells how many of `rows` have each key, which saves a count.
         """
-        if self.size <= share_rows(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         salts = _Salts(self.table, on, counts) if counts else _Salts(rows, on)
         return salts.join(rows, self.table, how, spread_by)

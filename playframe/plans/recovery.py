@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 from playframe.functions.text import blank_to_null
 from playframe.operators.columns import named, rename_project
 from playframe.operators.ordered import earlier
-from playframe.operators.per_game import drop_copies, game_order, gather_games, measure_feed, store_if_long
-from playframe.operators.skew import lookup_join
+from playframe.operators.per_game import (
+    drop_copies,
+    game_order,
+    gather_games,
+    long_games,
+    look_up_in_game,
+    measure_feed,
+    store_if_long,
+)
+from playframe.operators.skew import Lookup
 from playframe.plans.timeline import SLOTS, clean_actions
 from playframe.storage.parquet import materialize
 
@@ -71,6 +79,31 @@ def _mentions(actions: DataFrame) -> DataFrame:
     return mentions.where(F.col("is_actor") | F.col("name").isNotNull())
 
 
+def _look_up(mentions: DataFrame, lookup: Lookup, key: str, needed_by: DataFrame) -> DataFrame:
+    """Left join on `key`, for at least the mentions in `needed_by`.
+
+    A large table is asked once per game and key, so that the mentions stay with their games.
+    """
+    if lookup.is_small or long_games(mentions):
+        return lookup.join(mentions, [key], "left", spread_by=["game_id", "seq"])
+    wanted = materialize(needed_by.select("game_id", key).distinct())
+    return look_up_in_game(mentions, lookup.join(wanted, [key], spread_by=["game_id"]), key)
+
+
+def _with_known_names(mentions: DataFrame, known_names: DataFrame) -> DataFrame:
+    """Give a mention without a name the listed `name` of its player, and one without a player the `sole_bearer`."""
+    known_names = materialize(known_names)
+    usual_names = Lookup.of(known_names.groupBy("player_id").agg(F.min("name").alias("listed_name")))
+    bearers = known_names.groupBy("name").agg(*named(sole_bearer=F.min("player_id"), bearers=F.count("*")))
+    unshared = Lookup.of(bearers.where(F.col("bearers") == 1).drop("bearers"))
+    if not (usual_names.is_small and unshared.is_small):
+        # Each large table takes one more pass over the mentions, which should not parse the descriptions again.
+        mentions = materialize(mentions)
+    known = _look_up(mentions, usual_names, "player_id", needed_by=mentions.where(F.col("name").isNull()))
+    known = _look_up(known, unshared, "name", needed_by=mentions.where(F.col("player_id").isNull()))
+    return known.withColumn("name", F.coalesce("name", "listed_name")).drop("listed_name")
+
+
 def _resolved_in_game(mentions: DataFrame) -> DataFrame:
     """Fill in `player_id` from the actors of the same name just before and after, in the game and in the team."""
     is_identified = F.col("player_id").isNotNull() & F.col("name").isNotNull()
@@ -98,15 +131,7 @@ def recover_participants(actions: DataFrame, known_names: DataFrame) -> DataFram
 
     A steal or block and the turnover or shot with its number share their slots.
     """
-    known_names = materialize(known_names)
-    mentions = _mentions(drop_copies(clean_actions(measure_feed(actions))))
-    usual_names = known_names.groupBy("player_id").agg(F.min("name").alias("listed_name"))
-    mentions = lookup_join(mentions, usual_names, ["player_id"], "left", spread_by=["game_id", "seq"])
-    mentions = mentions.withColumn("name", F.coalesce("name", "listed_name"))
-    bearers = known_names.groupBy("name").agg(*named(sole_bearer=F.min("player_id"), bearers=F.count("*")))
-    unshared = bearers.where(F.col("bearers") == 1)
-    mentions = lookup_join(mentions, unshared, ["name"], "left", spread_by=["game_id", "seq"])
-
+    mentions = _with_known_names(_mentions(drop_copies(clean_actions(measure_feed(actions)))), known_names)
     resolved = _resolved_in_game(store_if_long(gather_games(mentions)))
     # An action without a number shares with nothing.
     resolved = resolved.withColumn("alone", F.when(F.col("action_number").isNull(), F.col("seq")))

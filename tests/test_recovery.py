@@ -1,6 +1,7 @@
 """Participants recovered from descriptions, on a made-up game and against the sample's other feed."""
 
 from playframe.catalog import JOBS
+from playframe.operators.per_game import PLAYS_PER_TASK
 from playframe.operators.skew import MAX_GROUP_ROWS
 from playframe.plans.archive import Archive
 from tests.made_up import rows_of, write_tables
@@ -36,6 +37,20 @@ def test_names_lead_to_the_right_players_whether_or_not_the_game_is_split(spark,
         assert tuples(JOBS["participant_recovery"](spark, data_dir)) == expected
 
 
+def test_names_too_many_to_broadcast_travel_to_the_games(spark, tmp_path, capsys):
+    columns = "game_id seq action_number team_id person_id action_type description"
+    actions = rows_of(columns, *((game, seq, *action) for game in "gh" for seq, (action, _) in enumerate(PLAYS)))
+    listed = rows_of("id full_name", (13, "A Reed"), (23, "Ada Moss"), (31, "A Twin"), (32, "B Twin"), (33, "B Reed"))
+    listed += rows_of("id full_name", (41, "A Fern"), (42, "A Rook"))
+    data_dir = write_tables(tmp_path, play_actions=actions[::-1] * 2, player_list=listed)
+    with settings(spark, {MAX_GROUP_ROWS: 32, PLAYS_PER_TASK: 30, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        (recovered := JOBS["participant_recovery"](spark, data_dir)).explain()
+        assert tuples(recovered) == [(game, seq, *slots) for game in "gh" for seq, (_, slots) in enumerate(PLAYS)]
+    plan = capsys.readouterr().out
+    assert "RLIKE" not in plan
+    assert "first(listed_name" in plan and "first(sole_bearer" in plan
+
+
 def test_recovered_slots_agree_with_the_participant_feed(spark, sample_dir):
     events = Archive(spark, sample_dir).events
     true_slots = (f"players[{slot - 1}] AS true{slot}" for slot in (1, 2, 3))
