@@ -33,7 +33,7 @@ def stints_and_plays(timeline: DataFrame, participants: DataFrame, is_carried: C
 
     The plays ride along, so that what happened during a stint is known without reading the timeline again.
     """
-    participants = measure_feed(participants)
+    participants = measure_feed(participants, beside=timeline)
     moment, is_play = F.struct("seq", "mins_remaining"), F.col("player_id").isNull()
     events = attach_participants(timeline, participants)
     events = game_order(events, "period").overall(events, period_start=F.min(moment), period_end=F.max(moment))

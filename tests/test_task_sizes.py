@@ -74,3 +74,8 @@ def test_participant_lists_are_built_in_bounded_tasks(spark, small_tasks, tmp_pa
 
 def test_participant_lists_are_built_where_their_actions_lie(shuffles_of):
     assert shuffles_of("attach_participants") == ["plays"] * 2
+
+
+def test_time_on_court_is_followed_in_partitions_sized_by_the_plays(shuffles_of):
+    shuffles = shuffles_of("player_on_off")
+    assert (shuffles.count("plays"), len(shuffles)) == (3, 5)
