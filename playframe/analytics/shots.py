@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playframe.functions.numbers import sums, zero_id_to_null
 from playframe.functions.plays import UNITS_PER_FOOT, is_shot, shot_distance
 from playframe.operators.columns import named, rename_project
-from playframe.operators.per_game import join_games
+from playframe.operators.per_game import join_games, look_up_in_game, measure_feed
 from playframe.operators.skew import salted_join
 from playframe.plans.details import player_in_role
 from playframe.plans.timeline import attach_participants
@@ -41,18 +41,17 @@ def shot_log(
 
     `records` has one row per player. What cannot be looked up is null.
     """
+    participants = measure_feed(participants, beside=timeline)
+    # Players grow with the data, and stars are hot keys. Each is looked up once per game, so the shots need not move.
+    actors = rename_project(participants, "game_id", player_id=zero_id_to_null(F.col("player1_id"))).distinct()
+    positions = rename_project(records, "position", player_id="person_id")
+    positions = salted_join(actors, positions, ["player_id"], spread_by=["game_id"])
+
     shots = attach_participants(field_goal_attempts(timeline), participants)
-    shots = join_games(shots.withColumn("player_id", player_in_role("Shot", "by")), calendar, "left")
-    # Spark broadcasts the team list by its file size. Players grow with the data, and stars are hot keys.
+    shots = look_up_in_game(shots.withColumn("player_id", player_in_role("Shot", "by")), positions, "player_id")
+    shots = join_games(shots, calendar, "left")
+    # Spark broadcasts the team list by its file size.
     shots = shots.join(rename_project(team_list, team_id="id", team="abbreviation"), "team_id", "left")
-    shots = salted_join(
-        shots,
-        rename_project(records, "position", player_id="person_id"),
-        ["player_id"],
-        "left",
-        spread_by=["game_id", "seq"],
-        key_counts_from=rename_project(participants, player_id=zero_id_to_null(F.col("player1_id"))),
-    )
     looked_up = "date", "season", "team", "player_id", "position"
     return shots.select("game_id", "seq", *looked_up, "shot_value", "made", "distance")
 

@@ -149,7 +149,10 @@ def _join_long(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
 def join_games(rows: DataFrame, per_game: DataFrame, how: str = "inner") -> DataFrame:
     """Join plays with a table that has one row per game."""
-    return _join_long(rows, per_game, ["game_id"], how) if long_games(rows) else rows.join(per_game, "game_id", how)
+    if long_games(rows):
+        return _join_long(rows, per_game, ["game_id"], how)
+    # Left to itself, Spark would move the plays whenever the other table has more partitions.
+    return rows.join(_in_partitions(per_game, _partitions(rows)), "game_id", how)
 
 
 def look_up_in_game(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

@@ -79,3 +79,7 @@ def test_participant_lists_are_built_where_their_actions_lie(shuffles_of):
 def test_time_on_court_is_followed_in_partitions_sized_by_the_plays(shuffles_of):
     shuffles = shuffles_of("player_on_off")
     assert (shuffles.count("plays"), len(shuffles)) == (3, 5)
+
+
+def test_positions_and_dates_travel_to_the_shots(shuffles_of):
+    assert shuffles_of("shot_log").count("plays") == 4
