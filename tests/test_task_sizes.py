@@ -83,3 +83,9 @@ def test_time_on_court_is_followed_in_partitions_sized_by_the_plays(shuffles_of)
 
 def test_positions_and_dates_travel_to_the_shots(shuffles_of):
     assert shuffles_of("shot_log").count("plays") == 4
+
+
+def test_seasons_travel_to_the_shots_even_from_more_partitions(spark, shuffles_of):
+    shuffles = shuffles_of("shooting_over_expectation", 3 * spark.sparkContext.defaultParallelism)
+    assert shuffles.count("plays") == 3
+    assert len([keys for keys in shuffles if "game_id" in keys]) == 1
