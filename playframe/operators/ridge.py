@@ -2,17 +2,22 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playframe.functions.numbers import horizontal_sum
 from playframe.operators.columns import named
-from playframe.operators.skew import cached_by, repeated_join
-from playframe.storage.parquet import materialize_measured
+from playframe.operators.skew import repeated_join
+from playframe.storage.parquet import materialize, materialize_measured
 
 # A search direction over this many unknowns takes about 100 MB as a broadcast table.
 _MAX_BROADCAST_UNKNOWNS = 2_000_000
+_TERMS_PER_TASK = 1_000_000
+
+# From the state of the search, each term's part of the `image` of the search direction at its `_unknown`.
+_Contributions = Callable[[DataFrame], DataFrame]
 
 
 def solve_ridge(
@@ -40,37 +45,68 @@ def solve_ridge(
         diagonal=F.sum(weighted * F.col("factor")) + penalty,
         residual=F.sum(weighted * F.col("target")),
     )
-    state, found = materialize_measured(terms.groupBy(*unknown).agg(*start), unknowns=F.count("*"))
+    numbered = terms.groupBy(*unknown).agg(*start).withColumn("_unknown", F.monotonically_increasing_id())
+    state, found = materialize_measured(numbered, unknowns=F.count("*"))
     state = state.withColumns({"coefficient": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
 
-    predicted = F.sum(F.col("factor") * direction).over(Window.partitionBy(*observation))
     design = terms.select(*dict.fromkeys([*observation, *unknown]), "weight", "factor")
-    with _joining(design, observation, unknown, found["unknowns"]) as join_terms:
+    if 0 < found["unknowns"] <= _MAX_BROADCAST_UNKNOWNS:
+        multiplying = nullcontext(_by_broadcast(design, observation, unknown, state))
+    else:
+        multiplying = _by_shuffle(design, observation, unknown)
+    with multiplying as contributions:
         for _ in range(max_iterations):
-            images = (
-                join_terms(state.select(*unknown, "direction"))
-                .withColumn("predicted", predicted)
-                .groupBy(*unknown)
-                .agg(F.sum(weighted * F.col("predicted")).alias("image"))
-            )
-            multiplied = state.join(images, list(unknown)).withColumn("image", F.col("image") + penalty * direction)
+            images = contributions(state).groupBy("_unknown").agg(F.sum("image").alias("image"))
+            multiplied = state.join(images, "_unknown").withColumn("image", F.col("image") + penalty * direction)
             state, residual_length = _advance(*materialize_measured(multiplied, **_inner_products()))
             if residual_length <= tolerance * penalty:
                 return state.select(*unknown, "weight", "coefficient")
     raise RuntimeError(f"The regression did not converge in {max_iterations} iterations")
 
 
+def _by_broadcast(
+    design: DataFrame, observation: Sequence[str], unknown: Sequence[str], numbers: DataFrame
+) -> _Contributions:
+    """Few unknowns travel to the observations, which are stored once with their terms side by side.
+
+    A prediction is then a sum within one row, so an iteration neither sorts nor buffers nor shuffles the terms.
+    """
+    packed = (
+        design.join(F.broadcast(numbers.select(*unknown, "_unknown")), list(unknown))
+        .repartition(math.ceil(design.count() / _TERMS_PER_TASK), *observation)
+        .groupBy(*observation)
+        .agg(*named(weight=F.max("weight"), unknowns=F.collect_list(F.struct("_unknown", "factor"))))
+    )
+    packed, found = materialize_measured(packed.drop(*observation), width=F.max(F.size("unknowns")))
+    places = range(found["width"])
+    terms = [F.get("unknowns", place) for place in places]
+    side_by_side = materialize(
+        packed.select(
+            "weight",
+            *(terms[place]["_unknown"].alias(f"unknown{place}") for place in places),
+            *(terms[place]["factor"].alias(f"factor{place}") for place in places),
+        )
+    )
+    predicted = horizontal_sum(*(F.col(f"factor{place}") * F.col(f"direction{place}") for place in places))
+    parts = [part for place in places for part in (F.col(f"unknown{place}"), F.col(f"factor{place}") * F.col("pull"))]
+
+    def contributions(state: DataFrame) -> DataFrame:
+        rows, vector = side_by_side, F.broadcast(state.select("_unknown", "direction"))
+        for place in places:
+            rows = rows.join(vector.toDF(f"unknown{place}", f"direction{place}"), f"unknown{place}", "left")
+        pulled = rows.withColumn("pull", F.col("weight") * predicted)
+        return pulled.select(F.stack(F.lit(len(places)), *parts).alias("_unknown", "image"))
+
+    return contributions
+
+
 @contextmanager
-def _joining(
-    design: DataFrame, observation: Sequence[str], unknown: Sequence[str], unknowns: int
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Few unknowns travel to the observations, which then never move. Many are joined by a shuffle."""
-    if unknowns <= _MAX_BROADCAST_UNKNOWNS:
-        with cached_by(design, observation) as cached:
-            yield lambda vector: cached.join(F.broadcast(vector), list(unknown))
-    else:
-        with repeated_join(design, unknown, spread_by=observation) as join:
-            yield join
+def _by_shuffle(design: DataFrame, observation: Sequence[str], unknown: Sequence[str]) -> Iterator[_Contributions]:
+    """Many unknowns are joined with the terms, which then have to find their observations again."""
+    predicted = F.sum(F.col("factor") * F.col("direction")).over(Window.partitionBy(*observation))
+    image = (F.col("weight") * F.col("factor") * predicted).alias("image")
+    with repeated_join(design, unknown, spread_by=observation) as join:
+        yield lambda state: join(state.select(*unknown, "_unknown", "direction")).select("_unknown", image)
 
 
 def _inner_products() -> dict[str, Column]:

@@ -16,7 +16,7 @@ from playframe.operators.ordered import Ordering, earlier, latest, running_count
 from playframe.operators.ranking import top_places
 from playframe.operators.skew import MAX_GROUP_ROWS, salted_join
 from playframe.operators.unions import union_positional, union_relaxed
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, rows_scanned, settings, tuples
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
@@ -141,6 +141,29 @@ def test_ridge_matches_a_dense_solution(spark, monkeypatch, broadcast_limit):
     assert [coefficient for _, coefficient in solved] == pytest.approx(exact, abs=1e-6)
 
 
+def test_a_ridge_iteration_reads_one_row_per_observation_and_sorts_nothing(spark, monkeypatch, capsys):
+    dice = np.random.default_rng(6)
+    design = dice.normal(size=(200, 4)) * (dice.random((200, 4)) < [1, 0.9, 0.9, 0.9])
+    target = dice.normal(size=200)
+    terms = [(int(i), int(j), float(design[i, j]), 1, float(target[i])) for i, j in np.argwhere(design)]
+    frame = spark.createDataFrame(terms, "i int, j int, factor double, weight long, target double")
+    store, iterations = ridge.materialize_measured, []
+
+    def note_and_store(rows, **aggregates):
+        if "curvature" in aggregates:
+            iterations.append(rows)
+        return store(rows, **aggregates)
+
+    monkeypatch.setattr(ridge, "materialize_measured", note_and_store)
+    solved = tuples(ridge.solve_ridge(frame, ["i"], ["j"], penalty=2.0, tolerance=1e-6), "j", "coefficient")
+    exact = np.linalg.solve(design.T @ design + 2 * np.eye(4), design.T @ target)
+    assert [coefficient for _, coefficient in solved] == pytest.approx(exact, abs=1e-6)
+    iterations[-1].explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "Sort" not in plan
+    assert 200 <= rows_scanned(iterations[-1]) < 250
+
+
 def search(spark, vectors: np.ndarray, **options) -> float:
     """Check a search for five neighbours, and return the share of rows that are truly among the nearest."""
     frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
