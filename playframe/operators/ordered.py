@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playframe.functions.numbers import horizontal_sum, or_zero
 from playframe.operators.columns import named
 from playframe.operators.ranking import first_per_key
-from playframe.operators.skew import groups_fit, share_rows
+from playframe.operators.skew import groups_fit, partitioned, share_rows
 from playframe.storage.parquet import materialize
 
 
@@ -75,7 +75,8 @@ class Ordering:
 
     `block` cuts the groups into parts that fit a task, and must never decrease along `order`. It is
     None where whole groups are known to fit. A condition on the keys in `only` names the groups to cut,
-    so that the others are neither summarised nor read twice.
+    so that the others are neither summarised nor read twice. Blocks are dealt over so many `partitions`;
+    0 leaves their number to Spark.
     """
 
     keys: Sequence[str]
@@ -83,6 +84,7 @@ class Ordering:
     block: Column | None
     descending: bool = False
     only: Column | None = None
+    partitions: int = 0
 
     def fitted(self, rows: DataFrame, row_weight: int = 1) -> "Ordering":
         """Measure the groups of `rows`, and do without blocks if all of them fit a task."""
@@ -96,15 +98,21 @@ class Ordering:
         """Where groups are large, drop copies already before the shuffle: no block can divide a pile of them."""
         return rows if self.block is None else first_per_key(rows, [*self.keys, *self.order], *self.order)
 
+    def gather_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_block`, and partition by group and block if a number of partitions is set."""
+        return partitioned(rows.withColumn("_block", self._block()), self.partitions, [*self.keys, "_block"])
+
     def drop_copies(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that share a place in the order; a block must fit a task with its copies.
 
         Copies are neighbours once sorted, so this shares its shuffle and sort with the scans after it.
         """
-        keys = self.keys if self.block is None else [*self.keys, self._block()]
+        keys = self.keys
+        if self.block is not None:
+            rows, keys = self.gather_blocks(rows), [*keys, "_block"]
         window = self._window(keys, self.order)
         is_copy = reduce(and_, (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order))
-        return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+        return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy", "_block")
 
     def scan(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add one column per running value."""
@@ -142,9 +150,10 @@ class Ordering:
             return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
         # A group that is not cut is a single block, so a window serves it. The others are looked up.
         per_group = self._rows_to_cut(rows).groupBy(*self.keys).agg(*named(**aggregates))
-        block = Window.partitionBy(*self.keys, self._block())
+        block = Window.partitionBy(*self.keys, "_block")
         values = {name: F.coalesce(F.col("_found")[name], value.over(block)) for name, value in aggregates.items()}
-        return _with_summaries(rows, per_group, self.keys).withColumns(values).drop("_found")
+        blocks = self.gather_blocks(_with_summaries(rows, per_group, self.keys))
+        return blocks.withColumns(values).drop("_found", "_block")
 
     def _block(self) -> Column:
         return self.block if self.only is None else F.when(self.only, self.block)
@@ -170,7 +179,8 @@ class Ordering:
             name: value.continued(value.over(within_block), F.col("_found")[name]) for name, value in values.items()
         }
         carry = summaries.select(*block_keys, *carried)
-        return _with_summaries(rows, carry, block_keys).withColumns(continued).drop("_found")
+        blocks = partitioned(_with_summaries(rows, carry, block_keys), self.partitions, block_keys)
+        return blocks.withColumns(continued).drop("_found")
 
 
 def _with_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ their compressed bytes, which are few, so the number of partitions follows from
 That plan would stall on a game with a large share of all rows, so a feed is measured first. A pile of
 copies is thinned out before the shuffle. The ids of games that are really too long travel with the
 frame, as metadata of `game_id`; these operators then work on them in blocks of plays and salt their joins.
+Blocks and joins take their number of partitions from the feed's rows as well.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from playframe.operators.ordered import Ordering
 from playframe.operators.ranking import first_per_key
-from playframe.operators.skew import max_group_rows, salted_join, share_rows
+from playframe.operators.skew import max_group_rows, partitioned, salted_join, share_rows
 from playframe.storage.parquet import materialize
 
 PLAYS_PER_TASK = "spark.playframe.playsPerTask"
@@ -112,7 +113,7 @@ def game_order(rows: DataFrame, *within: str, by: Sequence[str] = ("seq",)) -> O
     if not too_long:
         return Ordering(["game_id", *within], by, block=None)
     block = F.floor(F.col(by[0]) / share_rows(rows.sparkSession))
-    return Ordering(["game_id", *within], by, block, only=_among(too_long))
+    return Ordering(["game_id", *within], by, block, only=_among(too_long), partitions=_partitions(rows))
 
 
 def drop_copies(feed: DataFrame) -> DataFrame:
@@ -129,6 +130,18 @@ def gather_games(rows: DataFrame) -> DataFrame:
     return mark_long_games(rows, too_long)
 
 
+def first_in_game(rows: DataFrame, key: str, columns: Sequence[str], count: str) -> DataFrame:
+    """One row per game and `key`: the `columns` of its first play, and its number of distinct plays as `count`."""
+    keys, too_long = ["game_id", key], long_games(rows)
+    firsts, plays = [F.min_by(name, "seq").alias(name) for name in columns], F.count_distinct("seq").alias(count)
+    if not too_long or not _partitions(rows):
+        return gather_games(rows).groupBy(*keys).agg(*firsts, plays)
+    # One key may fill a long game, so every block is reduced before the blocks meet.
+    blocks = game_order(rows, key).gather_blocks(rows)
+    per_block = blocks.groupBy(*keys, "_block").agg(*firsts, plays, F.min("seq").alias("seq"))
+    return partitioned(per_block, _partitions(rows), keys).groupBy(*keys).agg(*firsts, F.sum(count).alias(count))
+
+
 def store_if_long(rows: DataFrame) -> DataFrame:
     """Every step over a long game reads its input twice, so a chain of many is cut where the rows are few."""
     return materialize(rows) if long_games(rows) else rows
@@ -144,7 +157,8 @@ def stack_games(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def _join_long(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     in_long_games = materialize(rows.where(_among(long_games(rows))).select(*keys))
-    return salted_join(rows, lookup, keys, how, spread_by=["seq"], key_counts_from=in_long_games)
+    partitions = max(_partitions(rows), _partitions(lookup))
+    return salted_join(rows, lookup, keys, how, spread_by=["seq"], key_counts_from=in_long_games, partitions=partitions)
 
 
 def join_games(rows: DataFrame, per_game: DataFrame, how: str = "inner") -> DataFrame:

@@ -39,6 +39,11 @@ def groups_fit(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> boo
     return sizes.where(F.col("count") * row_weight > max_group_rows(rows.sparkSession)).isEmpty()
 
 
+def partitioned(rows: DataFrame, partitions: int, keys: Sequence[str]) -> DataFrame:
+    """The rows in so many partitions by `keys`; with 0, as they are."""
+    return rows.repartition(partitions, *keys) if partitions else rows
+
+
 class _Salts:
     """For each hot key of `counted`, the number of shares into which its rows are dealt."""
 
@@ -61,10 +66,15 @@ class _Salts:
     def copy(self, lookup: DataFrame) -> DataFrame:
         return self._salted(lookup, F.explode(F.sequence(F.lit(0), self._shares - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str], partitions: int = 0
+    ) -> DataFrame:
         if how not in ("inner", "left"):
             raise ValueError(f"A salted join is inner or left, not {how}")
-        return self.deal(rows, spread_by).join(self.copy(lookup), [*self._on, "_salt"], how).drop("_salt")
+        keys = [*self._on, "_salt"]
+        # The rows follow the lookup into its partitions, or stay where they are if Spark broadcasts it.
+        copied = partitioned(self.copy(lookup), partitions, keys)
+        return self.deal(rows, spread_by).join(copied, keys, how).drop("_salt")
 
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(self.hot_keys), self._key_hash == F.col("_hot_key"), "left")
@@ -80,15 +90,17 @@ def salted_join(
     spread_by: Sequence[str],
     key_counts_from: DataFrame | None = None,
     counts: str = "",
+    partitions: int = 0,
 ) -> DataFrame:
     """An inner or left join that spreads the rows of each hot key over as many tasks as they need.
 
     Rows of a hot key are dealt out by the hash of `spread_by`, and only that key's `lookup` rows are
     copied to meet them. Keys are counted in `rows`, or in a cheaper frame with a similar mix of keys,
     in which a row stands for as many as its column `counts` says, if one is named.
-    The key columns must have the same types in all frames.
+    The key columns must have the same types in all frames. A join that shuffles has at least so many `partitions`.
     """
-    return _Salts(rows if key_counts_from is None else key_counts_from, on, counts).join(rows, lookup, how, spread_by)
+    salts = _Salts(rows if key_counts_from is None else key_counts_from, on, counts)
+    return salts.join(rows, lookup, how, spread_by, partitions)
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ from playframe.functions.plays import (
 from playframe.functions.text import blank_to_null
 from playframe.operators.columns import map_columns, named, rename_project, select_columns
 from playframe.operators.ordered import earlier
-from playframe.operators.per_game import drop_copies, game_order, gather_games, look_up_in_game, measure_feed
+from playframe.operators.per_game import drop_copies, first_in_game, game_order, look_up_in_game, measure_feed
 
 SIDES = ("home", "away")
 SLOTS = ("player1", "player2", "player3")
@@ -72,11 +72,8 @@ def participant_slots(participants: DataFrame, *, strict: bool = False) -> DataF
     With `strict`, a number that more than one distinct row holds fails the job.
     """
     ids = [f"{slot}_id" for slot in SLOTS]
-    slots = (
-        gather_games(measure_feed(participants).where(F.col("eventnum").isNotNull()))
-        .groupBy("game_id", "eventnum")
-        .agg(*(F.min_by(name, "seq").alias(name) for name in ids), *named(candidates=F.count_distinct("seq")))
-    )
+    numbered = measure_feed(participants).where(F.col("eventnum").isNotNull())
+    slots = first_in_game(numbered, "eventnum", ids, count="candidates")
     if strict:
         message = F.format_string("Game %s repeats participant number %d", "game_id", "eventnum")
         slots = slots.where(F.assert_true(F.col("candidates") == 1, message).isNull())

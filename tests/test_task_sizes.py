@@ -1,15 +1,19 @@
 """The plays that one task holds stay bounded as a feed grows, however few shuffle partitions the session has."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playframe.catalog import JOBS
-from playframe.operators.per_game import PLAYS_PER_TASK, drop_copies, measure_feed, stack_games
+from playframe.operators.ordered import running_count
+from playframe.operators.per_game import PLAYS_PER_TASK, drop_copies, game_order, measure_feed, stack_games
+from playframe.operators.skew import MAX_GROUP_ROWS
+from playframe.plans.timeline import attach_participants, participant_slots
 from playframe.storage import parquet
-from tests.support import assert_as_defined, settings
+from tests.support import assert_as_defined, settings, tuples
 
 
 def made_up_feed(spark, plays: int) -> DataFrame:
@@ -89,3 +93,37 @@ def test_seasons_travel_to_the_shots_even_from_more_partitions(spark, shuffles_o
     shuffles = shuffles_of("shooting_over_expectation", 3 * spark.sparkContext.defaultParallelism)
     assert shuffles.count("plays") == 3
     assert len([keys for keys in shuffles if "game_id" in keys]) == 1
+
+
+STEPS_WITHIN_GAMES = {
+    "copies": drop_copies,
+    "running": lambda feed: game_order(feed).scan(feed, so_far=running_count()),
+    "overall": lambda feed: game_order(feed).overall(feed, plays=F.count("*")),
+    "slots": participant_slots,
+    "attached": lambda feed: attach_participants(feed.withColumnRenamed("eventnum", "action_number"), feed),
+}
+
+
+@pytest.mark.parametrize("name", STEPS_WITHIN_GAMES)
+def test_one_oversized_game_does_not_make_the_tasks_fuller(spark, small_tasks, name):
+    long_game = spark.range(4_000).selectExpr("'long'", "int(id)", *["id"] * 4)
+    feed, step = made_up_feed(spark, 20_000).union(long_game), STEPS_WITHIN_GAMES[name]
+    with settings(spark, {MAX_GROUP_ROWS: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows = step(measure_feed(feed)).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < 1500
+    assert sorted(row[:-1] for row in rows) == tuples(step(feed))
+
+
+def test_a_number_that_fills_an_oversized_game_keeps_its_first_players_and_its_count(spark, small_tasks):
+    one_number = "'long' AS game_id", "int(id % 3000) AS seq", "7 AS eventnum"
+    players = "id % 3000 + 1 AS player1_id", "nullif(id % 3000, 0) AS player2_id", "3000 - id % 3000 AS player3_id"
+    with settings(spark, {MAX_GROUP_ROWS: 1000}):
+        slots = participant_slots(spark.range(3_500).selectExpr(*one_number, *players))
+        assert tuples(slots) == [("long", 7, [1, None, 3000], 3000)]
+
+
+def test_shots_of_oversized_games_are_tallied_in_full(spark, messy_dir):
+    games = spark.read.parquet(f"{messy_dir}/play_actions.parquet").groupBy("game_id").count()
+    plays, longest = games.agg(F.sum("count"), F.max("count")).first()
+    with settings(spark, {PLAYS_PER_TASK: plays // 4, MAX_GROUP_ROWS: longest // 2}):
+        assert_as_defined(JOBS["shooting_over_expectation"](spark, messy_dir), messy_dir, "shooting_over_expectation")
