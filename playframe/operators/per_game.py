@@ -91,6 +91,26 @@ def measure_feed(feed: DataFrame, beside: DataFrame | None = None) -> DataFrame:
     return feed
 
 
+def half_tasks(feed: DataFrame) -> tuple[int, list[str]]:
+    """The partitions in which a task gets half of its usual plays, and the games that are longer than such a half.
+
+    There are no partitions for a feed that one task could take, or that has too many of those games to list.
+    """
+    games = feed.groupBy("game_id").count()
+    plays, longest = games.agg(F.sum("count"), F.max("count")).first()
+    partitions = 2 * _partitions_for(feed.sparkSession, plays or 0)
+    if not partitions:
+        return 0, []
+    half = min(plays / partitions, max_group_rows(feed.sparkSession))
+    longer = games.where(F.col("count") > half).take(_MAX_LISTED + 1) if longest > half else []
+    return (partitions, [row.game_id or "" for row in longer]) if len(longer) <= _MAX_LISTED else (0, [])
+
+
+def mark_partitions(feed: DataFrame, partitions: int) -> DataFrame:
+    """Record the partitions of a feed whose games are all known to fit a task, which spares measuring it."""
+    return _mark(mark_long_games(feed, []), _PARTITIONS, partitions)
+
+
 def _thin_piles(feed: DataFrame) -> DataFrame:
     """The feed without its piles of copies, marked with the games that are too long even so."""
     suspects = feed.where(_among(long_games(feed)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playframe.operators.columns import named
-from playframe.operators.per_game import join_games
+from playframe.operators.per_game import half_tasks, join_games, mark_partitions
 from playframe.operators.skew import Lookup
 from playframe.plans.games import GAMES_SCHEMA, completed_games
 from playframe.plans.plays import PLAYS_SCHEMA, typed_plays
@@ -31,6 +31,27 @@ _MANIFEST_SCHEMA = (
 )
 
 
+def _plays_for_writing(actions: DataFrame, participants: DataFrame, filed_under: DataFrame) -> DataFrame:
+    """The plays of the games in `filed_under`, with their `season`, in the tasks that are to write them.
+
+    Plays stay in the task that builds them. It sorts them by season and writes a file for each, and gets half of
+    the usual plays to have room for that sort. Only a small feed, which would scatter into tiny files, and games
+    too long for such a task are shuffled again by season.
+    """
+
+    def plays(*feeds: DataFrame) -> DataFrame:
+        return join_games(typed_plays(*feeds), filed_under)
+
+    partitions, too_long = half_tasks(actions)
+    if not partitions:
+        return grouped_for_writing(plays(actions, participants), "season")
+    is_long = F.col("game_id").isin(too_long)
+    in_place = plays(mark_partitions(actions.where(~is_long), partitions), participants.where(~is_long))
+    if not too_long:
+        return in_place
+    return in_place.union(grouped_for_writing(plays(actions.where(is_long), participants.where(is_long)), "season"))
+
+
 class SeasonArchive:
     """The published games and plays of an inclusive range of seasons."""
 
@@ -55,8 +76,8 @@ class SeasonArchive:
         """Write the seasons that are not finished yet, and return them.
 
         The feeds are read once, and their rows filed in scratch space under the step that needs them. So
-        smaller steps cost no more reading, and lose less in a stop. A game listed under several seasons has
-        its plays under the greatest.
+        smaller steps cost no more reading, lose less in a stop, and write larger files. A game listed under
+        several seasons has its plays under the greatest.
         """
         pending = self._pending_seasons()
         if not pending and self.set_aside.exists():
@@ -73,12 +94,12 @@ class SeasonArchive:
 
         feeds = filed(actions), filed(participants)
 
-        def plays_of(step: int | None) -> DataFrame:
-            return typed_plays(*(feed.where(F.col("step").eqNullSafe(step)).drop("step") for feed in feeds))
+        def feeds_of(step: int | None) -> list[DataFrame]:
+            return [feed.where(F.col("step").eqNullSafe(step)).drop("step") for feed in feeds]
 
         for step, start in enumerate(range(0, len(pending), seasons_per_step)):
-            self._publish_step(pending[start : start + seasons_per_step], games, filed_under.table, plays_of(step))
-        self.set_aside.replace(plays_of(None))
+            self._publish_step(pending[start : start + seasons_per_step], games, filed_under.table, feeds_of(step))
+        self.set_aside.replace(typed_plays(*feeds_of(None)))
         return pending
 
     def _pending_seasons(self) -> list[int]:
@@ -89,10 +110,12 @@ class SeasonArchive:
         first_year, last_year = self._years
         return sorted(set(range(first_year, last_year + 1)) - {row.season for row in finished})
 
-    def _publish_step(self, seasons: list[int], games: DataFrame, filed_under: DataFrame, plays: DataFrame) -> None:
+    def _publish_step(
+        self, seasons: list[int], games: DataFrame, filed_under: DataFrame, feeds: list[DataFrame]
+    ) -> None:
         attempt, in_step = uuid.uuid4().hex, F.col("season").isin(seasons)
-        written_games = self._write("games", games.where(in_step), attempt)
-        written_plays = self._write("plays", join_games(plays, filed_under.where(in_step)), attempt)
+        written_games = self._write("games", grouped_for_writing(games.where(in_step), "season"), attempt)
+        written_plays = self._write("plays", _plays_for_writing(*feeds, filed_under.where(in_step)), attempt)
 
         play_counts = named(games_with_plays=F.count_distinct("game_id"), plays=F.count("*"), points=F.sum("points"))
         first_year, last_year = self._years
@@ -107,7 +130,7 @@ class SeasonArchive:
         self.manifest.replace(self.manifest.read().unionByName(entries))
 
     def _write(self, table: str, rows: DataFrame, attempt: str) -> DataFrame:
-        labelled = grouped_for_writing(rows, "season").withColumn("attempt", F.lit(attempt))
+        labelled = rows.withColumn("attempt", F.lit(attempt))
         append_files(labelled, f"{self._path}/{table}", partition_by=["season", "attempt"])
         return self._read(table, rows.schema.toDDL()).where(F.col("attempt") == attempt)
 

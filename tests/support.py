@@ -93,6 +93,23 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the plans of the queries and writes that ran in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(place) for place in range(listed.size())]
+
+    plans: list[str] = []
+    last = max((each.executionId() for each in executions()), default=-1)
+    with settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+        yield plans
+    described = (each.physicalPlanDescription() for each in executions() if each.executionId() > last)
+    plans.extend(plan.partition("== Initial Plan ==")[0] for plan in described)
+
+
 @contextmanager
 def stopping_at_commit(number: int) -> Iterator[None]:
     """Make the block fail when it has written its files for the n-th time but not yet marked them complete."""

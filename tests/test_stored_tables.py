@@ -1,6 +1,7 @@
 """Stored tables under repeated, reordered and interrupted writes."""
 
 import random
+import re
 from collections import Counter
 from contextlib import nullcontext
 from pathlib import Path
@@ -8,6 +9,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from playframe.operators.per_game import PLAYS_PER_TASK
+from playframe.operators.skew import MAX_GROUP_ROWS
 from playframe.plans.backfill import COUNTS, SeasonArchive
 from playframe.plans.players import player_profiles
 from playframe.plans.refresh import PlaysStore
@@ -18,8 +21,16 @@ from playframe.storage import versions
 from playframe.storage.folders import exists, scratch_path, scratch_scope, shared_folder
 from playframe.storage.parquet import materialize, write_table
 from playframe.storage.versions import KeyedTable
-from tests.made_up import at, fetched_shooter, fetched_shots, log_row, response, table
-from tests.support import assert_as_defined, defined_rows, rows_scanned, stopping_at_commit, tuples
+from tests.made_up import at, fetched_shooter, fetched_shots, log_row, response, rows_of, table
+from tests.support import (
+    assert_as_defined,
+    defined_rows,
+    executed_plans,
+    rows_scanned,
+    settings,
+    stopping_at_commit,
+    tuples,
+)
 
 
 def data_files(folder: Path) -> dict[Path, bytes]:
@@ -235,3 +246,46 @@ def test_a_backfill_reads_each_feed_once_however_many_steps_it_takes(spark, mess
     archive = SeasonArchive(spark, str(tmp_path), 2022, 2024)
     assert archive.publish(read_table(spark, messy_dir, "game_log"), *counted, seasons_per_step=1) == [2022, 2023, 2024]
     assert rows_read.value == sum(feed.count() for feed in feeds)
+
+
+def publish_odd_archive(spark, folder: Path, long_game: int = 0) -> tuple[SeasonArchive, str]:
+    """An archive of 2022 to 2024, and the plan that wrote its plays.
+
+    The rows are made up: copies, nulls, a game of two seasons, a game without plays and plays without a game.
+    2024 holds twenty games of one play for each core, and a game of `long_game` plays.
+    """
+    short = [str(number) for number in range(20 * spark.sparkContext.defaultParallelism)]
+    listed = [("a", "22022"), ("a", "22023"), ("b", "22022"), ("b", "22022"), ("idle", "22023"), (None, "22022")]
+    listed += [(game_id, "22024") for game_id in [*short, "long"]]
+    log = [log_row(game_id, "A vs. B", "W", season_id=season_id) for game_id, season_id in listed]
+    scores = [(game_id, seq, seq or None, str(2 * seq)) for game_id in ("a", "b", "lost", None) for seq in range(3)]
+    others = [(game_id, 0, 1, None) for game_id in short] + [("long", seq, seq, None) for seq in range(long_game)]
+    actions = rows_of("game_id seq action_number score_home", *scores, *scores, ("a", 3, 2, None), *others)
+    participants = rows_of("game_id seq eventnum player1_id", ("a", 0, 2, 7), ("a", 1, 2, 8), ("b", 0, None, 9))
+    tables = {"game_log": log, "play_actions": actions, "play_participants": participants}
+    archive = SeasonArchive(spark, str(folder), 2022, 2024)
+    with executed_plans(spark) as plans:
+        archive.publish(*(table(spark, name, rows) for name, rows in tables.items()))
+    (plan,) = (plan for plan in plans if f"InsertIntoHadoopFsRelationCommand file:{folder}/plays," in plan)
+    return archive, plan
+
+
+@pytest.mark.parametrize(
+    ("is_large", "long_game", "max_group", "regrouped"),
+    [(True, 0, 1000, False), (False, 0, 1000, True), (True, 40, 1000, True), (True, 40, 30, True)],
+    ids=["large", "small", "long_game", "oversized_game"],
+)
+def test_a_backfill_shuffles_only_small_feeds_and_long_games_by_season(
+    spark, tmp_path, is_large, long_game, max_group, regrouped
+):
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {PLAYS_PER_TASK: 20 * cores if is_large else 1_000_000, MAX_GROUP_ROWS: max_group}):
+        archive, plan = publish_odd_archive(spark, tmp_path, long_game)
+
+    last_season = (2024, 20 * cores + 1, 20 * cores + bool(long_game), 20 * cores + long_game, 0)
+    assert tuples(archive.manifest.read(), "season", *COUNTS) == [(2022, 3, 1, 3, 4), (2023, 2, 1, 4, 4), last_season]
+    assert tuples(archive.plays().where("season < 2024"), "season", "game_id") == [(2022, "b")] * 3 + [(2023, "a")] * 4
+    assert tuples(archive.set_aside.read(), "game_id") == [(None,)] * 3 + [("lost",)] * 3
+    assert ("hashpartitioning(season" in plan) == regrouped
+    by_game = re.findall(r"hashpartitioning\(game_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert any(int(partitions) >= 2 * cores for partitions in by_game) == is_large
