stream_feed_join: guard against hot numbers only where they can occur

Symptom: Matching 0.06 GB of feeds wrote and read 507 MB of shuffle.
Evidence: Counting every action number took 144 MB, participant rows entered the join twice (150 MB), and dropping copies by the whole key took 162 MB.
Fix: One cheap count over runs of 64 numbers finds the crowded ones; only those are counted exactly or doubled, and rows travel in runs unless copies pile up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1177 -> 811 s, shuffle 6.31 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.94 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 839 -> 503 MB; at 6 GB of input CPU 7323 -> 3925 s, shuffle 44.70 -> 21.77 GB, spill 4.16 -> 0.00 GB, read 14.56 -> 7.34 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 1242 -> 570 MB; with hot keys, at 1 GB of input CPU 1349 -> 760 s, shuffle 6.31 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.95 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 839 -> 503 MB.

@@ -5,13 +5,14 @@ join, and that state would grow to the size of both feeds. The rows seen so far
 Parquet, and a micro-batch reads back only the games it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playframe.functions.numbers import zero_id_to_null
 from playframe.operators.columns import rename_project
-from playframe.operators.skew import salted_join, share_rows
+from playframe.operators.ranking import first_per_key
+from playframe.operators.skew import Lookup, salted_join, share_rows
 from playframe.plans.timeline import SLOTS
 from playframe.sources.schemas import ddl
 from playframe.storage.parquet import key_filter, materialize
@@ -23,6 +24,8 @@ MAX_FETCH_GAP = "INTERVAL 7 DAYS"
 _PLAYERS = {f"{slot}_id": "bigint" for slot in SLOTS}
 _NUMBER = ["game_id", "action_number"]
 _ROW_KEY = ["game_id", "is_action", "seq"]
+# Neighbouring rows of a game arrive together, so in runs of this many they are cheap to count and compress well.
+_RUN_LENGTH = 64
 _SCHEMAS = {
     "rows": ddl(
         game_id="string", is_action="boolean", seq="int", action_number="bigint", fetched_at="timestamp_ntz", **_PLAYERS
@@ -31,22 +34,59 @@ _SCHEMAS = {
 }
 
 
-def _new_pairs(rows: DataFrame) -> DataFrame:
+def _run_of(name: str) -> Column:
+    return F.floor(F.col(name) / _RUN_LENGTH).alias("run")
+
+
+def _pair_count(spark: SparkSession) -> Column:
+    """Aggregate: the pairs that a group's rows make if they have one number, up to a share for each action."""
+    is_action = F.col("is_action")
+    return (F.count_if(is_action) * F.least(F.count_if(~is_action), F.lit(share_rows(spark)))).alias("pairs")
+
+
+def _crowded_runs(rows: DataFrame) -> Lookup:
+    """The runs of a game's numbers that may hold more than a share of rows or pairs, with their rows as `crowd`."""
+    spark = rows.sparkSession
+    runs = rows.groupBy("game_id", _run_of("action_number")).agg(F.count("*").alias("crowd"), _pair_count(spark))
+    return Lookup.of(runs.where(F.greatest("crowd", "pairs") > share_rows(spark)).drop("pairs"))
+
+
+def _unseen(batch: DataFrame, seen: DataFrame, crowded: Lookup) -> DataFrame:
+    """One copy of each row of `batch` that is not among the `seen`."""
+    known = rename_project(seen.dropna(subset=_ROW_KEY), *_ROW_KEY, known=F.lit(True))
+    rows = batch.unionByName(known, allowMissingColumns=True).select("*", _run_of("seq"))
+    # Shuffled by their whole key instead, piles of copies are thinned out before they reach one task.
+    piles = crowded.table.where(F.col("crowd") > share_rows(batch.sparkSession))
+    if not crowded.size or piles.isEmpty():
+        rows = rows.repartition("game_id", "run")
+    firsts = first_per_key(rows, [*_ROW_KEY, "run"], F.desc("known"))
+    return firsts.where(F.col("known").isNull()).drop("known", "run")
+
+
+def _new_pairs(rows: DataFrame, crowded: Lookup) -> DataFrame:
     """The pairs in which either row `is_new`. The pairs of a much-repeated number are spread over many tasks."""
-    is_action, is_new = F.col("is_action"), F.col("is_new")
-    actions = rows.where(is_action).select(*_NUMBER, "seq", "fetched_at", "is_new")
-    # A new participant row meets the old actions as well as the new, an old one only the new.
-    meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
+    rows = crowded.join(rows.select("*", _run_of("action_number")), ["game_id", "run"], "left", spread_by=["seq"])
+    is_action, is_new, is_crowded = F.col("is_action"), F.col("is_new"), F.col("crowd").isNotNull()
+    # A crowd has too many old pairs to make and discard, so its old actions stand apart and meet only new rows.
+    actions = rename_project(rows.where(is_action), *_NUMBER, "seq", "fetched_at", "is_new", apart=is_crowded & ~is_new)
+    meets = F.explode(F.when(is_crowded & is_new, F.lit([False, True])).otherwise(F.lit([False])))
     participants = rename_project(
-        rows.where(~is_action), *_NUMBER, *_PLAYERS, participant_seq="seq", at="fetched_at", is_new=meets
+        rows.where(~is_action),
+        *_NUMBER,
+        *_PLAYERS,
+        participant_seq="seq",
+        participant_is_new=is_new,
+        at="fetched_at",
+        apart=meets,
     )
-    pairs = F.count_if(is_action) * F.least(F.count_if(~is_action), F.lit(share_rows(rows.sparkSession)))
-    sizes = rows.groupBy(*_NUMBER).agg(pairs.alias("pairs")).withColumn("is_new", F.explode(F.lit([True, False])))
-    keys = [*_NUMBER, "is_new"]
+    sizes = rows.where(is_crowded).groupBy(*_NUMBER).agg(_pair_count(rows.sparkSession))
+    sizes = sizes.withColumn("apart", F.explode(F.lit([False, True])))
+    keys = [*_NUMBER, "apart"]
     matched = salted_join(actions, participants, keys, spread_by=["seq"], key_counts_from=sizes, counts="pairs")
     gap = F.expr(MAX_FETCH_GAP)
     close_in_time = F.col("fetched_at").between(F.col("at") - gap, F.col("at") + gap)
-    return matched.where(close_in_time).select("game_id", "seq", "participant_seq", "action_number", *_PLAYERS)
+    pairs = matched.where(close_in_time & (is_new | F.col("participant_is_new")))
+    return pairs.select("game_id", "seq", "participant_seq", "action_number", *_PLAYERS)
 
 
 class MatchedFeeds(LiveTable):
@@ -73,12 +113,11 @@ class MatchedFeeds(LiveTable):
         seen = self._read(self._versions.live(), "rows")
         if self._versions.live():
             seen = materialize(seen.transform(key_filter(batch.select("game_id"))))
-        known = rename_project(seen, *_ROW_KEY, known=F.lit(True))
-        unseen = batch.dropDuplicates(_ROW_KEY).join(known, _ROW_KEY, "left").where(F.col("known").isNull())
+        crowded = _crowded_runs(batch.unionByName(seen))
         with self._versions.writing("change") as number:
-            self._versions.write(unseen.drop("known"), number, ["game_id"])
+            self._versions.write(_unseen(batch, seen, crowded), number, ["game_id"])
             new = self._read([number], "rows").withColumn("is_new", F.lit(True))
-            pairs = _new_pairs(new.unionByName(seen.withColumn("is_new", F.lit(False))))
+            pairs = _new_pairs(new.unionByName(seen.withColumn("is_new", F.lit(False))), crowded)
             self._versions.write(pairs, number, ["game_id"], "pairs")
         while due := self._versions.due_for_merging():
             self._gather(due, "merge")

@@ -14,9 +14,9 @@ from playframe.storage.versions import Versions
 from playframe.streaming.feed_join import MatchedFeeds
 from playframe.streaming.jobs import stream_feed_join, stream_plays, stream_standings
 from playframe.streaming.responses import CurrentAnswers
-from tests.made_up import fetched_shooter, fetched_shots, log_row, response, table, write_tables
+from tests.made_up import at, fetched_shooter, fetched_shots, log_row, response, rows_of, table, write_tables
 from tests.messy_league import messy_league
-from tests.support import assert_as_defined, settings, stopping_at_commit, tuples
+from tests.support import assert_as_defined, rows_shuffled, settings, stopping_at_commit, tuples
 
 # The last of the commits that each job makes for one micro-batch.
 LAST_COMMIT = {
@@ -122,3 +122,32 @@ def test_the_pairs_of_a_much_repeated_number_are_made_by_several_tasks(spark, tm
         pairs = stream_feed_join(spark, write_tables(tmp_path, play_actions=rows, play_participants=rows))
     per_file = [count for _, count in pairs.groupBy(F.input_file_name()).count().collect()]
     assert sum(per_file) == 200 * 200 > 3 * max(per_file)
+
+
+def test_feed_rows_are_shuffled_once_to_drop_copies_and_once_to_be_paired(spark, tmp_path):
+    rows = rows_of("game_id seq action_number eventnum", *((game, n, n, n) for game in "abcd" for n in range(500)))
+    data_dir, output = write_tables(tmp_path / "in", play_actions=rows, play_participants=rows), f"{tmp_path}/out"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = rows_shuffled(spark, lambda: stream_feed_join(spark, data_dir, output=output))
+    assert 2 <= shuffled / (2 * len(rows)) < 2.1
+    assert MatchedFeeds(spark, output).read().count() == len(rows)
+
+
+@pytest.mark.parametrize("sizes", [{}, {MAX_GROUP_ROWS: 32}], ids=["ordinary", "crowded"])
+def test_odd_feed_rows_are_paired_once_across_batches(spark, tmp_path, sizes):
+    def after(actions, participants):
+        feeds = {
+            "play_actions": rows_of("game_id seq action_number", *actions),
+            "play_participants": rows_of("game_id seq eventnum fetched_at", *participants),
+        }
+        with settings(spark, sizes):
+            pairs = stream_feed_join(spark, write_tables(tmp_path / "in", **feeds), output=f"{tmp_path}/out")
+        return tuples(pairs, "seq", "participant_seq")
+
+    # Made-up rows with copies, a repeated number, null keys, and fetches exactly and just over a week apart.
+    actions = [("g", 0, 1), ("g", 0, 1), ("g", 1, None), (None, 2, 1), ("g", None, 5), ("g", None, 5)]
+    participants = [("g", 0, 1, at(168)), ("g", 1, 1, at(169)), ("g", 2, None, at(0)), (None, 3, 1, at(0))]
+    assert after(actions, [*participants, *participants, ("g", 4, 5, at(0))]) == [(None, 4), (0, 0)]
+    # A row without a position cannot be recognised when it comes again.
+    pairs = after([*actions, ("g", 70, 1)], [*participants, ("g", 90, 1, at(0))])
+    assert pairs == [(None, 4), (None, 4), (0, 0), (0, 90), (70, 0), (70, 90)]
