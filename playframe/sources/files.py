@@ -8,20 +8,26 @@ but the last ends in a plus sign, and the next begins with one.
 """
 
 from datetime import datetime
-from urllib.parse import quote
+from urllib.parse import quote, unquote_plus
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playframe.functions.documents import is_valid
 from playframe.functions.numbers import sum_if
-from playframe.operators.columns import rename_project
+from playframe.operators.columns import named, rename_project
 from playframe.sources.validation import listed_rows
+from playframe.storage.folders import first_subfolders
 from playframe.storage.parquet import grouped_for_writing, write_table
 
 _FILE_NAME = r"(?s)\A(?:([0-9-]{10})T([0-9.-]+)_)?(.*)\.json\z"
 _CONTINUED = "+/+"
 _PART_LENGTH = 200
+# A write can gather aggregates but not group them, so each endpoint needs aggregates of its own.
+_MAX_OBSERVED_ENDPOINTS = 32
+_COUNTS = ("files", "bytes", "valid_files", "data_rows")
+_TOTALS_SCHEMA = pa.schema({"endpoint": pa.string(), **dict.fromkeys(_COUNTS, pa.int64())})
 
 
 def response_file_path(endpoint: str, request_key: str, fetched_at: datetime) -> str:
@@ -48,16 +54,40 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _totals(chosen: Column) -> list[Column]:
+    """Aggregates over the `chosen` files."""
+    valid = chosen & F.col("valid")
+    return named(
+        files=F.count_if(chosen),
+        bytes=sum_if(chosen, "bytes"),
+        valid_files=F.count_if(valid),
+        data_rows=sum_if(valid, "data_rows"),
+    )
+
+
 def import_response_files(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Pack a folder of files into Parquet, opening each once, and return totals per endpoint.
 
     `<output>/valid=true` is a response table divided by endpoint. The other files are kept beside it.
+    Totals are gathered during the write. Only endpoints that lie deeper in the folder, or that are too many
+    to be observed, are read back for theirs.
     """
     files = read_response_files(spark, folder).withColumn("valid", is_valid(F.col("body")))
-    packed = write_table(grouped_for_writing(files, "endpoint"), output, partition_by=["valid", "endpoint"])
-    return packed.groupBy("endpoint").agg(
-        F.count("*").alias("files"),
-        F.sum("bytes").alias("bytes"),
-        F.count_if("valid").alias("valid_files"),
-        sum_if(F.col("valid"), listed_rows(F.col("endpoint"), F.col("body"))).alias("data_rows"),
-    )
+    endpoint = F.col("endpoint")
+    data_rows = F.when(F.col("valid"), listed_rows(endpoint, F.col("body")))
+    expected = sorted(set(map(unquote_plus, first_subfolders(spark, folder, _MAX_OBSERVED_ENDPOINTS))))
+    each = F.array(*(F.struct(F.lit(name).alias("endpoint"), *_totals(endpoint == name)) for name in expected))
+    is_other = ~endpoint.isin(expected).eqNullSafe(True)
+
+    written = Observation()
+    counted = grouped_for_writing(files, "endpoint").withColumn("data_rows", data_rows)
+    observed = counted.observe(written, *named(expected=each, others=F.count_if(is_other)))
+    packed = write_table(observed.drop("data_rows"), output, partition_by=["valid", "endpoint"])
+
+    found = written.get
+    rows = [row.asDict() for row in found["expected"] if row.files]
+    totals = spark.createDataFrame(pa.Table.from_pylist(rows, _TOTALS_SCHEMA))
+    if not found["others"]:
+        return totals
+    others = packed.where(is_other).withColumn("data_rows", data_rows)
+    return totals.union(others.groupBy("endpoint").agg(*_totals(F.lit(True))))

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from itertools import islice
 
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
@@ -30,6 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def first_subfolders(spark: SparkSession, folder: str, entries: int) -> list[str]:
+    """The names of the subfolders among a folder's first `entries`; none if it does not exist."""
+    file_system, location = _locate(spark.sparkContext, folder)
+    listed = islice(file_system.listStatus(location), entries) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in listed if entry.isDirectory()]
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark.sparkContext, path)

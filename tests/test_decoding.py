@@ -13,7 +13,7 @@ from playframe.sources.positional import stack_by_position
 from playframe.sources.requests import ACTIONS, PARTICIPANTS, PROFILES, SEASON_LISTS
 from playframe.sources.validation import quarantine_responses
 from tests.made_up import at, fetched_shooter, fetched_shots, response, result_set, table
-from tests.support import settings, tuples
+from tests.support import rows_scanned, settings, tuples
 
 
 def profiles(spark, *bodies: str):
@@ -175,6 +175,28 @@ def test_loose_files_become_a_response_table_and_broken_ones_do_not_stop_the_loa
     ]
 
 
+@pytest.mark.parametrize(
+    ("endpoints", "read_back"),
+    [
+        ({}, 0),
+        ({"a": "a", "b%2Fc": "b/c", "d+e": "d e", "100%": "100%"}, 0),
+        ({"a": "a", "2024/b": "b"}, 1),
+        ({f"e{number}": f"e{number}" for number in range(34)}, 2),
+    ],
+    ids=["empty", "encoded", "nested", "many"],
+)
+def test_loose_files_are_totalled_as_they_are_written(spark, tmp_path, endpoints, read_back):
+    bodies = [result_set(["A"], [1], [2]).encode()] * 2 + [b"{}", b"null", b'{"cut": [', b'"\xff"']
+    (loose := tmp_path / "loose").mkdir()
+    for folder in endpoints:
+        (loose / folder).mkdir(parents=True)
+        for number, body in enumerate(bodies):
+            (loose / folder / f"{number}.json").write_bytes(body)
+    totals = import_response_files(spark, str(loose), output=f"{tmp_path}/packed")
+    assert tuples(totals) == [(name, 6, sum(map(len, bodies)), 3, 4) for name in sorted(endpoints.values())]
+    assert rows_scanned(totals) == read_back * len(bodies)
+
+
 def test_a_request_key_of_any_length_survives_as_a_file_name(spark, tmp_path):
     keys = ["", "A=1 +/+ é", "Ids=" + "_.é" * 150]
     for key in keys:
